@@ -28,6 +28,7 @@ class PurchaseHistory:
         self.quarantine = UpsertTable(
             spark, f"{folder}/quarantine", LOADED_LINE_SCHEMA, ["loaded_at"]
         )
+        self.tables = [self.lines, self.quarantine]
 
     def initialize(self, lines: DataFrame) -> None:
         """Store the history as first loaded, unless that has been done."""

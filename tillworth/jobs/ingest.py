@@ -25,6 +25,7 @@ class ExportStore:
         self.quarantine = StoredTable(
             spark, f"{folder}/quarantine", f"{_POSITION}, raw_text string, reason string", RECORD_KEY
         )
+        self.tables = [self.lines, self.quarantine]
 
     def load(self, export_rows: DataFrame) -> None:
         """Parse the rows once and store what is new among them."""

@@ -32,6 +32,7 @@ class SummaryStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.baskets = UpsertTable(spark, f"{folder}/baskets", _BASKETS, BASKET_KEY)
         self.households = UpsertTable(spark, f"{folder}/households", _HOUSEHOLDS, ["household_key"])
+        self.tables = [self.households, self.baskets]
 
     def initialize(self, lines: DataFrame) -> None:
         """Summarise the history as first loaded, unless that has been done."""

@@ -22,15 +22,12 @@ class TableStream(ABC):
 
     # The warehouse table whose rows the stream takes.
     source_table = "basket_lines"
+    # The tables that a batch writes.
+    tables: list[StoredTable]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    @property
-    @abstractmethod
-    def tables(self) -> list[StoredTable]:
-        """The tables that the stream writes."""
-
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Bring one batch into the tables."""
@@ -59,7 +56,3 @@ class TableStream(ABC):
         """Work through all that has arrived and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-    def compact(self) -> list[str]:
-        """Compact every table, while the stream is stopped; returns the obsolete folders."""
-        return [folder for table in self.tables for folder in table.compact()]

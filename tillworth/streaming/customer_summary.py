@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.jobs.summary import SummaryStore
 from tillworth.reporting import present
-from tillworth.sources.tables import StoredTable
 from tillworth.streaming.base import TableStream
 
 
@@ -14,10 +13,7 @@ class CustomerSummaryStream(TableStream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = SummaryStore(spark, folder)
-
-    @property
-    def tables(self) -> list[StoredTable]:
-        return [self.store.households, self.store.baskets]
+        self.tables = self.store.tables
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.store.add_lines(batch, batch_id)

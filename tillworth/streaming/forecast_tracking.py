@@ -32,10 +32,7 @@ class ForecastTrackingStream(TableStream):
         self.forecast = StoredTable(spark, f"{folder}/forecast", _FORECAST, key)
         self.figures = UpsertTable(spark, f"{folder}/figures", _FIGURES, ["decile"])
         self.buyers = StoredTable(spark, f"{folder}/buyers", "household_key bigint", key)
-
-    @property
-    def tables(self) -> list[StoredTable]:
-        return [self.figures, self.buyers]
+        self.tables = [self.figures, self.buyers]
 
     def fix_forecast(self, predictions: DataFrame) -> None:
         """Store the households' ``predicted_spend`` and ``cutoff``, unless a forecast is stored."""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.jobs.ingest import ExportStore
-from tillworth.sources.tables import StoredTable
 from tillworth.streaming.base import TableStream
 
 
@@ -15,10 +14,7 @@ class CsvIngestStream(TableStream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = ExportStore(spark, folder)
-
-    @property
-    def tables(self) -> list[StoredTable]:
-        return [self.store.lines, self.store.quarantine]
+        self.tables = self.store.tables
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.store.load(batch)

@@ -7,7 +7,7 @@ from tillworth.functions.dates import days
 from tillworth.functions.money import MONEY_TOTAL, total
 from tillworth.operators.lines import having
 from tillworth.reporting import present
-from tillworth.sources.tables import StoredTable, UpsertTable
+from tillworth.sources.tables import UpsertTable
 from tillworth.streaming.base import TableStream
 
 LATE_AFTER_DAYS = 1
@@ -24,10 +24,7 @@ class MonthlySalesStream(TableStream):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.months = UpsertTable(spark, f"{folder}/months", _MONTHS, ["month_end"])
-
-    @property
-    def tables(self) -> list[StoredTable]:
-        return [self.months]
+        self.tables = [self.months]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         late = F.col("loaded_at") > F.col("ts") + days(LATE_AFTER_DAYS)

@@ -7,7 +7,7 @@ from tillworth.functions.money import MONEY_TOTAL, total
 from tillworth.models.bgnbd import BgNbd
 from tillworth.models.valuation import PUBLISHED_PURCHASE_MODEL, probability_alive
 from tillworth.operators.rfm import RFM_COLUMNS, purchase_days, purchase_history, rfm_from_history
-from tillworth.sources.tables import StoredTable, UpsertTable
+from tillworth.sources.tables import UpsertTable
 from tillworth.streaming.base import TableStream
 
 _HISTORY = (
@@ -27,10 +27,7 @@ class RfmScoreStream(TableStream):
         super().__init__(spark, folder)
         self.model = model
         self.history = UpsertTable(spark, f"{folder}/history", _HISTORY, ["household_key"])
-
-    @property
-    def tables(self) -> list[StoredTable]:
-        return [self.history]
+        self.tables = [self.history]
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived = purchase_history(purchase_days(batch), dates=F.collect_list("day"))
