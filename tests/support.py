@@ -2,9 +2,11 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,9 +16,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworth.reporting import small_table
+from tillworth.sources.tables import StoredTable
 from tillworth.sources.warehouse import LOADED_LINE_SCHEMA, SCHEMAS, table_path
 
 
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+def stop_before_writing(table: StoredTable) -> AbstractContextManager:
+    """While this is in force, a job dies just as it is about to write to ``table``."""
+    return mock.patch.object(table, "_write", side_effect=Stop)
+
+
 def moment(text: str | datetime | None) -> datetime | None:
     return datetime.fromisoformat(text) if isinstance(text, str) else text
 

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworth.functions.statistics import spread
 from tillworth.models.layout import lay_out_for_learning
 from tillworth.operators.rfm import days_silent
 from tillworth.operators.splits import learn_scales
@@ -22,8 +23,9 @@ def household_clusters(buyers: DataFrame, clusters: int = 5, seed: int = SEED) -
     Traits are compared as standardised logarithms, or a few heavy buyers would each claim a cluster.
     """
     traits = buyers.withColumn("days_silent", days_silent()).select("household_key", *TRAITS)
-    count = traits.count()
-    if count == 0:
+    count, variety = traits.agg(F.count("*"), F.greatest(*map(spread, TRAITS))).first()
+    if not variety:
+        # MLlib needs at least two different points.
         return traits.withColumn("cluster_id", F.lit(1))
     logarithms = {f"log_{name}": F.log1p(name) for name in TRAITS}
     logged = traits.withColumns(logarithms)

@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import Any, Generic, NamedTuple, Protocol, TypeVar
 
 import numpy as np
@@ -201,7 +202,8 @@ class _Search:
     def result(self) -> Fit:
         names = self.likelihood.parameters
         estimates = np.exp(self.point)
-        loose = {name for name, move in zip(names, self.step) if abs(move) > DRIFTING_STEP}
+        drifting = self.converged & (np.abs(self.step) > DRIFTING_STEP)
+        loose = set(compress(names, drifting))
         if loose.intersection(self.likelihood.entangled):
             loose.update(self.likelihood.entangled)
         return Fit(

@@ -113,7 +113,8 @@ def approx_heavy_households(lines: DataFrame, share: float = 0.005) -> DataFrame
             F.expr(f"approx_top_k_accumulate(household_key, {tracked})").alias("summary"),
         )
     )
-    merged = partial.agg(
+    # Without a grouping key, a task that has no rows would emit a summary that Spark cannot merge.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("lines").alias("total_lines"),
         F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
     )
