@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tests.made_up import random_tree
-from tillworth.models.ensembles import load_ensembles
+from tests.support import assert_same_rows
+from tillworth.models import ensembles
 from tillworth.models.trees import Explainer, Node, expected_value, predict
 from tillworth.operators.features import FEATURES
 from tillworth.plans import scoring
@@ -47,15 +48,15 @@ def wide(explained, column: str) -> np.ndarray:
 @pytest.mark.parametrize("warehouse", ["sample_dir", "dirty_dir"])
 def test_attributions_of_the_supplied_ensembles(spark, request, warehouse):
     data_dir = request.getfixturevalue(warehouse)
-    ensembles = load_ensembles(read_table(spark, data_dir, "model_trees"))
+    [supplied] = ensembles.read_ensembles(read_table(spark, data_dir, "model_trees"))
     explained = scoring.shapley_attributions(spark, data_dir).toPandas()
     assert set(explained.model_name) == {"spend", "purchase"}
     for name, rows in explained.groupby("model_name"):
         features = wide(rows, "feature_value").T
-        base, expected = by_definition(ensembles[name], features)
+        base, expected = by_definition(supplied[name], features)
         np.testing.assert_allclose(rows.base_value, base)
         np.testing.assert_allclose(wide(rows, "attribution"), expected, atol=1e-10)
-        np.testing.assert_allclose(base + expected.sum(1), predict(ensembles[name], features))
+        np.testing.assert_allclose(base + expected.sum(1), predict(supplied[name], features))
 
 
 def test_importance_ranks_features_and_leaves_an_unused_one_without_direction(spark, dirty_dir):
@@ -91,10 +92,19 @@ def test_without_trees_or_households_there_is_nothing_to_explain(spark, empty_di
     assert scoring.feature_importance(spark, empty_dir).collect() == []
 
 
-def test_oversized_and_foreign_ensembles_are_refused(spark):
+@pytest.mark.parametrize("query", [scoring.score_households, scoring.shapley_attributions])
+def test_ensembles_too_large_to_send_at_once_give_the_same_rows(
+    spark, dirty_dir, monkeypatch, query
+):
+    at_once = query(spark, dirty_dir).collect()
+    monkeypatch.setattr(ensembles, "NODES_PER_PORTION", 30)
+    assert len(list(ensembles.read_ensembles(read_table(spark, dirty_dir, "model_trees")))) > 2
+    assert_same_rows(query(spark, dirty_dir), at_once)
+
+
+def test_a_tree_over_other_features_is_refused(spark):
     nodes = random_tree(random.Random(0), 2)
-    with pytest.raises(ValueError, match="more than the 2 allowed"):
-        load_ensembles(small_table(spark, [(1, "spend", nodes)], SCHEMAS["model_trees"]), 2)
     nodes[0]["feature"] = "shoe_size"
+    model_trees = small_table(spark, [(1, "spend", nodes)], SCHEMAS["model_trees"])
     with pytest.raises(ValueError, match="shoe_size"):
-        load_ensembles(small_table(spark, [(1, "spend", nodes)], SCHEMAS["model_trees"]))
+        list(ensembles.read_ensembles(model_trees))

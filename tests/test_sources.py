@@ -9,7 +9,12 @@ import pytest
 from tests.made_up import EXPORT_RECORDS
 from tests.support import assert_same_rows, line, rows_of
 from tillworth.reporting import small_table
-from tillworth.sources.csv_lines import CsvFormat, read_transactions, write_transactions
+from tillworth.sources.csv_lines import (
+    CsvFormat,
+    read_transactions,
+    stage_transactions,
+    write_transactions,
+)
 from tillworth.sources.exports import HEADER, classify_records
 from tillworth.sources.scratch import scratch_folder, shared_folder
 from tillworth.sources.warehouse import LINE_COLUMNS, SCHEMAS, read_lines
@@ -38,15 +43,33 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         ',sales_value,"store",timestamp,basket_id,commodity_desc,household_key\n'
         '0,-2,north,2024-01-02T10:00:00,4,"NUTS, SALTED",3\n'
     )
+    (tmp_path / "indexed.csv").write_text(f'"",{HEADER}\n"1",,,,,\n')
     (tmp_path / "empty.csv").write_text("")
-    lines = read_transactions(spark, str(tmp_path))
+    lines = read_transactions(spark, str(tmp_path), CsvFormat(mixed_headers=True))
     expected = [
         (*line(1, 2, "2024-03-10 02:30", "MILK", "1.50")[:5], None),
         (None,) * 6,
+        (None,) * 6,
         (*line(3, 4, "2024-01-02 10:00", "NUTS, SALTED", "-2.00")[:5], "north"),
     ]
     assert lines.columns == [*LINE_COLUMNS, "store"]
     assert_same_rows(lines, expected)
+    assert_same_rows(stage_transactions(spark, str(tmp_path)), lines.drop("store"))
+
+
+def test_swapped_columns_are_never_read_by_position(spark, tmp_path):
+    swapped = HEADER.replace("household_key,basket_id", "basket_id,household_key")
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1,2,,,\n")
+    (tmp_path / "b.csv").write_text(f"{swapped}\n2,1,,,\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_transactions(spark, str(tmp_path)).collect()
+    assert rows_of(stage_transactions(spark, str(tmp_path))) == [(1, 2, None, None, None)] * 2
+
+
+@pytest.mark.parametrize("text", ["", f"{HEADER}\n"])
+def test_files_without_records_give_no_lines(spark, tmp_path, text):
+    (tmp_path / "lines.csv").write_text(text)
+    assert stage_transactions(spark, str(tmp_path)).collect() == []
 
 
 def test_times_may_have_a_format_of_their_own(spark, tmp_path):
@@ -78,10 +101,10 @@ def test_a_malformed_record_stops_the_read(spark, tmp_path, configure, ansi, rec
 
 @pytest.mark.parametrize("first_line", ["1,2,2024-01-01,MILK,1.00", "household_key,timestamp"])
 def test_a_file_without_a_full_header_is_refused(spark, tmp_path, first_line):
-    (tmp_path / "good.csv").write_text(f"{HEADER}\n")
+    (tmp_path / "good.csv").write_text(f"{HEADER}\n" * 3)
     (tmp_path / "headless.csv").write_text(f"{first_line}\n{HEADER}\n")
     with pytest.raises(ValueError, match="headless.csv"):
-        read_transactions(spark, str(tmp_path))
+        stage_transactions(spark, str(tmp_path))
 
 
 def test_export_records_get_their_first_fault(spark):

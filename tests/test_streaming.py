@@ -18,7 +18,7 @@ from tests.support import (
     stop_before_writing,
     write_table,
 )
-from tillworth.models.ensembles import load_ensembles, score_households
+from tillworth.models.ensembles import score_households
 from tillworth.operators.features import training_table
 from tillworth.plans import descriptive_sql, probabilistic_sql, streams_sql
 from tillworth.sources.streams import replay_table, watch_folder
@@ -68,7 +68,7 @@ def forget_last_batch(job: TableStream) -> None:
 def test_stops_before_and_after_every_write_change_nothing(spark, dirty_dir, tmp_path, kind):
     job = kind(spark, str(tmp_path / "store"))
     if kind is ForecastTrackingStream:
-        ensembles = load_ensembles(read_table(spark, dirty_dir, "model_trees"))
+        ensembles = read_table(spark, dirty_dir, "model_trees")
         job.fix_forecast(score_households(training_table(read_lines(spark, dirty_dir)), ensembles))
     rows, inbox = dirty_tables()[job.source_table], Inbox(job, tmp_path)
     random.Random(2).shuffle(rows)

@@ -18,7 +18,7 @@ from tillworth.jobs.probabilistic import run_probabilistic_job
 from tillworth.jobs.retraining import ModelRegistry
 from tillworth.jobs.scoring import store_scores, store_training_snapshots
 from tillworth.jobs.summary import SummaryStore
-from tillworth.models.ensembles import load_ensembles, score_households
+from tillworth.models.ensembles import score_households
 from tillworth.operators.features import current_features
 from tillworth.operators.periods import training_cutoffs
 from tillworth.plans import (
@@ -118,7 +118,7 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score every household with the supplied ensembles and store the scores by date."""
-    supplied = load_ensembles(read_table(spark, args.warehouse, "model_trees"))
+    supplied = read_table(spark, args.warehouse, "model_trees")
     store_scores(read_lines(spark, args.warehouse), supplied, args.store, args.as_of)
 
 
@@ -145,7 +145,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 
 def _fix_forecast(spark: SparkSession, args: Namespace) -> None:
     """Store the spend forecast that the stream forecast-tracking is to follow."""
-    supplied = load_ensembles(read_table(spark, args.warehouse, "model_trees"))
+    supplied = read_table(spark, args.warehouse, "model_trees")
     households = current_features(read_lines(spark, args.warehouse), args.cutoff)
     ForecastTrackingStream(spark, args.store).fix_forecast(score_households(households, supplied))
 

@@ -6,7 +6,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.models.ensembles import Ensembles, score_households
+from tillworth.models.ensembles import score_households
 from tillworth.operators.features import FEATURES, TARGETS, current_features, training_snapshots
 from tillworth.reporting import present
 from tillworth.settings import HORIZON_DAYS
@@ -14,14 +14,14 @@ from tillworth.sources.outputs import replace_partitions
 
 
 def store_scores(
-    lines: DataFrame, ensembles: Ensembles, folder: str, as_of_date: date | None = None
+    lines: DataFrame, model_trees: DataFrame, folder: str, as_of_date: date | None = None
 ) -> DataFrame:
     """Score every household as of the start of a date, by default the day after the last line.
 
     The scores replace those of the same date in the table ``scores``, which is returned whole.
     """
     features = current_features(lines, as_of_date and datetime.combine(as_of_date, time()))
-    scores = score_households(features, ensembles).withColumn("as_of_date", F.to_date("cutoff"))
+    scores = score_households(features, model_trees).withColumn("as_of_date", F.to_date("cutoff"))
     columns = ("as_of_date", "household_key", *FEATURES, "predicted_spend", "purchase_probability")
     return replace_partitions(present(scores, *columns), f"{folder}/scores", "as_of_date")
 

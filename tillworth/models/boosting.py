@@ -83,7 +83,7 @@ class Learner(ABC):
         ensemble = self.export_trees(households.sparkSession, model)
         prepared = PipelineModel(model.stages[:-1]).transform(households)
         inputs = model.stages[-2].getInputCols()
-        explained = shapley_attributions(prepared, {self.name: ensemble}, inputs)
+        explained = shapley_attributions(prepared, [{self.name: ensemble}], inputs)
         return explained.drop("_features", *inputs)
 
     def export_trees(self, spark: SparkSession, model: PipelineModel) -> list[Tree]:

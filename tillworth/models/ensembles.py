@@ -5,11 +5,11 @@ ensemble outgrows what the JVM will compile to machine code, and runs at half th
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillworth.functions.special import logistic
@@ -17,6 +17,7 @@ from tillworth.functions.statistics import pearson, spread
 from tillworth.models import trees
 from tillworth.models.trees import Explainer, Node, Tree, expected_value, predict
 from tillworth.operators.features import FEATURES, per_feature
+from tillworth.sources.scratch import materialize
 
 # Executors then need no copy of this library.
 cloudpickle.register_pickle_by_value(trees)
@@ -33,48 +34,38 @@ ATTRIBUTION_COLUMNS = (
     "base_value",
     "attribution",
 )
-# Models go to every executor; this many nodes take about 50 MB.
-MAX_NODES = 1_000_000
+# This many nodes take about 10 MB on their way to an executor.
+NODES_PER_PORTION = 200_000
 # Attributions that vary less than this are constant but for floating-point error.
 LEAST_SPREAD = 1e-9
 
 
-def load_ensembles(model_trees: DataFrame, max_nodes: int = MAX_NODES) -> Ensembles:
-    """The trees of each ``model_name``, fetched after a check of their size."""
-    size = model_trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-    if size > max_nodes:
-        raise ValueError(f"the ensembles have {size} nodes, more than the {max_nodes} allowed")
-    places = {None: None, **{name: place for place, name in enumerate(FEATURES)}}
-    ensembles = defaultdict(list)
-    for tree in sorted(model_trees.collect(), key=lambda row: row.tree_id):
-        if unknown := {node.feature for node in tree.nodes} - places.keys():
-            raise ValueError(f"tree {tree.tree_id} splits on unknown features {sorted(unknown)}")
-        ensembles[tree.model_name].append(
-            [
-                Node(
-                    places[node.feature],
-                    node.threshold,
-                    node.left_child,
-                    node.right_child,
-                    node.cover,
-                    node.leaf_value,
-                )
-                for node in tree.nodes
-            ]
-        )
-    return dict(ensembles)
+def read_ensembles(model_trees: DataFrame) -> Iterator[Ensembles]:
+    """The trees of each ``model_name``, in portions small enough to send to every executor."""
+    portion, size = defaultdict(list), 0
+    for tree in model_trees.toLocalIterator():
+        if portion and size + len(tree.nodes) > NODES_PER_PORTION:
+            yield dict(portion)
+            portion, size = defaultdict(list), 0
+        portion[tree.model_name].append([_as_node(node, tree.tree_id) for node in tree.nodes])
+        size += len(tree.nodes)
+    yield dict(portion)
 
 
-def score_households(households: DataFrame, ensembles: Ensembles) -> DataFrame:
+def score_households(households: DataFrame, model_trees: DataFrame) -> DataFrame:
     """Add the spend ensemble's prediction and the purchase ensemble's odds, chance and verdict.
 
-    A missing ensemble sums to 0. Spark skips an ensemble whose columns are not used.
+    A missing ensemble sums to 0, and Spark skips one whose columns are not used. Trees beyond the
+    first portion cost one more pass over the households per portion.
     """
-    sums = {
-        "predicted_spend": _leaf_sum(ensembles.get(SPEND_MODEL, [])),
-        "log_odds": _leaf_sum(ensembles.get(PURCHASE_MODEL, [])),
-    }
-    return households.withColumns(sums).withColumns(
+    outputs = {SPEND_MODEL: "predicted_spend", PURCHASE_MODEL: "log_odds"}
+    scored = households.withColumns(dict.fromkeys(outputs.values(), F.lit(0.0)))
+    for number, portion in enumerate(read_ensembles(model_trees)):
+        scored = materialize(scored) if number else scored
+        for name in sorted(portion.keys() & outputs.keys()):
+            output = outputs[name]
+            scored = scored.withColumn(output, F.col(output) + _leaf_sum(portion[name]))
+    return scored.withColumns(
         {
             "purchase_probability": logistic(F.col("log_odds")),
             "predicted_flag": (F.col("log_odds") > 0).cast("int"),
@@ -83,23 +74,32 @@ def score_households(households: DataFrame, ensembles: Ensembles) -> DataFrame:
 
 
 def shapley_attributions(
-    households: DataFrame, ensembles: Ensembles, inputs: Sequence[str] = FEATURES
+    households: DataFrame, portions: Iterable[Ensembles], inputs: Sequence[str] = FEATURES
 ) -> DataFrame:
     """One row per model, household and feature, with the feature's part in the model's output.
 
     ``base_value`` and a household's attributions add up to that output. Other columns are kept.
     ``inputs`` are the columns that the trees read, if those are scaled copies of the features.
     """
-    explanations = [
-        F.struct(F.lit(name), F.lit(expected_value(ensemble)), _attributions(ensemble, inputs))
-        for name, ensemble in ensembles.items()
+    base_values, columns = defaultdict(float), {}
+    for number, portion in enumerate(portions):
+        households = materialize(households) if number else households
+        for name, ensemble in portion.items():
+            base_values[name] += expected_value(ensemble)
+            parts = _attributions(ensemble, inputs)
+            if name in columns:
+                parts = F.zip_with(columns[name], parts, lambda so_far, part: so_far + part)
+            column = columns.setdefault(name, f"_parts_{len(columns)}")
+            households = households.withColumn(column, parts)
+    models = [
+        F.struct(F.lit(name), F.lit(base_values[name]), F.col(column).alias("_parts"))
+        for name, column in columns.items()
     ]
     layout = "array<struct<model_name: string, base_value: double, _parts: array<double>>>"
-    parts = [F.col("_parts")[place] for place in range(len(FEATURES))]
     return (
-        households.select("*", F.inline(F.array(explanations).cast(layout)))
-        .select("*", per_feature(attribution=parts))
-        .drop("_parts", *FEATURES)
+        households.select("*", F.inline(F.array(models).cast(layout)))
+        .select("*", per_feature(attribution=F.col("_parts")))
+        .drop("_parts", *columns.values(), *FEATURES)
     )
 
 
@@ -121,6 +121,14 @@ def feature_importance(attributions: DataFrame) -> DataFrame:
     )
 
 
+def _as_node(node: Row, tree_id: int) -> Node:
+    if node.feature not in (None, *FEATURES):
+        raise ValueError(f"tree {tree_id} splits on the unknown feature {node.feature!r}")
+    place = None if node.feature is None else FEATURES.index(node.feature)
+    children = node.left_child, node.right_child
+    return Node(place, node.threshold, *children, node.cover, node.leaf_value)
+
+
 def _leaf_sum(ensemble: Sequence[Tree]) -> Column:
     @F.arrow_udf("double")
     def leaf_sum(*columns: pa.Array) -> pa.Array:

@@ -10,9 +10,9 @@ import json
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, groupby, islice
 from typing import Any, Generic, NamedTuple, Protocol, TypeVar
 
 import numpy as np
@@ -135,18 +135,20 @@ def fit_segments(
     inputs = [F.col(name).cast("double").alias(name) for name in likelihood.inputs]
     alike = households.groupBy(segment.alias("segment"), *inputs).agg(F.count("*").alias("weight"))
     alike = materialize(alike).persist()
+    fits = []
     try:
-        searches = [
+        waiting = (
             _Search(likelihood, segment, penalty)
             for segment in _describe_segments(alike, likelihood)
             for penalty in penalties
-        ]
-        while running := [search for search in searches if not search.finished][:FITS_PER_PASS]:
-            for search, sums in zip(running, _sum_household_terms(alike, likelihood, running)):
-                search.advance(sums)
+        )
+        while searches := list(islice(waiting, FITS_PER_PASS)):
+            while running := [search for search in searches if not search.finished]:
+                for search, sums in zip(running, _sum_household_terms(alike, likelihood, running)):
+                    search.advance(sums)
+            fits += [search.result() for search in searches]
     finally:
         alike.unpersist()
-    fits = [search.result() for search in searches]
     for fit in fits:
         _log_outcome(likelihood.title, fit)
     return fits
@@ -255,36 +257,33 @@ class _Search:
         }
 
 
-def _describe_segments(alike: DataFrame, likelihood: Likelihood) -> list[Segment]:
-    """Check the input and fetch each segment's histogram of frequencies, in one pass."""
+def _describe_segments(alike: DataFrame, likelihood: Likelihood) -> Iterator[Segment]:
+    """Check the input and fetch each segment's histogram of frequencies, as it is needed."""
     weight, valid = F.col("weight"), F.expr(likelihood.requirement) & F.isnotnull("segment")
-    histogram = (
+    histograms = (
         alike.groupBy("segment", F.when(valid, F.col("frequency")).alias("x"))
         .agg(
             F.sum(weight).alias("households"),
             F.array([F.sum(weight * F.col(name)) for name in likelihood.inputs]).alias("totals"),
             F.array([F.max(name) for name in likelihood.inputs]).alias("maxima"),
         )
-        .collect()
+        .repartition("segment")
+        .sortWithinPartitions("segment", "x")
     )
-    if refused := sum(row.households for row in histogram if row.x is None):
-        raise ValueError(
-            f"the {likelihood.title} cannot take {refused} households; "
-            f"it needs {likelihood.requirement}"
-        )
-    bars = defaultdict(list)
-    for row in sorted(histogram):
-        bars[row.segment].append(row)
-    return [
-        Segment(
+    for name, bars in groupby(histograms.toLocalIterator(), key=lambda bar: bar.segment):
+        _, frequencies, counts, totals, maxima = zip(*bars)
+        if frequencies[0] is None:
+            raise ValueError(
+                f"the {likelihood.title} cannot take {counts[0]} households of segment {name!r}; "
+                f"it needs {likelihood.requirement}"
+            )
+        yield Segment(
             name,
-            np.array([row.x for row in rows]),
-            np.array([row.households for row in rows]),
-            dict(zip(likelihood.inputs, np.sum([row.totals for row in rows], axis=0).tolist())),
-            dict(zip(likelihood.inputs, np.max([row.maxima for row in rows], axis=0).tolist())),
+            np.array(frequencies),
+            np.array(counts),
+            dict(zip(likelihood.inputs, np.sum(totals, axis=0).tolist())),
+            dict(zip(likelihood.inputs, np.max(maxima, axis=0).tolist())),
         )
-        for name, rows in bars.items()
-    ]
 
 
 def _sum_household_terms(

@@ -18,7 +18,7 @@ Whatever is missing is 0. ``feature_blocks`` offers the same columns one by one.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -70,26 +70,26 @@ def training_snapshots(
 ) -> DataFrame:
     """One row per ``cutoff`` and household seen before it, with its ``start_month`` as well.
 
-    All columns of all cutoffs come out of one aggregate, without a join. That aggregate is
-    materialized, so the result is cheap to read again.
+    Lines are summed once, however many cutoffs there are, and all columns come out of one aggregate
+    without a join. That aggregate is materialized, so the result is cheap to read again.
     """
-    lines = lines.select("household_key", "ts", "sales_value")
-    in_reach = _per_cutoff(lines, cutoffs, lambda cutoff: F.col("ts") <= cutoff + days(horizon_days))
+    moments = [wall_clock(cutoff) for cutoff in cutoffs]
     history = F.col("ts") < F.col("cutoff")
-    past_value = F.when(history, F.col("sales_value"))
+    past_sales = total("sales", where=history)
     households = materialize(
-        in_reach.unionByName(_recent_marks(lines, cutoffs), allowMissingColumns=True)
+        _stretch_totals(lines, moments, horizon_days)
+        .unionByName(_recent_marks(lines, moments), allowMissingColumns=True)
         .groupBy("snapshot", "household_key")
         .agg(
-            month_label(F.min("ts")).alias("start_month"),
+            month_label(F.min("first_ts")).alias("start_month"),
             F.max(F.when(history, F.col("ts"))).alias("last_ts"),
-            F.count_if(history).alias("frequency"),
-            total(past_value).alias("sales_value_sum"),
-            mean_of(F.sum(past_value), F.count(past_value)).alias("sales_value_mean"),
+            total("lines", where=history).alias("frequency"),
+            past_sales.alias("sales_value_sum"),
+            mean_of(past_sales, total("valued_lines", where=history)).alias("sales_value_mean"),
             F.count_if("month_visit").alias("transactions_last_month"),
             F.count_if("fortnight_visit").alias("transactions_last_2weeks"),
             total("fortnight_value").alias("sales_value_last_2weeks"),
-            total("sales_value", where=~history).alias(SPEND_TARGET),
+            total("sales", where=~history).alias(SPEND_TARGET),
             (F.count_if(~history) > 0).cast("int").alias(PURCHASE_TARGET),
         )
         .where(F.col("frequency") > 0)
@@ -130,7 +130,7 @@ def recent_activity_features(
     )
 
 
-def per_feature(**columns: Sequence[Column]) -> Column:
+def per_feature(**columns: Column | Sequence[Column]) -> Column:
     """Generator of one row per feature: its name, its value and its entry in each of ``columns``."""
     return F.inline(
         F.array(
@@ -146,7 +146,29 @@ def per_feature(**columns: Sequence[Column]) -> Column:
     )
 
 
-def _recent_marks(lines: DataFrame, cutoffs: Sequence[datetime | None]) -> DataFrame:
+def _stretch_totals(lines: DataFrame, cutoffs: Sequence[Column], horizon_days: int) -> DataFrame:
+    """Each household's totals between neighbouring borders, repeated for the cutoffs they bear on.
+
+    The borders are the cutoffs and the ends of their horizons. All lines of a stretch lie on the
+    same side of every border, so its last time, ``ts``, can stand for them.
+    """
+    time, horizon = F.col("ts"), days(horizon_days)
+    passed = sum((time >= at).cast("int") + (time > at + horizon).cast("int") for at in cutoffs)
+    totals = (
+        lines.where(time <= F.array_max(F.array(cutoffs)) + horizon)
+        .groupBy("household_key", passed.alias("stretch"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("ts"),
+            F.count("*").alias("lines"),
+            F.count("sales_value").alias("valued_lines"),
+            F.sum("sales_value").alias("sales"),
+        )
+    )
+    return _per_cutoff(totals, cutoffs, lambda cutoff: time <= cutoff + horizon)
+
+
+def _recent_marks(lines: DataFrame, cutoffs: Sequence[Column]) -> DataFrame:
     """One row per distinct visit of the last month and per distinct value of the last fortnight.
 
     Every recent line gives a mark without a value, for its visit, so one ``distinct`` serves both.
@@ -172,14 +194,15 @@ def _recent_marks(lines: DataFrame, cutoffs: Sequence[datetime | None]) -> DataF
     )
 
 
-def _per_cutoff(lines: DataFrame, cutoffs: Sequence[datetime | None], matters_to) -> DataFrame:
-    """Repeat each line for the cutoffs it ``matters_to``, numbered in column ``snapshot``."""
-    moments = [wall_clock(cutoff) for cutoff in cutoffs]
-    # The first filter holds only literals, so the scan can use it.
+def _per_cutoff(
+    rows: DataFrame, cutoffs: Sequence[Column], bears_on: Callable[[Column], Column]
+) -> DataFrame:
+    """Repeat each row for the cutoffs it ``bears_on``, which column ``snapshot`` numbers."""
+    # The first filter holds only literals, so a file scan can use it.
     return (
-        lines.where(reduce(operator.or_, map(matters_to, moments)))
-        .select("*", F.posexplode(F.array(moments)).alias("snapshot", "cutoff"))
-        .where(matters_to(F.col("cutoff")))
+        rows.where(reduce(operator.or_, map(bears_on, cutoffs)))
+        .select("*", F.posexplode(F.array(cutoffs)).alias("snapshot", "cutoff"))
+        .where(bears_on(F.col("cutoff")))
     )
 
 

@@ -7,6 +7,7 @@ from tillworth.functions.money import total
 from tillworth.operators.features import PURCHASE_TARGET, SPEND_TARGET
 from tillworth.operators.ranking import decile, with_rank
 from tillworth.settings import CampaignSettings
+from tillworth.sources.scratch import materialize
 
 
 def rank_by_spend(predictions: DataFrame) -> DataFrame:
@@ -74,26 +75,24 @@ def revenue_uplift(
 
 def purchase_gains(predictions: DataFrame) -> DataFrame:
     """Per tenth of the purchase ranking: buyers reached, and predicted against real rates."""
-    deciles = (
-        rank_by_purchase_probability(predictions, "log_odds")
-        .groupBy("households", decile("purchase_rank", "households").alias("decile"))
-        .agg(
+    ranked = rank_by_purchase_probability(predictions, "log_odds")
+    deciles = materialize(
+        ranked.groupBy(decile("purchase_rank", "households").alias("decile")).agg(
             F.count("*").alias("household_count"),
             F.count_if(F.col(PURCHASE_TARGET) == 1).alias("buyers"),
             F.avg("purchase_probability").alias("mean_probability"),
         )
     )
-    ten_rows = Window.partitionBy("households")
-    all_buyers = F.sum("buyers").over(ten_rows)
-    reached = F.sum("buyers").over(ten_rows.orderBy("decile"))
-    rate = F.col("buyers") / F.col("household_count")
+    down_to = [total("buyers", where=F.col("decile") <= last) for last in range(1, 11)]
+    everyone, *reached = deciles.agg(total("household_count"), *down_to).first()
+    rate, all_buyers = F.col("buyers") / F.col("household_count"), F.lit(reached[-1])
     return deciles.withColumns(
         {
             "purchase_rate": rate,
-            "lift": F.try_divide(rate, all_buyers / F.col("households")),
-            "cumulative_capture": F.try_divide(reached, all_buyers),
+            "lift": F.try_divide(rate * everyone, all_buyers),
+            "cumulative_capture": F.try_divide(F.lit(reached)[F.col("decile") - 1], all_buyers),
         }
-    ).drop("households")
+    )
 
 
 def _spend_order() -> list:

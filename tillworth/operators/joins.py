@@ -19,18 +19,22 @@ def lookup_join(
     how: str = "inner",
     nulls_match: bool = False,
     lookup_size: int | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join that no hot key in ``rows`` can stall.
 
     ``lookup`` is narrow and, for inner and left joins, has one row per key. It is counted unless
     ``lookup_size`` bounds it, so it should be cheap to read twice. A small lookup is broadcast and
     ``rows`` are not shuffled at all; beyond that size the join is shuffled, with hot keys salted.
+    A caller that knows of only a few rows per key spares the search for those with ``skewed=False``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     if (lookup.count() if lookup_size is None else lookup_size) <= limit:
         return _join(rows, F.broadcast(lookup), on, how, nulls_match)
+    if not skewed:
+        return _join(rows, lookup, on, how, nulls_match)
     if how in ("semi", "anti"):
         lookup = lookup.select(*on).distinct()
 
@@ -54,8 +58,9 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     All rows together fill a fixed number of pieces, so there are fewer hot keys than that.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_size = max(rows.count() / (partitions * PIECES_PER_PARTITION), 1)
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / piece_size).cast("int").alias("_pieces"))
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    piece_size = counts.agg(F.ceil(F.sum("_rows") / (partitions * PIECES_PER_PARTITION))).scalar()
+    sizes = counts.select(*on, F.ceil(F.col("_rows") / piece_size).cast("int").alias("_pieces"))
     return materialize(sizes.where(F.col("_pieces") > 1))
 
 

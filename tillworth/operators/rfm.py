@@ -122,26 +122,26 @@ def frequency_spend_correlation(buyers: DataFrame) -> DataFrame:
     The spend model assumes that the two are independent. Spend is ranked in whole cents, so that
     equal quotients tie exactly.
     """
-    cents = F.expr("repeat_sales * 100 div frequency").alias("cents")
-    pairs = materialize(buyers.groupBy("frequency", cents).agg(F.count("*").alias("households")))
-    # A number of cents meets each frequency at most once, but one frequency can meet most cents.
-    ranked = lookup_join(
-        pairs.join(_centred_ranks(pairs, "cents"), "cents"),
-        materialize(_centred_ranks(pairs, "frequency")),
-        ["frequency"],
+    by_frequency = materialize(_with_centred_rank(buyers, "frequency"))
+    by_cents = _with_centred_rank(
+        lookup_join(buyers, by_frequency.drop("households"), ["frequency"]).withColumn(
+            "cents", F.expr("repeat_sales * 100 div frequency")
+        ),
+        "cents",
+        F.sum("rank").alias("other_ranks"),
+        F.sum(F.col("rank") ** 2).alias("other_squares"),
     )
-    weight, x, y = F.col("households"), F.col("frequency_rank"), F.col("cents_rank")
-    scale = F.sqrt(F.sum(weight * x * x) * F.sum(weight * y * y))
-    spearman = ranked.agg(F.try_divide(F.sum(weight * x * y), scale))
+    scale = F.sqrt(F.sum(F.col("households") * F.col("rank") ** 2) * F.sum("other_squares"))
+    spearman = by_cents.agg(F.try_divide(F.sum(F.col("rank") * F.col("other_ranks")), scale))
     return buyers.agg(
         F.count("*").alias("household_count"),
         pearson("frequency", "monetary_value").alias("pearson"),
     ).withColumn("spearman", spearman.scalar())
 
 
-def _centred_ranks(pairs: DataFrame, value: str) -> DataFrame:
-    """For each distinct ``value``, the mean rank of its households less the mean of all ranks."""
-    tied = pairs.groupBy(value).agg(F.sum("households").alias("tied"))
-    counted = with_running_total(tied, "up_to", F.col("tied"), [value], total_as="everyone")
-    rank = F.col("up_to") - (F.col("tied") + F.col("everyone")) / 2
-    return counted.select(value, rank.alias(f"{value}_rank"))
+def _with_centred_rank(buyers: DataFrame, value: str, *measures: Column) -> DataFrame:
+    """Group by ``value``; ``rank`` is the mean rank of a group's households less that of all."""
+    tied = buyers.groupBy(value).agg(F.count("*").alias("households"), *measures)
+    counted = with_running_total(tied, "up_to", F.col("households"), [value], total_as="everyone")
+    rank = F.col("up_to") - (F.col("households") + F.col("everyone")) / 2
+    return counted.withColumn("rank", rank).drop("up_to", "everyone")

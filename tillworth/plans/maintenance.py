@@ -6,7 +6,6 @@ from tillworth.jobs.history import PurchaseHistory
 from tillworth.jobs.ingest import ExportStore
 from tillworth.jobs.scoring import store_scores, store_training_snapshots
 from tillworth.jobs.summary import SummaryStore
-from tillworth.models.ensembles import load_ensembles
 from tillworth.operators.lines import split_by_load_time
 from tillworth.operators.periods import training_cutoffs
 from tillworth.reporting import present
@@ -49,7 +48,7 @@ def refresh_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_current_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tonight's features and scores of every household, stored by date."""
-    supplied = load_ensembles(read_table(spark, data_dir, "model_trees"))
+    supplied = read_table(spark, data_dir, "model_trees")
     return store_scores(read_lines(spark, data_dir), supplied, scratch_folder(spark, "scoring"))
 
 

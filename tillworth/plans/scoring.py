@@ -6,7 +6,6 @@ from tillworth.models import ensembles
 from tillworth.operators import categories, insights, metrics
 from tillworth.operators.features import FEATURES, SPEND_TARGET, TARGETS, training_table
 from tillworth.reporting import present
-from tillworth.session import run_concurrently
 from tillworth.sources.scratch import materialize
 from tillworth.sources.warehouse import LINE_COLUMNS, read_lines, read_table
 
@@ -15,7 +14,7 @@ _PURCHASE_SCORES = ("sales_90_flag", "log_odds", "purchase_probability", "predic
 
 def score_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's predicted spend and chance to buy, with its rank by each."""
-    scores = _scores(spark, data_dir, SPEND_TARGET, "predicted_spend", *_PURCHASE_SCORES)
+    scores = _rankable(spark, data_dir, SPEND_TARGET, "predicted_spend", *_PURCHASE_SCORES)
     ranked = insights.rank_by_purchase_probability(insights.rank_by_spend(scores), "log_odds")
     outputs = ("predicted_spend", "purchase_probability", "predicted_flag")
     return present(ranked, "household_key", *TARGETS, *outputs, "spend_rank", "purchase_rank")
@@ -23,8 +22,9 @@ def score_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's exact part in every score."""
-    training, supplied = _inputs(spark, data_dir)
-    explained = ensembles.shapley_attributions(training.select("household_key", *FEATURES), supplied)
+    households = training_table(read_lines(spark, data_dir))
+    supplied = ensembles.read_ensembles(read_table(spark, data_dir, "model_trees"))
+    explained = ensembles.shapley_attributions(households, supplied)
     return explained.select(*ensembles.ATTRIBUTION_COLUMNS)
 
 
@@ -35,26 +35,24 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend ensemble's errors, overall and per acquisition month."""
-    scores = ensembles.score_households(*_inputs(spark, data_dir))
-    grouped = insights.in_cohort_and_overall(scores)
+    grouped = insights.in_cohort_and_overall(_scored(spark, data_dir))
     return metrics.regression_metrics(grouped, ["cohort"]).drop("actual_sales")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the purchase ensemble tells who buys, overall and per acquisition month."""
-    scores = ensembles.score_households(*_inputs(spark, data_dir))
-    grouped = insights.in_cohort_and_overall(scores)
+    grouped = insights.in_cohort_and_overall(_scored(spark, data_dir))
     return metrics.classification_metrics(grouped, ["cohort"]).drop("buyers")
 
 
 def purchase_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers that a campaign reaches with each tenth of the purchase ranking."""
-    return insights.purchase_gains(_scores(spark, data_dir, *_PURCHASE_SCORES))
+    return insights.purchase_gains(_rankable(spark, data_dir, *_PURCHASE_SCORES))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 households with the highest predicted spend, overall and per acquisition month."""
-    return insights.top_customers_by_cohort(ensembles.score_households(*_inputs(spark, data_dir)))
+    return insights.top_customers_by_cohort(_scored(spark, data_dir))
 
 
 def customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,30 +77,25 @@ def top_customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_lift_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that the tenth with the highest predicted spend buys more than others do."""
-    households = insights.mark_top_tenth(_scores(spark, data_dir, "predicted_spend"))
+    households = insights.mark_top_tenth(_rankable(spark, data_dir, "predicted_spend"))
     return categories.category_lift(read_lines(spark, data_dir), households)
 
 
 def revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted 90-day revenue, and what raising it by 10% would bring in a year."""
-    return present(insights.revenue_uplift(ensembles.score_households(*_inputs(spark, data_dir))))
+    return present(insights.revenue_uplift(_scored(spark, data_dir)))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ensembles.Ensembles]:
-    training, supplied = run_concurrently(
-        spark,
-        lambda: training_table(read_lines(spark, data_dir)),
-        lambda: ensembles.load_ensembles(read_table(spark, data_dir, "model_trees")),
-    )
-    return training, supplied
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    training = training_table(read_lines(spark, data_dir))
+    return ensembles.score_households(training, read_table(spark, data_dir, "model_trees"))
 
 
-def _scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _rankable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Scores for ranking, which reads its input twice and should not walk the trees twice."""
-    scored = ensembles.score_households(*_inputs(spark, data_dir))
-    return materialize(scored.select("household_key", *columns))
+    return materialize(_scored(spark, data_dir).select("household_key", *columns))
 
 
 def _lines_and_best(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    best = insights.top_customers(ensembles.score_households(*_inputs(spark, data_dir)))
+    best = insights.top_customers(_scored(spark, data_dir))
     return read_lines(spark, data_dir).select(*LINE_COLUMNS), best

@@ -4,23 +4,33 @@ For raw deliveries, whose broken records are to be set aside instead, see ``expo
 """
 
 import csv
+import logging
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillworth.functions.money import to_money
+from tillworth.reporting import small_table
 from tillworth.sources.scratch import scratch_folder
 from tillworth.sources.warehouse import LINE_COLUMNS, LINE_SCHEMA
 
+logger = logging.getLogger(__name__)
+
 # The header names of LINE_COLUMNS.
 CSV_COLUMNS = ("household_key", "basket_id", "timestamp", "commodity_desc", "sales_value")
 
 _ISO_TIME = r"^\s*\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?\s*$"
 # With a null marker that no text uses, an empty field is null while "" stays empty text.
 _NULL_MARKER = "\u0000"
+# How Spark words its errors about a file with an unexpected header.
+_OTHER_HEADER = ("CSV header does not conform", "Number of column in CSV header")
 
 
 @dataclass(frozen=True)
@@ -29,22 +39,25 @@ class CsvFormat:
 
     ``time_format`` is a Spark datetime pattern, for times that are not in ISO form. ``multiline``
     allows line ends inside quotes, at the price that a file is read by a single task.
+    ``mixed_headers`` allows files whose headers differ, at the price of a pass to find them.
     """
 
     time_format: str = ""
     multiline: bool = False
+    mixed_headers: bool = False
 
 
 def read_transactions(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> DataFrame:
-    """Typed purchase lines from the files under ``path``, each read by its own header.
+    """Typed purchase lines from the files under ``path``, read by the names in their header.
 
     Columns may come in any order, and further columns are kept as text.
     """
-    layouts = _files_by_header(spark, path) or {CSV_COLUMNS: []}
-    parts = [
-        _read_layout(spark, path, header, files if len(layouts) > 1 else None, form.multiline)
-        for header, files in layouts.items()
-    ]
+    if form.mixed_headers:
+        parts = [_read_text(spark, path, form, *group) for group in _files_by_header(spark, path)]
+    else:
+        parts = [_read_text(spark, path, form, row.value) for row in _lines(spark, path).take(1)]
+    if not parts:
+        return small_table(spark, [], LINE_SCHEMA)
     text = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
     money = F.nullif(F.col("sales_value"), F.lit("NaN"))
     typed = parse_timestamps(text, form.time_format).withColumns(
@@ -70,10 +83,17 @@ def parse_timestamps(rows: DataFrame, time_format: str = "") -> DataFrame:
 def stage_transactions(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> DataFrame:
     """Parse the files once, into a columnar copy in the shared folder, and return that copy.
 
-    A job so meets any malformed value before it has touched its outputs.
+    A job so meets any malformed value before it has touched its outputs. If the headers turn out
+    to differ, the files are read again with ``mixed_headers``.
     """
     staged = scratch_folder(spark, "staged-lines")
-    read_transactions(spark, path, form).select(*LINE_COLUMNS).write.parquet(staged)
+    try:
+        read_transactions(spark, path, form).select(*LINE_COLUMNS).write.parquet(staged)
+    except (Py4JJavaError, PySparkException) as error:
+        if form.mixed_headers or not any(sign in str(error) for sign in _OTHER_HEADER):
+            raise
+        logger.warning("the files under %s differ in their headers; reading them again", path)
+        return stage_transactions(spark, path, replace(form, mixed_headers=True))
     return spark.read.schema(LINE_SCHEMA).parquet(staged)
 
 
@@ -85,52 +105,61 @@ def write_transactions(lines: DataFrame, path: str, lines_per_file: int = 1_000_
     )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Find each file's header in its first block. Spark's own reader goes by position only."""
-    line = F.col("value")
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).where(F.trim("value") != "")
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """Group the files by their first line. One row per file is collected, as in any listing."""
+    # Only a line that could be a header keeps its text, so all others share one group per file.
+    candidate = F.when(F.col("value").contains(CSV_COLUMNS[0]), F.col("value")).otherwise("")
     first_lines = (
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""))
+        _lines(spark, path)
         .select(
             F.col("_metadata.file_path").alias("file"),
-            F.when(line.contains(CSV_COLUMNS[0]), line).alias("header"),
+            candidate.alias("header"),
             F.monotonically_increasing_id().alias("position"),
+            F.col("_metadata.file_block_start").alias("block"),
         )
+        .where(F.col("block") == 0)
         .groupBy("file", "header")
         .agg(F.min("position").alias("position"))
         .groupBy("file")
         .agg(F.min_by("header", "position"))
     )
-    layouts = defaultdict(list)
-    for file, first_line in sorted(first_lines.collect()):
-        header = tuple(name.strip() for name in next(csv.reader([first_line or ""])))
-        if any(header.count(name) != 1 for name in CSV_COLUMNS):
-            raise ValueError(f"the header of {file} must name each of {CSV_COLUMNS} once")
-        layouts[header].append(file)
-    return layouts
+    groups = defaultdict(list)
+    for file, header in sorted(first_lines.collect()):
+        groups[header].append(file)
+    return list(groups.items())
 
 
-def _read_layout(
-    spark: SparkSession, path: str, header: tuple[str, ...], files: list[str] | None, multiline: bool
+def _read_text(
+    spark: SparkSession, path: str, form: CsvFormat, header: str, files: Sequence[str] = ()
 ) -> DataFrame:
-    """The files that share ``header``, as text. Columns without a name are left out."""
-    schema = ", ".join(f"_{position} string" for position in range(len(header)))
+    """All files, or only ``files``, as text. Spark checks that each begins with ``header``."""
+    written = next(csv.reader([header]))
+    names = [name.strip() for name in written]
+    if any(names.count(name) != 1 for name in CSV_COLUMNS):
+        where = files[0] if files else path
+        raise ValueError(f"the header in {where} must name each of {CSV_COLUMNS} once")
+    # An index column has no name, which Spark reads like any other empty field.
+    unnamed = "" if header.startswith('""') else _NULL_MARKER
     # Column pruning would hide records with too few or too many fields.
     rows = spark.read.option("columnPruning", False).csv(
         path,
-        schema,
+        StructType([StructField(name or unnamed, StringType()) for name in written]),
         header=True,
+        enforceSchema=False,
         escape='"',
         nullValue=_NULL_MARKER,
-        multiLine=multiline,
+        multiLine=form.multiline,
         mode="FAILFAST",
     )
-    if files is not None:
-        rows = rows.where(F.col("_metadata.file_path").isin(files))
-    positions = {name: position for position, name in enumerate(header) if name}
-    named = rows.select([F.col(f"_{position}").alias(name) for name, position in positions.items()])
+    if files:
+        rows = rows.where(F.col("_metadata.file_path").isin(*files))
     # Files that were joined end to end repeat their header.
-    return named.where("NOT (household_key <=> 'household_key' AND timestamp <=> 'timestamp')")
+    is_header = F.expr("household_key <=> 'household_key' AND timestamp <=> 'timestamp'")
+    return rows.toDF(*names).drop("").where(~is_header)
 
 
 def _whole_number(name: str) -> Column:

@@ -31,9 +31,7 @@ def classify_records(export_rows: DataFrame) -> DataFrame:
     else accepted. An empty field is null and no fault.
     """
     text = F.col("raw_text")
-    well_formed = _matches(text, f"{FIELD}(?:,{FIELD}){{{len(CSV_COLUMNS) - 1}}}")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    split = export_rows.withColumn("_fields", F.when(well_formed, fields)).withColumns(
+    split = export_rows.withColumn("_fields", _fields(text)).withColumns(
         {f"_{name}": _unquoted(F.get("_fields", place)) for place, name in enumerate(LINE_COLUMNS)}
     )
     typed = split.withColumns(
@@ -48,7 +46,7 @@ def classify_records(export_rows: DataFrame) -> DataFrame:
     bad_layout, bad_key, bad_time, bad_value = FAULTS
     status = (
         F.when(text.isNull() | text.isin("", HEADER), SKIPPED)
-        .when(F.isnull("_fields"), bad_layout)
+        .when(F.size("_fields") != len(CSV_COLUMNS), bad_layout)
         .when(_refused("household_key") | _refused("basket_id"), bad_key)
         .when(_refused("ts"), bad_time)
         .when(_refused("sales_value") & (F.col("_sales_value") != MISSING_MONEY), bad_value)
@@ -72,6 +70,16 @@ def validation_report(export_rows: DataFrame) -> DataFrame:
     )
 
 
+def _fields(text: Column) -> Column:
+    """The fields with their quotes; none if the quoting is wrong. Most records have no quotes."""
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return (
+        F.when(~text.contains('"'), F.split(text, ","))
+        .when(_matches(text, f"{FIELD}(?:,{FIELD})*+"), quoted)
+        .otherwise(F.array())
+    )
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 

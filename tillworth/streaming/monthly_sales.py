@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillworth.functions.dates import days
 from tillworth.functions.money import MONEY_TOTAL, total
@@ -11,6 +12,7 @@ from tillworth.sources.tables import UpsertTable
 from tillworth.streaming.base import TableStream
 
 LATE_AFTER_DAYS = 1
+STATE_STORES = 2
 
 _MONTHS = (
     f"month_end date, line_count bigint, sales_value {MONEY_TOTAL}, "
@@ -39,12 +41,22 @@ class MonthlySalesStream(TableStream):
             )
         )
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start with a few state stores. Spark would make one per shuffle partition, for good."""
+        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, STATE_STORES)
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set(name, usual)
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if self.months.has_batch(batch_id):
             # Spark saves a batch's state only as the batch is read, so a repeat must be read too.
             batch.write.save(format="noop", mode="append")
         else:
-            self.months.upsert(batch.repartition(1), batch_id)
+            self.months.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return present(self.months.read())
