@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.made_up import SMALL_SHOP, dirty_tables
 from tests.support import lines_frame, write_warehouse
-from tillworth.operators.joins import BROADCAST_ROWS_SETTING
+from tillworth.operators.joins import BROADCAST_BYTES_SETTING
 from tillworth.session import build_session
 
 
@@ -46,7 +46,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
     """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    configure(BROADCAST_ROWS_SETTING, "0")
+    configure(BROADCAST_BYTES_SETTING, "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

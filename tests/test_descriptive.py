@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, line, lines_frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, line, lines_frame, rows_of, run_sql
 from tillworth.operators import categories, cohorts, customers, formulas, sales
 from tillworth.operators.profile import profile_table
-from tillworth.plans import descriptive
+from tillworth.plans import descriptive, descriptive_sql
 from tillworth.reporting import present, small_table
 from tillworth.settings import FormulaSettings
 from tillworth.sources.warehouse import as_lines
@@ -105,6 +105,12 @@ def test_category_rankings_come_in_order(small_shop):
     assert by_sales == [("WINE", 90), ("MILK", 79), ("BREAD", 16), ("EGGS", 11)]
 
 
+def test_a_huge_catalogue_gives_the_same_top_categories(spark, dirty_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(categories, "MOST_CATEGORIES_PER_TASK", 1)
+    offers = descriptive.household_top_categories(spark, dirty_dir)
+    assert_matches_sql(offers, dirty_dir, descriptive_sql.HOUSEHOLD_TOP_CATEGORIES)
+
+
 @pytest.mark.parametrize("warehouse", ["dirty_dir", "empty_dir"])
 def test_profile_counts_are_exact(spark, request, warehouse):
     data_dir = request.getfixturevalue(warehouse)

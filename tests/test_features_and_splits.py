@@ -48,15 +48,7 @@ def test_current_features_include_newcomers(small_shop):
 def test_the_blocks_assemble_to_the_same_table(spark, dirty_dir):
     lines = read_lines(spark, dirty_dir)
     cutoff = periods.training_cutoff(lines)
-    history = periods.calibration_window(lines, cutoff)
-    features = feature_blocks.combine_features(
-        feature_blocks.recency_features(history),
-        feature_blocks.frequency_features(history),
-        feature_blocks.monetary_features(history),
-        feature_blocks.transactions_last_month(lines, cutoff),
-        feature_blocks.transactions_last_2weeks(lines, cutoff),
-        feature_blocks.sales_last_2weeks(lines, cutoff),
-    )
+    features = feature_blocks.combine_features(*feature_blocks.standard_blocks(lines, cutoff))
     targets = feature_blocks.holdout_targets(periods.holdout_window(lines, cutoff))
     assembled = feature_blocks.attach_targets(features, targets)
     assert_same_rows(assembled, training_table(lines).select(*COLUMNS))

@@ -183,6 +183,12 @@ def test_a_fit_that_runs_out_of_passes_says_so(simulated, monkeypatch, caplog):
     assert fit.at_boundary == ()
 
 
+def test_a_fit_without_a_minimum_gives_up_early(spark):
+    alike = small_table(spark, [(3, 20.0)] * 5, "frequency int, monetary_value double")
+    fit = fit_gamma_gamma(alike, penalty=0)
+    assert not fit.converged and fit.passes < 30
+
+
 @pytest.mark.parametrize("history", [(1, 1, 1), (1, 3, 400), (400, 400, 400), (0, 0, 0)])
 def test_a_single_household_can_be_fitted(spark, history):
     fit = fit_bgnbd(small_table(spark, [history], "frequency int, recency int, age_days int"))

@@ -41,6 +41,7 @@ from tillworth.settings import (
 from tillworth.sources.csv_lines import CsvFormat
 from tillworth.sources.outputs import write_outputs
 from tillworth.sources.streams import watch_folder
+from tillworth.sources.tables import StoredTable
 from tillworth.sources.warehouse import read_lines, read_table
 from tillworth.streaming.customer_summary import CustomerSummaryStream
 from tillworth.streaming.forecast_tracking import ForecastTrackingStream
@@ -231,7 +232,8 @@ def _settings(args: Namespace) -> list:
     ]
 
 
-def _compact_if_asked(args: Namespace, tables: Sequence) -> None:
+def _compact_if_asked(args: Namespace, tables: Sequence[StoredTable]) -> None:
     for table in tables if args.compact else ():
-        for folder in table.compact():
+        table.compact()
+        for folder in table.obsolete_folders():
             logger.info("no longer needed: %s", folder)

@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 Model = TypeVar("Model")
 
-MAX_PASSES = 200
+MAX_PASSES = 100
 FITS_PER_PASS = 128
 # Steps are taken in the logarithms of the parameters, which keeps the parameters positive.
 LONGEST_STEP = 2.0
@@ -34,8 +34,9 @@ SETTLED_STEP = 1e-7
 # A parameter that still moves this far for next to no gain is running off to 0 or infinity.
 DRIFTING_STEP = 0.05
 NEGLIGIBLE_GAIN = 1e-10
-# Sums taken in another order differ by about this share.
-SUM_NOISE = 1e-13
+FLATTEST_CURVATURE = 1e-13
+# Without a penalty a shape can grow for ever. Beyond this size its gamma terms drown in error.
+LARGEST_SHAPE = 1e6
 
 
 class Derivatives(NamedTuple):
@@ -176,6 +177,7 @@ class _Search:
         self.best: Derivatives | None = None
         self.passes = 0
         self.converged = False
+        self._has_unit = np.array(likelihood.parameters) == likelihood.scale_parameter
 
     @property
     def parameters(self) -> np.ndarray:
@@ -183,19 +185,21 @@ class _Search:
 
     @property
     def finished(self) -> bool:
-        return self.converged or self.passes >= MAX_PASSES
+        ran_away = self.parameters[~self._has_unit].max() > LARGEST_SHAPE
+        stalled = self.passes > 0 and np.abs(self.step).max() < SETTLED_STEP
+        return self.converged or ran_away or stalled or self.passes >= MAX_PASSES
 
     def advance(self, household_sums: Mapping[str, float]) -> None:
-        """Take the offered step if it went downhill, and otherwise offer a shorter one."""
+        """Take the offered step unless it went uphill, in which case offer a shorter one."""
         self.passes += 1
         reached = self._objective(household_sums)
-        if self.best and not reached.value <= self.best.value + SUM_NOISE * abs(self.best.value):
+        if self.best and not reached.value <= self.best.value + NEGLIGIBLE_GAIN:
             self.step /= 3
             return
         self.point, self.best = self.point + self.step, reached
         # Absolute curvatures make the step go downhill even where the objective is not convex.
         curvatures, axes = np.linalg.eigh(reached.hessian)
-        moves = -(axes.T @ reached.gradient) / np.maximum(np.abs(curvatures), SUM_NOISE)
+        moves = -(axes.T @ reached.gradient) / np.maximum(np.abs(curvatures), FLATTEST_CURVATURE)
         self.step = axes @ np.clip(moves, -LONGEST_STEP, LONGEST_STEP)
         length, gain = np.abs(self.step).max(), -reached.gradient @ self.step
         drifting = length > DRIFTING_STEP and gain < NEGLIGIBLE_GAIN
@@ -242,15 +246,13 @@ class _Search:
         )
 
     def _penalty_terms(self, theta: np.ndarray) -> np.ndarray:
-        has_unit = [name == self.likelihood.scale_parameter for name in self.likelihood.parameters]
-        return self.penalty.weight * np.where(has_unit, theta / self.unit, theta) ** 2
+        return self.penalty.weight * np.where(self._has_unit, theta / self.unit, theta) ** 2
 
     def _std_errors(self, identified: Sequence[bool]) -> dict[str, float | None]:
-        """The delta method, from the inverse Hessian of the identified parameters."""
+        """The delta method, from the diagonal of the inverse Hessian."""
         variances = np.zeros_like(self.point)
-        if self.converged and any(identified):
-            hessian = self.best.hessian[np.ix_(identified, identified)]
-            variances[identified] = np.diag(np.linalg.pinv(hessian)) / self.segment.size
+        if self.converged:
+            variances = np.diag(np.linalg.pinv(self.best.hessian)) / self.segment.size * identified
         return {
             name: math.exp(logarithm) * math.sqrt(variance) if variance > 0 else None
             for name, logarithm, variance in zip(self.likelihood.parameters, self.point, variances)

@@ -20,7 +20,7 @@ METRICS = ("average_sales", "average_purchase_freq", "churn_rate", "clv_churn_me
 # The chance that a Poisson(1) count is at most 0, 1, 2, ...
 _POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 # Mean baskets are summed as decimals, so that every run adds up to the same digits.
-_EXACT_MEAN = "decimal(30,12)"
+_EXACT_MEAN = "decimal(38,12)"
 
 
 def clv_bootstrap_interval(

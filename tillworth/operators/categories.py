@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tillworth.functions.money import total
 from tillworth.operators.joins import lookup_join
 from tillworth.operators.lines import having
-from tillworth.operators.ranking import with_rank
+from tillworth.operators.ranking import with_rank, with_running_total
 from tillworth.sources.scratch import materialize
 
 # The two rankings of categories, and the measure each goes by.
 RANKINGS = {"count_rank": "line_count", "sales_rank": "sales_value"}
+MOST_CATEGORIES_PER_TASK = 200_000
 
 
 def customer_transactions(lines: DataFrame, households: DataFrame) -> DataFrame:
@@ -51,14 +52,20 @@ def rank_categories(lines: DataFrame, households: DataFrame) -> DataFrame:
 def household_top_categories(lines: DataFrame, top: int = 3) -> DataFrame:
     """Each household's ``top`` categories by lines and by sales, with both ranks of each.
 
-    Lines are summed first, so the busiest card brings one row per category into the window.
+    Lines are summed first, so even the busiest card brings only one row per category into its
+    window. If there are too many categories for that to be a bound, households are ranked across
+    tasks instead.
     """
-    household = Window.partitionBy("household_key")
-    ranks = {
-        name: F.row_number().over(household.orderBy(F.desc(measure), "commodity_desc")).cast("long")
-        for name, measure in RANKINGS.items()
-    }
-    return category_totals(lines, "household_key").withColumns(ranks).where(F.least(*ranks) <= top)
+    ranked = category_totals(lines, "household_key")
+    catalogue = lines.agg(F.approx_count_distinct("commodity_desc")).first()[0]
+    for name, measure in RANKINGS.items():
+        order = [F.desc(measure), "commodity_desc"]
+        if catalogue <= MOST_CATEGORIES_PER_TASK:
+            place = F.row_number().over(Window.partitionBy("household_key").orderBy(*order))
+            ranked = ranked.withColumn(name, place.cast("long"))
+        else:
+            ranked = with_running_total(ranked, name, F.lit(1), order, ["household_key"])
+    return ranked.where(F.least(*RANKINGS) <= top)
 
 
 def top_category(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,12 @@ from tillworth.functions.dates import wall_clock, whole_days
 from tillworth.functions.money import mean_of, total
 from tillworth.operators.features import PURCHASE_TARGET, SPEND_TARGET
 from tillworth.operators.lines import having, latest_time
-from tillworth.operators.periods import FORTNIGHT_LOOKBACK, MONTH_LOOKBACK, lookback_window
+from tillworth.operators.periods import (
+    FORTNIGHT_LOOKBACK,
+    MONTH_LOOKBACK,
+    calibration_window,
+    lookback_window,
+)
 
 
 def recency_features(calibration: DataFrame) -> DataFrame:
@@ -63,6 +68,19 @@ def sales_last_2weeks(lines: DataFrame, cutoff: datetime | None, dedupe: bool =
     return _per_household(recent, sales_value_last_2weeks=total("sales_value"))
 
 
+def standard_blocks(lines: DataFrame, cutoff: datetime | None) -> list[DataFrame]:
+    """The six blocks that hold the seven standard features."""
+    calibration = calibration_window(lines, cutoff)
+    return [
+        recency_features(calibration),
+        frequency_features(calibration),
+        monetary_features(calibration),
+        transactions_last_month(lines, cutoff),
+        transactions_last_2weeks(lines, cutoff),
+        sales_last_2weeks(lines, cutoff),
+    ]
+
+
 def holdout_targets(holdout: DataFrame) -> DataFrame:
     """Spend in the target period, and a flag of 1 for having come at all."""
     return _per_household(holdout, **{SPEND_TARGET: total("sales_value"), PURCHASE_TARGET: F.lit(1)})

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.sources.scratch import materialize
 
-BROADCAST_ROWS_SETTING = "spark.tillworth.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_BYTES_SETTING = "spark.tillworth.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 PIECES_PER_PARTITION = 4
 
 
@@ -17,21 +17,24 @@ def lookup_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    *,
     nulls_match: bool = False,
-    lookup_size: int | None = None,
+    lookup_bytes: int | None = None,
     skewed: bool = True,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join that no hot key in ``rows`` can stall.
 
-    ``lookup`` is narrow and, for inner and left joins, has one row per key. It is counted unless
-    ``lookup_size`` bounds it, so it should be cheap to read twice. A small lookup is broadcast and
-    ``rows`` are not shuffled at all; beyond that size the join is shuffled, with hot keys salted.
-    A caller that knows of only a few rows per key spares the search for those with ``skewed=False``.
+    For inner and left joins ``lookup`` has one row per key. It is measured first, unless
+    ``lookup_bytes`` gives its :func:`broadcast_size`, so it should be cheap to read twice. A small
+    lookup is broadcast and ``rows`` are not shuffled at all. Otherwise the join is shuffled and
+    hot keys are salted; ``skewed=False`` spares the search for them where there can be none.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if (lookup.count() if lookup_size is None else lookup_size) <= limit:
+    if lookup_bytes is None:
+        lookup_bytes = lookup.agg(broadcast_size(lookup)).first()[0]
+    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    if lookup_bytes <= int(limit):
         return _join(rows, F.broadcast(lookup), on, how, nulls_match)
     if not skewed:
         return _join(rows, lookup, on, how, nulls_match)
@@ -52,6 +55,13 @@ def lookup_join(
     return _join(*sides, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
+def broadcast_size(rows: DataFrame) -> Column:
+    """Aggregate: the bytes that ``rows``, which have no nested columns, take in a hash table."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.count("*") * (32 + 16 * len(rows.columns))
+    return sum((F.coalesce(F.sum(length), F.lit(0)) for length in texts), fixed)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys with more rows than one piece holds, and the pieces each needs.
 

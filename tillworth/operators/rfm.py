@@ -82,7 +82,7 @@ def rfm_calibration_holdout(lines: DataFrame, holdout_days: int = HORIZON_DAYS)
     Households first seen in the holdout have no row.
     """
     end = latest_time(lines)
-    calibration_end = (end.date() if end else date.max) - timedelta(days=holdout_days)
+    calibration_end = end and end.date() - timedelta(days=holdout_days)
     held_out = F.col("day") > F.lit(calibration_end)
     daily = purchase_days(having(lines, "household_key")).select(
         "household_key",

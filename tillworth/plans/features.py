@@ -48,6 +48,27 @@ def monetary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(feature_blocks.monetary_features(_calibration(spark, data_dir)))
 
 
+def transactions_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchase times of the households that came in the 28 days before the cutoff."""
+    return feature_blocks.transactions_last_month(*_lines_and_cutoff(spark, data_dir))
+
+
+def transactions_last_2weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the 14 days before the cutoff."""
+    return feature_blocks.transactions_last_2weeks(*_lines_and_cutoff(spark, data_dir))
+
+
+def sales_last_2weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend in those 14 days, with equal times and prices counted once."""
+    return present(feature_blocks.sales_last_2weeks(*_lines_and_cutoff(spark, data_dir)))
+
+
+def combine_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven features from their separate blocks, null where a household was not active."""
+    blocks = feature_blocks.standard_blocks(*_lines_and_cutoff(spark, data_dir))
+    return present(feature_blocks.combine_features(*blocks))
+
+
 def holdout_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known households that bought in the target period, and what they spent."""
     holdout = periods.holdout_window(*_lines_and_cutoff(spark, data_dir))

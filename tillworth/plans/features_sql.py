@@ -69,6 +69,30 @@ MONETARY_FEATURES = f"""
 SELECT household_key, sales_value_sum, sales_value_mean FROM ({TRAINING_TABLE})
 """
 
+TRANSACTIONS_LAST_MONTH = f"""
+SELECT household_key, transactions_last_month FROM ({TRAINING_TABLE})
+WHERE transactions_last_month > 0
+"""
+
+TRANSACTIONS_LAST_2WEEKS = f"""
+SELECT household_key, transactions_last_2weeks FROM ({TRAINING_TABLE})
+WHERE transactions_last_2weeks > 0
+"""
+
+SALES_LAST_2WEEKS = f"""
+SELECT household_key, sales_value_last_2weeks FROM ({TRAINING_TABLE})
+WHERE transactions_last_2weeks > 0
+"""
+
+COMBINED_FEATURES = f"""
+SELECT * EXCLUDE (sales_90_value, sales_90_flag) REPLACE (
+    nullif(transactions_last_month, 0) AS transactions_last_month,
+    nullif(transactions_last_2weeks, 0) AS transactions_last_2weeks,
+    if(transactions_last_2weeks > 0, sales_value_last_2weeks, NULL) AS sales_value_last_2weeks
+)
+FROM ({TRAINING_TABLE})
+"""
+
 HOLDOUT_TARGETS = f"""
 SELECT household_key, sales_90_value, sales_90_flag FROM ({TRAINING_TABLE}) WHERE sales_90_flag = 1
 """
