@@ -38,7 +38,8 @@ _AWKWARD_TIMES = [
     datetime(2024, 3, 1) - _TICK,
     datetime(2024, 3, 1),
     datetime(2023, 12, 31, 23, 59, 59),
-    *[_CUTOFF - timedelta(days=back) + nudge * _TICK for back in (0, 14, 28, 90) for nudge in (-1, 0)],
+    *[_CUTOFF - timedelta(days=back) for back in (0, 14, 28, 90)],
+    *[_CUTOFF - timedelta(days=back) - _TICK for back in (0, 14, 28, 90)],
 ]
 # The last two sort one way by code point and the other way by UTF-16 unit.
 _CATEGORIES = [
@@ -92,7 +93,7 @@ EXPORT_RECORDS = [
 
 
 def dirty_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """A warehouse full of nulls, repeats, ties, borderline times and one card with a third of it."""
+    """A warehouse of nulls, repeats, ties, borderline times and one card with a third of it."""
     dice = random.Random(seed)
     lines = _dirty_lines(dice)
     exports = [
@@ -160,8 +161,9 @@ def _dirty_lines(dice: random.Random) -> list[tuple]:
         basket, opened = _or_null(dice, dice.randrange(40)), _some_time(dice)
         for _ in range(dice.randint(1, 4)):
             ts = opened + timedelta(hours=dice.choice([0, 0, 0, 1, 30]))
-            loaded_at = ts + dice.choice([timedelta(hours=1), timedelta(days=1)]) + dice.randint(0, 1) * _TICK
-            fields = [_or_null(dice, v) for v in (ts, dice.choice(_CATEGORIES), dice.choice(_PRICES))]
+            loaded_at = ts + timedelta(hours=dice.choice([1, 24])) + dice.randint(0, 1) * _TICK
+            complete = ts, dice.choice(_CATEGORIES), dice.choice(_PRICES)
+            fields = [_or_null(dice, value) for value in complete]
             rows += [line(household, basket, *fields, loaded_at)] * dice.choice([1, 1, 1, 2])
     rows += [
         # The first and the last line belong to nobody, and empty months follow the first.
@@ -182,7 +184,8 @@ def _dirty_lines(dice: random.Random) -> list[tuple]:
 
 
 def _restatements(dice: random.Random, lines: list[tuple]) -> list[tuple]:
-    baskets = [row[:2] for row in dice.sample(lines, 40)] + [(61, 5), (900, 1), (None, 3), (4, None)]
+    baskets = [row[:2] for row in dice.sample(lines, 40)]
+    baskets += [(61, 5), (900, 1), (None, 3), (4, None)]
     rows = []
     for household, basket in baskets:
         # Some versions are older than the lines that they replace.

@@ -15,7 +15,8 @@ from tillworth.sources.warehouse import as_lines
 
 
 def test_months_without_sales_are_zero(small_shop):
-    assert [total for _, total in rows_of(sales.monthly_sales(small_shop))] == [24, 0, 136, 25, 0, 90]
+    totals = [total for _, total in rows_of(sales.monthly_sales(small_shop))]
+    assert totals == [24, 0, 136, 25, 0, 90]
 
 
 @pytest.mark.parametrize(
@@ -30,7 +31,8 @@ def test_months_without_sales_are_zero(small_shop):
 )
 def test_series_of_any_period_run_across_the_epoch(spark, period, first, last, count):
     lines = lines_frame(spark, [line(1, 1, "1969-12-28 23:59:59"), line(1, 2, "1970-04-01")])
-    series = rows_of(sales.summarize_by_time(lines, {"mean": F.avg("sales_value")}, period, fill=None))
+    measures = {"mean": F.avg("sales_value")}
+    series = rows_of(sales.summarize_by_time(lines, measures, period, fill=None))
     assert (series[0], series[-1], len(series)) == ((first, 1), (last, 1), count)
     assert all(mean is None for _, mean in series[1:-1])
 

@@ -61,7 +61,7 @@ def test_quantiles_are_real_totals_near_their_rank(spark, data_dir):
 
 
 def test_heavy_cards_are_found_among_more_cards_than_the_summary_tracks(spark):
-    card = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 < 3 THEN -2 WHEN id % 300 = 4 THEN -3 ELSE id END"
+    card = "IF(id % 3 = 0, -1, IF(id % 300 < 3, -2, IF(id % 300 = 4, -3, id)))"
     lines = spark.range(600_000, numPartitions=6).selectExpr(f"{card} AS household_key")
     found = {row.household_key: row for row in sketches.approx_heavy_households(lines).collect()}
     assert set(found) == {-1, -2}
@@ -85,11 +85,12 @@ def test_error_bars_match_a_plain_bootstrap(spark, request, warehouse):
     customers = run_sql(data_dir, CUSTOMER_SUMMARY).to_pandas()
     drawn = np.random.default_rng(1).integers(len(customers), size=(4000, len(customers)))
     sales, baskets = customers.avg_sales.to_numpy()[drawn], customers.frequency.to_numpy()[drawn]
+    churn = (baskets <= 5).mean(1)
     resampled = {
         "average_sales": sales.mean(1),
         "average_purchase_freq": baskets.mean(1),
-        "churn_rate": (baskets <= 5).mean(1),
-        "clv_churn_method": 0.15 * sales.mean(1) * baskets.mean(1) / ((baskets <= 5).mean(1) + 0.001),
+        "churn_rate": churn,
+        "clv_churn_method": 0.15 * sales.mean(1) * baskets.mean(1) / (churn + 0.001),
     }
     exact = run_sql(data_dir, POPULATION_CLV).to_pylist()[0]
     rows = rows_of(estimates.clv_bootstrap_interval(spark, data_dir))

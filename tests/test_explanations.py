@@ -30,7 +30,7 @@ def worth(tree, node: Node, known: frozenset, features: np.ndarray):
 def by_definition(trees, features: np.ndarray) -> tuple[float, np.ndarray]:
     """The worth of no knowledge, and the Shapley values as households by features."""
     players = range(len(features))
-    subsets = [frozenset(c) for size in range(len(players) + 1) for c in combinations(players, size)]
+    subsets = [frozenset(c) for n in range(len(players) + 1) for c in combinations(players, n)]
     worths = {known: sum(worth(t, t[0], known, features) for t in trees) for known in subsets}
     values = np.zeros(features.shape)
     for known in subsets:
@@ -63,7 +63,7 @@ def test_importance_ranks_features_and_leaves_an_unused_one_without_direction(sp
     explained = scoring.shapley_attributions(spark, dirty_dir).toPandas()
     importance = scoring.feature_importance(spark, dirty_dir).toPandas()
     for row in importance.itertuples():
-        rows = explained[(explained.model_name == row.model_name) & (explained.feature == row.feature)]
+        rows = explained.groupby(["model_name", "feature"]).get_group((row.model_name, row.feature))
         assert row.mean_abs_attribution == pytest.approx(rows.attribution.abs().mean())
         if np.ptp(rows.attribution) < 1e-9:
             assert math.isnan(row.direction)
@@ -78,7 +78,8 @@ def test_importance_ranks_features_and_leaves_an_unused_one_without_direction(sp
 def test_a_path_may_use_every_feature_more_than_once():
     tree = []
     for level in range(14):
-        tree.append(Node(level % 7, 2.0 - level // 7, 2 * level + 2, 2 * level + 1, 15 - level, None))
+        deeper, leaf = 2 * level + 2, 2 * level + 1
+        tree.append(Node(level % 7, 2.0 - level // 7, deeper, leaf, 15 - level, None))
         tree.append(Node(None, None, None, None, 1, float(level)))
     tree.append(Node(None, None, None, None, 1, 100.0))
     features = np.random.default_rng(3).choice([0.0, 0.0, 0.0, 1.0, 2.0], size=(7, 200))

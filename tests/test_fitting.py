@@ -26,7 +26,8 @@ lgamma = np.vectorize(math.lgamma)
 
 def purchase_log_likelihood(theta, x, t, age) -> float:
     r, alpha, a, b = theta
-    gammas = lgamma(r + x) - lgamma(r) + lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
+    betas = lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x)
+    gammas = lgamma(r + x) - lgamma(r) + betas
     stayed = -(r + x) * np.log(alpha + age)
     went = np.log(a / (b + (x - 1))) - (r + x) * np.log(alpha + t)
     return np.mean(gammas + r * np.log(alpha) + np.logaddexp(stayed, went))
@@ -198,10 +199,19 @@ def test_a_single_household_can_be_fitted(spark, history):
 
 @pytest.mark.parametrize(
     "history",
-    [(-1, 0, 5), (1.5, 2, 5), (1, 6, 5), (0, 2, 5), (None, 2, 5), (1, 2, math.nan), (math.nan, 1, 2)],
+    [
+        (-1, 0, 5),
+        (1.5, 2, 5),
+        (1, 6, 5),
+        (0, 2, 5),
+        (None, 2, 5),
+        (1, 2, math.nan),
+        (math.nan, 1, 2),
+    ],
 )
 def test_impossible_histories_are_refused(spark, history):
-    rfm = small_table(spark, [(1, 1, 1), history], "frequency double, recency double, age_days double")
+    schema = "frequency double, recency double, age_days double"
+    rfm = small_table(spark, [(1, 1, 1), history], schema)
     with pytest.raises(ValueError, match="cannot take 1 households"):
         fit_bgnbd(rfm)
 

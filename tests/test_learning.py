@@ -81,7 +81,8 @@ def test_spend_explanations_add_up_to_the_same_predictions(spark, medium_dir, sp
     expected = spend.sort_values("household_key").predicted_spend
     assert set(households.size()) == {7} and "importance_rank=7" in caplog.text
     np.testing.assert_allclose(households.predicted_spend.first(), expected)
-    np.testing.assert_allclose(households.base_value.first() + households.attribution.sum(), expected)
+    added_up = households.base_value.first() + households.attribution.sum()
+    np.testing.assert_allclose(added_up, expected)
 
 
 def test_purchase_explanations_add_up_to_the_log_odds(spark, medium_dir, purchase):
@@ -120,7 +121,8 @@ def test_neither_test_households_nor_row_order_inform_a_model(planted, learner):
         run_experiment(learner, rows).model
         for rows in (split, split.withColumns(garbled).repartition(3))
     ]
-    assert rows_of(learner.predict(models[0], planted)) == rows_of(learner.predict(models[1], planted))
+    first, second = (rows_of(learner.predict(model, planted)) for model in models)
+    assert first == second
 
 
 @pytest.mark.parametrize("only_class", [0, 1])
@@ -143,7 +145,8 @@ def test_cross_validation_of_spend(spark, medium_dir, spend):
     assert len(report) == 13 and np.ptp(folds.household_count) <= 1
     assert report.household_count.sum() == len(spend)
     assert report.actual_sales.sum() == pytest.approx(spend.sales_90_value.sum())
-    assert report.mae["test"] == pytest.approx((test.predicted_spend - test.sales_90_value).abs().mean())
+    errors = (test.predicted_spend - test.sales_90_value).abs()
+    assert report.mae["test"] == pytest.approx(errors.mean())
     metrics = list(SpendLearner.metric_columns)
     np.testing.assert_allclose(report.loc["mean", metrics], folds[metrics].mean())
     np.testing.assert_allclose(report.loc["std", metrics], folds[metrics].std(ddof=0))
@@ -155,7 +158,8 @@ def test_cross_validation_of_purchases_keeps_the_classes_even(spark, medium_dir,
     assert np.ptp(folds.buyers) <= 1 and np.ptp(folds.household_count - folds.buyers) <= 1
     assert report.buyers.sum() == purchase.sales_90_flag.sum()
     assert report.auc["mean"] > 0.85
-    assert report.auc["test"] == pytest.approx(roc_area(test.sales_90_flag, test.purchase_probability))
+    by_pairs = roc_area(test.sales_90_flag, test.purchase_probability)
+    assert report.auc["test"] == pytest.approx(by_pairs)
 
 
 @LEARNERS

@@ -75,7 +75,10 @@ def test_purchase_model_on_worked_examples(spark):
         (7, 29.43, 38.86, -21.8632763, 0.6417563, 3.3370533),
     ]
     scored = small_table(spark, [row[:3] for row in expected], HISTORY).select(
-        "*", IN_WEEKS.log_likelihood(), IN_WEEKS.probability_alive(), IN_WEEKS.expected_purchases(39)
+        "*",
+        IN_WEEKS.log_likelihood(),
+        IN_WEEKS.probability_alive(),
+        IN_WEEKS.expected_purchases(39),
     )
     assert_same_rows(scored, expected, absolute=1e-7)
 
@@ -86,7 +89,8 @@ def test_spend_model_on_worked_examples(spark):
         (1, 11.77, -3.7377097, 18.9168521),
         (7, 73.74, -6.0548673, 71.4696709),
     ]
-    spend = small_table(spark, [row[:2] for row in expected], "frequency int, monetary_value double")
+    schema = "frequency int, monetary_value double"
+    spend = small_table(spark, [row[:2] for row in expected], schema)
     model = PUBLISHED_SPEND_MODEL
     scored = spend.select("*", model.log_likelihood(), model.expected_average_sales())
     assert_same_rows(scored, expected, absolute=1e-7)

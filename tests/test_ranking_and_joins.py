@@ -70,7 +70,7 @@ def test_lookup_join_equals_a_plain_join(spark, request, how, nulls_match, large
     lookup = small_table(spark, names, "key bigint, name string")
     same_key = rows.key.eqNullSafe(lookup.key) if nulls_match else rows.key == lookup.key
     expected = rows.join(lookup, same_key, how).drop(lookup.key)
-    assert_same_rows(lookup_join(rows, lookup, ["key"], how, nulls_match), expected)
+    assert_same_rows(lookup_join(rows, lookup, ["key"], how, nulls_match=nulls_match), expected)
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])

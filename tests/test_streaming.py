@@ -117,7 +117,8 @@ def test_tracking_needs_a_forecast(spark, tmp_path):
 def test_a_replay_delivers_every_row_once_in_three_batches(spark, sample_dir, tmp_path, files):
     lines, sizes = read_lines(spark, sample_dir), []
     lines.repartition(files).write.parquet(str(tmp_path / "basket_lines.parquet"))
-    writer = replay_table(spark, str(tmp_path), "basket_lines").writeStream.trigger(availableNow=True)
+    replay = replay_table(spark, str(tmp_path), "basket_lines")
+    writer = replay.writeStream.trigger(availableNow=True)
     counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     counting.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == lines.count()

@@ -173,7 +173,9 @@ def _build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillworth", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, folders: Sequence[str], *settings: type) -> ArgumentParser:
+    def command(
+        name: str, run: Callable, folders: Sequence[str], *settings: type
+    ) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run, settings=settings)
         for folder in folders:

@@ -22,7 +22,9 @@ def train_models(
     training, learners = training_table(lines, horizon_days), both_learners(settings)
     paths = {learner.name: f"{folder}/{learner.name}" for learner in learners}
     map_concurrently(
-        lines.sparkSession, lambda learner: learner.fit(training).save(paths[learner.name]), learners
+        lines.sparkSession,
+        lambda learner: learner.fit(training).save(paths[learner.name]),
+        learners,
     )
     return paths
 

@@ -9,7 +9,8 @@ from tillworth.sources.scratch import materialize
 from tillworth.sources.tables import StoredTable
 from tillworth.sources.warehouse import LINE_SCHEMA
 
-_POSITION = "file_name string, line_no bigint"
+_LINES = f"file_name string, line_no bigint, {LINE_SCHEMA}"
+_QUARANTINE = "file_name string, line_no bigint, raw_text string, reason string"
 
 
 class ExportStore:
@@ -21,10 +22,8 @@ class ExportStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.lines = StoredTable(spark, f"{folder}/lines", f"{_POSITION}, {LINE_SCHEMA}", RECORD_KEY)
-        self.quarantine = StoredTable(
-            spark, f"{folder}/quarantine", f"{_POSITION}, raw_text string, reason string", RECORD_KEY
-        )
+        self.lines = StoredTable(spark, f"{folder}/lines", _LINES, RECORD_KEY)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE, RECORD_KEY)
         self.tables = [self.lines, self.quarantine]
 
     def load(self, export_rows: DataFrame) -> None:

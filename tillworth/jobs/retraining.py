@@ -73,7 +73,7 @@ class ModelRegistry:
         as_of: datetime | None = None,
         horizon_days: int = HORIZON_DAYS,
     ) -> list[Entry]:
-        """Train on the lines loaded by ``as_of``, or on all. Without a new load, nothing happens."""
+        """Train on the lines loaded by ``as_of``, or on all; without a new load, do nothing."""
         if as_of is not None:
             lines = lines.where(F.col("loaded_at") <= wall_clock(as_of))
         loaded_through, previous = latest_time(lines, "loaded_at"), self.latest_entries()
@@ -85,7 +85,7 @@ class ModelRegistry:
         split = train_test_split(training, settings.train_share, settings.seed)
         entries = map_concurrently(
             self.spark,
-            lambda learner: self._contest(learner, split, loaded_through, previous.get(learner.name)),
+            lambda each: self._contest(each, split, loaded_through, previous.get(each.name)),
             both_learners(settings),
         )
         self.log.append(small_table(self.spark, entries, _LOG).coalesce(1))

@@ -161,7 +161,9 @@ class _Likelihood:
         "r alpha": "doubt * u_r * u_alpha + gone * (pace - last_pace) - pace",
         "r a": "doubt * u_r * u_a",
         "r b": "doubt * u_r * u_b",
-        "alpha alpha": "(doubt * u_alpha - gone * (pace + last_pace)) * u_alpha + shape * pace * pace",
+        "alpha alpha": (
+            "(doubt * u_alpha - gone * (pace + last_pace)) * u_alpha + shape * pace * pace"
+        ),
         "alpha a": "doubt * u_alpha * u_a",
         "alpha b": "doubt * u_alpha * u_b",
         "a a": "(doubt - gone) * u_a * u_a",
@@ -195,7 +197,9 @@ class _Likelihood:
         }
 
 
-def fit_bgnbd(rfm: DataFrame, penalty: float = ProbabilisticSettings.purchase_penalty) -> Fit[BgNbd]:
+def fit_bgnbd(
+    rfm: DataFrame, penalty: float = ProbabilisticSettings.purchase_penalty
+) -> Fit[BgNbd]:
     """Fit the model to all households of ``rfm``, of which there must be some."""
     fits = fit_bgnbd_many(rfm, [penalty])
     if not fits:

@@ -5,7 +5,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.functions.statistics import spread
 from tillworth.models.layout import lay_out_for_learning
 from tillworth.operators.rfm import days_silent
 from tillworth.operators.splits import learn_scales
@@ -20,12 +19,11 @@ SETTLED_DISTANCE = 0.01
 def household_clusters(buyers: DataFrame, clusters: int = 5, seed: int = SEED) -> DataFrame:
     """Give each repeat buyer a ``cluster_id``; cluster 1 spends the most per purchase date.
 
-    Traits are compared as standardised logarithms, or a few heavy buyers would each claim a cluster.
+    Traits are compared as standardised logarithms, lest a few heavy buyers each claim a cluster.
     """
     traits = buyers.withColumn("days_silent", days_silent()).select("household_key", *TRAITS)
-    count, variety = traits.agg(F.count("*"), F.greatest(*map(spread, TRAITS))).first()
-    if not variety:
-        # MLlib needs at least two different points.
+    count = traits.count()
+    if count == 0:
         return traits.withColumn("cluster_id", F.lit(1))
     logarithms = {f"log_{name}": F.log1p(name) for name in TRAITS}
     logged = traits.withColumns(logarithms)
@@ -34,7 +32,8 @@ def household_clusters(buyers: DataFrame, clusters: int = 5, seed: int = SEED) -
         logged.select(*traits.columns, array_to_vector(point).alias("features")), count
     )
     search = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE)
-    assigned = search.fit(points).transform(points)
+    # MLlib's block solver fails when there are fewer different points than clusters.
+    assigned = search.setSolver("row").fit(points).transform(points)
     spend = dict(assigned.groupBy("prediction").agg(F.avg("monetary_value")).collect())
     by_spend = sorted(spend, key=lambda cluster: (-spend[cluster], cluster))
     cluster_id = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")

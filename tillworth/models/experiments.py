@@ -1,4 +1,4 @@
-"""Training a learner on part of the households and judging it on the rest."""
+"""Training a learner on part of the households and testing it on the rest."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -44,7 +44,7 @@ class Validation:
 def run_experiment(
     learner: Learner, split: DataFrame, model: PipelineModel | None = None
 ) -> Experiment:
-    """Score every household with a ``model`` of those marked ``is_train``, fitted here if need be."""
+    """Score every household with a ``model`` of those marked ``is_train``, fitted if not given."""
     model = model or learner.fit(split.where("is_train"))
     return Experiment(learner, model, materialize(learner.predict(model, split)))
 

@@ -41,7 +41,7 @@ class GammaGamma:
         return F.when(evidence > 0, self.p * (self.v + x * F.col("monetary_value")) / evidence)
 
     def log_likelihood(self) -> Column:
-        """How well the parameters explain a household's mean spend; null unless that is positive."""
+        """How well the parameters explain a household's mean spend; null unless it is positive."""
         q, v = self.q, self.v
         mean = F.col("monetary_value")
         shape, spent = self.p * F.col("frequency"), F.col("frequency") * mean

@@ -316,8 +316,8 @@ def _sum_household_terms(
 def _log_outcome(title: str, fit: Fit) -> None:
     subject = f"{title} ({fit.segment}, {fit.household_count} households, {fit.penalty})"
     if not fit.converged:
-        logger.warning("%s did not converge in %d passes; try a larger penalty", subject, fit.passes)
+        logger.warning("%s did not converge in %d passes; raise the penalty", subject, fit.passes)
     elif fit.at_boundary:
-        logger.warning("%s converged with %s at a boundary: %s", subject, fit.at_boundary, fit.model)
+        logger.warning("%s converged, %s at a boundary: %s", subject, fit.at_boundary, fit.model)
     else:
         logger.info("%s converged in %d passes: %s", subject, fit.passes, fit.model)

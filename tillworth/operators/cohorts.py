@@ -88,9 +88,8 @@ def _basket_months(lines: DataFrame) -> DataFrame:
         having(lines, *BASKET_KEY, "ts")
         .groupBy(*BASKET_KEY, month_number("ts").alias("line_month"))
         .agg(F.sum("sales_value").alias("sales"), F.max("ts").alias("ts"))
-        .withColumns(
-            {"opens": F.row_number().over(basket) == 1, "resumes": F.lead("line_month").over(basket)}
-        )
+        .withColumn("opens", F.row_number().over(basket) == 1)
+        .withColumn("resumes", F.lead("line_month").over(basket))
     )
     months = F.sequence("line_month", F.coalesce(F.col("resumes") - 1, "line_month"))
     has_lines = F.col("month") == F.col("line_month")

@@ -83,7 +83,8 @@ def standard_blocks(lines: DataFrame, cutoff: datetime | None) -> list[DataFrame
 
 def holdout_targets(holdout: DataFrame) -> DataFrame:
     """Spend in the target period, and a flag of 1 for having come at all."""
-    return _per_household(holdout, **{SPEND_TARGET: total("sales_value"), PURCHASE_TARGET: F.lit(1)})
+    targets = {SPEND_TARGET: total("sales_value"), PURCHASE_TARGET: F.lit(1)}
+    return _per_household(holdout, **targets)
 
 
 def combine_features(*blocks: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def recent_activity_features(
 
 
 def per_feature(**columns: Column | Sequence[Column]) -> Column:
-    """Generator of one row per feature: its name, its value and its entry in each of ``columns``."""
+    """Generates one row per feature: its name, its value and its entry in each of ``columns``."""
     return F.inline(
         F.array(
             [

@@ -11,7 +11,7 @@ from tillworth.sources.scratch import materialize
 
 
 def rank_by_spend(predictions: DataFrame) -> DataFrame:
-    """Add ``spend_rank``, from 1 for the highest predicted spend, and the count of ``households``."""
+    """Add ``spend_rank``, from 1 for the highest prediction, and the count of ``households``."""
     return with_rank(predictions, "spend_rank", _spend_order(), count_as="households")
 
 

@@ -30,5 +30,5 @@ def split_by_load_time(rows: DataFrame, parts: int) -> list[DataFrame]:
         return []
     starts = [wall_clock(first + (last - first) * part / parts) for part in range(parts)]
     ends = [*starts[1:], wall_clock(last) + days(1)]
-    loaded_at = F.col("loaded_at")
-    return [rows.where((loaded_at >= start) & (loaded_at < end)) for start, end in zip(starts, ends)]
+    load = F.col("loaded_at")
+    return [rows.where((load >= start) & (load < end)) for start, end in zip(starts, ends)]

@@ -143,7 +143,8 @@ WITH lines AS (
     FROM lines GROUP BY start_month
 ), activity AS (
     SELECT start_month, months_since, cohort_size,
-           count(DISTINCT household_key) AS active_households, coalesce(sum(sales_value), 0) AS sales
+           count(DISTINCT household_key) AS active_households,
+           coalesce(sum(sales_value), 0) AS sales
     FROM months LEFT JOIN lines USING (start_month, months_since) GROUP BY ALL
 )
 SELECT start_month, months_since::INT AS months_since, cohort_size, active_households,
@@ -164,7 +165,7 @@ FROM ({CUSTOMER_SUMMARY}) LEFT JOIN households USING (household_key) GROUP BY 1
 CHANNEL_PAYBACK = f"""
 WITH running AS (
     SELECT household_key, ts::DATE AS day,
-           sum(coalesce(sales_value, 0)) OVER (PARTITION BY household_key ORDER BY ts::DATE) AS sales
+           sum(coalesce(sales_value, 0)) OVER (PARTITION BY household_key ORDER BY day) AS sales
     FROM basket_lines WHERE ts IS NOT NULL
 ), members AS (
     SELECT household_key, {CHANNEL_NAME} AS channel,

@@ -7,13 +7,12 @@ from tillworth.plans.scoring_sql import scores_of
 
 _TOMORROW = f"({LAST_TS}::DATE + 1)"
 _RECORD = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 5)
+_FIELDS = ", ".join(f"regexp_extract(raw_text, '^{_RECORD}$', {place})" for place in range(1, 6))
 
 EXPORT_RECORDS = f"""
 WITH once AS (SELECT DISTINCT * FROM export_rows),
 split AS (
-    SELECT *, [regexp_extract(raw_text, '^{_RECORD}$', 1), regexp_extract(raw_text, '^{_RECORD}$', 2),
-               regexp_extract(raw_text, '^{_RECORD}$', 3), regexp_extract(raw_text, '^{_RECORD}$', 4),
-               regexp_extract(raw_text, '^{_RECORD}$', 5)] AS quoted
+    SELECT *, [{_FIELDS}] AS quoted
     FROM once
 ), unquoted AS (
     SELECT *, [nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '') FOR f IN quoted] AS fields
@@ -29,7 +28,7 @@ SELECT file_name, line_no, raw_text,
             WHEN NOT regexp_full_match(raw_text, '{_RECORD}') THEN 'bad_layout'
             WHEN NOT regexp_full_match(fields[1], '[0-9]{{1,18}}')
               OR NOT regexp_full_match(fields[2], '[0-9]{{1,18}}') THEN 'bad_key'
-            WHEN fields[3] IS NOT NULL AND NOT coalesce(year(ts) BETWEEN 1 AND 9999 AND fields[3] IN (
+            WHEN fields[3] IS NOT NULL AND NOT coalesce(year(ts) >= 1 AND fields[3] IN (
                      strftime(ts, '%Y-%m-%d'), strftime(ts, '%Y-%m-%d %H:%M:%S'),
                      strftime(ts, '%Y-%m-%dT%H:%M:%S')), false) THEN 'bad_time'
             WHEN NOT regexp_full_match(fields[5], 'NaN|-?[0-9]{{1,16}}([.][0-9]{{1,2}})?')

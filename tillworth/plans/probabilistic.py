@@ -93,8 +93,8 @@ def active_base_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat buyers who have probably left, biggest spenders first, with a category to offer."""
-    lines = read_lines(spark, data_dir)
-    return present(valuation.win_back_list(_buyers(spark, data_dir), lines, PUBLISHED_PURCHASE_MODEL))
+    buyers, lines = _buyers(spark, data_dir), read_lines(spark, data_dir)
+    return present(valuation.win_back_list(buyers, lines, PUBLISHED_PURCHASE_MODEL))
 
 
 def model_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

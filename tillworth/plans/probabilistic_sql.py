@@ -1,6 +1,7 @@
 """The probabilistic queries in DuckDB SQL, with the formulas as the papers give them.
 
-The parameters are r = 0.243, alpha = 30.898, a = 0.793, b = 2.426 and p = 6.25, q = 3.74, v = 15.44.
+The purchase model has r = 0.243, alpha = 30.898, a = 0.793 and b = 2.426, and the spend model
+p = 6.25, q = 3.74 and v = 15.44.
 """
 
 
@@ -44,8 +45,8 @@ def _with_expected_purchases(households: str, horizons: str) -> str:
         FROM cases
     )
     SELECT *, ({_ALIVE}) * f_c / (0.793 - 1) * (1 - list_sum([
-                  exp(lgamma(f_a + n) - lgamma(f_a) + lgamma(f_b + n) - lgamma(f_b) - lgamma(f_c + n)
-                      + lgamma(f_c) - lgamma(n + 1) + n * ln(z) + f_a * ln(1 - z))
+                  exp(lgamma(f_a + n) - lgamma(f_a) + lgamma(f_b + n) - lgamma(f_b)
+                      - lgamma(f_c + n) + lgamma(f_c) - lgamma(n + 1) + n * ln(z) + f_a * ln(1 - z))
                   FOR n IN range(3 * horizon_days + 60)
               ])) AS expected_purchases
     FROM series
@@ -154,7 +155,8 @@ WITH months AS (
     FROM months JOIN basket_lines ON ts::DATE <= as_of_date
     WHERE household_key IS NOT NULL GROUP BY as_of_date, household_key
 )
-SELECT as_of_date, count(frequency) AS household_count, coalesce(sum({_ALIVE}), 0) AS expected_alive,
+SELECT as_of_date, count(frequency) AS household_count,
+       coalesce(sum({_ALIVE}), 0) AS expected_alive,
        count(*) FILTER ({_ALIVE} < 0.5) AS likely_lost
 FROM months LEFT JOIN known USING (as_of_date) GROUP BY ALL
 """

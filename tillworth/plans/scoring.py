@@ -1,10 +1,10 @@
-"""Applying, explaining and judging the tree ensembles that the table ``model_trees`` supplies."""
+"""Applying, explaining and measuring the tree ensembles that the table ``model_trees`` supplies."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.models import ensembles
 from tillworth.operators import categories, insights, metrics
-from tillworth.operators.features import FEATURES, SPEND_TARGET, TARGETS, training_table
+from tillworth.operators.features import SPEND_TARGET, TARGETS, training_table
 from tillworth.reporting import present
 from tillworth.sources.scratch import materialize
 from tillworth.sources.warehouse import LINE_COLUMNS, read_lines, read_table

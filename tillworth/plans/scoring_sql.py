@@ -1,7 +1,7 @@
 """The queries on the supplied ensembles in DuckDB SQL, walking each tree node by node."""
 
 from tillworth.operators.features import FEATURES
-from tillworth.plans.features_sql import TRAINING_TABLE, training_table_at
+from tillworth.plans.features_sql import TRAINING_TABLE
 
 _FEATURE_NAMES = str(list(FEATURES))
 _FEATURE_VALUES = f"[{', '.join(FEATURES)}]::DOUBLE[]"
@@ -42,7 +42,7 @@ ALL_SCORES = scores_of(TRAINING_TABLE)
 _SCORES_BY_COHORT = f"""
 SELECT *, unnest([strftime(first_ts, '%Y-%m'), 'all']) AS cohort
 FROM ({ALL_SCORES})
-JOIN (SELECT household_key, min(ts) AS first_ts FROM basket_lines GROUP BY ALL) USING (household_key)
+JOIN (SELECT household_key, min(ts) AS first_ts FROM basket_lines GROUP BY 1) USING (household_key)
 """
 
 HOUSEHOLD_SCORES = f"""
@@ -128,13 +128,14 @@ SELECT commodity_desc, sales_value FROM ({TOP_CUSTOMER_CATEGORIES}) ORDER BY sal
 """
 
 CATEGORY_LIFT_BY_VALUE = f"""
-WITH marked AS (SELECT household_key, spend_rank <= ceil(everyone / 10) AS is_top FROM ({ALL_SCORES})),
+WITH marked AS (SELECT *, spend_rank <= ceil(everyone / 10) AS is_top FROM ({ALL_SCORES})),
 categories AS (
     SELECT commodity_desc, count(*) AS all_lines, count(*) FILTER (is_top) AS top_lines,
            count(DISTINCT household_key) FILTER (is_top) AS top_households
-    FROM basket_lines JOIN marked USING (household_key) WHERE commodity_desc IS NOT NULL GROUP BY ALL
+    FROM basket_lines JOIN marked USING (household_key) WHERE commodity_desc IS NOT NULL GROUP BY 1
 )
-SELECT *, top_lines / nullif(sum(top_lines) OVER (), 0) / (all_lines / sum(all_lines) OVER ()) AS lift
+SELECT *,
+       top_lines / nullif(sum(top_lines) OVER (), 0) / (all_lines / sum(all_lines) OVER ()) AS lift
 FROM categories
 """
 

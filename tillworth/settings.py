@@ -39,7 +39,7 @@ class ProbabilisticSettings:
 
 @dataclass(frozen=True)
 class LearningSettings:
-    """Size of a boosted-tree model, and how households are divided to train and judge it."""
+    """Size of a boosted-tree model, and how households are divided to train and test it."""
 
     trees: int = 100
     depth: int = 6

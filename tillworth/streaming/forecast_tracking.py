@@ -21,7 +21,7 @@ _FIGURES = (
 
 
 class ForecastTrackingStream(TableStream):
-    """Adds the sales of the ``forecast`` households, from its cutoff on, to ten rows of ``figures``.
+    """Adds the ``forecast`` households' sales, from its cutoff on, to ten rows of ``figures``.
 
     The table ``buyers`` remembers who has come, so that each household is counted once.
     """
