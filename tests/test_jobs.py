@@ -127,6 +127,18 @@ def test_the_predictive_job_writes_consistent_tables(sample_dir, sample_csv, tmp
     assert_same_rows(counts, run_sql(sample_dir, bought))
 
 
+def test_all_three_jobs_take_text_keys(small_shop, tmp_path, written):
+    keys = {key: F.concat(F.lit("K"), key) for key in ("household_key", "basket_id")}
+    write_transactions(small_shop.withColumns(keys), str(tmp_path / "csv"))
+    options = {"input": tmp_path / "csv", "output": tmp_path, "key_type": "string"}
+    run("descriptive", **options)
+    run("probabilistic", **options)
+    run("predictive", **options, trees=1, depth=1, folds=2)
+    for name, count in (("customer_summary", 5), ("scored_households", 2), ("predictions", 4)):
+        expected = [(f"K{number}",) for number in range(1, count + 1)]
+        assert rows_of(written(name).select("household_key")) == expected
+
+
 def test_a_worse_model_is_kept_but_not_put_into_service(spark, medium_dir, tmp_path):
     lines, registry = read_lines(spark, medium_dir), ModelRegistry(spark, str(tmp_path))
     constant = replace(STUMPS, trees=1, depth=0)
@@ -134,6 +146,8 @@ def test_a_worse_model_is_kept_but_not_put_into_service(spark, medium_dir, tmp_p
     better = registry.retrain(lines, STUMPS, as_of=datetime(2025, 5, 1))
     registry.retrain(lines, constant)
     assert registry.retrain(lines, STUMPS) == []
+    with pytest.raises(ValueError, match="another split"):
+        registry.retrain(lines, replace(STUMPS, seed=1))
 
     log = registry.log.read()
     decisions = [(1, True, 1), (2, True, 2), (3, False, 2)]

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,17 +10,22 @@ import pytest
 from tests.made_up import EXPORT_RECORDS
 from tests.support import assert_same_rows, line, rows_of
 from tillworth.reporting import small_table
+from tillworth.scratch import scratch_folder, shared_folder
 from tillworth.sources.csv_lines import (
     CsvFormat,
     read_transactions,
-    stage_transactions,
+    staged_transactions,
     write_transactions,
 )
 from tillworth.sources.exports import HEADER, classify_records
-from tillworth.sources.scratch import scratch_folder, shared_folder
 from tillworth.sources.warehouse import LINE_COLUMNS, SCHEMAS, read_lines
 
 
+def staged_rows(spark, folder: Path) -> list[tuple]:
+    with staged_transactions(spark, str(folder)) as lines:
+        return rows_of(lines)
+
+
 def test_dirty_lines_survive_a_trip_through_csv(spark, dirty_dir, tmp_path):
     lines, folder = read_lines(spark, dirty_dir).select(*LINE_COLUMNS), str(tmp_path / "csv")
     write_transactions(lines, folder, lines_per_file=200)
@@ -54,7 +60,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
     assert lines.columns == [*LINE_COLUMNS, "store"]
     assert_same_rows(lines, expected)
-    assert_same_rows(stage_transactions(spark, str(tmp_path)), lines.drop("store"))
+    assert_same_rows(staged_rows(spark, tmp_path), lines.drop("store"))
 
 
 def test_swapped_columns_are_never_read_by_position(spark, tmp_path):
@@ -63,18 +69,18 @@ def test_swapped_columns_are_never_read_by_position(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"{swapped}\n2,1,,,\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_transactions(spark, str(tmp_path)).collect()
-    assert rows_of(stage_transactions(spark, str(tmp_path))) == [(1, 2, None, None, None)] * 2
+    assert staged_rows(spark, tmp_path) == [(1, 2, None, None, None)] * 2
 
 
 @pytest.mark.parametrize("text", ["", f"{HEADER}\n"])
 def test_files_without_records_give_no_lines(spark, tmp_path, text):
     (tmp_path / "lines.csv").write_text(text)
-    assert stage_transactions(spark, str(tmp_path)).collect() == []
+    assert staged_rows(spark, tmp_path) == []
 
 
 def test_times_may_have_a_format_of_their_own(spark, tmp_path):
     (tmp_path / "lines.csv").write_text(f"{HEADER}\n1,2,10/03/2024 02:30,MILK,1\n1,2,,MILK,1\n")
-    lines = read_transactions(spark, str(tmp_path), CsvFormat("dd/MM/yyyy HH:mm"))
+    lines = read_transactions(spark, str(tmp_path), CsvFormat(time_format="dd/MM/yyyy HH:mm"))
     assert rows_of(lines.select("ts")) == [(None,), (datetime(2024, 3, 10, 2, 30),)]
 
 
@@ -104,7 +110,7 @@ def test_a_file_without_a_full_header_is_refused(spark, tmp_path, first_line):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n" * 3)
     (tmp_path / "headless.csv").write_text(f"{first_line}\n{HEADER}\n")
     with pytest.raises(ValueError, match="headless.csv"):
-        stage_transactions(spark, str(tmp_path))
+        staged_rows(spark, tmp_path)
 
 
 def test_export_records_get_their_first_fault(spark):
@@ -120,6 +126,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and second.startswith(shared_folder(spark))
 
 
+def test_staging_removes_its_own_copy_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworth.scratch.shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "lines.csv").write_text(f"{HEADER}\n1,2,,,\n")
+    with staged_transactions(spark, str(tmp_path / "lines.csv")):
+        assert len(list(tmp_path.iterdir())) == 2
+    assert [path.name for path in tmp_path.iterdir()] == ["lines.csv"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

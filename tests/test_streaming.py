@@ -21,7 +21,7 @@ from tests.support import (
 from tillworth.models.ensembles import score_households
 from tillworth.operators.features import training_table
 from tillworth.plans import descriptive_sql, probabilistic_sql, streams_sql
-from tillworth.sources.streams import replay_table, watch_folder
+from tillworth.sources.streams import replayed_table, watch_folder
 from tillworth.sources.warehouse import read_lines, read_table
 from tillworth.streaming.base import TableStream
 from tillworth.streaming.customer_summary import CustomerSummaryStream
@@ -117,8 +117,8 @@ def test_tracking_needs_a_forecast(spark, tmp_path):
 def test_a_replay_delivers_every_row_once_in_three_batches(spark, sample_dir, tmp_path, files):
     lines, sizes = read_lines(spark, sample_dir), []
     lines.repartition(files).write.parquet(str(tmp_path / "basket_lines.parquet"))
-    replay = replay_table(spark, str(tmp_path), "basket_lines")
-    writer = replay.writeStream.trigger(availableNow=True)
-    counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    counting.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    with replayed_table(spark, str(tmp_path), "basket_lines") as stream:
+        writer = stream.writeStream.trigger(availableNow=True)
+        counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        counting.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == lines.count()

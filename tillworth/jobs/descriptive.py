@@ -1,17 +1,17 @@
 """The descriptive job: sales, and what the average household is worth overall and per cohort."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.customers import customer_summary
 from tillworth.operators.formulas import cohort_clv, population_clv
 from tillworth.operators.profile import profile_table
 from tillworth.operators.sales import monthly_sales, reconcile_sales
 from tillworth.reporting import log_table, present
+from tillworth.scratch import materialize
 from tillworth.session import map_concurrently
 from tillworth.settings import FormulaSettings
-from tillworth.sources.csv_lines import CsvFormat, stage_transactions
+from tillworth.sources.csv_lines import CsvFormat, staged_transactions
 from tillworth.sources.outputs import write_outputs
-from tillworth.sources.scratch import materialize
 
 
 def run_descriptive_job(
@@ -21,15 +21,22 @@ def run_descriptive_job(
     settings: FormulaSettings = FormulaSettings(),
     form: CsvFormat = CsvFormat(),
 ) -> None:
-    """Read CSV purchase lines and write these tables under ``output_path``, replacing earlier ones.
+    """Read CSV purchase lines and write :func:`descriptive_tables`, replacing earlier ones."""
+    with staged_transactions(spark, input_path, form) as lines:
+        write_outputs(spark, output_path, descriptive_tables(lines, settings))
+
+
+def descriptive_tables(
+    lines: DataFrame, settings: FormulaSettings = FormulaSettings()
+) -> dict[str, DataFrame]:
+    """The job's tables by name.
 
     ``profile`` and ``total_sales`` describe the input, and are logged as well. ``monthly_sales``
     has no gaps, ``customer_summary`` has one row per household, and ``population_clv`` and
     ``cohort_clv`` hold the values by both formulas.
     """
-    lines = stage_transactions(spark, input_path, form)
     profile, sales, customers = map_concurrently(
-        spark,
+        lines.sparkSession,
         lambda step: materialize(step(lines)),
         (profile_table, reconcile_sales, customer_summary),
     )
@@ -43,4 +50,4 @@ def run_descriptive_job(
         "population_clv": population_clv(customers, settings),
         "cohort_clv": cohort_clv(customers, settings),
     }
-    write_outputs(spark, output_path, {name: present(rows) for name, rows in tables.items()})
+    return {name: present(rows) for name, rows in tables.items()}

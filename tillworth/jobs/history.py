@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillworth.operators.customers import BASKET_KEY
 from tillworth.operators.joins import lookup_join
 from tillworth.operators.lines import having
+from tillworth.scratch import materialize
 from tillworth.session import run_concurrently
-from tillworth.sources.scratch import materialize
 from tillworth.sources.tables import UpsertTable
 from tillworth.sources.warehouse import LOADED_LINE_SCHEMA
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworth.scratch import materialize
 from tillworth.session import run_concurrently
 from tillworth.sources.exports import ACCEPTED, FAULTS, RECORD_KEY, classify_records
-from tillworth.sources.scratch import materialize
 from tillworth.sources.tables import StoredTable
 from tillworth.sources.warehouse import LINE_SCHEMA
 

@@ -12,11 +12,11 @@ from tillworth.operators import insights
 from tillworth.operators.categories import rank_categories
 from tillworth.operators.features import FEATURES, TARGETS, training_table
 from tillworth.reporting import log_table, present
+from tillworth.scratch import materialize
 from tillworth.session import map_concurrently, run_concurrently
 from tillworth.settings import CampaignSettings, LearningSettings
-from tillworth.sources.csv_lines import CsvFormat, stage_transactions
+from tillworth.sources.csv_lines import CsvFormat, staged_transactions
 from tillworth.sources.outputs import write_outputs
-from tillworth.sources.scratch import materialize
 
 PREDICTION_COLUMNS = (
     "household_key",
@@ -45,14 +45,24 @@ def run_predictive_job(
     campaign: CampaignSettings = CampaignSettings(),
     form: CsvFormat = CsvFormat(),
 ) -> None:
-    """Read CSV purchase lines and write these tables under ``output_path``, replacing earlier ones.
+    """Read CSV purchase lines and write :func:`predictive_tables`, replacing earlier ones."""
+    with staged_transactions(spark, input_path, form) as lines:
+        write_outputs(spark, output_path, predictive_tables(lines, learning, campaign))
+
+
+def predictive_tables(
+    lines: DataFrame,
+    learning: LearningSettings = LearningSettings(),
+    campaign: CampaignSettings = CampaignSettings(),
+) -> dict[str, DataFrame]:
+    """The job's tables by name.
 
     ``predictions`` ranks every household by both models. ``revenue_uplift`` prices the assumed
     lift, and ``top_categories`` ranks what the best households buy. Each model has, after the
     prefix ``spend_`` or ``purchase_``, its ``setup``, ``cross_validation`` and ``metrics``, and
     for the test households its ``attributions`` and ``feature_importance``.
     """
-    lines = stage_transactions(spark, input_path, form)
+    spark = lines.sparkSession
     training = training_table(lines, campaign.horizon_days)
     spend, purchase = map_concurrently(
         spark, lambda learner: _study(learner, training), both_learners(learning)
@@ -68,10 +78,11 @@ def run_predictive_job(
         "revenue_uplift": present(insights.revenue_uplift(spend.predictions, campaign)),
         "top_categories": present(categories),
     }
-    write_outputs(spark, output_path, tables | spend.tables | purchase.tables)
+    return tables | spend.tables | purchase.tables
 
 
 def _study(learner: Learner, training: DataFrame) -> _Study:
+    """Train, validate and explain one model, and log its reports."""
     split = learner.split(training)
     validation = cross_validate(learner, split)
     experiment = run_experiment(learner, split, validation.model)

@@ -1,6 +1,6 @@
 """The probabilistic job: fit both models, and value every repeat buyer's coming months."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.models.fit_reports import coefficient_table, convergence_table
 from tillworth.models.valuation import discounted_clv, fit_value_models, probability_alive_matrix
@@ -11,7 +11,7 @@ from tillworth.operators.rfm import (
     rfm_summary,
 )
 from tillworth.settings import ProbabilisticSettings
-from tillworth.sources.csv_lines import CsvFormat, stage_transactions
+from tillworth.sources.csv_lines import CsvFormat, staged_transactions
 from tillworth.sources.outputs import write_outputs
 
 
@@ -22,16 +22,25 @@ def run_probabilistic_job(
     settings: ProbabilisticSettings = ProbabilisticSettings(),
     form: CsvFormat = CsvFormat(),
 ) -> None:
-    """Read CSV purchase lines and write these tables under ``output_path``, replacing earlier ones.
+    """Read CSV purchase lines and write :func:`probabilistic_tables`, replacing earlier ones."""
+    with staged_transactions(spark, input_path, form) as lines:
+        write_outputs(spark, output_path, probabilistic_tables(lines, settings))
+
+
+def probabilistic_tables(
+    lines: DataFrame, settings: ProbabilisticSettings = ProbabilisticSettings()
+) -> dict[str, DataFrame]:
+    """The job's tables by name.
 
     ``set_aside`` lists the households that neither fit sees. ``purchase_model`` and ``spend_model``
     hold the coefficients and ``convergence`` how each fit ended. ``probability_alive_matrix`` is
     the fitted model's lookup grid, and ``scored_households`` has each repeat buyer's value.
     """
-    rfm = rfm_summary(stage_transactions(spark, input_path, form)).select(*RFM_COLUMNS)
+    spark = lines.sparkSession
+    rfm = rfm_summary(lines).select(*RFM_COLUMNS)
     buyers = positive_monetary(rfm)
     fitted = fit_value_models(buyers, settings)
-    tables = {
+    return {
         "set_aside": nonpositive_monetary(rfm),
         "purchase_model": coefficient_table(spark, fitted.fits[:1]),
         "spend_model": coefficient_table(spark, fitted.fits[1:]),
@@ -39,4 +48,3 @@ def run_probabilistic_job(
         "probability_alive_matrix": probability_alive_matrix(buyers, fitted.purchases),
         "scored_households": discounted_clv(buyers, fitted.purchases, fitted.spend, settings),
     }
-    write_outputs(spark, output_path, tables)

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 _LOG = (
     "model_name string, version int, loaded_through timestamp_ntz, train_rows bigint, "
     "test_rows bigint, loss_name string, loss double, serving_loss double, promoted boolean, "
-    "serving_version int, path string, serving_path string"
+    "serving_version int, seed int, train_share double, path string, serving_path string"
 )
 
 
@@ -41,6 +41,8 @@ class Entry(NamedTuple):
     serving_loss: float | None
     promoted: bool
     serving_version: int
+    seed: int
+    train_share: float
     path: str
     serving_path: str
 
@@ -77,6 +79,9 @@ class ModelRegistry:
         if as_of is not None:
             lines = lines.where(F.col("loaded_at") <= wall_clock(as_of))
         loaded_through, previous = latest_time(lines, "loaded_at"), self.latest_entries()
+        splits = {(each.seed, each.train_share) for each in (settings, *previous.values())}
+        if len(splits) > 1:
+            raise ValueError("another split would test the serving models on their training rows")
         seen = max((entry.loaded_through for entry in previous.values()), default=datetime.min)
         if loaded_through is None or loaded_through <= seen:
             logger.info("no new load since the last training")
@@ -126,6 +131,8 @@ class ModelRegistry:
             serving_loss=serving_loss,
             promoted=promoted,
             serving_version=version if promoted else previous.serving_version,
+            seed=learner.settings.seed,
+            train_share=learner.settings.train_share,
             path=path,
             serving_path=path if promoted else previous.serving_path,
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworth.functions.money import MONEY_TOTAL
 from tillworth.operators.customers import BASKET_KEY, basket_spans, summarize_baskets
 from tillworth.operators.lines import having
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 from tillworth.sources.tables import UpsertTable
 
 _BASKETS = (

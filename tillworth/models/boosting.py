@@ -23,8 +23,8 @@ from tillworth.models.layout import lay_out_for_learning
 from tillworth.models.trees import Node, Tree
 from tillworth.operators import metrics, splits
 from tillworth.operators.features import FEATURES, PURCHASE_TARGET, SPEND_TARGET
+from tillworth.scratch import materialize, temporary_folder
 from tillworth.settings import LearningSettings
-from tillworth.sources.scratch import materialize, scratch_folder
 
 
 class Learner(ABC):
@@ -89,10 +89,10 @@ class Learner(ABC):
     def export_trees(self, spark: SparkSession, model: PipelineModel) -> list[Tree]:
         """The model's trees as plain nodes. Only its saved form tells the rows at each node."""
         boosted = model.stages[-1]
-        folder = scratch_folder(spark, "trees")
-        boosted.save(folder)
+        with temporary_folder(spark, "trees") as folder:
+            boosted.save(folder)
+            saved = spark.read.parquet(f"{folder}/data").collect()
         weights = [self.output_scale * weight for weight in boosted.treeWeights]
-        saved = spark.read.parquet(f"{folder}/data").collect()
         trees = defaultdict(list)
         for number, node in sorted(saved, key=lambda row: (row.treeID, row.nodeData.id)):
             if node.leftChild < 0:

@@ -14,9 +14,9 @@ from tillworth.operators.lines import having
 from tillworth.operators.metrics import regression_metrics
 from tillworth.operators.periods import calibration_window, training_cutoff
 from tillworth.operators.rfm import positive_monetary, rfm_summary
+from tillworth.scratch import materialize
 from tillworth.session import run_concurrently
 from tillworth.settings import HORIZON_DAYS, LearningSettings, ProbabilisticSettings
-from tillworth.sources.scratch import materialize
 
 FORECASTS = ("cohort_forecast", "probabilistic_forecast", "learned_forecast")
 

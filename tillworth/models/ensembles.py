@@ -17,7 +17,7 @@ from tillworth.functions.statistics import pearson, spread
 from tillworth.models import trees
 from tillworth.models.trees import Explainer, Node, Tree, expected_value, predict
 from tillworth.operators.features import FEATURES, per_feature
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 
 # Executors then need no copy of this library.
 cloudpickle.register_pickle_by_value(trees)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillworth.models.boosting import Learner
 from tillworth.operators.splits import assign_folds
+from tillworth.scratch import materialize
 from tillworth.session import map_concurrently
-from tillworth.sources.scratch import materialize
 
 TEST_FOLD = 0
 
@@ -67,7 +67,8 @@ def cross_validate(learner: Learner, split: DataFrame) -> Validation:
     # With very few households some folds are empty; they still get their row.
     every_fold = spark.range(settings.folds + 1, numPartitions=1).toDF("fold")
     per_fold = every_fold.join(measured, "fold", "left").fillna(0, list(learner.count_columns))
-    return Validation(_with_fold_statistics(materialize(per_fold), learner), models[TEST_FOLD])
+    in_order = materialize(per_fold.orderBy(F.col("fold") == TEST_FOLD, "fold"))
+    return Validation(_with_fold_statistics(in_order, learner), models[TEST_FOLD])
 
 
 def _with_fold_statistics(per_fold: DataFrame, learner: Learner) -> DataFrame:

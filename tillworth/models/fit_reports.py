@@ -13,8 +13,8 @@ from tillworth.models.gamma_gamma import fit_gamma_gamma_many
 from tillworth.models.newton import Fit, Penalty
 from tillworth.operators.joins import lookup_join
 from tillworth.reporting import small_table
+from tillworth.scratch import materialize
 from tillworth.settings import HORIZON_DAYS, ProbabilisticSettings
-from tillworth.sources.scratch import materialize
 
 _PURCHASE_FIT = "r double, alpha double, a double, b double, mean_log_likelihood double"
 

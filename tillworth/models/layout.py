@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 
 # A learner passes over its input many times, so tasks should be neither tiny nor huge.
 FEWEST_ROWS_PER_TASK = 10_000

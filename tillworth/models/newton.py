@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.functions.special import STIRLING_SERIES, STIRLING_SHIFT
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -17,9 +17,9 @@ from tillworth.operators.categories import customer_transactions, top_category
 from tillworth.operators.lines import having
 from tillworth.operators.ranking import with_rank
 from tillworth.operators.rfm import days_silent
+from tillworth.scratch import materialize
 from tillworth.session import run_concurrently
 from tillworth.settings import PROFIT_MARGIN, ProbabilisticSettings
-from tillworth.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from tillworth.functions.money import total
 from tillworth.operators.joins import lookup_join
 from tillworth.operators.lines import having
 from tillworth.operators.ranking import with_rank, with_running_total
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 
 # The two rankings of categories, and the measure each goes by.
 RANKINGS = {"count_rank": "line_count", "sales_rank": "sales_value"}

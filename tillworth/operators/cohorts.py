@@ -12,8 +12,8 @@ from tillworth.operators.customers import BASKET_KEY
 from tillworth.operators.formulas import churned, with_formula_values
 from tillworth.operators.lines import having
 from tillworth.operators.sales import fill_gaps
+from tillworth.scratch import materialize
 from tillworth.settings import PROFIT_MARGIN, FormulaSettings
-from tillworth.sources.scratch import materialize
 
 
 def cohort_value_curve(lines: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:

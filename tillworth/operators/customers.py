@@ -11,7 +11,7 @@ from tillworth.functions.dates import month_label, whole_days
 from tillworth.functions.money import mean_of, total
 from tillworth.operators.joins import lookup_join
 from tillworth.operators.lines import having
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 
 # Receipt numbers are used again, so only the pair names a basket.
 BASKET_KEY = ("household_key", "basket_id")

@@ -35,8 +35,8 @@ from tillworth.operators.periods import (
     scoring_cutoff,
     training_cutoff,
 )
+from tillworth.scratch import materialize
 from tillworth.settings import HORIZON_DAYS
-from tillworth.sources.scratch import materialize
 
 FEATURES = (
     "recency",

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillworth.functions.money import total
 from tillworth.operators.features import PURCHASE_TARGET, SPEND_TARGET
 from tillworth.operators.ranking import decile, with_rank
+from tillworth.scratch import materialize
 from tillworth.settings import CampaignSettings
-from tillworth.sources.scratch import materialize
 
 
 def rank_by_spend(predictions: DataFrame) -> DataFrame:

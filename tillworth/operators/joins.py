@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tillworth.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillworth.functions.dates import days, wall_clock
 from tillworth.operators.joins import lookup_join
 from tillworth.operators.lines import having, latest_time
+from tillworth.scratch import materialize
 from tillworth.settings import HORIZON_DAYS
-from tillworth.sources.scratch import materialize
 
 MONTH_LOOKBACK = 28
 FORTNIGHT_LOOKBACK = 14

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in the lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1

@@ -18,8 +18,8 @@ from tillworth.functions.statistics import pearson
 from tillworth.operators.joins import lookup_join
 from tillworth.operators.lines import having, latest_time
 from tillworth.operators.ranking import with_running_total
+from tillworth.scratch import materialize
 from tillworth.settings import HORIZON_DAYS
-from tillworth.sources.scratch import materialize
 
 RFM_COLUMNS = ("household_key", "frequency", "recency", "age_days", "monetary_value")
 

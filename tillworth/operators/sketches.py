@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.dates import day_number, month_end, month_label, month_number
 from tillworth.operators.lines import having
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 
 # 2^12 registers: a standard error of 1.6% in at most 4 KB.
 SKETCH_BITS = 12

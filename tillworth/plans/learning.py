@@ -15,8 +15,8 @@ from tillworth.operators.features import PURCHASE_TARGET, SPEND_TARGET, training
 from tillworth.operators.insights import rank_by_purchase_probability, rank_by_spend
 from tillworth.operators.lines import latest_time
 from tillworth.reporting import log_table, present
+from tillworth.scratch import materialize, scratch_folder
 from tillworth.settings import COMPACT_TREES
-from tillworth.sources.scratch import materialize, scratch_folder
 from tillworth.sources.warehouse import read_lines
 
 # The retraining schedule that is played through: quarterly, in days before the last load.
@@ -91,7 +91,7 @@ def scheduled_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     if last_load := latest_time(lines, "loaded_at"):
         for days_before in RETRAINING_SCHEDULE:
             registry.retrain(lines, COMPACT_TREES, as_of=last_load - timedelta(days=days_before))
-    return registry.log.read().drop("path", "serving_path")
+    return registry.log.read().drop("seed", "train_share", "path", "serving_path")
 
 
 def _split(learner: Learner, spark: SparkSession, data_dir: str) -> DataFrame:

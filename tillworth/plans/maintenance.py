@@ -9,8 +9,8 @@ from tillworth.jobs.summary import SummaryStore
 from tillworth.operators.lines import split_by_load_time
 from tillworth.operators.periods import training_cutoffs
 from tillworth.reporting import present
+from tillworth.scratch import scratch_folder
 from tillworth.sources.exports import validation_report
-from tillworth.sources.scratch import scratch_folder
 from tillworth.sources.warehouse import read_lines, read_table
 
 DELIVERIES = 3

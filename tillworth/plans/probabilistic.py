@@ -9,7 +9,7 @@ from tillworth.operators import rfm
 from tillworth.operators.channels import with_channel
 from tillworth.operators.rfm import RFM_COLUMNS
 from tillworth.reporting import present
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 from tillworth.sources.warehouse import lines_from_events, read_lines, read_table
 
 _PUBLISHED_MODELS = (PUBLISHED_PURCHASE_MODEL, PUBLISHED_SPEND_MODEL)

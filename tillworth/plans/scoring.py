@@ -6,7 +6,7 @@ from tillworth.models import ensembles
 from tillworth.operators import categories, insights, metrics
 from tillworth.operators.features import SPEND_TARGET, TARGETS, training_table
 from tillworth.reporting import present
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 from tillworth.sources.warehouse import LINE_COLUMNS, read_lines, read_table
 
 _PURCHASE_SCORES = ("sales_90_flag", "log_odds", "purchase_probability", "predicted_flag")

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworth.folders import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,6 +30,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new :func:`scratch_folder` for the length of a ``with`` block, and removed after it."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several readers, and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -8,7 +8,7 @@ TRAIN_SHARE = 0.8
 SEED = 123
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class FormulaSettings:
     """Assumptions of the two lifetime value formulas.
 
@@ -22,7 +22,7 @@ class FormulaSettings:
     churn_epsilon: float = 0.001
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class ProbabilisticSettings:
     """Penalties of the two fits, and the horizon and monthly discount rate of the valuation.
 
@@ -37,7 +37,7 @@ class ProbabilisticSettings:
     margin: float = PROFIT_MARGIN
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class LearningSettings:
     """Size of a boosted-tree model, and how households are divided to train and test it."""
 
@@ -55,7 +55,7 @@ class LearningSettings:
 COMPACT_TREES = LearningSettings(trees=10, depth=4)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class CampaignSettings:
     """The period to predict, the lift to price and the number of best households to look at."""
 

@@ -1 +1 @@
-"""Readers and writers: warehouse tables, CSV files, stored tables and scratch space."""
+"""Readers and writers: warehouse tables, CSV files, streams and stored tables."""

@@ -6,7 +6,8 @@ For raw deliveries, whose broken records are to be set aside instead, see ``expo
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillworth.functions.money import to_money
 from tillworth.reporting import small_table
-from tillworth.sources.scratch import scratch_folder
+from tillworth.scratch import temporary_folder
 from tillworth.sources.warehouse import LINE_COLUMNS, LINE_SCHEMA
 
 logger = logging.getLogger(__name__)
@@ -33,15 +34,17 @@ _NULL_MARKER = "\u0000"
 _OTHER_HEADER = ("CSV header does not conform", "Number of column in CSV header")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class CsvFormat:
     """How the files are written.
 
-    ``time_format`` is a Spark datetime pattern, for times that are not in ISO form. ``multiline``
-    allows line ends inside quotes, at the price that a file is read by a single task.
-    ``mixed_headers`` allows files whose headers differ, at the price of a pass to find them.
+    ``key_type`` is the Spark type of both keys, such as string. ``time_format`` is a Spark datetime
+    pattern, for times that are not in ISO form. ``multiline`` allows line ends inside quotes, at
+    the price that a file is read by a single task. ``mixed_headers`` allows files whose headers
+    differ, at the price of a pass to find them.
     """
 
+    key_type: str = "bigint"
     time_format: str = ""
     multiline: bool = False
     mixed_headers: bool = False
@@ -60,12 +63,10 @@ def read_transactions(spark: SparkSession, path: str, form: CsvFormat = CsvForma
         return small_table(spark, [], LINE_SCHEMA)
     text = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
     money = F.nullif(F.col("sales_value"), F.lit("NaN"))
+    keys = {name: F.col(name) for name in ("household_key", "basket_id")}
     typed = parse_timestamps(text, form.time_format).withColumns(
-        {
-            "household_key": _whole_number("household_key"),
-            "basket_id": _whole_number("basket_id"),
-            "sales_value": _or_stop(to_money(money), money, "sales_value"),
-        }
+        {name: _or_stop(key.try_cast(form.key_type), key, name) for name, key in keys.items()}
+        | {"sales_value": _or_stop(to_money(money), money, "sales_value")}
     )
     return typed.select(*LINE_COLUMNS, F.expr(f"* EXCEPT ({', '.join(LINE_COLUMNS)})"))
 
@@ -80,21 +81,30 @@ def parse_timestamps(rows: DataFrame, time_format: str = "") -> DataFrame:
     return rows.withColumn("ts", _or_stop(parsed, text, "timestamp")).drop("timestamp")
 
 
-def stage_transactions(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> DataFrame:
-    """Parse the files once, into a columnar copy in the shared folder, and return that copy.
+@contextmanager
+def staged_transactions(
+    spark: SparkSession, path: str, form: CsvFormat = CsvFormat()
+) -> Iterator[DataFrame]:
+    """Parse the files once, into a columnar copy that lasts as long as the ``with`` block.
 
     A job so meets any malformed value before it has touched its outputs. If the headers turn out
     to differ, the files are read again with ``mixed_headers``.
     """
-    staged = scratch_folder(spark, "staged-lines")
-    try:
-        read_transactions(spark, path, form).select(*LINE_COLUMNS).write.parquet(staged)
-    except (Py4JJavaError, PySparkException) as error:
-        if form.mixed_headers or not any(sign in str(error) for sign in _OTHER_HEADER):
-            raise
-        logger.warning("the files under %s differ in their headers; reading them again", path)
-        return stage_transactions(spark, path, replace(form, mixed_headers=True))
-    return spark.read.schema(LINE_SCHEMA).parquet(staged)
+
+    def copy_to(folder: str, attempt: CsvFormat) -> DataFrame:
+        lines = read_transactions(spark, path, attempt).select(*LINE_COLUMNS)
+        lines.write.parquet(folder)
+        return spark.read.schema(lines.schema).parquet(folder)
+
+    with temporary_folder(spark, "staged-lines") as staging:
+        try:
+            staged = copy_to(f"{staging}/first", form)
+        except (Py4JJavaError, PySparkException) as error:
+            if form.mixed_headers or not any(sign in str(error) for sign in _OTHER_HEADER):
+                raise
+            logger.warning("the files under %s differ in their headers; reading them again", path)
+            staged = copy_to(f"{staging}/second", replace(form, mixed_headers=True))
+        yield staged
 
 
 def write_transactions(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
@@ -162,10 +172,6 @@ def _read_text(
     return rows.toDF(*names).drop("").where(~is_header)
 
 
-def _whole_number(name: str) -> Column:
-    return _or_stop(F.col(name).try_cast("bigint"), F.col(name), name)
-
-
 def _or_stop(parsed: Column, text: Column, name: str) -> Column:
     complaint = F.concat(F.lit(f"malformed {name}: "), text)
     return F.coalesce(parsed, F.when(text != "", F.raise_error(complaint)))

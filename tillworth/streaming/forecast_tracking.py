@@ -9,7 +9,7 @@ from tillworth.operators.insights import rank_by_spend
 from tillworth.operators.lines import having, latest_time
 from tillworth.operators.ranking import decile
 from tillworth.reporting import present
-from tillworth.sources.scratch import materialize
+from tillworth.scratch import materialize
 from tillworth.sources.tables import StoredTable, UpsertTable
 from tillworth.streaming.base import TableStream
 
