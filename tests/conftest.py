@@ -1,12 +1,11 @@
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.made_up import SMALL_SHOP, dirty_tables
-from tests.support import lines_frame, write_warehouse
-from tillworth.operators.joins import BROADCAST_BYTES_SETTING
+from tests.support import AS_IF_LARGE, configured, lines_frame, write_warehouse
 from tillworth.session import build_session
 
 
@@ -27,28 +26,9 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
-    """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    configure(BROADCAST_BYTES_SETTING, "0")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with configured(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(scope="session")

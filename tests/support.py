@@ -1,8 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,10 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworth.operators.joins import BROADCAST_BYTES_SETTING
 from tillworth.reporting import small_table
 from tillworth.sources.tables import StoredTable
 from tillworth.sources.warehouse import LOADED_LINE_SCHEMA, SCHEMAS, table_path
 
+# Settings that make small tables take the paths of large ones: no broadcasts, many partitions.
+AS_IF_LARGE = {
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that the session leaves at their defaults, for a ``with`` block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
 
 class Stop(Exception):
     """Stands for the job being killed."""
@@ -93,8 +113,8 @@ def assert_same_rows(actual, expected, relative: float = 1e-9, absolute: float =
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Compare names, types and rows. The SQL's long series of log-gammas keep seven digits."""
+    """Compare names, types and rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"got {columns[0]}, expected {columns[1]}"
-    assert_same_rows(actual, expected, relative=1e-7 if "lgamma(f_a" in sql else 1e-9)
+    assert_same_rows(actual, expected)

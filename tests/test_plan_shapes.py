@@ -6,6 +6,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import configured
 from tillworth.cli import QUERIES
 from tillworth.plans import descriptive, estimates, features, probabilistic, scoring
 
@@ -15,9 +16,8 @@ WINDOW_IN_ONE_TASK = re.compile(r"Window \[.*\n(?:.*Sort \[.*\n)?.*Exchange Sing
 
 
 @pytest.fixture
-def plans_of(spark, sample_dir, configure, monkeypatch, capsys) -> Callable[[Callable], str]:
+def plans_of(spark, sample_dir, monkeypatch, capsys) -> Callable[[Callable], str]:
     """The plan of a query's result, and of all that it materializes or collects on the way."""
-    configure("spark.sql.maxMetadataStringLength", "1000")
     frame_class = type(spark.range(1))
 
     def explained(action: Callable) -> Callable:
@@ -27,7 +27,8 @@ def plans_of(spark, sample_dir, configure, monkeypatch, capsys) -> Callable[[Cal
         monkeypatch.setattr(frame_class, name, explained(getattr(frame_class, name)))
 
     def run(query: Callable[..., DataFrame]) -> str:
-        query(spark, sample_dir).explain()
+        with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            query(spark, sample_dir).explain()
         return capsys.readouterr().out
 
     return run

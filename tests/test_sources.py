@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.made_up import EXPORT_RECORDS
-from tests.support import assert_same_rows, line, rows_of
+from tests.support import assert_same_rows, configured, line, rows_of
 from tillworth.reporting import small_table
 from tillworth.scratch import scratch_folder, shared_folder
 from tillworth.sources.csv_lines import (
@@ -32,13 +32,14 @@ def test_dirty_lines_survive_a_trip_through_csv(spark, dirty_dir, tmp_path):
     assert_same_rows(read_transactions(spark, folder, CsvFormat(multiline=True)), lines)
 
 
-def test_a_large_file_is_read_in_pieces(spark, sample_dir, tmp_path, configure):
+@pytest.mark.parametrize("form", [CsvFormat(), CsvFormat(mixed_headers=True)])
+def test_a_large_file_is_read_in_pieces(spark, sample_dir, tmp_path, form):
     lines, folder = read_lines(spark, sample_dir).select(*LINE_COLUMNS), str(tmp_path / "csv")
     write_transactions(lines, folder)
-    configure("spark.sql.files.maxPartitionBytes", "50k")
-    read_back = read_transactions(spark, folder)
-    assert read_back.selectExpr("spark_partition_id()").distinct().count() > 5
-    assert_same_rows(read_back, lines)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        read_back = read_transactions(spark, folder, form)
+        assert read_back.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert_same_rows(read_back, lines)
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -98,10 +99,10 @@ def test_times_may_have_a_format_of_their_own(spark, tmp_path):
     ],
 )
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_malformed_record_stops_the_read(spark, tmp_path, configure, ansi, record, complaint):
-    configure("spark.sql.ansi.enabled", ansi)
+def test_a_malformed_record_stops_the_read(spark, tmp_path, ansi, record, complaint):
+    mode = {"spark.sql.ansi.enabled": ansi}
     (tmp_path / "lines.csv").write_text(f"{HEADER}\n{record}\n")
-    with pytest.raises(Exception, match=complaint):
+    with configured(spark, mode), pytest.raises(Exception, match=complaint):
         read_transactions(spark, str(tmp_path)).collect()
 
 

@@ -108,6 +108,29 @@ def test_a_late_earlier_line_changes_which_date_is_first(spark, tmp_path):
     assert scores.first()[:5] == (1, 2, 15, 15, 6.0)
 
 
+def test_filled_tables_without_their_checkpoint_are_refused(spark, small_shop, tmp_path):
+    job = RfmScoreStream(spark, str(tmp_path / "store"))
+    job.merge(small_shop, batch_id=0)
+    with pytest.raises(RuntimeError, match="checkpoint is missing"):
+        Inbox(job, tmp_path).deliver([line(9, 9, "2024-01-01")])
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+    job = MonthlySalesStream(spark, str(tmp_path / "store"))
+    folder = Inbox(job, tmp_path).folder
+    running = job.start(watch_folder(spark, str(folder), job.source_table), every="1 second")
+    try:
+        for number in (1, 2):
+            # Files must appear whole, and Spark overlooks names that begin with a dot.
+            write_table(folder / ".arriving", job.source_table, [line(1, 1, "2024-01-01")])
+            (folder / ".arriving").rename(folder / f"{number}.parquet")
+            running.processAllAvailable()
+            assert job.result().first().line_count == number
+    finally:
+        running.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_tracking_needs_a_forecast(spark, tmp_path):
     with pytest.raises(RuntimeError, match="no forecast"):
         Inbox(ForecastTrackingStream(spark, str(tmp_path / "store")), tmp_path).deliver([])

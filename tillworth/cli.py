@@ -107,7 +107,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
-    """Merge restated baskets into the stored history and the stored household summary."""
+    """Merge restated baskets into the history and household summary that the first run stores."""
     for store in (
         PurchaseHistory(spark, f"{args.store}/history"),
         SummaryStore(spark, f"{args.store}/summary"),

@@ -37,6 +37,8 @@ class PurchaseHistory:
 
     def restate(self, restated_lines: DataFrame) -> None:
         """Replace or add whole baskets. Rows that name no basket go to the quarantine."""
+        if not self.lines.commits():
+            raise RuntimeError(f"{self.lines.path} has not been initialized")
         nameless = restated_lines.where(F.isnull("household_key") | F.isnull("basket_id"))
         run_concurrently(
             self.spark,

@@ -46,6 +46,8 @@ class SummaryStore:
 
     def restate(self, restated_lines: DataFrame) -> None:
         """Replace or add whole baskets. The version loaded last wins, in any order of delivery."""
+        if not self.baskets.commits():
+            raise RuntimeError(f"{self.baskets.path} has not been initialized")
         versions = basket_spans(having(restated_lines, "basket_id"), "loaded_at")
         self._apply(versions.withColumnRenamed("loaded_at", "restated_at"), _keep_newest)
 

@@ -54,7 +54,7 @@ class BgNbd:
         return self.probability_alive() * self.expected_purchases_if_alive(days)
 
     def expected_purchases_if_alive(self, days: Column | float) -> Column:
-        """The same for a household known to be a customer, which its recency has no part in."""
+        """The purchases to expect of a household known to be a customer, whatever its recency."""
         stretch = days / (self.alpha + F.col("age_days"))
         stable = self.r - self.a - self.b < LARGEST_ALTERNATION
         series = self._short_series if stable else self._positive_series
@@ -74,11 +74,17 @@ class BgNbd:
         """
         a, upper = self.a, self.a + self.b - 1 - self.r
         lower, z = F.col("frequency") + (a + self.b - 1), stretch / (1 + stretch)
-        tail = F.aggregate(
-            F.sequence(_series_length(F.lit(max(a - 1, 0.0)), stretch), F.lit(1)),
-            F.lit(1.0),
-            lambda rest, n: 1 + rest * z * (upper + n) * (a - 1 + n) / ((lower + n) * (n + 1)),
-        )
+        last = _series_length(F.lit(max(a - 1, 0.0)), stretch)
+
+        def sum_backwards(z: Column, lower: Column) -> Column:
+            return F.aggregate(
+                F.sequence(last, F.lit(1)).cast("array<double>"),
+                F.lit(1.0),
+                lambda rest, n: 1 + rest * z * (upper + n) * (a - 1 + n) / ((lower + n) * (n + 1)),
+            )
+
+        # Handed in as arguments, z and lower are worked out once per row rather than per term.
+        tail = F.zip_with(F.array(z), F.array(lower), sum_backwards)[0]
         growth = F.log1p(stretch)
         head = growth if a == 1 else F.expm1((1 - a) * growth) / (1 - a)
         return lower * head - F.exp((1 - a) * growth) * upper * z * tail

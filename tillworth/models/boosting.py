@@ -206,4 +206,5 @@ class PurchaseLearner(Learner):
 
 
 def both_learners(settings: LearningSettings) -> tuple[SpendLearner, PurchaseLearner]:
+    """The learners of spend and of purchases, under the same settings."""
     return SpendLearner(settings), PurchaseLearner(settings)

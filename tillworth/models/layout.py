@@ -15,7 +15,7 @@ def lay_out_for_learning(households: DataFrame, count: int) -> DataFrame:
     """Spread ``count`` households over tasks by their key, in key order, and cut their lineage.
 
     MLlib draws its samples by position. With a layout that follows from the keys, the same
-    households give the same model whichever files they came from.
+    households give the same samples whichever files they came from.
     """
     cores = households.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(count / MOST_ROWS_PER_TASK), min(count // FEWEST_ROWS_PER_TASK, cores), 1)

@@ -207,7 +207,9 @@ class _Search:
 
     def result(self) -> Fit:
         names = self.likelihood.parameters
-        estimates = np.exp(self.point)
+        # The last step of a converged search gains next to nothing, so it needs no further pass.
+        measured = np.exp(self.point)
+        estimates = self.parameters if self.converged else measured
         drifting = self.converged & (np.abs(self.step) > DRIFTING_STEP)
         loose = set(compress(names, drifting))
         if loose.intersection(self.likelihood.entangled):
@@ -218,7 +220,7 @@ class _Search:
             penalty=self.penalty,
             unit=self.unit,
             household_count=self.segment.size,
-            mean_log_likelihood=float(self._penalty_terms(estimates).sum() - self.best.value),
+            mean_log_likelihood=float(self._penalty_terms(measured).sum() - self.best.value),
             objective=float(self.best.value),
             std_errors=self._std_errors([name not in loose for name in names]),
             at_boundary=tuple(name for name in names if name in loose),

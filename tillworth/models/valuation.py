@@ -68,7 +68,7 @@ def probability_alive(rfm: DataFrame, model: BgNbd) -> DataFrame:
 def probability_alive_matrix(
     rfm: DataFrame, model: BgNbd, max_frequency: int | None = None, max_recency: int | None = None
 ) -> DataFrame:
-    """That chance for every whole frequency and recency, at an age of ``max_recency`` days.
+    """The chance of being a customer per whole frequency and recency, aged ``max_recency`` days.
 
     The limits default to the largest frequency and age in ``rfm``; without rows the grid is empty.
     """

@@ -4,7 +4,7 @@ Both steps are plain aggregates. Spark sums within each task before it shuffles,
 holds a third of the lines reaches its reducer as one row per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.functions.dates import month_label, whole_days
@@ -39,7 +39,7 @@ def basket_totals(lines: DataFrame) -> DataFrame:
     return basket_spans(having(lines, "basket_id")).drop("first_ts")
 
 
-def summarize_baskets(spans: DataFrame, **extra_measures) -> DataFrame:
+def summarize_baskets(spans: DataFrame, **extra_measures: Column) -> DataFrame:
     """Roll :func:`basket_spans` up to one row per household that has a basket.
 
     ``start_month`` is the month of its earliest line, while ``time_days`` counts whole 24-hour

@@ -7,7 +7,7 @@ For the standard columns, ``features.training_table`` gives the same rows withou
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.functions.dates import wall_clock, whole_days
@@ -97,6 +97,6 @@ def attach_targets(features: DataFrame, targets: DataFrame) -> DataFrame:
     return features.join(targets, "household_key", "left").fillna(0)
 
 
-def _per_household(lines: DataFrame, **measures) -> DataFrame:
+def _per_household(lines: DataFrame, **measures: Column) -> DataFrame:
     named = [measure.alias(name) for name, measure in measures.items()]
     return having(lines, "household_key").groupBy("household_key").agg(*named)

@@ -1,6 +1,6 @@
 """Acting on predictions: whom to approach first, and what that is worth."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworth.functions.money import total
@@ -40,7 +40,8 @@ def top_customers_by_cohort(
 ) -> DataFrame:
     """The best ``count`` households of each acquisition month, and of all months together.
 
-    Spark applies the limit inside every task before it shuffles, so no group is gathered whole.
+    Up to a ``count`` of 1000, Spark applies the limit inside every task before it shuffles, so no
+    group is gathered whole.
     """
     place = F.row_number().over(Window.partitionBy("cohort").orderBy(*_spend_order()))
     return (
@@ -95,5 +96,5 @@ def purchase_gains(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _spend_order() -> list:
+def _spend_order() -> list[Column | str]:
     return [F.desc("predicted_spend"), "household_key"]

@@ -13,6 +13,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillworth.scratch import materialize
 
@@ -68,8 +69,11 @@ def _with_offsets(ranged: DataFrame, amount: Column) -> DataFrame:
     sum_type = per_range.schema["sum"].dataType
     sums = dict(per_range.collect())
     in_order = (sums.get(number) or 0 for number in range(max(sums, default=0) + 1))
-    offsets = [F.lit(offset).cast(sum_type) for offset in accumulate(in_order, initial=0)]
-    return ranged.withColumns({"_before": F.array(offsets)[F.col("_range")], "_all": offsets[-1]})
+    spelled = ",".join(map(str, accumulate(in_order, initial=0)))
+    # One literal for all offsets keeps the plan small when there are thousands of ranges.
+    offsets = F.split(F.lit(spelled), ",").cast(ArrayType(sum_type))
+    before, overall = offsets[F.col("_range")], F.element_at(offsets, -1)
+    return ranged.withColumns({"_before": before, "_all": overall})
 
 
 def _with_group_offsets(ranged: DataFrame, amount: Column) -> DataFrame:

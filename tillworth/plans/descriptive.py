@@ -66,7 +66,7 @@ def cohort_clv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_clv_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from a warehouse that keeps orders and their lines in separate tables."""
+    """What each cohort is worth, from a warehouse that keeps orders and their lines apart."""
     orders, order_lines = (read_table(spark, data_dir, name) for name in ("orders", "lineitem"))
     return formulas.cohort_clv(customers.customer_summary(lines_from_orders(orders, order_lines)))
 

@@ -54,12 +54,12 @@ def transactions_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_last_2weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the 14 days before the cutoff."""
+    """Distinct purchase times of the households that came in the 14 days before the cutoff."""
     return feature_blocks.transactions_last_2weeks(*_lines_and_cutoff(spark, data_dir))
 
 
 def sales_last_2weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend in those 14 days, with equal times and prices counted once."""
+    """Spend in the 14 days before the cutoff, with equal times and prices counted once."""
     return present(feature_blocks.sales_last_2weeks(*_lines_and_cutoff(spark, data_dir)))
 
 

@@ -55,7 +55,7 @@ def cross_validate_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the purchase model, with the same share of buyers in every fold."""
+    """Ten-fold cross-validation of the purchase model, with one share of buyers in every fold."""
     learner = PurchaseLearner(COMPACT_TREES)
     return cross_validate(learner, _split(learner, spark, data_dir)).report
 

@@ -21,7 +21,7 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same from the purchases in a general event log."""
+    """The probabilistic models' input, from the purchases in a general event log."""
     lines = lines_from_events(read_table(spark, data_dir, "events"))
     return rfm.rfm_summary(lines).select(*RFM_COLUMNS)
 
@@ -59,7 +59,7 @@ def probability_alive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def probability_alive_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That probability for every frequency and recency, as a lookup table."""
+    """The chance of still being a customer for every frequency and recency, as a lookup table."""
     return valuation.probability_alive_matrix(_buyers(spark, data_dir), PUBLISHED_PURCHASE_MODEL)
 
 

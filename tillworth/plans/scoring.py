@@ -61,17 +61,17 @@ def customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categories_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those households' categories, the most often bought first."""
+    """The 20 best households' categories, the most often bought first."""
     return categories.categories_by_frequency(*_lines_and_best(spark, data_dir))
 
 
 def categories_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those households' categories, the highest sales first."""
+    """The 20 best households' categories, the highest sales first."""
     return present(categories.categories_by_sales(*_lines_and_best(spark, data_dir)))
 
 
 def top_customer_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What to sell those households: their categories with both ranks."""
+    """What to sell the 20 best households: their categories, ranked by lines and by sales."""
     return present(categories.rank_categories(*_lines_and_best(spark, data_dir)))
 
 

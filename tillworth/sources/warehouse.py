@@ -33,6 +33,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies; it may be one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworth.folders import exists
 from tillworth.sources.tables import StoredTable
 
 
@@ -42,11 +43,14 @@ class TableStream(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "10 minutes", or else until nothing is left."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not exists(self.spark, checkpoint) and any(table.has_batch(0) for table in self.tables):
+            raise RuntimeError(f"the tables have been filled, but {checkpoint} is missing")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self.merge)
             .trigger(**trigger)
             .start()
