@@ -108,6 +108,14 @@ def test_a_late_earlier_line_changes_which_date_is_first(spark, tmp_path):
     assert scores.first()[:5] == (1, 2, 15, 15, 6.0)
 
 
+def test_a_summary_built_in_one_go_can_be_carried_on_by_the_stream(spark, small_shop, tmp_path):
+    job = CustomerSummaryStream(spark, str(tmp_path / "store"))
+    job.store.initialize(small_shop)
+    summary = Inbox(job, tmp_path).deliver([line(4, 401, "2024-03-17 01:00", value="2.00")])
+    assert summary.count() == 5
+    assert summary.where("household_key = 4").first() == (4, "2024-03", 10, 2, 14.0, 7.0)
+
+
 def test_filled_tables_without_their_checkpoint_are_refused(spark, small_shop, tmp_path):
     job = RfmScoreStream(spark, str(tmp_path / "store"))
     job.merge(small_shop, batch_id=0)

@@ -1,88 +1,147 @@
 """A stored per-household summary that follows new lines and restated baskets."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworth.functions.money import MONEY_TOTAL
-from tillworth.operators.customers import BASKET_KEY, basket_spans, summarize_baskets
+from tillworth.functions.money import MONEY_TOTAL, total
+from tillworth.operators.customers import (
+    BASKET_KEY,
+    SUMMARY_COLUMNS,
+    basket_spans,
+    household_figures,
+    with_summary_columns,
+)
 from tillworth.operators.lines import having
+from tillworth.reporting import present
 from tillworth.scratch import materialize
 from tillworth.sources.tables import UpsertTable
 
+# The last three columns hold what the row replaced; was_total is null for a new basket.
 _BASKETS = (
     f"household_key bigint, basket_id bigint, total_sales_basket {MONEY_TOTAL}, "
-    "first_ts timestamp_ntz, ts timestamp_ntz, restated_at timestamp_ntz"
+    "first_ts timestamp_ntz, ts timestamp_ntz, restated_at timestamp_ntz, "
+    f"was_total {MONEY_TOTAL}, was_first_ts timestamp_ntz, was_ts timestamp_ntz"
 )
 _HOUSEHOLDS = (
     "household_key bigint, start_month string, time_days bigint, frequency bigint, "
-    f"total_sales {MONEY_TOTAL}, avg_sales double, restated boolean"
+    f"total_sales {MONEY_TOTAL}, avg_sales double, restated boolean, "
+    "first_ts timestamp_ntz, first_basket_ts timestamp_ntz, last_basket_ts timestamp_ntz"
 )
 
 
 class SummaryStore:
-    """The table ``households``, and the table ``baskets`` from which its rows are worked out.
+    """The table ``baskets``, and the table ``households`` that follows each write to it once.
 
-    A change can move a household's first basket to a later time, so a touched household is summed
-    again from its baskets; all others are left as they are. Baskets are written last: until then a
-    change counts as not applied, and running it again gives the same households.
+    A changed basket is stored with what it was before, so its household is moved by the difference.
+    A shared card, which every batch touches, is thus not summed again each time. A run that stops
+    between the two tables is completed by the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.baskets = UpsertTable(spark, f"{folder}/baskets", _BASKETS, BASKET_KEY)
         self.households = UpsertTable(spark, f"{folder}/households", _HOUSEHOLDS, ["household_key"])
-        self.tables = [self.households, self.baskets]
+        self.tables = [self.baskets, self.households]
 
     def initialize(self, lines: DataFrame) -> None:
         """Summarise the history as first loaded, unless that has been done."""
         if not self.baskets.commits():
             self.add_lines(lines)
+        self._follow_baskets()
 
     def add_lines(self, lines: DataFrame, batch_id: int | None = None) -> None:
         """Add lines to their baskets, whether or not those are known yet."""
-        arrived = basket_spans(lines).withColumn("restated_at", F.lit(None).cast("timestamp_ntz"))
-        self._apply(arrived, _add_up, batch_id)
+        sales = F.col("total_sales_basket") + F.zeroifnull("stored.total_sales_basket")
+        grown = self.baskets.with_stored(basket_spans(lines)).withColumns(
+            {
+                "total_sales_basket": sales,
+                "first_ts": F.least("first_ts", "stored.first_ts"),
+                "ts": F.greatest("ts", "stored.ts"),
+                "restated_at": F.col("stored.restated_at"),
+            }
+        )
+        self._store(grown, batch_id)
 
     def restate(self, restated_lines: DataFrame) -> None:
         """Replace or add whole baskets. The version loaded last wins, in any order of delivery."""
         if not self.baskets.commits():
             raise RuntimeError(f"{self.baskets.path} has not been initialized")
-        versions = basket_spans(having(restated_lines, "basket_id"), "loaded_at")
-        self._apply(versions.withColumnRenamed("loaded_at", "restated_at"), _keep_newest)
-
-    def _apply(
-        self,
-        arrived: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        if self.baskets.has_batch(batch_id):
-            return
-        baskets = arrived.withColumn("changed", F.lit(True))
-        if self.baskets.commits():
-            baskets = materialize(baskets)
-            stored = self.baskets.lookup(baskets.select("household_key"))
-            baskets = baskets.unionByName(stored.withColumn("changed", F.lit(False)))
-        baskets = materialize(combine(baskets))
-        households = summarize_baskets(
-            baskets, restated=F.count("restated_at") > 0, changed=F.bool_or("changed")
+        content = ("total_sales_basket", "first_ts", "ts")
+        newest = (
+            basket_spans(having(restated_lines, "basket_id"), "loaded_at")
+            .groupBy(*BASKET_KEY)
+            .agg(
+                F.max("loaded_at").alias("restated_at"),
+                *[F.max_by(name, "loaded_at").alias(name) for name in content],
+            )
         )
-        self.households.upsert(households.where("changed"), batch_id)
-        self.baskets.upsert(baskets.where("changed"), batch_id)
-
-
-def _add_up(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy(*BASKET_KEY).agg(
-        F.sum("total_sales_basket").alias("total_sales_basket"),
-        F.min("first_ts").alias("first_ts"),
-        *[F.max(name).alias(name) for name in ("ts", "restated_at", "changed")],
+        is_news = "stored.restated_at IS NULL OR restated_at > stored.restated_at"
+        self._store(self.baskets.with_stored(newest).where(is_news))
+
+    def read(self) -> DataFrame:
+        """The summary of every household with a basket, and whether one was ``restated``."""
+        return present(self.households.read().where("frequency > 0"), *SUMMARY_COLUMNS, "restated")
+
+    def _store(self, changed: DataFrame, batch_id: int | None = None) -> None:
+        before = {
+            "was_total": F.col("stored.total_sales_basket"),
+            "was_first_ts": F.col("stored.first_ts"),
+            "was_ts": F.col("stored.ts"),
+        }
+        self._follow_baskets()
+        self.baskets.upsert(changed.withColumns(before), batch_id)
+        self._follow_baskets()
+
+    def _follow_baskets(self) -> None:
+        """Bring the last write to the baskets into the households, unless it is there."""
+        version = self.baskets.version()
+        if version is None or self.households.has_batch(version):
+            return
+        moved = _apply_changes(self.households.with_stored(_changes(self.baskets.last_written())))
+        if self.households.commits():
+            moved = materialize(moved)
+            all_baskets = self.baskets.lookup(moved.where("unsure").select("household_key"))
+            recounted = household_figures(all_baskets, restated=F.count("restated_at") > 0)
+            moved = moved.where("NOT unsure").select(recounted.columns).unionByName(recounted)
+        self.households.upsert(with_summary_columns(moved), batch_id=version)
+
+
+def _changes(baskets: DataFrame) -> DataFrame:
+    """Per household: the figures of its changed baskets, what they replace and the times left."""
+    replaces = F.isnotnull("basket_id") & F.isnotnull("was_total")
+    start_left = F.nullif("was_first_ts", "first_ts")
+    time_left = F.when(replaces, F.nullif("was_ts", "ts"))
+    return household_figures(
+        baskets.withColumns({"start_left": start_left, "time_left": time_left}),
+        restated=F.count("restated_at") > 0,
+        replaced_baskets=F.count_if(replaces),
+        replaced_sales=total("was_total", where=replaces),
+        first_start_left=F.min("start_left"),
+        first_time_left=F.min("time_left"),
+        last_time_left=F.max("time_left"),
     )
 
 
-def _keep_newest(versions: DataFrame) -> DataFrame:
-    # A null restated_at sorts first, and between equal versions the stored one stays.
-    precedence = F.struct("restated_at", ~F.col("changed"))
-    content = F.struct("total_sales_basket", "first_ts", "ts", "restated_at", "changed")
-    newest = versions.groupBy(*BASKET_KEY).agg(F.max_by(content, precedence).alias("basket"))
-    return newest.select(*BASKET_KEY, "basket.*")
+def _apply_changes(changes: DataFrame) -> DataFrame:
+    """Combine :func:`_changes` with the ``stored`` figures.
+
+    Sums can be corrected, but a first or last time cannot: where the basket that set one has moved
+    inward, only all baskets tell the new one, and the household is marked ``unsure``.
+    """
+    baskets = F.col("frequency") - F.col("replaced_baskets") + F.zeroifnull("stored.frequency")
+    sales = F.col("total_sales") - F.col("replaced_sales") + F.zeroifnull("stored.total_sales")
+    combined = changes.withColumns(
+        {
+            "frequency": baskets,
+            "total_sales": sales,
+            "restated": F.greatest("restated", "stored.restated"),
+            "first_ts": F.least("first_ts", "stored.first_ts"),
+            "first_basket_ts": F.least("first_basket_ts", "stored.first_basket_ts"),
+            "last_basket_ts": F.greatest("last_basket_ts", "stored.last_basket_ts"),
+        }
+    )
+    unsure = (
+        (F.col("first_start_left") == F.col("first_ts"))
+        | (F.col("first_time_left") == F.col("first_basket_ts"))
+        | (F.col("last_time_left") == F.col("last_basket_ts"))
+    )
+    return combined.withColumn("unsure", unsure.eqNullSafe(True)).drop("stored")

@@ -15,6 +15,14 @@ from tillworth.scratch import materialize
 
 # Receipt numbers are used again, so only the pair names a basket.
 BASKET_KEY = ("household_key", "basket_id")
+SUMMARY_COLUMNS = (
+    "household_key",
+    "start_month",
+    "time_days",
+    "frequency",
+    "total_sales",
+    "avg_sales",
+)
 
 
 def basket_spans(lines: DataFrame, *by: str) -> DataFrame:
@@ -39,29 +47,40 @@ def basket_totals(lines: DataFrame) -> DataFrame:
     return basket_spans(having(lines, "basket_id")).drop("first_ts")
 
 
-def summarize_baskets(spans: DataFrame, **extra_measures: Column) -> DataFrame:
-    """Roll :func:`basket_spans` up to one row per household that has a basket.
-
-    ``start_month`` is the month of its earliest line, while ``time_days`` counts whole 24-hour
-    periods between the times of its first and last basket. ``frequency`` counts baskets.
-    """
+def household_figures(spans: DataFrame, **extra_measures: Column) -> DataFrame:
+    """Roll :func:`basket_spans` up to each household's basket count, sales and outermost times."""
     is_basket = F.isnotnull("basket_id")
     basket_time = F.when(is_basket, F.col("ts"))
-    sales, baskets = total("total_sales_basket", where=is_basket), F.count("basket_id")
-    summary = spans.groupBy("household_key").agg(
-        month_label(F.min("first_ts")).alias("start_month"),
-        whole_days(F.min(basket_time), F.max(basket_time)).alias("time_days"),
-        baskets.alias("frequency"),
-        sales.alias("total_sales"),
-        mean_of(sales, baskets).alias("avg_sales"),
+    return spans.groupBy("household_key").agg(
+        F.count("basket_id").alias("frequency"),
+        total("total_sales_basket", where=is_basket).alias("total_sales"),
+        F.min("first_ts").alias("first_ts"),
+        F.min(basket_time).alias("first_basket_ts"),
+        F.max(basket_time).alias("last_basket_ts"),
         *[measure.alias(name) for name, measure in extra_measures.items()],
     )
-    return summary.where(F.col("frequency") > 0)
+
+
+def with_summary_columns(figures: DataFrame) -> DataFrame:
+    """Add to :func:`household_figures` the columns of the summary that follow from them."""
+    return figures.withColumns(
+        {
+            "start_month": month_label("first_ts"),
+            "time_days": whole_days(F.col("first_basket_ts"), F.col("last_basket_ts")),
+            "avg_sales": mean_of(F.col("total_sales"), F.col("frequency")),
+        }
+    )
 
 
 def customer_summary(lines: DataFrame) -> DataFrame:
-    """Per household: acquisition month, active span, basket count, total and average spend."""
-    return summarize_baskets(basket_spans(lines))
+    """One row per household that has a basket.
+
+    ``start_month`` is the month of its earliest line, while ``time_days`` counts whole 24-hour
+    periods between the times of its first and last basket. ``frequency`` counts its baskets, and
+    ``total_sales`` and ``avg_sales`` are their sum and mean.
+    """
+    figures = household_figures(basket_spans(lines)).where(F.col("frequency") > 0)
+    return with_summary_columns(figures).select(*SUMMARY_COLUMNS)
 
 
 def assign_cohort(lines: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def refresh_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store.initialize(read_lines(spark, data_dir))
     for delivery in split_by_load_time(read_table(spark, data_dir, "restated_lines"), DELIVERIES):
         store.restate(delivery)
-    return present(store.households.read())
+    return store.read()
 
 
 def score_current_households(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ class TableStream(ABC):
 
     # The warehouse table whose rows the stream takes.
     source_table = "basket_lines"
-    # The tables that a batch writes.
+    # The tables that a batch writes, in that order.
     tables: list[StoredTable]
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,7 +44,7 @@ class TableStream(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "10 minutes", or else until nothing is left."""
         checkpoint = f"{self.folder}/checkpoint"
-        if not exists(self.spark, checkpoint) and any(table.has_batch(0) for table in self.tables):
+        if not exists(self.spark, checkpoint) and self.tables[0].has_batch(0):
             raise RuntimeError(f"the tables have been filled, but {checkpoint} is missing")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (

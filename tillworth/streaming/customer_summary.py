@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.jobs.summary import SummaryStore
-from tillworth.reporting import present
 from tillworth.streaming.base import TableStream
 
 
@@ -19,4 +18,4 @@ class CustomerSummaryStream(TableStream):
         self.store.add_lines(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return present(self.store.households.read().drop("restated"))
+        return self.store.read().drop("restated")

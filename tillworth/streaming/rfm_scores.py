@@ -1,9 +1,9 @@
 """Every household's recency, frequency and spend, and its chance of still being a customer."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworth.functions.money import MONEY_TOTAL, total
+from tillworth.functions.money import MONEY_TOTAL
 from tillworth.models.bgnbd import BgNbd
 from tillworth.models.valuation import PUBLISHED_PURCHASE_MODEL, probability_alive
 from tillworth.operators.rfm import RFM_COLUMNS, purchase_days, purchase_history, rfm_from_history
@@ -31,7 +31,7 @@ class RfmScoreStream(TableStream):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived = purchase_history(purchase_days(batch), dates=F.collect_list("day"))
-        self.history.merge(arrived, _combine_histories, batch_id)
+        self.history.upsert(_extend_history(self.history.with_stored(arrived)), batch_id)
 
     def result(self) -> DataFrame:
         last_date = self.history.scan().agg(F.max("last_date")).first()[0]
@@ -39,19 +39,19 @@ class RfmScoreStream(TableStream):
         return probability_alive(rfm.select(*RFM_COLUMNS), self.model)
 
 
-def _combine_histories(histories: DataFrame) -> DataFrame:
-    """Join a household's stored and new history. A late line may bring an earlier first date."""
-    earliest = F.min("first_date").over(Window.partitionBy("household_key"))
-    dates = F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates"))))
-    return (
-        histories.withColumn("begins", F.col("first_date") == earliest)
-        .groupBy("household_key")
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            total("first_date_sales", where=F.col("begins")).alias("first_date_sales"),
-            F.sum("total_sales").alias("total_sales"),
-            dates.alias("dates"),
-        )
-        .withColumn("purchase_days", F.size("dates"))
+def _extend_history(arrived: DataFrame) -> DataFrame:
+    """Join a household's new and ``stored`` history. A late line may bring a new first date."""
+    first_date = F.least("first_date", "stored.first_date")
+    new_part = F.when(F.col("first_date") == first_date, F.col("first_date_sales"))
+    old_part = F.when(F.col("stored.first_date") == first_date, F.col("stored.first_date_sales"))
+    dates = F.array_sort(F.array_union("dates", F.coalesce("stored.dates", "dates")))
+    return arrived.withColumns(
+        {
+            "first_date": first_date,
+            "last_date": F.greatest("last_date", "stored.last_date"),
+            "purchase_days": F.size(dates),
+            "first_date_sales": F.zeroifnull(new_part) + F.zeroifnull(old_part),
+            "total_sales": F.col("total_sales") + F.zeroifnull("stored.total_sales"),
+            "dates": dates,
+        }
     )
