@@ -11,9 +11,8 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tillworth.cli import main
 from tillworth.jobs.history import PurchaseHistory
 from tillworth.jobs.ingest import ExportStore
+from tillworth.jobs.probabilistic import read_value_models
 from tillworth.jobs.retraining import ModelRegistry
-from tillworth.models.bgnbd import BgNbd
-from tillworth.models.gamma_gamma import GammaGamma
 from tillworth.models.valuation import discounted_clv
 from tillworth.operators.features import FEATURES, TARGETS
 from tillworth.plans import (
@@ -86,8 +85,8 @@ def test_the_probabilistic_job_scores_with_what_it_fitted(
     outcomes = written("convergence").select("model_name", "converged")
     assert rows_of(outcomes) == [("BgNbd", True), ("GammaGamma", True)]
 
-    purchases = BgNbd(**dict(written("purchase_model")["parameter", "estimate"].collect()))
-    spend = GammaGamma(**dict(written("spend_model")["parameter", "estimate"].collect()))
+    fitted = read_value_models(spark, str(tmp_path))
+    purchases, spend = fitted.purchases, fitted.spend
     raw = probabilistic.fit_gamma_gamma(spark, sample_dir).where("variant = 'raw'")
     assert_same_rows(raw["p", "q", "v"], [(spend.p, spend.q, spend.v)])
     buyers = probabilistic.positive_monetary(spark, sample_dir)
@@ -169,15 +168,18 @@ def test_scheduled_retraining_sees_only_what_was_loaded_by_then(spark, sample_di
         assert row.promoted == (row.version == 1 or row.loss < row.serving_loss)
 
 
-def test_the_forecast_command_uses_the_models_in_service(sample_dir, tmp_path, written):
+def test_forecast_and_nightly_scores_can_use_the_models_in_service(sample_dir, tmp_path, written):
     folders = {"warehouse": sample_dir, "store": tmp_path / "registry"}
-    with pytest.raises(SystemExit, match="run retrain first"):
+    with pytest.raises(LookupError, match="retrain first"):
         run("forecast", **folders, output=tmp_path)
     run("retrain", **folders, trees=2, depth=2)
     run("forecast", **folders, output=tmp_path)
     households = f"SELECT household_key FROM ({probabilistic_sql.RFM_SUMMARY})"
     assert_matches_sql(written("forecast").dropna().select("household_key"), sample_dir, households)
 
+    run("score", warehouse=sample_dir, store=tmp_path, registry=folders["store"])
+    assert_same_rows(written("scores").drop("as_of_date"), written("forecast"))
+
 
 def test_the_maintenance_commands_fill_their_stores(spark, dirty_dir, tmp_path, written):
     run("ingest", warehouse=dirty_dir, store=tmp_path)
@@ -195,6 +197,25 @@ def test_the_maintenance_commands_fill_their_stores(spark, dirty_dir, tmp_path,
     assert written("snapshots").select("cutoff").distinct().count() == 2
 
 
+def test_export_files_load_once(spark, tmp_path):
+    # The last record is corrupted on purpose.
+    (tmp_path / "north.csv").write_text(f"{HEADER}\n1,1,2024-01-01,MILK,1\n1,1,never,MILK,1\n")
+    for _ in range(2):
+        run("ingest", input=tmp_path / "north.csv", store=tmp_path / "store")
+    store = ExportStore(spark, str(tmp_path / "store"))
+    assert rows_of(store.lines.read()["file_name", "line_no"]) == [("north.csv", 2)]
+    assert rows_of(store.quarantine.read()["line_no", "reason"]) == [(3, "bad_time")]
+
+
+@pytest.mark.parametrize(
+    "job, option",
+    [("probabilistic", "months"), ("predictive", "folds"), ("predictive", "horizon_days")],
+)
+def test_senseless_settings_are_refused_before_any_work(spark, tmp_path, job, option):
+    with pytest.raises(ValueError, match=option):
+        run(job, input=tmp_path / "missing", output=tmp_path, **{option: 0})
+
+
 def test_the_stream_command_tracks_a_fixed_forecast(spark, sample_dir, tmp_path):
     store, inbox = tmp_path / "store", tmp_path / "inbox"
     read_lines(spark, sample_dir).repartition(2).write.parquet(str(inbox))

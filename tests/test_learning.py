@@ -12,8 +12,9 @@ from tests.support import assert_same_rows, rows_of, run_sql
 from tests.test_explanations import by_definition, wide
 from tillworth.models.boosting import PurchaseLearner, SpendLearner, both_learners
 from tillworth.models.clusters import TRAITS, household_clusters
-from tillworth.models.ensembles import feature_importance
+from tillworth.models.ensembles import feature_importance, read_ensembles, score_households
 from tillworth.models.experiments import cross_validate, run_experiment
+from tillworth.models.export import export_trees
 from tillworth.models.valuation import fit_value_models
 from tillworth.operators.features import FEATURES, training_table
 from tillworth.operators.periods import calibration_window, training_cutoff
@@ -92,16 +93,34 @@ def test_purchase_explanations_add_up_to_the_log_odds(spark, medium_dir, purchas
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), expected)
 
 
-def test_trained_trees_are_weighted_by_their_training_rows(spark, planted):
+def test_trained_trees_are_weighted_by_their_training_rows(planted):
     learner = PurchaseLearner(STUMPS)
     experiment = run_experiment(learner, learner.split(planted))
     explained = experiment.attributions().toPandas()
-    trees = learner.export_trees(spark, experiment.model)
-    base, expected = by_definition(trees, wide(explained, "feature_value").T)
+    [exported] = read_ensembles(experiment.trees())
+    base, expected = by_definition(exported["purchase"], wide(explained, "feature_value").T)
     assert base == pytest.approx(explained.log_odds[explained.is_train].mean())
     np.testing.assert_allclose(wide(explained, "attribution"), expected, atol=1e-10)
 
 
+def test_exported_trees_score_like_their_models(spark, medium_dir, spend, purchase):
+    trees = learning.fit_spend_model(spark, medium_dir)
+    trees = trees.unionByName(learning.fit_purchase_model(spark, medium_dir))
+    scores = score_households(training_table(read_lines(spark, medium_dir)), trees)
+    for output, rows in (("predicted_spend", spend), ("purchase_probability", purchase)):
+        assert_same_rows(scores["household_key", output], zip(rows.household_key, rows[output]))
+
+
+@LEARNERS
+def test_exported_trees_agree_on_values_that_lie_on_a_threshold(spark, planted, learner):
+    even = planted.withColumns({name: F.floor(F.col(name) / 2) * 2 for name in FEATURES})
+    deep = type(learner)(COMPACT_TREES)
+    model = deep.fit(even)
+    columns = ["household_key", "predicted_spend" if learner.name == "spend" else "log_odds"]
+    exported = score_households(planted, export_trees(spark, {learner.name: model}))
+    assert_same_rows(exported[columns], deep.predict(model, planted)[columns])
+
+
 @LEARNERS
 def test_the_planted_feature_ranks_first(planted, learner):
     experiment = run_experiment(learner, learner.split(planted))

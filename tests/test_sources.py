@@ -17,7 +17,7 @@ from tillworth.sources.csv_lines import (
     staged_transactions,
     write_transactions,
 )
-from tillworth.sources.exports import HEADER, classify_records
+from tillworth.sources.exports import HEADER, classify_records, read_export_files
 from tillworth.sources.warehouse import LINE_COLUMNS, SCHEMAS, read_lines
 
 
@@ -122,6 +122,16 @@ def test_export_records_get_their_first_fault(spark):
     assert quoted == (7, 2, datetime(2024, 3, 10, 2, 30), ' NUTS, "SALTED" ', Decimal("-0.05"))
 
 
+def test_lines_of_export_files_are_numbered_across_tasks(spark, tmp_path, as_if_large):
+    texts = [f"{number},1,2024-01-01,MILK,1.00" if number % 9 else "" for number in range(1, 2000)]
+    (tmp_path / "again").mkdir()
+    for folder in (tmp_path, tmp_path / "again"):
+        (folder / "north.csv").write_text("\r\n".join(texts))
+    expected = [("north.csv", number, text) for number, text in enumerate(texts, start=1)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        assert_same_rows(read_export_files(spark, str(tmp_path)), expected * 2)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "trial"), scratch_folder(spark, "trial")
     assert first != second and second.startswith(shared_folder(spark))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.jobs.descriptive import run_descriptive_job
 from tillworth.jobs.forecast import forecast
@@ -39,6 +39,7 @@ from tillworth.settings import (
     ProbabilisticSettings,
 )
 from tillworth.sources.csv_lines import CsvFormat
+from tillworth.sources.exports import read_export_files
 from tillworth.sources.outputs import write_outputs
 from tillworth.sources.streams import watch_folder
 from tillworth.sources.tables import StoredTable
@@ -102,7 +103,10 @@ def _predictive(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the raw exports that are new, and quarantine their broken records."""
     store = ExportStore(spark, args.store)
-    store.load(read_table(spark, args.warehouse, "export_rows"))
+    if args.input:
+        store.load(read_export_files(spark, args.input))
+    else:
+        store.load(read_table(spark, args.warehouse, "export_rows"))
     _compact_if_asked(args, store.tables)
 
 
@@ -118,9 +122,9 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
-    """Score every household with the supplied ensembles and store the scores by date."""
-    supplied = read_table(spark, args.warehouse, "model_trees")
-    store_scores(read_lines(spark, args.warehouse), supplied, args.store, args.as_of)
+    """Score every household with both tree ensembles and store the scores by date."""
+    trees = _model_trees(spark, args)
+    store_scores(read_lines(spark, args.warehouse), trees, args.store, args.as_of)
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> None:
@@ -138,17 +142,15 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Predict the next 90 days with the models that retrain has put into service."""
     serving = ModelRegistry(spark, args.store).serving_paths()
-    if not serving:
-        raise SystemExit(f"{args.store} holds no models; run retrain first")
     predictions = forecast(read_lines(spark, args.warehouse), serving)
     write_outputs(spark, args.output, {"forecast": predictions})
 
 
 def _fix_forecast(spark: SparkSession, args: Namespace) -> None:
     """Store the spend forecast that the stream forecast-tracking is to follow."""
-    supplied = read_table(spark, args.warehouse, "model_trees")
+    trees = _model_trees(spark, args)
     households = current_features(read_lines(spark, args.warehouse), args.cutoff)
-    ForecastTrackingStream(spark, args.store).fix_forecast(score_households(households, supplied))
+    ForecastTrackingStream(spark, args.store).fix_forecast(score_households(households, trees))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +190,12 @@ def _build_parser() -> ArgumentParser:
     command("descriptive", _descriptive, from_csv, FormulaSettings, CsvFormat)
     command("probabilistic", _probabilistic, from_csv, ProbabilisticSettings, CsvFormat)
     command("predictive", _predictive, from_csv, LearningSettings, CampaignSettings, CsvFormat)
-    ingest = command("ingest", _ingest, stored)
+
+    ingest = command("ingest", _ingest, ("store",))
+    exports = ingest.add_mutually_exclusive_group(required=True)
+    exports.add_argument("--input", help="folder of the export files")
+    exports.add_argument("--warehouse", help="folder with the table export_rows")
+
     restate = command("restate", _restate, stored)
 
     score = command("score", _score, stored)
@@ -209,6 +216,8 @@ def _build_parser() -> ArgumentParser:
     stream.add_argument("--every", help='such as "10 minutes"; default: stop when caught up')
     stream.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
 
+    for options in (score, fixed):
+        options.add_argument("--registry", help="the store of retrain; default: supplied trees")
     for options in (ingest, restate, stream):
         options.add_argument("--compact", action="store_true", help="then compact the tables")
 
@@ -234,6 +243,12 @@ def _settings(args: Namespace) -> list:
     ]
 
 
+def _model_trees(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.registry:
+        return ModelRegistry(spark, args.registry).serving_trees()
+    return read_table(spark, args.warehouse, "model_trees")
+
+
 def _compact_if_asked(args: Namespace, tables: Sequence[StoredTable]) -> None:
     for table in tables if args.compact else ():
         table.compact()

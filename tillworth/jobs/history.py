@@ -17,16 +17,15 @@ class PurchaseHistory:
 
     The restated rows of a basket that share a ``loaded_at`` are one version of it. Any version
     replaces the lines first loaded, and a later version replaces an earlier one, so deliveries may
-    come in any order and any number of times.
+    come in any order and any number of times, as long as each holds whole loads.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.lines = UpsertTable(
-            spark, f"{folder}/lines", f"{LOADED_LINE_SCHEMA}, restated boolean", BASKET_KEY
-        )
+        marked = f"{LOADED_LINE_SCHEMA}, restated boolean"
+        self.lines = UpsertTable(spark, f"{folder}/lines", marked, BASKET_KEY, unique=False)
         self.quarantine = UpsertTable(
-            spark, f"{folder}/quarantine", LOADED_LINE_SCHEMA, ["loaded_at"]
+            spark, f"{folder}/quarantine", LOADED_LINE_SCHEMA, ["loaded_at"], unique=False
         )
         self.tables = [self.lines, self.quarantine]
 

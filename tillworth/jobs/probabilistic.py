@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworth.models.bgnbd import BgNbd
 from tillworth.models.fit_reports import coefficient_table, convergence_table
-from tillworth.models.valuation import discounted_clv, fit_value_models, probability_alive_matrix
+from tillworth.models.gamma_gamma import GammaGamma
+from tillworth.models.valuation import (
+    ValueModels,
+    discounted_clv,
+    fit_value_models,
+    probability_alive_matrix,
+)
 from tillworth.operators.rfm import (
     RFM_COLUMNS,
     nonpositive_monetary,
@@ -48,3 +55,14 @@ def probabilistic_tables(
         "probability_alive_matrix": probability_alive_matrix(buyers, fitted.purchases),
         "scored_households": discounted_clv(buyers, fitted.purchases, fitted.spend, settings),
     }
+
+
+def read_value_models(spark: SparkSession, output_path: str) -> ValueModels:
+    """The parameters that a run wrote, for scoring newer lines without another fit."""
+    purchases, spend = (
+        dict(spark.read.parquet(f"{output_path}/{name}").select("parameter", "estimate").collect())
+        for name in ("purchase_model", "spend_model")
+    )
+    if not purchases:
+        raise LookupError(f"the run that wrote {output_path} had no repeat buyers to fit")
+    return ValueModels(BgNbd(**purchases), GammaGamma(**spend))

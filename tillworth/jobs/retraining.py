@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.dates import wall_clock
 from tillworth.models.boosting import Learner, both_learners
+from tillworth.models.export import export_trees
 from tillworth.operators.features import training_table
 from tillworth.operators.lines import latest_time
 from tillworth.operators.splits import train_test_split
@@ -66,7 +67,15 @@ class ModelRegistry:
 
     def serving_paths(self) -> dict[str, str]:
         """Where the models in service are saved."""
-        return {name: entry.serving_path for name, entry in self.latest_entries().items()}
+        entries = self.latest_entries()
+        if not entries:
+            raise LookupError(f"{self.folder} holds no models yet; retrain first")
+        return {name: entry.serving_path for name, entry in sorted(entries.items())}
+
+    def serving_trees(self) -> DataFrame:
+        """The models in service as a ``model_trees`` table."""
+        models = {name: PipelineModel.load(path) for name, path in self.serving_paths().items()}
+        return export_trees(self.spark, models)
 
     def retrain(
         self,

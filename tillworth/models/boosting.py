@@ -4,31 +4,29 @@ Both are MLlib pipelines over the seven features, so a fitted model is saved and
 ``PipelineModel``. The household's key and the other target never enter a model.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.functions.special import logistic, softplus
-from tillworth.models.ensembles import PURCHASE_MODEL, SPEND_MODEL, shapley_attributions
+from tillworth.models.ensembles import PURCHASE_MODEL, SPEND_MODEL
+from tillworth.models.export import LOG_ODDS_PER_MARGIN
 from tillworth.models.layout import lay_out_for_learning
-from tillworth.models.trees import Node, Tree
 from tillworth.operators import metrics, splits
 from tillworth.operators.features import FEATURES, PURCHASE_TARGET, SPEND_TARGET
-from tillworth.scratch import materialize, temporary_folder
+from tillworth.scratch import materialize
 from tillworth.settings import LearningSettings
 
 
 class Learner(ABC):
-    """How one of the two models is split, fitted, applied, measured and explained."""
+    """How one of the two models is split, fitted, applied and measured."""
 
     name: str
     task: str
@@ -39,8 +37,6 @@ class Learner(ABC):
     count_columns: Sequence[str]
     metric_columns: Sequence[str]
     loss_name: str
-    # What turns MLlib's sum of leaves into the output that is explained.
-    output_scale: float
 
     def __init__(self, settings: LearningSettings = LearningSettings()):
         self.settings = settings
@@ -62,8 +58,8 @@ class Learner(ABC):
         """One household's error, the mean of which decides between two models."""
 
     @abstractmethod
-    def _stages(self, train: DataFrame) -> list:
-        """The pipeline's stages, the trees last."""
+    def _stages(self) -> list:
+        """The stages that follow the assembly of column ``_features``, the trees last."""
 
     def fit(self, train: DataFrame) -> PipelineModel:
         """Learn the target from all rows of ``train``.
@@ -76,34 +72,8 @@ class Learner(ABC):
         if count == 0:
             train = train.sparkSession.range(1).select([F.lit(0).alias(name) for name in columns])
         train = lay_out_for_learning(train.select(*columns), count)
-        return Pipeline(stages=self._stages(train)).fit(train)
-
-    def explain(self, model: PipelineModel, households: DataFrame) -> DataFrame:
-        """Shapley attributions: one row per household and feature, with its unscaled value."""
-        ensemble = self.export_trees(households.sparkSession, model)
-        prepared = PipelineModel(model.stages[:-1]).transform(households)
-        inputs = model.stages[-2].getInputCols()
-        explained = shapley_attributions(prepared, [{self.name: ensemble}], inputs)
-        return explained.drop("_features", *inputs)
-
-    def export_trees(self, spark: SparkSession, model: PipelineModel) -> list[Tree]:
-        """The model's trees as plain nodes. Only its saved form tells the rows at each node."""
-        boosted = model.stages[-1]
-        with temporary_folder(spark, "trees") as folder:
-            boosted.save(folder)
-            saved = spark.read.parquet(f"{folder}/data").collect()
-        weights = [self.output_scale * weight for weight in boosted.treeWeights]
-        trees = defaultdict(list)
-        for number, node in sorted(saved, key=lambda row: (row.treeID, row.nodeData.id)):
-            if node.leftChild < 0:
-                parts = None, None, None, None, node.rawCount, weights[number] * node.prediction
-            else:
-                # MLlib sends a value equal to its threshold left as well.
-                threshold = math.nextafter(node.split.leftCategoriesOrThreshold[0], math.inf)
-                children = node.leftChild, node.rightChild
-                parts = node.split.featureIndex, threshold, *children, node.rawCount, None
-            trees[number].append(Node(*parts))
-        return list(trees.values())
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
+        return Pipeline(stages=[assembler, *self._stages()]).fit(train)
 
     def describe(self, split: DataFrame) -> DataFrame:
         """The one-row setup report."""
@@ -111,7 +81,6 @@ class Learner(ABC):
 
     def _tree_options(self) -> dict:
         return {
-            "featuresCol": "_features",
             "labelCol": self.target,
             "maxIter": self.settings.trees,
             "maxDepth": self.settings.depth,
@@ -130,15 +99,12 @@ class SpendLearner(Learner):
     count_columns = ("household_count", "actual_sales")
     metric_columns = metrics.REGRESSION_METRICS
     loss_name = "mae"
-    output_scale = 1.0
-
-    _SCALED = tuple(f"_scaled_{name}" for name in FEATURES)
 
     def split(self, households: DataFrame) -> DataFrame:
         return splits.train_test_split(households, self.settings.train_share, self.settings.seed)
 
     def predict(self, model: PipelineModel, households: DataFrame) -> DataFrame:
-        return model.transform(households).drop("_features", *self._SCALED)
+        return model.transform(households).drop("_features", "_scaled")
 
     def measure(self, predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return metrics.regression_metrics(predictions, by)
@@ -147,15 +113,12 @@ class SpendLearner(Learner):
         # Squared errors would leave the verdict to a few shared cards.
         return F.abs(F.col(self.target) - F.col("predicted_spend"))
 
-    def _stages(self, train: DataFrame) -> list:
-        scales = splits.learn_scales(train, FEATURES)
-        scaled = ", ".join(f"{s.z_score} AS {name}" for s, name in zip(scales, self._SCALED))
+    def _stages(self) -> list:
         # MLlib's gradient is twice the residual, so half the step gives the stated learning rate.
-        step = self.settings.learning_rate / 2
+        trees = GBTRegressor(stepSize=self.settings.learning_rate / 2, **self._tree_options())
         return [
-            SQLTransformer(statement=f"SELECT *, {scaled} FROM __THIS__"),
-            VectorAssembler(inputCols=list(self._SCALED), outputCol="_features"),
-            GBTRegressor(predictionCol="predicted_spend", stepSize=step, **self._tree_options()),
+            StandardScaler(inputCol="_features", outputCol="_scaled", withMean=True),
+            trees.setFeaturesCol("_scaled").setPredictionCol("predicted_spend"),
         ]
 
 
@@ -169,8 +132,6 @@ class PurchaseLearner(Learner):
     count_columns = ("household_count", "buyers")
     metric_columns = metrics.CLASSIFICATION_METRICS
     loss_name = "log_loss"
-    # MLlib's margin is half the log-odds.
-    output_scale = 2.0
 
     def split(self, households: DataFrame) -> DataFrame:
         share, seed = self.settings.train_share, self.settings.seed
@@ -180,7 +141,7 @@ class PurchaseLearner(Learner):
         probability = logistic(F.col("log_odds"))
         return (
             model.transform(households)
-            .withColumn("log_odds", self.output_scale * vector_to_array("_margins")[1])
+            .withColumn("log_odds", LOG_ODDS_PER_MARGIN * vector_to_array("_margins")[1])
             .withColumns(
                 {
                     "purchase_probability": probability,
@@ -197,12 +158,10 @@ class PurchaseLearner(Learner):
     def loss(self) -> Column:
         return softplus(F.col("log_odds")) - F.col(self.target) * F.col("log_odds")
 
-    def _stages(self, train: DataFrame) -> list:
+    def _stages(self) -> list:
         trees = GBTClassifier(stepSize=self.settings.learning_rate, **self._tree_options())
-        return [
-            VectorAssembler(inputCols=list(FEATURES), outputCol="_features"),
-            trees.setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol(""),
-        ]
+        trees.setFeaturesCol("_features").setRawPredictionCol("_margins")
+        return [trees.setProbabilityCol("").setPredictionCol("")]
 
 
 def both_learners(settings: LearningSettings) -> tuple[SpendLearner, PurchaseLearner]:

@@ -5,7 +5,7 @@ ensemble outgrows what the JVM will compile to machine code, and runs at half th
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -73,20 +73,17 @@ def score_households(households: DataFrame, model_trees: DataFrame) -> DataFrame
     )
 
 
-def shapley_attributions(
-    households: DataFrame, portions: Iterable[Ensembles], inputs: Sequence[str] = FEATURES
-) -> DataFrame:
+def shapley_attributions(households: DataFrame, model_trees: DataFrame) -> DataFrame:
     """One row per model, household and feature, with the feature's part in the model's output.
 
     ``base_value`` and a household's attributions add up to that output. Other columns are kept.
-    ``inputs`` are the columns that the trees read, if those are scaled copies of the features.
     """
     base_values, columns = defaultdict(float), {}
-    for number, portion in enumerate(portions):
+    for number, portion in enumerate(read_ensembles(model_trees)):
         households = materialize(households) if number else households
         for name, ensemble in portion.items():
             base_values[name] += expected_value(ensemble)
-            parts = _attributions(ensemble, inputs)
+            parts = _attributions(ensemble)
             if name in columns:
                 parts = F.zip_with(columns[name], parts, lambda so_far, part: so_far + part)
             column = columns.setdefault(name, f"_parts_{len(columns)}")
@@ -135,10 +132,10 @@ def _leaf_sum(ensemble: Sequence[Tree]) -> Column:
         features = [column.to_numpy(zero_copy_only=False) for column in columns]
         return pa.array(predict(ensemble, features))
 
-    return leaf_sum(*_as_doubles(FEATURES))
+    return leaf_sum(*_feature_values())
 
 
-def _attributions(ensemble: Sequence[Tree], inputs: Sequence[str]) -> Column:
+def _attributions(ensemble: Sequence[Tree]) -> Column:
     explainer = Explainer(ensemble)
 
     @F.arrow_udf("array<double>")
@@ -147,8 +144,8 @@ def _attributions(ensemble: Sequence[Tree], inputs: Sequence[str]) -> Column:
         parts = explainer.attributions(features).ravel()
         return pa.FixedSizeListArray.from_arrays(parts, len(features)).cast(pa.list_(pa.float64()))
 
-    return attributions(*_as_doubles(inputs))
+    return attributions(*_feature_values())
 
 
-def _as_doubles(names: Sequence[str]) -> list[Column]:
-    return [F.col(name).cast("double") for name in names]
+def _feature_values() -> list[Column]:
+    return [F.col(name).cast("double") for name in FEATURES]

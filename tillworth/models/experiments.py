@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.models.boosting import Learner
+from tillworth.models.ensembles import shapley_attributions
+from tillworth.models.export import export_trees
+from tillworth.models.layout import fits_at_once
 from tillworth.operators.splits import assign_folds
 from tillworth.scratch import materialize
 from tillworth.session import map_concurrently
@@ -27,10 +30,14 @@ class Experiment:
         """One row for the training households and one for the test households."""
         return self.learner.measure(self.predictions, ["is_train"])
 
+    def trees(self) -> DataFrame:
+        """The model as a ``model_trees`` table."""
+        return export_trees(self.predictions.sparkSession, {self.learner.name: self.model})
+
     def attributions(self, test_only: bool = False) -> DataFrame:
         """What each feature adds to each household's prediction."""
         chosen = self.predictions.where(~F.col("is_train")) if test_only else self.predictions
-        return self.learner.explain(self.model, chosen)
+        return shapley_attributions(chosen, self.trees())
 
 
 @dataclass(frozen=True)
@@ -53,7 +60,7 @@ def cross_validate(learner: Learner, split: DataFrame) -> Validation:
     """Metrics per fold of the training households, their ``mean`` and ``std``, and on ``test``.
 
     Each fold is predicted by a model of the other folds, and the test households by a model of all
-    folds. The fits run side by side.
+    folds. The fits run side by side as far as the cluster has room.
     """
     spark, settings = split.sparkSession, learner.settings
     folded = materialize(assign_folds(split, settings.folds, learner.strata, settings.seed))
@@ -62,10 +69,11 @@ def cross_validate(learner: Learner, split: DataFrame) -> Validation:
         model = learner.fit(folded.where(F.col("is_train") & (F.col("fold") != fold)))
         return model, learner.predict(model, folded.where(F.col("fold") == fold))
 
-    models, predicted = zip(*map_concurrently(spark, hold_out, range(settings.folds + 1)))
+    folds = range(settings.folds + 1)
+    models, predicted = zip(*map_concurrently(spark, hold_out, folds, fits_at_once(folded)))
     measured = learner.measure(materialize(reduce(DataFrame.unionByName, predicted)), ["fold"])
     # With very few households some folds are empty; they still get their row.
-    every_fold = spark.range(settings.folds + 1, numPartitions=1).toDF("fold")
+    every_fold = spark.range(len(folds), numPartitions=1).toDF("fold")
     per_fold = every_fold.join(measured, "fold", "left").fillna(0, list(learner.count_columns))
     in_order = materialize(per_fold.orderBy(F.col("fold") == TEST_FOLD, "fold"))
     return Validation(_with_fold_statistics(in_order, learner), models[TEST_FOLD])

@@ -21,3 +21,9 @@ def lay_out_for_learning(households: DataFrame, count: int) -> DataFrame:
     tasks = max(math.ceil(count / MOST_ROWS_PER_TASK), min(count // FEWEST_ROWS_PER_TASK, cores), 1)
     spread = households.repartition(tasks, "household_key")
     return materialize(spread.sortWithinPartitions("household_key"))
+
+
+def fits_at_once(households: DataFrame) -> int:
+    """How many learners the cluster can hold side by side; each caches its own copy of the rows."""
+    room = households.sparkSession.sparkContext.defaultParallelism * MOST_ROWS_PER_TASK
+    return max(room // max(households.count(), 1), 1)

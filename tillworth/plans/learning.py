@@ -11,6 +11,7 @@ from tillworth.models.boosting import Learner, PurchaseLearner, SpendLearner
 from tillworth.models.comparison import compare_methods, method_errors
 from tillworth.models.ensembles import feature_importance
 from tillworth.models.experiments import Experiment, cross_validate, run_experiment
+from tillworth.models.export import export_trees
 from tillworth.operators.features import PURCHASE_TARGET, SPEND_TARGET, training_table
 from tillworth.operators.insights import rank_by_purchase_probability, rank_by_spend
 from tillworth.operators.lines import latest_time
@@ -23,6 +24,16 @@ from tillworth.sources.warehouse import read_lines
 RETRAINING_SCHEDULE = (180, 90, 0)
 
 
+def fit_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained spend model as rows of ``model_trees``, ready for the nightly scoring."""
+    return _fitted_trees(SpendLearner(COMPACT_TREES), spark, data_dir)
+
+
+def fit_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained purchase model as rows of ``model_trees``, ready for the nightly scoring."""
+    return _fitted_trees(PurchaseLearner(COMPACT_TREES), spark, data_dir)
+
+
 def predict_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's predicted 90-day spend and its rank. The model's errors go to the log."""
     experiment = _experiment(SpendLearner(COMPACT_TREES), spark, data_dir)
@@ -98,16 +109,20 @@ def _split(learner: Learner, spark: SparkSession, data_dir: str) -> DataFrame:
     return learner.split(training_table(read_lines(spark, data_dir)).drop("cutoff", "start_month"))
 
 
+def _fitted_trees(learner: Learner, spark: SparkSession, data_dir: str) -> DataFrame:
+    model = learner.fit(_split(learner, spark, data_dir).where("is_train"))
+    return export_trees(spark, {learner.name: model})
+
+
 def _experiment(learner: Learner, spark: SparkSession, data_dir: str) -> Experiment:
     return run_experiment(learner, _split(learner, spark, data_dir))
 
 
 def _explain(experiment: Experiment, output: str) -> DataFrame:
     """All households' attributions. The features' ranking over test households goes to the log."""
-    columns = ("household_key", "feature", "feature_value", "is_train", output)
-    explained = materialize(
-        experiment.attributions().select("model_name", *columns, "base_value", "attribution")
-    )
+    explained = experiment.attributions()
     importance = feature_importance(explained.where(~F.col("is_train")))
     log_table("feature importance on the test households", importance.orderBy("importance_rank"))
-    return explained.drop("model_name")
+    return explained.select(
+        "household_key", "feature", "feature_value", "is_train", output, "base_value", "attribution"
+    )

@@ -22,9 +22,8 @@ def score_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's exact part in every score."""
-    households = training_table(read_lines(spark, data_dir))
-    supplied = ensembles.read_ensembles(read_table(spark, data_dir, "model_trees"))
-    explained = ensembles.shapley_attributions(households, supplied)
+    training = training_table(read_lines(spark, data_dir))
+    explained = ensembles.shapley_attributions(training, read_table(spark, data_dir, "model_trees"))
     return explained.select(*ensembles.ATTRIBUTION_COLUMNS)
 
 

@@ -2,12 +2,19 @@
 
 from dataclasses import dataclass
 
+# The share of sales that is profit, the days to predict, and the share and seed of training splits.
 PROFIT_MARGIN = 0.15
 HORIZON_DAYS = 90
 TRAIN_SHARE = 0.8
 SEED = 123
 
 
+def _require_at_least(settings: object, **minimums: float) -> None:
+    for name, least in minimums.items():
+        if getattr(settings, name) < least:
+            raise ValueError(f"{name} must be at least {least}")
+
+
 @dataclass(frozen=True, kw_only=True)
 class FormulaSettings:
     """Assumptions of the two lifetime value formulas.
@@ -36,6 +43,9 @@ class ProbabilisticSettings:
     discount_rate: float = 0.01
     margin: float = PROFIT_MARGIN
 
+    def __post_init__(self):
+        _require_at_least(self, months=1, purchase_penalty=0, spend_penalty=0)
+
 
 @dataclass(frozen=True, kw_only=True)
 class LearningSettings:
@@ -49,6 +59,11 @@ class LearningSettings:
     folds: int = 10
     seed: int = SEED
 
+    def __post_init__(self):
+        _require_at_least(self, trees=1, depth=0, bins=2, folds=2)
+        if not 0 < self.train_share <= 1:
+            raise ValueError("train_share must be above 0 and at most 1")
+
 
 # Each tree level is one pass over the households: 40 passes here, 600 with the defaults.
 # Seven features leave a larger model little more to find.
@@ -63,3 +78,6 @@ class CampaignSettings:
     lift: float = 0.10
     periods_per_year: float = 4.0
     top_households: int = 20
+
+    def __post_init__(self):
+        _require_at_least(self, horizon_days=1, top_households=1)

@@ -4,10 +4,11 @@ A row is named by ``file_name`` and ``line_no``, and repeats when its file is de
 Spark's CSV reader forgives open quotes and stray spaces, so records are held to patterns instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.functions.money import MONEY, total
+from tillworth.operators.ranking import with_running_total
 from tillworth.sources.csv_lines import CSV_COLUMNS
 from tillworth.sources.warehouse import LINE_COLUMNS
 
@@ -24,6 +25,23 @@ TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0
 AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Export rows from the text files under ``path``.
+
+    A large file is read by many tasks, so its lines are numbered across them. Files of one name in
+    different folders count as one file delivered again.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("raw_text"),
+    )
+    numbered = with_running_total(lines, "line_no", F.lit(1), ["block", "position"], ["file_path"])
+    return numbered.select(*RECORD_KEY, "raw_text")
+
+
 def classify_records(export_rows: DataFrame) -> DataFrame:
     """Add each row's ``status`` and, for accepted records, the columns of a purchase line.
 
