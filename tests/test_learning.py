@@ -205,10 +205,14 @@ def test_all_compared_forecasts_come_from_history(spark, medium_dir, spend):
 
     history = f"(SELECT * FROM basket_lines WHERE ts < TIMESTAMP '{cutoff}')"
     by_cohort = f"""
-        SELECT household_key, avg(avg_sales) OVER cohort * avg(frequency) OVER cohort * 90
-               / nullif(max(time_days) OVER cohort, 0) AS forecast
-        FROM ({summary_of(history)}) WINDOW cohort AS (PARTITION BY start_month)
-        QUALIFY forecast IS NOT NULL
+        WITH cohorts AS (
+            SELECT start_month, avg(avg_sales) * avg(frequency) * 90 / max(time_days) AS forecast
+            FROM ({summary_of(history)}) GROUP BY ALL HAVING max(time_days) > 0
+        ), starts AS (
+            SELECT household_key, strftime(min(ts), '%Y-%m') AS start_month
+            FROM {history} WHERE household_key IS NOT NULL GROUP BY ALL
+        )
+        SELECT household_key, forecast FROM starts JOIN cohorts USING (start_month)
     """
     buyers = positive_monetary(rfm_summary(calibration_window(lines, cutoff)))
     fitted = fit_value_models(buyers)

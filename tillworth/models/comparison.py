@@ -37,7 +37,7 @@ def compare_methods(
         lambda: _probabilistic_forecast(history, horizon_days, probabilistic),
     )
     return (
-        learned.join(by_cohort, "household_key", "left")
+        lookup_join(learned, by_cohort, ["start_month"], "left")
         .join(by_model, "household_key", "left")
         .select("household_key", SPEND_TARGET, *FORECASTS, "is_train")
     )
@@ -51,14 +51,10 @@ def method_errors(comparison: DataFrame) -> DataFrame:
 
 
 def _cohort_forecast(history: DataFrame, horizon_days: int) -> DataFrame:
-    """The daily revenue of the cohort's average household, times the horizon."""
-    customers = materialize(customer_summary(history))
+    """Per acquisition month: the daily revenue of its average household, times the horizon."""
     revenue = F.col("average_sales") * F.col("average_purchase_freq") * horizon_days
-    cohorts = cohort_summary(customers).select(
-        "start_month", F.try_divide(revenue, F.col("max_days")).alias("cohort_forecast")
-    )
-    members = customers.select("household_key", "start_month")
-    return lookup_join(members, materialize(cohorts), ["start_month"]).drop("start_month")
+    forecast = F.try_divide(revenue, F.col("max_days")).alias("cohort_forecast")
+    return materialize(cohort_summary(customer_summary(history)).select("start_month", forecast))
 
 
 def _probabilistic_forecast(
