@@ -28,14 +28,17 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("by", [[], ["label"]])
 @few_examples
 @given(ROWS)
-def test_ranks_follow_the_sort_order(spark, as_if_large, rows):
-    keyed = [(key, value) for key, (_, value) in enumerate(rows)]
-    table = small_table(spark, keyed, "key int, value int")
-    in_order = sorted(keyed, key=lambda row: (-row[1], row[0]))
-    expected = [(*row, rank, len(rows)) for rank, row in enumerate(in_order, start=1)]
-    assert_same_rows(with_rank(table, "rank", [F.desc("value"), "key"], "count"), expected)
+def test_ranks_follow_the_sort_order(spark, as_if_large, by, rows):
+    keyed = [(key, *row) for key, row in enumerate(rows)]
+    table = small_table(spark, keyed, "key int, label string, value int")
+    in_order, expected = sorted(keyed, key=lambda row: (-row[2], row[0])), []
+    for row in keyed:
+        group = [other for other in in_order if not by or other[1] == row[1]]
+        expected.append((*row, group.index(row) + 1, len(group)))
+    assert_same_rows(with_rank(table, "rank", [F.desc("value"), "key"], by, "count"), expected)
 
 
 @pytest.mark.parametrize("by", [[], ["label"]])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworth.functions.money import total
 from tillworth.operators.joins import lookup_join
 from tillworth.operators.lines import having
-from tillworth.operators.ranking import with_rank, with_running_total
+from tillworth.operators.ranking import with_rank
 from tillworth.scratch import materialize
 
 # The two rankings of categories, and the measure each goes by.
@@ -64,7 +64,7 @@ def household_top_categories(lines: DataFrame, top: int = 3) -> DataFrame:
             place = F.row_number().over(Window.partitionBy("household_key").orderBy(*order))
             ranked = ranked.withColumn(name, place.cast("long"))
         else:
-            ranked = with_running_total(ranked, name, F.lit(1), order, ["household_key"])
+            ranked = with_rank(ranked, name, order, by=["household_key"])
     return ranked.where(F.least(*RANKINGS) <= top)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.scratch import materialize
+from tillworth.session import shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.tillworth.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -67,7 +68,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
     All rows together fill a fixed number of pieces, so there are fewer hot keys than that.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     piece_size = counts.agg(F.ceil(F.sum("_rows") / (partitions * PIECES_PER_PARTITION))).scalar()
     sizes = counts.select(*on, F.ceil(F.col("_rows") / piece_size).cast("int").alias("_pieces"))

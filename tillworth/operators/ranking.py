@@ -15,21 +15,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillworth.operators.joins import lookup_join
 from tillworth.scratch import materialize
+from tillworth.session import shuffle_partitions
 
 # monotonically_increasing_id keeps a row's position within its partition in the lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
 def with_rank(
-    rows: DataFrame, name: str, order: Sequence[Column | str], count_as: str | None = None
+    rows: DataFrame,
+    name: str,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    count_as: str | None = None,
 ) -> DataFrame:
-    """Number all rows from 1 in ``order``; ``count_as`` names a column for the number of rows."""
+    """Number rows from 1 in ``order``, within their group ``by``, with one shuffle of the rows.
+
+    A group may span any number of ranges. ``count_as`` names a column for the group's size.
+    """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     ranged = materialize(in_order.withColumns({"_range": F.spark_partition_id(), name: position}))
-    shifted = _with_offsets(ranged, F.lit(1)).withColumn(name, F.col("_before") + F.col(name) + 1)
-    return _tidy(shifted, count_as)
+    ranked = _with_offsets(ranged, F.lit(1)).withColumn(name, F.col("_before") + F.col(name) + 1)
+    if by:
+        groups = ranked.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("_all"))
+        ranked = lookup_join(ranked.drop("_all"), materialize(groups), by, nulls_match=True)
+        ranked = ranked.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    return _tidy(ranked, count_as)
 
 
 def with_running_total(
@@ -52,7 +65,9 @@ def with_running_total(
         ranged = _with_group_offsets(ranged.withColumn("_group", F.struct(*by)), amount)
         piece = Window.partitionBy("_group", "_range")
     else:
-        ranged = _with_offsets(ranged, amount)
+        # Hashing the ranges would give some tasks several of them and others none.
+        tasks = shuffle_partitions(rows.sparkSession)
+        ranged = _with_offsets(ranged, amount).repartitionById(tasks, "_range")
         piece = Window.partitionBy("_range")
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return _tidy(ranged.withColumn(name, F.col("_before") + F.sum(amount).over(so_far)), total_as)
@@ -66,18 +81,17 @@ def decile(rank: str, count: str) -> Column:
 def _with_offsets(ranged: DataFrame, amount: Column) -> DataFrame:
     """Add the sums of all earlier ranges and of all ranges. One row per range is collected."""
     per_range = ranged.groupBy("_range").agg(F.sum(amount).alias("sum"))
-    sum_type = per_range.schema["sum"].dataType
     sums = dict(per_range.collect())
-    in_order = (sums.get(number) or 0 for number in range(max(sums, default=0) + 1))
+    in_order = [sums.get(number) or 0 for number in range(max(sums, default=0) + 1)]
     spelled = ",".join(map(str, accumulate(in_order, initial=0)))
     # One literal for all offsets keeps the plan small when there are thousands of ranges.
-    offsets = F.split(F.lit(spelled), ",").cast(ArrayType(sum_type))
+    offsets = F.split(F.lit(spelled), ",").cast(ArrayType(per_range.schema["sum"].dataType))
     before, overall = offsets[F.col("_range")], F.element_at(offsets, -1)
     return ranged.withColumns({"_before": before, "_all": overall})
 
 
 def _with_group_offsets(ranged: DataFrame, amount: Column) -> DataFrame:
-    """The same within groups, whose number is not bounded, so nothing is collected."""
+    """Add those sums within groups, whose number is not bounded, so nothing is collected."""
     per_range = ranged.groupBy("_group", "_range").agg(F.sum(amount).alias("sum"))
     group = Window.partitionBy("_group")
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

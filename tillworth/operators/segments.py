@@ -19,7 +19,8 @@ def customer_value_deciles(lines: DataFrame) -> DataFrame:
         .groupBy("household_key")
         .agg(total("sales_value").alias("total_sales"))
     )
-    ranked = with_rank(totals, "sales_rank", [F.desc("total_sales"), "household_key"], "households")
+    order = [F.desc("total_sales"), "household_key"]
+    ranked = with_rank(totals, "sales_rank", order, count_as="households")
     summed = with_running_total(
         ranked, "sales_so_far", F.col("total_sales"), ["sales_rank"], total_as="all_sales"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.statistics import spread, uniform_draw
 from tillworth.operators.features import FEATURES, per_feature
-from tillworth.operators.ranking import with_running_total
+from tillworth.operators.ranking import with_rank
 from tillworth.settings import SEED, TRAIN_SHARE
 
 
@@ -111,4 +111,4 @@ def normalize_features(split: DataFrame) -> DataFrame:
 
 def _with_random_place(households: DataFrame, classes: Sequence[str], seed: int) -> DataFrame:
     order = [uniform_draw(seed, "household_key"), "household_key"]
-    return with_running_total(households, "_place", F.lit(1), order, classes, "_class_size")
+    return with_rank(households, "_place", order, classes, count_as="_class_size")

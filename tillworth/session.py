@@ -29,6 +29,11 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillworth").config(map=settings).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts that the session cuts a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(
     spark: SparkSession,
     work: Callable[[Item], Result],

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.functions.money import MONEY, total
-from tillworth.operators.ranking import with_running_total
+from tillworth.operators.ranking import with_rank
 from tillworth.sources.csv_lines import CSV_COLUMNS
 from tillworth.sources.warehouse import LINE_COLUMNS
 
@@ -38,7 +38,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_text"),
     )
-    numbered = with_running_total(lines, "line_no", F.lit(1), ["block", "position"], ["file_path"])
+    numbered = with_rank(lines, "line_no", ["block", "position"], by=["file_path"])
     return numbered.select(*RECORD_KEY, "raw_text")
 
 
