@@ -44,7 +44,7 @@ _AWKWARD_TIMES = [
 # The last two sort one way by code point and the other way by UTF-16 unit.
 _CATEGORIES = [
     *("MILK", "milk", "MILK ", "", " ", 'PIES 9"', "NUTS, SALTED", "TWO\nLINES", "BACK\\SLASH"),
-    *("CAFÉ", "CAFÉ", "X" * 4000, "Ａ", "\U00020000"),
+    *("CAF\u00c9", "CAFE\u0301", "X" * 4000, "\uff21", "\U00020000"),
 ]
 _PRICES = ["0.00", "0.10", "0.20", "-0.30", "1.99", "-1.99", "2.50", "4.00", "35.75"]
 _LARGEST_PRICE = "9999999999999999.99"
@@ -73,7 +73,7 @@ EXPORT_RECORDS = [
     ("1,1234567890123456789,2024-01-01,MILK,1.00", "bad_key"),
     (" 1,2,2024-01-01,MILK,1.00", "bad_key"),
     ("-1,2,2024-01-01,MILK,1.00", "bad_key"),
-    ("١,2,2024-01-01,MILK,1.00", "bad_key"),
+    ("\u0661,2,2024-01-01,MILK,1.00", "bad_key"),
     ("HOUSEHOLD_KEY,basket_id,timestamp,commodity_desc,sales_value", "bad_key"),
     ("1,2,2023-02-29,MILK,free", "bad_time"),
     ("1,2,2024-01-01 24:00:00,MILK,1.00", "bad_time"),

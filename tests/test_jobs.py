@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tillworth.cli import main
+from tillworth.cli import QUERIES, main
 from tillworth.jobs.history import PurchaseHistory
 from tillworth.jobs.ingest import ExportStore
 from tillworth.jobs.probabilistic import read_value_models
@@ -231,3 +231,10 @@ def test_the_query_command_shows_or_saves(sample_dir, tmp_path, written, capsys)
     assert "clv_churn_method" in capsys.readouterr().out
     run("query", "cohort_clv", warehouse=sample_dir, save_as=tmp_path / "cohorts")
     assert_matches_sql(written("cohorts"), sample_dir, descriptive_sql.COHORT_CLV)
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__}" in shown for name, query in QUERIES.items())

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shapley_by_definition import by_definition, wide
 from tests.support import assert_same_rows, rows_of, run_sql
-from tests.test_explanations import by_definition, wide
 from tillworth.models.boosting import PurchaseLearner, SpendLearner, both_learners
 from tillworth.models.clusters import TRAITS, household_clusters
 from tillworth.models.ensembles import feature_importance, read_ensembles, score_households

@@ -44,7 +44,7 @@ def test_a_large_file_is_read_in_pieces(spark, sample_dir, tmp_path, form):
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "plain one.csv").write_text(
-        f"﻿{HEADER}\r\n1,2,2024-03-10 02:30:00,MILK,1.50\r\n{HEADER}\r\n,,,,NaN\r\n"
+        f"\ufeff{HEADER}\r\n1,2,2024-03-10 02:30:00,MILK,1.50\r\n{HEADER}\r\n,,,,NaN\r\n"
     )
     (tmp_path / "other.csv").write_text(
         ',sales_value,"store",timestamp,basket_id,commodity_desc,household_key\n'

@@ -21,6 +21,7 @@ from tests.support import (
 from tillworth.models.ensembles import score_households
 from tillworth.operators.features import training_table
 from tillworth.plans import descriptive_sql, probabilistic_sql, streams_sql
+from tillworth.reporting import small_table
 from tillworth.sources.streams import replayed_table, watch_folder
 from tillworth.sources.warehouse import read_lines, read_table
 from tillworth.streaming.base import TableStream
@@ -139,6 +140,15 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_tracking_counts_the_forecast_period_and_its_households_only(spark, tmp_path):
+    job = ForecastTrackingStream(spark, str(tmp_path / "store"))
+    schema = "household_key bigint, cutoff timestamp_ntz, predicted_spend double"
+    job.fix_forecast(small_table(spark, [(1, moment("2024-01-01"), 5.0)], schema))
+    times = ("2023-12-31 23:59:59", "2024-01-01", "2024-03-31", "2024-03-31 00:00:01")
+    figures = Inbox(job, tmp_path).deliver(line(key, 1, time) for key in (1, 2) for time in times)
+    assert_same_rows(figures, [(1, 1, 5.0, 1, 2.0)])
+
+
 def test_tracking_needs_a_forecast(spark, tmp_path):
     with pytest.raises(RuntimeError, match="no forecast"):
         Inbox(ForecastTrackingStream(spark, str(tmp_path / "store")), tmp_path).deliver([])

@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -222,7 +222,9 @@ def _build_parser() -> ArgumentParser:
         options.add_argument("--compact", action="store_true", help="then compact the tables")
 
     query = command("query", _query, ("warehouse",))
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {plan.__doc__}" for name, plan in QUERIES.items())
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     query.add_argument("--save-as", help="a new folder for the result")
     return parser
 

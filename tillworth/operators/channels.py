@@ -14,7 +14,7 @@ UNKNOWN_CHANNEL = "unknown"
 
 
 def with_channel(per_household: DataFrame, register: DataFrame) -> DataFrame:
-    """Add ``channel`` and ``acquisition_cost`` from the card register to one row per household."""
+    """Add the card register's columns to one row per household; a missing channel is unknown."""
     return per_household.join(register, "household_key", "left").withColumn("channel", _channel())
 
 

@@ -17,7 +17,11 @@ from tillworth.settings import PROFIT_MARGIN, FormulaSettings
 
 
 def cohort_value_curve(lines: DataFrame, margin: float = PROFIT_MARGIN) -> DataFrame:
-    """Retention and realised profit per household, for each cohort and month since it joined."""
+    """Retention and realised profit, for each cohort and each month up to the end of the data.
+
+    ``retention`` is the share of the cohort with any line in that month. ``profit_per_household``
+    is the margin on all its sales so far, spread over everyone who joined.
+    """
     activity = materialize(
         having(lines, "household_key", "ts")
         .groupBy("household_key", month_number("ts").alias("month"))

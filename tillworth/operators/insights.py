@@ -75,7 +75,11 @@ def revenue_uplift(
 
 
 def purchase_gains(predictions: DataFrame) -> DataFrame:
-    """Per tenth of the purchase ranking: buyers reached, and predicted against real rates."""
+    """Per tenth of the purchase ranking: buyers reached, and predicted against real rates.
+
+    ``lift`` is the tenth's purchase rate over everyone's, and ``cumulative_capture`` the share of
+    all buyers that a campaign reaches by going down to that tenth. Both are null if nobody bought.
+    """
     ranked = rank_by_purchase_probability(predictions, "log_odds")
     deciles = materialize(
         ranked.groupBy(decile("purchase_rank", "households").alias("decile")).agg(

@@ -20,7 +20,11 @@ def regression_metrics(
     actual: str = SPEND_TARGET,
     predicted: str = "predicted_spend",
 ) -> DataFrame:
-    """Errors per group. ``rmsle`` compares absolute values, and ``mape`` skips outcomes of 0."""
+    """Errors per group.
+
+    Spend can be 0 or negative, so ``rmsle`` compares absolute values, and ``mape``, a fraction,
+    skips outcomes of 0. ``r2`` is null when all outcomes are equal.
+    """
     y, forecast = F.col(actual).cast("double"), F.col(predicted)
     mse = F.avg((y - forecast) ** 2)
     log_error = F.log1p(F.abs(y)) - F.log1p(F.abs(forecast))

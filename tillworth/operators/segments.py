@@ -13,7 +13,10 @@ SCORE_LEVELS = 5
 
 
 def customer_value_deciles(lines: DataFrame) -> DataFrame:
-    """Rank households by the total of their baskets, with the share of sales down to each rank."""
+    """Rank households by the total of their baskets, with the share of sales down to each rank.
+
+    Households with net refunds come last, so that share can pass 1 before it ends there.
+    """
     totals = (
         having(lines, *BASKET_KEY)
         .groupBy("household_key")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworth.functions.dates import wall_clock
+from tillworth.functions.dates import days, wall_clock
 from tillworth.functions.money import MONEY_TOTAL, total
 from tillworth.operators.insights import rank_by_spend
 from tillworth.operators.lines import having, latest_time
 from tillworth.operators.ranking import decile
 from tillworth.reporting import present
 from tillworth.scratch import materialize
+from tillworth.settings import HORIZON_DAYS
 from tillworth.sources.tables import StoredTable, UpsertTable
 from tillworth.streaming.base import TableStream
 
@@ -21,13 +22,14 @@ _FIGURES = (
 
 
 class ForecastTrackingStream(TableStream):
-    """Adds the ``forecast`` households' sales, from its cutoff on, to ten rows of ``figures``.
+    """Adds the ``forecast`` households' sales within its horizon to ten rows of ``figures``.
 
     The table ``buyers`` remembers who has come, so that each household is counted once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, horizon_days: int = HORIZON_DAYS):
         super().__init__(spark, folder)
+        self.horizon_days = horizon_days
         key = ["household_key"]
         self.forecast = StoredTable(spark, f"{folder}/forecast", _FORECAST, key)
         self.figures = UpsertTable(spark, f"{folder}/figures", _FIGURES, ["decile"])
@@ -54,7 +56,8 @@ class ForecastTrackingStream(TableStream):
         if not self.figures.commits():
             raise RuntimeError(f"no forecast has been fixed in {self.folder}")
         cutoff = wall_clock(latest_time(self.forecast.read(), "cutoff"))
-        tracked = having(stream, "household_key").where(F.col("ts") >= cutoff)
+        forecast_period = F.col("ts").between(cutoff, cutoff + days(self.horizon_days))
+        tracked = having(stream, "household_key").where(forecast_period)
         return tracked.select("household_key", "sales_value")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
