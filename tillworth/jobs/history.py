@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.operators.customers import BASKET_KEY
-from tillworth.operators.joins import lookup_join
+from tillworth.operators.joins import lookup_join, selective_join
 from tillworth.operators.lines import having
 from tillworth.scratch import materialize
 from tillworth.session import run_concurrently
@@ -50,10 +50,13 @@ class PurchaseHistory:
         return self.lines.read().drop("restated")
 
     def _newer_versions(self, restated: DataFrame) -> DataFrame:
-        offered = restated.groupBy(*BASKET_KEY).agg(F.max("loaded_at").alias("loaded_at"))
+        """The lines of each basket's latest version, unless that or a later one is stored."""
+        offered = materialize(
+            restated.groupBy(*BASKET_KEY).agg(F.max("loaded_at").alias("loaded_at"))
+        )
+        earlier = self.lines.scan().where("restated")
         applied = (
-            self.lines.scan()
-            .where("restated")
+            selective_join(earlier, offered.select(*BASKET_KEY), BASKET_KEY, "semi")
             .groupBy(*BASKET_KEY)
             .agg(F.max("loaded_at").alias("applied_at"))
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworth.functions.money import total
-from tillworth.operators.joins import lookup_join
+from tillworth.operators.joins import lookup_join, selective_join
 from tillworth.operators.lines import having
 from tillworth.operators.ranking import with_rank
 from tillworth.scratch import materialize
@@ -17,7 +17,7 @@ MOST_CATEGORIES_PER_TASK = 200_000
 def customer_transactions(lines: DataFrame, households: DataFrame) -> DataFrame:
     """The whole history of the chosen households."""
     keys = materialize(households.select("household_key"))
-    return lookup_join(lines, keys, ["household_key"], "semi")
+    return selective_join(lines, keys, ["household_key"], "semi")
 
 
 def category_totals(lines: DataFrame, *by: str) -> DataFrame:
