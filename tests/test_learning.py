@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.shapley_by_definition import by_definition, wide
 from tests.support import assert_same_rows, rows_of, run_sql
+from tillworth.models import layout
 from tillworth.models.boosting import PurchaseLearner, SpendLearner, both_learners
 from tillworth.models.clusters import TRAITS, household_clusters
 from tillworth.models.ensembles import feature_importance, read_ensembles, score_households
@@ -188,6 +189,12 @@ def test_folds_without_households_keep_their_row(small_shop, learner):
     assert report[report.household_count == 0][list(learner.metric_columns)].isna().all(axis=None)
 
 
+def test_fewer_folds_are_fitted_at_once_as_households_fill_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MOST_ROWS_PER_TASK", 100)
+    room = 100 * spark.sparkContext.defaultParallelism
+    assert [layout.fits_at_once(spark.range(rows)) for rows in (room // 4, room * 3)] == [4, 1]
+
+
 def test_the_forecast_favours_active_households(spark, medium_dir):
     forecast = learning.forecast_next_90_days(spark, medium_dir)
     features = f"SELECT household_key, {', '.join(FEATURES)} FROM ({CURRENT_HOUSEHOLD_SCORES})"

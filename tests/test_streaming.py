@@ -13,6 +13,7 @@ from tests.made_up import dirty_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    configured,
     line,
     moment,
     stop_before_writing,
@@ -22,12 +23,12 @@ from tillworth.models.ensembles import score_households
 from tillworth.operators.features import training_table
 from tillworth.plans import descriptive_sql, probabilistic_sql, streams_sql
 from tillworth.reporting import small_table
-from tillworth.sources.streams import replayed_table, watch_folder
+from tillworth.sources.streams import replayed_table
 from tillworth.sources.warehouse import read_lines, read_table
 from tillworth.streaming.base import TableStream
 from tillworth.streaming.customer_summary import CustomerSummaryStream
 from tillworth.streaming.forecast_tracking import ForecastTrackingStream
-from tillworth.streaming.ingest import CsvIngestStream
+from tillworth.streaming.ingest import CsvIngestStream, ExportFileStream
 from tillworth.streaming.lapse_alerts import LapseAlertStream
 from tillworth.streaming.monthly_sales import MonthlySalesStream
 from tillworth.streaming.rfm_scores import RfmScoreStream
@@ -53,8 +54,7 @@ class Inbox:
 
     def deliver(self, rows: Iterable[tuple]) -> DataFrame:
         write_table(self.folder / f"{next(self.numbers)}.parquet", self.job.source_table, rows)
-        arrivals = watch_folder(self.job.spark, str(self.folder), self.job.source_table, 1)
-        return self.job.catch_up(arrivals)
+        return self.job.catch_up(self.job.watch(str(self.folder), files_per_batch=1))
 
 
 def forget_last_batch(job: TableStream) -> None:
@@ -86,6 +86,17 @@ def test_stops_before_and_after_every_write_change_nothing(spark, dirty_dir, tmp
     assert_matches_sql(inbox.deliver(next(parts)), dirty_dir, STATEMENTS[kind])
 
 
+def test_an_export_file_that_comes_again_adds_only_its_new_lines(spark, tmp_path):
+    job, landing = ExportFileStream(spark, str(tmp_path / "store")), tmp_path / "landing"
+    for delivery, count_so_far in (("monday", 300), ("tuesday", 300), ("friday", 500)):
+        (landing / delivery).mkdir(parents=True)
+        records = [f"{number},1,2024-01-01,MILK,1.00" for number in range(1, count_so_far + 1)]
+        (landing / delivery / "north.csv").write_text("\n".join(records))
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+            lines = job.catch_up(job.watch(str(landing))).select("line_no", "household_key")
+        assert_same_rows(lines, [(number, number) for number in range(1, count_so_far + 1)])
+
+
 def test_alerts_are_raised_closed_split_and_withdrawn(spark, tmp_path):
     inbox = Inbox(LapseAlertStream(spark, str(tmp_path / "store")), tmp_path)
     story = [
@@ -127,7 +138,7 @@ def test_filled_tables_without_their_checkpoint_are_refused(spark, small_shop, t
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     job = MonthlySalesStream(spark, str(tmp_path / "store"))
     folder = Inbox(job, tmp_path).folder
-    running = job.start(watch_folder(spark, str(folder), job.source_table), every="1 second")
+    running = job.start(job.watch(str(folder)), every="1 second")
     try:
         for number in (1, 2):
             # Files must appear whole, and Spark overlooks names that begin with a dot.

@@ -41,12 +41,11 @@ from tillworth.settings import (
 from tillworth.sources.csv_lines import CsvFormat
 from tillworth.sources.exports import read_export_files
 from tillworth.sources.outputs import write_outputs
-from tillworth.sources.streams import watch_folder
 from tillworth.sources.tables import StoredTable
 from tillworth.sources.warehouse import read_lines, read_table
 from tillworth.streaming.customer_summary import CustomerSummaryStream
 from tillworth.streaming.forecast_tracking import ForecastTrackingStream
-from tillworth.streaming.ingest import CsvIngestStream
+from tillworth.streaming.ingest import CsvIngestStream, ExportFileStream
 from tillworth.streaming.lapse_alerts import LapseAlertStream
 from tillworth.streaming.monthly_sales import MonthlySalesStream
 from tillworth.streaming.rfm_scores import RfmScoreStream
@@ -62,7 +61,8 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 STREAMS = {
-    "csv-ingest": CsvIngestStream,
+    "export-files": ExportFileStream,
+    "export-rows": CsvIngestStream,
     "monthly-sales": MonthlySalesStream,
     "customer-summary": CustomerSummaryStream,
     "rfm-scores": RfmScoreStream,
@@ -154,10 +154,9 @@ def _fix_forecast(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on the Parquet files that land in a folder."""
+    """Run a streaming job on the files that land in a folder."""
     job = STREAMS[args.name](spark, args.store)
-    arrivals = watch_folder(spark, args.input, job.source_table, args.files_per_batch)
-    job.start(arrivals, args.every).awaitTermination()
+    job.start(job.watch(args.input, args.files_per_batch), args.every).awaitTermination()
     _compact_if_asked(args, job.tables)
     job.result().show()
 

@@ -5,16 +5,18 @@ from tillworth.plans.features_sql import TRAINING_TABLE
 
 _FEATURE_NAMES = str(list(FEATURES))
 _FEATURE_VALUES = f"[{', '.join(FEATURES)}]::DOUBLE[]"
+_TREE_NODES = """
+SELECT tree_id, model_name, generate_subscripts(nodes, 1) - 1 AS place,
+       unnest(nodes, recursive := true)
+FROM model_trees
+"""
 
 
 def scores_of(households: str) -> str:
     return f"""
     WITH RECURSIVE subjects AS ({households}),
-    tree_nodes AS (
-        SELECT tree_id, model_name, generate_subscripts(nodes, 1) - 1 AS place,
-               unnest(nodes, recursive := true)
-        FROM model_trees
-    ), walk AS (
+    tree_nodes AS ({_TREE_NODES}),
+    walk AS (
         SELECT household_key, {_FEATURE_VALUES} AS inputs, 0 AS place,
                unnest((SELECT list(tree_id) FROM model_trees)) AS tree_id
         FROM subjects
@@ -51,6 +53,70 @@ SELECT household_key, sales_90_value, sales_90_flag, predicted_spend, purchase_p
 FROM ({ALL_SCORES})
 """
 
+# Sets of features are bit masks. A leaf's part in the worth of a set is 0 if a known feature leads
+# elsewhere, and otherwise its value times the cover shares of the unknown features on its path.
+SHAPLEY_ATTRIBUTIONS = f"""
+WITH RECURSIVE tree_nodes AS ({_TREE_NODES}),
+edges AS (
+    SELECT *, unnest([left_child, right_child]) AS child,
+           list_position({_FEATURE_NAMES}, feature) AS player
+    FROM tree_nodes WHERE feature IS NOT NULL
+), climb AS (
+    SELECT tree_id, place AS leaf, place FROM tree_nodes WHERE feature IS NULL
+    UNION ALL
+    SELECT tree_id, leaf, edges.place FROM climb JOIN edges USING (tree_id)
+    WHERE child = climb.place
+), steps AS (
+    SELECT tree_id, leaf, player, edges.threshold, child = edges.left_child AS goes_left,
+           below.cover / edges.cover AS share
+    FROM climb JOIN tree_nodes AS below USING (tree_id, place) JOIN edges USING (tree_id)
+    WHERE child = climb.place
+), subjects AS (SELECT household_key, {_FEATURE_VALUES} AS inputs FROM ({TRAINING_TABLE})),
+patterns AS (
+    SELECT household_key, tree_id, leaf,
+           bit_or(((inputs[player] < threshold) <> goes_left)::INT << (player - 1)) AS elsewhere
+    FROM (SELECT *, unnest((SELECT list(tree_id) FROM model_trees)) AS tree_id FROM subjects)
+    JOIN steps USING (tree_id) GROUP BY ALL
+), shares AS (
+    SELECT tree_id, leaf, known, product(if(known >> (player - 1) & 1 = 1, 1, share)) AS share
+    FROM (SELECT *, unnest(range(128)) AS known FROM steps) GROUP BY ALL
+), worths AS (
+    SELECT *, if(known & elsewhere = 0, share, 0) AS worth, bit_count(known)::INT AS size,
+           unnest(generate_series(1, 7)) AS player
+    FROM (SELECT DISTINCT tree_id, leaf, elsewhere FROM patterns) JOIN shares USING (tree_id, leaf)
+), parts AS (
+    SELECT tree_id, leaf, elsewhere, player,
+           sum(worth * if(known >> (player - 1) & 1 = 1, gamma(size) * gamma(8 - size),
+                          -gamma(size + 1) * gamma(7 - size))) / gamma(8) AS part
+    FROM worths WHERE (tree_id, leaf, player) IN (SELECT (tree_id, leaf, player) FROM steps)
+    GROUP BY ALL
+), totals AS (
+    SELECT model_name, household_key, player, sum(part * leaf_value) AS attribution
+    FROM patterns JOIN parts USING (tree_id, leaf, elsewhere)
+    JOIN (SELECT *, place AS leaf FROM tree_nodes) USING (tree_id, leaf) GROUP BY ALL
+), models AS (
+    SELECT model_name,
+           sum(list_sum([n.leaf_value * n.cover FOR n IN nodes]) / nodes[1].cover) AS base_value
+    FROM model_trees GROUP BY ALL
+), wanted AS (
+    SELECT *, unnest(generate_series(1, 7)) AS player
+    FROM (SELECT *, unnest((SELECT list(model_name) FROM models)) AS model_name FROM subjects)
+)
+SELECT model_name, household_key, {_FEATURE_NAMES}[player] AS feature,
+       inputs[player] AS feature_value, base_value, coalesce(attribution, 0) AS attribution
+FROM wanted JOIN models USING (model_name)
+LEFT JOIN totals USING (model_name, household_key, player)
+"""
+
+FEATURE_IMPORTANCE = f"""
+SELECT model_name, feature, avg(abs(attribution)) AS mean_abs_attribution,
+       (row_number() OVER (PARTITION BY model_name ORDER BY mean_abs_attribution DESC, feature))
+           ::INT AS importance_rank,
+       CASE WHEN least(max(feature_value) - min(feature_value), max(attribution) - min(attribution))
+                 >= 1e-9 THEN corr(feature_value, attribution) END AS direction
+FROM ({SHAPLEY_ATTRIBUTIONS}) GROUP BY model_name, feature
+"""
+
 REGRESSION_METRICS = f"""
 WITH outcomes AS (
     SELECT cohort, sales_90_value AS y, predicted_spend AS f FROM ({_SCORES_BY_COHORT})

@@ -26,19 +26,28 @@ AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Export rows from the text files under ``path``.
+    """Export rows from the text files under ``path``."""
+    return number_lines(with_file_blocks(spark.read.text(path, recursiveFileLookup=True)))
+
+
+def with_file_blocks(text: DataFrame) -> DataFrame:
+    """Note for each line of a text source, batch or stream, the file and block it comes from."""
+    return text.select(
+        "_metadata.file_name",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.col("value").alias("raw_text"),
+    )
+
+
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """Export rows from :func:`with_file_blocks`, which must still be in the order of reading.
 
     A large file is read by many tasks, so its lines are numbered across them. Files of one name in
     different folders count as one file delivered again.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("raw_text"),
-    )
-    numbered = with_rank(lines, "line_no", ["block", "position"], by=["file_path"])
+    lines = blocks.withColumn("position", F.monotonically_increasing_id())
+    numbered = with_rank(lines, "line_no", ["file_block_start", "position"], by=["file_path"])
     return numbered.select(*RECORD_KEY, "raw_text")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworth.folders import exists
+from tillworth.sources.streams import watch_folder
 from tillworth.sources.tables import StoredTable
 
 
@@ -37,6 +38,10 @@ class TableStream(ABC):
     def result(self) -> DataFrame:
         """The answer as of the last finished batch."""
 
+    def watch(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
+        """The stream of the files that arrive in the folder ``landing``."""
+        return watch_folder(self.spark, landing, self.source_table, files_per_batch)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """What Spark does to the stream before :meth:`merge` sees it."""
         return stream

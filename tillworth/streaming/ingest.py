@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.jobs.ingest import ExportStore
+from tillworth.sources.exports import number_lines, with_file_blocks
 from tillworth.streaming.base import TableStream
 
 
@@ -21,3 +22,15 @@ class CsvIngestStream(TableStream):
 
     def result(self) -> DataFrame:
         return self.store.lines.read()
+
+
+class ExportFileStream(CsvIngestStream):
+    """Takes the exported text files themselves rather than a table of their lines."""
+
+    def watch(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **limit)
+        return with_file_blocks(reader.text(landing))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.load(number_lines(batch))
