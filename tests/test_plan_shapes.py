@@ -15,6 +15,10 @@ NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 WINDOW_IN_ONE_TASK = re.compile(r"Window \[.*\n(?:.*Sort \[.*\n)?.*Exchange SinglePartition")
 
 
+def scanned_columns(plans: str) -> list[list[str]]:
+    return [re.findall(r"(\w+):", scan) for scan in re.findall(r"ReadSchema: struct<(.*)>", plans)]
+
+
 @pytest.fixture
 def plans_of(spark, sample_dir, monkeypatch, capsys) -> Callable[[Callable], str]:
     """The plan of a query's result, and of all that it materializes or collects on the way."""
@@ -64,16 +68,20 @@ def test_no_cross_join_no_row_by_row_python_and_no_window_in_one_task(plans_of,
     ],
 )
 def test_lines_are_scanned_once_and_only_for_what_is_needed(plans_of, query, columns):
-    scans = re.findall(r"ReadSchema: struct<(.*)>", plans_of(query))
-    assert [re.findall(r"(\w+):", scan) for scan in scans] == [columns.split()]
+    assert scanned_columns(plans_of(query)) == [columns.split()]
 
 
-def test_the_lookback_reaches_the_file_scan_and_features_need_no_join(plans_of):
+def test_features_take_one_scan_after_the_cutoff_is_known_and_no_join(plans_of):
     plans = plans_of(features.training_table)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plans)
+    assert scanned_columns(plans) == [["ts"], ["household_key", "ts", "sales_value"]]
     assert "Join" not in plans
 
 
+def test_a_lookback_reaches_the_file_scan(plans_of):
+    plans = plans_of(features.recent_activity_features)
+    assert re.search(r"PushedFilters: .*LessThan\(ts,.*GreaterThanOrEqual\(ts,", plans)
+
+
 def test_the_best_households_are_limited_before_the_shuffle(plans_of):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plans_of(scoring.top_customers))
     assert "TakeOrderedAndProject(limit=20" in plans_of(scoring.customer_transactions)

@@ -96,6 +96,13 @@ def test_lookup_join_spreads_identical_rows_of_a_hot_key(spark, as_if_large, hot
     assert largest_partition_share(lookup_join(rows, lookup, ["key"], "left")) < 0.25
 
 
+def test_lookup_join_spreads_a_hot_key_that_lies_in_one_partition(spark, as_if_large):
+    rows = spark.range(40_000, numPartitions=1).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    rows = rows.withColumn("cannot_be_hashed", F.create_map("id", "key"))
+    lookup = spark.range(40_000).selectExpr("id AS key", "id AS payload")
+    assert largest_partition_share(lookup_join(rows, lookup, ["key"], "left")) < 0.25
+
+
 def test_lookup_join_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")

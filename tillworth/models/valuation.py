@@ -13,7 +13,7 @@ from tillworth.functions.money import total
 from tillworth.models.bgnbd import BgNbd, fit_bgnbd
 from tillworth.models.gamma_gamma import GammaGamma, fit_gamma_gamma
 from tillworth.models.newton import Fit
-from tillworth.operators.categories import customer_transactions, top_category
+from tillworth.operators.categories import CATEGORY_COLUMNS, customer_transactions, top_category
 from tillworth.operators.lines import having
 from tillworth.operators.ranking import with_rank
 from tillworth.operators.rfm import days_silent
@@ -221,7 +221,8 @@ def win_back_list(buyers: DataFrame, lines: DataFrame, model: BgNbd) -> DataFram
             "household_key", "probability_alive", days_silent().alias("days_silent"), "total_sales"
         )
     )
-    offers = top_category(customer_transactions(having(lines, "ts"), lost))
+    dated = having(lines, "ts").select(*CATEGORY_COLUMNS)
+    offers = top_category(customer_transactions(dated, lost))
     listed = lost.join(offers, "household_key", "left")
     return with_rank(listed, "win_back_rank", [F.desc("total_sales"), "household_key"])
 

@@ -12,6 +12,7 @@ from tillworth.scratch import materialize
 # The two rankings of categories, and the measure each goes by.
 RANKINGS = {"count_rank": "line_count", "sales_rank": "sales_value"}
 MOST_CATEGORIES_PER_TASK = 200_000
+CATEGORY_COLUMNS = ("household_key", "commodity_desc", "sales_value")
 
 
 def customer_transactions(lines: DataFrame, households: DataFrame) -> DataFrame:
@@ -31,19 +32,19 @@ def category_totals(lines: DataFrame, *by: str) -> DataFrame:
 
 def categories_by_frequency(lines: DataFrame, households: DataFrame) -> DataFrame:
     """What the chosen households buy, most often first: offers that bring them in more often."""
-    totals = category_totals(customer_transactions(lines, households))
+    totals = _totals_of(lines, households)
     return totals.drop("sales_value").orderBy(F.desc("line_count"), "commodity_desc")
 
 
 def categories_by_sales(lines: DataFrame, households: DataFrame) -> DataFrame:
     """What the chosen households spend on, most first: offers that make their baskets larger."""
-    totals = category_totals(customer_transactions(lines, households))
+    totals = _totals_of(lines, households)
     return totals.drop("line_count").orderBy(F.desc("sales_value"), "commodity_desc")
 
 
 def rank_categories(lines: DataFrame, households: DataFrame) -> DataFrame:
     """Both rankings of the chosen households' categories in one table."""
-    ranked = category_totals(customer_transactions(lines, households))
+    ranked = _totals_of(lines, households)
     for name, measure in RANKINGS.items():
         ranked = with_rank(ranked, name, [F.desc(measure), "commodity_desc"])
     return ranked
@@ -112,3 +113,7 @@ def category_lift(lines: DataFrame, households: DataFrame) -> DataFrame:
     all_lines, top_lines = categories.agg(total("all_lines"), total("top_lines")).first()
     top_share = F.try_divide(F.col("top_lines"), F.lit(top_lines))
     return categories.withColumn("lift", top_share / (F.col("all_lines") / all_lines))
+
+
+def _totals_of(lines: DataFrame, households: DataFrame) -> DataFrame:
+    return category_totals(customer_transactions(lines.select(*CATEGORY_COLUMNS), households))

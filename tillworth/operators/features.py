@@ -18,7 +18,7 @@ Whatever is missing is 0. ``feature_blocks`` offers the same columns one by one.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -73,12 +73,14 @@ def training_snapshots(
     Lines are summed once, however many cutoffs there are, and all columns come out of one aggregate
     without a join. That aggregate is materialized, so the result is cheap to read again.
     """
-    moments = [wall_clock(cutoff) for cutoff in cutoffs]
-    history = F.col("ts") < F.col("cutoff")
+    moments, cutoff = [wall_clock(cutoff) for cutoff in cutoffs], F.col("cutoff")
+    history, is_visit = F.col("ts") < cutoff, F.isnull("recent_value")
+    month, fortnight = _within(MONTH_LOOKBACK, [cutoff]), _within(FORTNIGHT_LOOKBACK, [cutoff])
     past_sales = total("sales", where=history)
     households = materialize(
-        _stretch_totals(lines, moments, horizon_days)
-        .unionByName(_recent_marks(lines, moments), allowMissingColumns=True)
+        _condense(lines, moments, horizon_days)
+        .select("*", F.posexplode(F.array(moments)).alias("snapshot", "cutoff"))
+        .where(F.col("ts") <= cutoff + days(horizon_days))
         .groupBy("snapshot", "household_key")
         .agg(
             month_label(F.min("first_ts")).alias("start_month"),
@@ -86,9 +88,9 @@ def training_snapshots(
             total("lines", where=history).alias("frequency"),
             past_sales.alias("sales_value_sum"),
             mean_of(past_sales, total("valued_lines", where=history)).alias("sales_value_mean"),
-            F.count_if("month_visit").alias("transactions_last_month"),
-            F.count_if("fortnight_visit").alias("transactions_last_2weeks"),
-            total("fortnight_value").alias("sales_value_last_2weeks"),
+            F.count_if(month & is_visit).alias("transactions_last_month"),
+            F.count_if(fortnight & is_visit).alias("transactions_last_2weeks"),
+            total("recent_value", where=fortnight).alias("sales_value_last_2weeks"),
             total("sales", where=~history).alias(SPEND_TARGET),
             (F.count_if(~history) > 0).cast("int").alias(PURCHASE_TARGET),
         )
@@ -146,64 +148,44 @@ def per_feature(**columns: Column | Sequence[Column]) -> Column:
     )
 
 
-def _stretch_totals(lines: DataFrame, cutoffs: Sequence[Column], horizon_days: int) -> DataFrame:
-    """Each household's totals between neighbouring borders, repeated for the cutoffs they bear on.
+def _condense(lines: DataFrame, cutoffs: Sequence[Column], horizon_days: int) -> DataFrame:
+    """Sum those lines of a household that no feature or target of any cutoff tells apart.
 
-    The borders are the cutoffs and the ends of their horizons. All lines of a stretch lie on the
-    same side of every border, so its last time, ``ts``, can stand for them.
+    Cutoffs and the ends of their horizons cut time into stretches, and ``ts``, the last time of a
+    group, can stand for all its lines. Within a lookback each time is a group of its own. Within a
+    fortnight so is each ``recent_value``, beside one group without a value that marks the visit.
     """
     time, horizon = F.col("ts"), days(horizon_days)
-    passed = sum((time >= at).cast("int") + (time > at + horizon).cast("int") for at in cutoffs)
-    totals = (
+    stretch = sum((time >= at).cast("int") + (time > at + horizon).cast("int") for at in cutoffs)
+    visit = F.when(_within(MONTH_LOOKBACK, cutoffs), time)
+    own_value = F.when(_within(FORTNIGHT_LOOKBACK, cutoffs), F.col("sales_value"))
+    # A line with a recent value comes twice: to be counted, and to have that value noted.
+    roles = F.when(own_value.isNull(), F.lit([True])).otherwise(F.lit([True, False]))
+    counted = F.col("counted")
+    value = F.when(counted, F.col("sales_value"))
+    return (
         lines.where(time <= F.array_max(F.array(cutoffs)) + horizon)
-        .groupBy("household_key", passed.alias("stretch"))
+        .withColumn("counted", F.explode(roles))
+        .groupBy(
+            "household_key",
+            stretch.alias("stretch"),
+            visit.alias("visit"),
+            F.when(~counted, F.col("sales_value")).alias("recent_value"),
+        )
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("ts"),
-            F.count("*").alias("lines"),
-            F.count("sales_value").alias("valued_lines"),
-            F.sum("sales_value").alias("sales"),
+            F.count_if(counted).alias("lines"),
+            F.count(value).alias("valued_lines"),
+            F.sum(value).alias("sales"),
         )
     )
-    return _per_cutoff(totals, cutoffs, lambda cutoff: time <= cutoff + horizon)
-
 
-def _recent_marks(lines: DataFrame, cutoffs: Sequence[Column]) -> DataFrame:
-    """One row per distinct visit of the last month and per distinct value of the last fortnight.
 
-    Every recent line gives a mark without a value, for its visit, so one ``distinct`` serves both.
-    """
-    recent = _per_cutoff(
-        having(lines, "household_key"),
-        cutoffs,
-        lambda cutoff: (F.col("ts") >= cutoff - days(MONTH_LOOKBACK)) & (F.col("ts") < cutoff),
-    )
-    in_fortnight = F.col("ts") >= F.col("cutoff") - days(FORTNIGHT_LOOKBACK)
-    marks = F.explode(F.array(F.lit(None), F.when(in_fortnight, F.col("sales_value"))))
-    is_visit = F.isnull("fortnight_value")
-    return (
-        recent.select("snapshot", "cutoff", "household_key", "ts", marks.alias("fortnight_value"))
-        .distinct()
-        .select(
-            "snapshot",
-            "household_key",
-            is_visit.alias("month_visit"),
-            (is_visit & in_fortnight).alias("fortnight_visit"),
-            "fortnight_value",
-        )
-    )
-
-
-def _per_cutoff(
-    rows: DataFrame, cutoffs: Sequence[Column], bears_on: Callable[[Column], Column]
-) -> DataFrame:
-    """Repeat each row for the cutoffs it ``bears_on``, which column ``snapshot`` numbers."""
-    # The first filter holds only literals, so a file scan can use it.
-    return (
-        rows.where(reduce(operator.or_, map(bears_on, cutoffs)))
-        .select("*", F.posexplode(F.array(cutoffs)).alias("snapshot", "cutoff"))
-        .where(bears_on(F.col("cutoff")))
-    )
+def _within(lookback_days: int, cutoffs: Sequence[Column]) -> Column:
+    """Whether ``ts`` lies in the last days before any of the cutoffs."""
+    time, lookback = F.col("ts"), days(lookback_days)
+    return reduce(operator.or_, [(time >= at - lookback) & (time < at) for at in cutoffs])
 
 
 def _of_snapshot(moments: Sequence[datetime | None]) -> Column:

@@ -34,6 +34,7 @@ def lookup_join(
     ``lookup_bytes`` gives its :func:`broadcast_size`, so it should be cheap to read twice. A small
     lookup is broadcast and ``rows`` are not shuffled at all. Otherwise the join is shuffled and
     hot keys are salted; ``skewed=False`` spares the search for them where there can be none.
+    Salting reads every column of ``rows``, so select the ones needed beforehand.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
@@ -48,10 +49,12 @@ def lookup_join(
 
     hot = F.broadcast(_hot_keys(rows, on))
     pieces = F.coalesce("_pieces", F.lit(1))
-    # The partition a row comes from stays the same when its task is run again, and unlike a
-    # hash of the row it also tells identical rows apart.
+    # Both parts of the draw stay the same when a task is run again. The row's content spreads the
+    # rows of one partition, and the partition spreads identical rows.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    draw = F.when(F.isnotnull("_pieces"), F.hash(F.spark_partition_id(), *hashable))
     salted_rows = _join(rows, hot, on, "left", nulls_match=True).withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), pieces)
+        "_salt", F.pmod(draw.otherwise(0), pieces)
     )
     salted_lookup = _join(lookup, hot, on, "left", nulls_match=True).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
