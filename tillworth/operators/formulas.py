@@ -91,7 +91,7 @@ def clv_sensitivity(
     customers: DataFrame,
     churn_thresholds: Sequence[int] = (2, 5, 10),
     margin_percents: Sequence[int] = (10, 15, 20),
-    lifetimes: Sequence[int] = (3, 5, 7),
+    lifetime_years: Sequence[int] = (3, 5, 7),
     churn_epsilon: float = FormulaSettings.churn_epsilon,
 ) -> DataFrame:
     """Each cohort's value under every combination of assumptions.
@@ -110,7 +110,7 @@ def clv_sensitivity(
             F.col("churn_rates")[place].alias("churn_rate"),
         )
         for (place, threshold), percent, years in product(
-            enumerate(churn_thresholds), margin_percents, lifetimes
+            enumerate(churn_thresholds), margin_percents, lifetime_years
         )
     ]
     margin = F.col("margin_percent") / 100
