@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType
 
 from tillworth.scratch import materialize
 from tillworth.session import shuffle_partitions
@@ -90,10 +91,21 @@ def selective_join(
 
 
 def broadcast_size(rows: DataFrame) -> Column:
-    """Aggregate: the bytes that ``rows``, which have no nested columns, take in a hash table."""
-    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    fixed = F.count("*") * (32 + 16 * len(rows.columns))
-    return sum((F.coalesce(F.sum(length), F.lit(0)) for length in texts), fixed)
+    """Aggregate: the bytes that ``rows`` take in a hash table. Arrays are their only nesting."""
+    sizes = [_value_bytes(F.col(field.name), field.dataType) for field in rows.schema]
+    return F.coalesce(F.sum(sum(sizes, F.lit(32))), F.lit(0))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    content = F.lit(0)
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = 8 * F.array_size(value).cast("long")
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _value_bytes(element, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    return 16 + F.coalesce(content, F.lit(0)).cast("long")
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
