@@ -26,13 +26,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+def with_fields(rows: DataFrame, result: Column, within: str | None = None) -> DataFrame:
     """Add the fields of the struct ``result`` to ``rows``; they replace columns of their names.
 
-    The struct is unpacked by a generator. Spark pushes no filter through one, so a later filter
-    on a field does not compute ``result`` a second time.
+    Operators that need working columns carry their caller's row as one struct, so that no name
+    can clash. ``within`` names that struct, whose fields are then returned in place of the columns.
+
+    ``result`` is unpacked by a generator. Spark pushes no filter through one, so a later filter
+    on a field does not compute it a second time.
     """
     fields = F.inline(F.array(result))
     added = {name.lower() for name in rows.select(fields).columns}
-    others = [name.replace("`", "``") for name in rows.columns if name.lower() not in added]
-    return rows.select(*[f"`{name}`" for name in others], fields)
+    if within:
+        names = rows.schema[within].dataType.names
+        carried = {name: F.col(within)[name].alias(name) for name in names}
+    else:
+        carried = {name: F.col("`" + name.replace("`", "``") + "`") for name in rows.columns}
+    kept = [column for name, column in carried.items() if name.lower() not in added]
+    return rows.select(*kept, fields)

@@ -61,7 +61,7 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_LENGTH,
     groups: int = 512,
-    small_share: float = 0.125,
+    small_share: float = 0.25,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, by linear grouping and best fit.
 

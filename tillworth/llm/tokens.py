@@ -18,7 +18,7 @@ from tillworth.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges
 ID_TYPE = np.dtype("<u4")
 # Larger slices share more words; this much text takes about 100 MB while it is encoded.
 ENCODED_SLICE_BYTES = 6 * 2**20
-MEMORY_BYTES = 48 * 2**20
+MEMORY_BYTES = 64 * 2**20
 WORDS_PER_CALL = 512
 
 # Every kind of character on both sides of every kind of border between words.
