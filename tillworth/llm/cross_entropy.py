@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from tillworth.llm.arrays import owners, row_sums
 from tillworth.llm.columns import valid_text
+from tillworth.llm.ngram_losses import LOSS_UNITS_PER_BIT, LOSSES, loss_table
 from tillworth.llm.ngrams import Vocabulary, commonest_words, partial_gram_counts
 from tillworth.llm.workers import Shared, sliced_batches
-from tillworth.operators.joins import lookup_join
-from tillworth.scratch import materialize, scratch_folder, temporary_folder
 
-MODELS = ("target", "background")
-# Losses are summed as whole multiples of this part of a bit, so their order cannot matter.
-LOSS_UNITS_PER_BIT = 2**20
-_TOKEN_SCHEMA = "doc_id long, text_hash int, gram long, tokens long, target long, background long"
+_TOKEN_SCHEMA = (
+    "doc_id long, text_hash long, member boolean, gram long, "
+    "tokens long, target long, background long"
+)
+_ROW_KEY = ("doc_id", "text_hash", "member")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -51,139 +51,92 @@ class NgramSettings:
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target: DataFrame, settings: NgramSettings = NgramSettings()
+    documents: DataFrame, target: DataFrame | Column, settings: NgramSettings = NgramSettings()
 ) -> DataFrame:
-    """Score each whole ``text`` of ``documents`` against the ``text`` of ``target``.
+    """Score each whole ``text`` against a ``target``: other texts, or a condition on these rows.
 
     Returns per row ``doc_id``, ``n_tokens``, the bits per token ``target_loss`` and
     ``background_loss``, and their difference as ``score``: the lower, the more like the target.
+    A model scores a token that it has learned from without that one occurrence, so rows inside
+    and outside the target can be compared.
 
     Tokens are the lower-case words and the text's end, so a null or empty text has one. An empty
     target leaves a vocabulary of no words and a uniform target model. Repeated rows count in the
-    background and are each returned, also with a null ``doc_id``. Other columns are ignored.
+    models and are each returned, also with a null ``doc_id``. Other columns are ignored.
     """
-    spark = documents.sparkSession
+    spark, member = documents.sparkSession, F.lit(False)
+    if isinstance(target, Column):
+        member, target = target.eqNullSafe(True), documents.where(target)
     words = commonest_words(target, settings.max_words, settings.min_count)
     vocabulary = Vocabulary(words, settings.order)
     shared = Shared(spark, vocabulary)
-    losses = _loss_table(documents, target, vocabulary, shared, settings.discount)
+    counts = (partial_gram_counts(texts, shared) for texts in (target, documents))
+    losses = loss_table(*counts, vocabulary, settings.discount)
 
-    least = _count_of_commonest(losses, settings.broadcast_grams)
-    common = Shared(spark, _CommonLosses(losses.where(F.col("count") >= least).drop("count").toArrow()))
-    rare = losses.where(F.col("count") < least).select("gram", F.struct(*MODELS).alias("rare"))
+    is_common = F.col("count") >= _count_of_commonest(losses, settings.broadcast_grams)
+    common = Shared(spark, _CommonLosses(losses.where(is_common).drop("count").toArrow()))
+    rare = losses.where(~is_common).select("gram", *[F.col(n).alias(f"rare_{n}") for n in LOSSES])
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
             yield common.value.score(batch, *shared.value.grams(batch["text"]))
 
     texts = documents.select(
-        F.col("doc_id").cast("long"), F.hash(valid_text()).alias("text_hash"), valid_text().alias("text")
-    )
-    tokens = texts.mapInArrow(score_common, _TOKEN_SCHEMA).join(rare, "gram", "left")
-    sums = tokens.groupBy("doc_id", "text_hash").agg(
-        F.count_if(F.col("tokens") > 0).alias("rows"),
-        F.max("tokens").alias("n_tokens"),
-        *[F.sum(F.coalesce(f"rare.{model}", model)).alias(model) for model in MODELS],
-    )
-    units = F.col("rows") * F.col("n_tokens") * float(LOSS_UNITS_PER_BIT)
-    return sums.select("*", F.explode(F.sequence(F.lit(1), "rows"))).select(
-        "doc_id",
-        "n_tokens",
-        *[(F.col(model) / units).alias(f"{model}_loss") for model in MODELS],
-        ((F.col("target") - F.col("background")) / units).alias("score"),
+        F.col("doc_id").cast("long"),
+        F.xxhash64(valid_text()).alias("text_hash"),
+        member.alias("member"),
+        valid_text().alias("text"),
     )
+    return _per_row(texts.mapInArrow(score_common, _TOKEN_SCHEMA).join(rare, "gram", "left"))
 
 
 class _CommonLosses:
     def __init__(self, losses: pa.Table):
         self._grams = pd.Index(losses["gram"].to_numpy())
         # The last place, which a failed lookup points to, holds no loss.
-        self._losses = {model: np.append(losses[model].to_numpy(), np.int32(0)) for model in MODELS}
+        self._losses = {name: np.append(losses[name].to_numpy(), np.int32(0)) for name in LOSSES}
 
-    def score(self, texts: pa.RecordBatch, grams: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    def score(
+        self, texts: pa.RecordBatch, grams: np.ndarray, offsets: np.ndarray
+    ) -> pa.RecordBatch:
         """A row per text with its tokens and common losses, then a row per rare token.
 
         A text's own row has a negative gram, which matches nothing and spreads over all tasks.
         """
         places = self._grams.get_indexer(grams)
-        rare = np.flatnonzero(places < 0)
-        text = np.append(np.arange(len(texts)), owners(offsets)[rare])
-        unmatched = -1 - (texts["doc_id"].fill_null(0).to_numpy() & 0xFFFFFFFF)
-        sums = {model: row_sums(losses[places], offsets) for model, losses in self._losses.items()}
-        totals = {"tokens": np.diff(offsets), **sums}
+        sums = {name: row_sums(losses[places], offsets) for name, losses in self._losses.items()}
+        totals = {
+            "tokens": np.diff(offsets),
+            "target": np.where(texts["member"], sums["member"], sums["target"]),
+            "background": sums["background"],
+        }
+        rare, own = np.flatnonzero(places < 0), np.arange(len(texts))
+        unmatched = -1 - own - (texts["text_hash"].to_numpy() & 0xFFFFFFFF)
+        text = np.append(own, owners(offsets)[rare])
         return pa.record_batch(
-            {
-                "doc_id": texts["doc_id"].take(text),
-                "text_hash": texts["text_hash"].take(text),
-                "gram": np.append(unmatched, grams[rare]),
-                **{name: np.pad(values, (0, len(rare))) for name, values in totals.items()},
-            }
+            {name: texts[name].take(text) for name in _ROW_KEY}
+            | {"gram": np.append(unmatched, grams[rare])}
+            | {name: np.pad(values, (0, len(rare))) for name, values in totals.items()}
         )
 
 
-def _loss_table(
-    documents: DataFrame,
-    target: DataFrame,
-    vocabulary: Vocabulary,
-    shared: Shared[Vocabulary],
-    discount: float,
-) -> DataFrame:
-    """Each ``gram`` of the documents, its ``count`` there, and its loss under both models."""
-    spark = documents.sparkSession
-    in_target, in_background = (
-        partial_gram_counts(texts, shared).withColumnRenamed("count", model)
-        for model, texts in zip(MODELS, (target, documents))
+def _per_row(tokens: DataFrame) -> DataFrame:
+    """Identical rows are summed together, which leaves their means as they are."""
+    rare_target = F.when(F.col("member"), F.col("rare_member")).otherwise(F.col("rare_target"))
+    sums = tokens.groupBy(*_ROW_KEY).agg(
+        F.count_if(F.col("tokens") > 0).alias("rows"),
+        F.max("tokens").alias("n_tokens"),
+        F.sum(F.coalesce(rare_target, "target")).alias("target"),
+        F.sum(F.coalesce("rare_background", "background")).alias("background"),
     )
-    partial = in_target.unionByName(in_background, allowMissingColumns=True).fillna(0)
-    table = scratch_folder(spark, "ngram-losses")
-    with temporary_folder(spark, "ngram-counts") as folder:
-        # Tasks have summed their own rows already, so Spark need not try before the shuffle.
-        _sum_counts(partial.repartition("gram"), F.col("gram")).write.parquet(folder)
-        counts = spark.read.parquet(folder)
-        rated = _probabilities(counts, vocabulary.order, vocabulary, discount)
-        losses = [
-            F.rint(-F.log2(f"p_{model}") * LOSS_UNITS_PER_BIT).cast("int").alias(model)
-            for model in MODELS
-        ]
-        seen = rated.where("background > 0")
-        seen.select("gram", F.col("background").alias("count"), *losses).write.parquet(table)
-    return spark.read.parquet(table)
-
-
-def _sum_counts(counts: DataFrame, gram: Column) -> DataFrame:
-    return counts.groupBy(gram.alias("gram")).agg(*[F.sum(model).alias(model) for model in MODELS])
-
-
-def _probabilities(counts: DataFrame, order: int, vocabulary: Vocabulary, discount: float) -> DataFrame:
-    """Add each model's probability ``p_<model>`` of a gram's last token after the others.
-
-    Each seen gram gives up ``discount`` of its count, and what a history gives up is shared out by
-    the model that is one token shorter. The shortest model is uniform.
-    """
-    rows = counts.withColumn("history", F.shiftright("gram", vocabulary.bits))
-    histories = rows.groupBy("history").agg(
-        *[F.sum(model).alias(f"total_{model}") for model in MODELS],
-        *[F.count_if(F.col(model) > 0).alias(f"kinds_{model}") for model in MODELS],
+    units = F.col("rows") * F.col("n_tokens") * float(LOSS_UNITS_PER_BIT)
+    return sums.select("*", F.explode(F.sequence(F.lit(1), "rows"))).select(
+        "doc_id",
+        "n_tokens",
+        (F.col("target") / units).alias("target_loss"),
+        (F.col("background") / units).alias("background_loss"),
+        ((F.col("target") - F.col("background")) / units).alias("score"),
     )
-    rows = lookup_join(rows, materialize(histories), ["history"])
-    if order == 1:
-        rows = rows.withColumns({f"shorter_{model}": F.lit(1 / vocabulary.tokens) for model in MODELS})
-    else:
-        ending = F.col("gram").bitwiseAND((1 << vocabulary.bits * (order - 1)) - 1)
-        endings = materialize(_sum_counts(counts, ending))
-        shorter = _probabilities(endings, order - 1, vocabulary, discount).select(
-            F.col("gram").alias("ending"),
-            *[F.col(f"p_{model}").alias(f"shorter_{model}") for model in MODELS],
-        )
-        rows = lookup_join(rows.withColumn("ending", ending), materialize(shorter), ["ending"])
-
-    def probability(model: str) -> Column:
-        total, shorter = F.col(f"total_{model}"), F.col(f"shorter_{model}")
-        own = F.greatest(F.col(model) - discount, F.lit(0.0))
-        mixed = (own + discount * F.col(f"kinds_{model}") * shorter) / total
-        return F.when(total > 0, mixed).otherwise(shorter).alias(f"p_{model}")
-
-    return rows.select("gram", *MODELS, *map(probability, MODELS))
 
 
 def _count_of_commonest(losses: DataFrame, limit: int) -> float:

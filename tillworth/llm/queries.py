@@ -16,7 +16,7 @@ from tillworth.llm.records import read_token_records, write_token_records
 from tillworth.llm.sharding import assign_shards
 from tillworth.llm.toxicity import fit_toxicity, score_toxicity
 from tillworth.operators.joins import lookup_join
-from tillworth.scratch import scratch_folder
+from tillworth.scratch import materialize, scratch_folder
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 RECORD_TOKENIZER, RECORD_END_ID = "word_bpe_49k.json", 1
@@ -77,8 +77,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good; lower is more alike."""
     documents = read_corpus(spark, data_dir).select("doc_id", "text")
-    good = read_corpus(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return cross_entropy_difference(documents, lookup_join(documents, good, ["doc_id"], "semi"))
+    good = read_corpus(spark, data_dir, "labels").where("quality = 1").drop("toxic").distinct()
+    marked = lookup_join(documents, materialize(good), ["doc_id"], "left", skewed=False)
+    return cross_entropy_difference(marked, F.col("quality") == 1)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
