@@ -54,6 +54,15 @@ def test_the_blocks_assemble_to_the_same_table(spark, dirty_dir):
     assert_same_rows(assembled, training_table(lines).select(*COLUMNS))
 
 
+def test_combining_blocks_equals_joining_them(small_shop):
+    counts = feature_blocks.frequency_features(small_shop.where("household_key > 1"))
+    recent = feature_blocks.sales_last_2weeks(small_shop, CUTOFF)
+    combined = feature_blocks.combine_features(counts, recent)
+    assert_same_rows(combined, counts.join(recent, "household_key", "full"))
+    with pytest.raises(ValueError, match="same name"):
+        feature_blocks.combine_features(counts, counts)
+
+
 def test_recent_spend_can_count_equal_items(small_shop):
     spend = feature_blocks.sales_last_2weeks(small_shop, CUTOFF, dedupe=False)
     assert rows_of(spend) == [(1, 16), (2, 18)]

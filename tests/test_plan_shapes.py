@@ -71,12 +71,20 @@ def test_lines_are_scanned_once_and_only_for_what_is_needed(plans_of, query, col
     assert scanned_columns(plans_of(query)) == [columns.split()]
 
 
-def test_features_take_one_scan_after_the_cutoff_is_known_and_no_join(plans_of):
-    plans = plans_of(features.training_table)
+@pytest.mark.parametrize("query", [features.training_table, features.combine_features])
+def test_features_take_one_scan_after_the_cutoff_is_known_and_no_join(plans_of, query):
+    plans = plans_of(query)
     assert scanned_columns(plans) == [["ts"], ["household_key", "ts", "sales_value"]]
     assert "Join" not in plans
 
 
+@pytest.mark.parametrize(
+    "query", [descriptive.customer_value_deciles, scoring.top_customer_categories]
+)
+def test_two_rankings_share_one_range_shuffle(plans_of, query):
+    assert plans_of(query).count("Exchange rangepartitioning") == 1
+
+
 def test_a_lookback_reaches_the_file_scan(plans_of):
     plans = plans_of(features.recent_activity_features)
     assert re.search(r"PushedFilters: .*LessThan\(ts,.*GreaterThanOrEqual\(ts,", plans)

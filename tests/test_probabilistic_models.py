@@ -155,3 +155,8 @@ def test_the_grid_takes_given_limits(small_shop):
     grid = valuation.probability_alive_matrix(rfm_summary(small_shop), IN_WEEKS, 1, 2)
     expected = [(frequency, recency) for frequency in range(2) for recency in range(3)]
     assert_same_rows(grid.drop("probability_alive"), expected)
+
+
+def test_without_households_the_grid_has_no_ages(small_shop):
+    nobody = rfm_summary(small_shop.where("false"))
+    assert valuation.probability_alive_matrix(nobody, IN_WEEKS, max_frequency=3).collect() == []

@@ -13,7 +13,7 @@ from tillworth.functions.money import total
 from tillworth.models.bgnbd import BgNbd, fit_bgnbd
 from tillworth.models.gamma_gamma import GammaGamma, fit_gamma_gamma
 from tillworth.models.newton import Fit
-from tillworth.operators.categories import CATEGORY_COLUMNS, customer_transactions, top_category
+from tillworth.operators.categories import top_category
 from tillworth.operators.lines import having
 from tillworth.operators.ranking import with_rank
 from tillworth.operators.rfm import days_silent
@@ -76,7 +76,7 @@ def probability_alive_matrix(
     frequency, age = largest.first()
     frequency = int(frequency if max_frequency is None else max_frequency)
     age = int(age if max_recency is None else max_recency)
-    grid = rfm.sparkSession.range(frequency + 1).select(
+    grid = rfm.sparkSession.range(frequency + 1 if age >= 0 else 0).select(
         F.col("id").alias("frequency"),
         F.explode(F.sequence(F.lit(0), F.lit(age).cast("long"))).alias("recency"),
         F.lit(age).alias("age_days"),
@@ -221,9 +221,8 @@ def win_back_list(buyers: DataFrame, lines: DataFrame, model: BgNbd) -> DataFram
             "household_key", "probability_alive", days_silent().alias("days_silent"), "total_sales"
         )
     )
-    dated = having(lines, "ts").select(*CATEGORY_COLUMNS)
-    offers = top_category(customer_transactions(dated, lost))
-    listed = lost.join(offers, "household_key", "left")
+    # Summing every household's categories takes one scan and shuffles no single lines.
+    listed = lost.join(top_category(having(lines, "ts")), "household_key", "left")
     return with_rank(listed, "win_back_rank", [F.desc("total_sales"), "household_key"])
 
 

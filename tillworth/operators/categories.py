@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworth.functions.money import total
-from tillworth.operators.joins import lookup_join, selective_join
+from tillworth.functions.money import MONEY_TOTAL, total
+from tillworth.operators.joins import lookup_join
 from tillworth.operators.lines import having
 from tillworth.operators.ranking import with_rank
 from tillworth.scratch import materialize
 
 # The two rankings of categories, and the measure each goes by.
 RANKINGS = {"count_rank": "line_count", "sales_rank": "sales_value"}
-MOST_CATEGORIES_PER_TASK = 200_000
 CATEGORY_COLUMNS = ("household_key", "commodity_desc", "sales_value")
 
 
 def customer_transactions(lines: DataFrame, households: DataFrame) -> DataFrame:
     """The whole history of the chosen households."""
     keys = materialize(households.select("household_key"))
-    return selective_join(lines, keys, ["household_key"], "semi")
+    return lookup_join(lines, keys, ["household_key"], "semi")
 
 
 def category_totals(lines: DataFrame, *by: str) -> DataFrame:
@@ -44,28 +43,29 @@ def categories_by_sales(lines: DataFrame, households: DataFrame) -> DataFrame:
 
 def rank_categories(lines: DataFrame, households: DataFrame) -> DataFrame:
     """Both rankings of the chosen households' categories in one table."""
-    ranked = _totals_of(lines, households)
-    for name, measure in RANKINGS.items():
-        ranked = with_rank(ranked, name, [F.desc(measure), "commodity_desc"])
-    return ranked
+    merits = [
+        F.struct(F.lit(name).alias("ranking"), F.col(measure).cast(MONEY_TOTAL).alias("merit"))
+        for name, measure in RANKINGS.items()
+    ]
+    entries = _totals_of(lines, households).select("*", F.inline(F.array(merits)))
+    # One ranking follows the other in a single order, so the second only has to be shifted back.
+    order = ["ranking", F.desc("merit"), "commodity_desc"]
+    ranked = with_rank(entries, "place", order, count_as="places")
+    rank = (F.col("place") - 1) % F.call_function("div", "places", F.lit(len(RANKINGS))) + 1
+    ranks = [F.max(F.when(F.col("ranking") == name, rank)).alias(name) for name in RANKINGS]
+    return ranked.groupBy("commodity_desc", *RANKINGS.values()).agg(*ranks)
 
 
 def household_top_categories(lines: DataFrame, top: int = 3) -> DataFrame:
     """Each household's ``top`` categories by lines and by sales, with both ranks of each.
 
-    Lines are summed first, so even the busiest card brings only one row per category into its
-    window. If there are too many categories for that to be a bound, households are ranked across
-    tasks instead.
+    Lines are summed first, so even the busiest card brings only one row per category of the
+    catalogue into its window.
     """
     ranked = category_totals(lines, "household_key")
-    catalogue = lines.agg(F.approx_count_distinct("commodity_desc")).first()[0]
     for name, measure in RANKINGS.items():
-        order = [F.desc(measure), "commodity_desc"]
-        if catalogue <= MOST_CATEGORIES_PER_TASK:
-            place = F.row_number().over(Window.partitionBy("household_key").orderBy(*order))
-            ranked = ranked.withColumn(name, place.cast("long"))
-        else:
-            ranked = with_rank(ranked, name, order, by=["household_key"])
+        order = Window.partitionBy("household_key").orderBy(F.desc(measure), "commodity_desc")
+        ranked = ranked.withColumn(name, F.row_number().over(order).cast("long"))
     return ranked.where(F.least(*RANKINGS) <= top)
 
 

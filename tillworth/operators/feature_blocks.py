@@ -1,7 +1,7 @@
 """The features one at a time, for assembling a training table with other or further columns.
 
 Each block is a table keyed by ``household_key`` that leaves out households it knows nothing of.
-For the standard columns, ``features.training_table`` gives the same rows without the joins.
+For the standard columns, ``features.training_table`` gives the same rows in one step.
 """
 
 from datetime import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.dates import wall_clock, whole_days
 from tillworth.functions.money import mean_of, total
-from tillworth.operators.features import PURCHASE_TARGET, SPEND_TARGET
+from tillworth.operators.features import FEATURES, PURCHASE_TARGET, SPEND_TARGET, training_snapshots
 from tillworth.operators.lines import having, latest_time
 from tillworth.operators.periods import (
     FORTNIGHT_LOOKBACK,
@@ -69,15 +69,13 @@ def sales_last_2weeks(lines: DataFrame, cutoff: datetime | None, dedupe: bool =
 
 
 def standard_blocks(lines: DataFrame, cutoff: datetime | None) -> list[DataFrame]:
-    """The six blocks that hold the seven standard features."""
-    calibration = calibration_window(lines, cutoff)
+    """The seven standard features from one scan, in a block for each period that they cover."""
+    features = training_snapshots(lines, [cutoff], horizon_days=0)
+    *overall, month, visits, sales = FEATURES
     return [
-        recency_features(calibration),
-        frequency_features(calibration),
-        monetary_features(calibration),
-        transactions_last_month(lines, cutoff),
-        transactions_last_2weeks(lines, cutoff),
-        sales_last_2weeks(lines, cutoff),
+        features.select("household_key", *overall),
+        features.where(F.col(month) > 0).select("household_key", month),
+        features.where(F.col(visits) > 0).select("household_key", visits, sales),
     ]
 
 
@@ -88,8 +86,16 @@ def holdout_targets(holdout: DataFrame) -> DataFrame:
 
 
 def combine_features(*blocks: DataFrame) -> DataFrame:
-    """Set blocks side by side, keeping every household that any of them has."""
-    return reduce(lambda wide, block: wide.join(block, "household_key", "full"), blocks)
+    """Set blocks side by side, keeping every household that any of them has.
+
+    This is a full outer join of any number of blocks, done as one aggregate over their union.
+    """
+    names = [name for block in blocks for name in block.columns if name != "household_key"]
+    if len(set(names)) < len(names):
+        raise ValueError(f"two blocks have a column of the same name among {names}")
+    stacked = reduce(lambda rows, block: rows.unionByName(block, allowMissingColumns=True), blocks)
+    values = [F.any_value(name, ignoreNulls=True).alias(name) for name in names]
+    return stacked.groupBy("household_key").agg(*values)
 
 
 def attach_targets(features: DataFrame, targets: DataFrame) -> DataFrame:

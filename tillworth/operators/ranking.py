@@ -8,7 +8,7 @@ An ``order`` must leave no ties. Ending it with a unique key also lets Spark cut
 that a large share of the rows have in common.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,7 @@ from tillworth.session import shuffle_partitions
 
 # monotonically_increasing_id keeps a row's position within its partition in the lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+_WORKING_COLUMNS = ("_group", "_range", "_before", "_first", "_all")
 
 
 def with_rank(
@@ -37,12 +38,14 @@ def with_rank(
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     ranged = materialize(in_order.withColumns({"_range": F.spark_partition_id(), name: position}))
-    ranked = _with_offsets(ranged, F.lit(1)).withColumn(name, F.col("_before") + F.col(name) + 1)
+    ranked = _with_offsets(ranged, {name: F.lit(1)})
+    ranked = ranked.withColumn(name, F.col("_before")[name] + F.col(name) + 1)
+    count = F.col("_all")[name]
     if by:
         groups = ranked.groupBy(*by).agg(F.min(name).alias("_first"), F.count("*").alias("_all"))
         ranked = lookup_join(ranked.drop("_all"), materialize(groups), by, nulls_match=True)
-        ranked = ranked.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
-    return _tidy(ranked, count_as)
+        ranked, count = ranked.withColumn(name, F.col(name) - F.col("_first") + 1), F.col("_all")
+    return ranked.withColumns({count_as: count} if count_as else {}).drop(*_WORKING_COLUMNS)
 
 
 def with_running_total(
@@ -57,20 +60,33 @@ def with_running_total(
 
     A group may span any number of ranges. ``total_as`` names a column for the group's whole sum.
     """
+    return with_running_totals(rows, {name: amount}, order, by, total_as and {name: total_as})
+
+
+def with_running_totals(
+    rows: DataFrame,
+    amounts: Mapping[str, Column],
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    totals_as: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Several :func:`with_running_total` in one pass. The running total of 1 is the rank."""
     ranged = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
     if by:
         # As one struct, group columns compare equal when they are null.
-        ranged = _with_group_offsets(ranged.withColumn("_group", F.struct(*by)), amount)
+        ranged = _with_group_offsets(ranged.withColumn("_group", F.struct(*by)), amounts)
         piece = Window.partitionBy("_group", "_range")
     else:
         # Hashing the ranges would give some tasks several of them and others none.
         tasks = shuffle_partitions(rows.sparkSession)
-        ranged = _with_offsets(ranged, amount).repartitionById(tasks, "_range")
+        ranged = _with_offsets(ranged, amounts).repartitionById(tasks, "_range")
         piece = Window.partitionBy("_range")
     so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _tidy(ranged.withColumn(name, F.col("_before") + F.sum(amount).over(so_far)), total_as)
+    running = {n: F.col("_before")[n] + F.sum(amount).over(so_far) for n, amount in amounts.items()}
+    totals = {total: F.col("_all")[name] for name, total in (totals_as or {}).items()}
+    return ranged.withColumns(running | totals).drop(*_WORKING_COLUMNS)
 
 
 def decile(rank: str, count: str) -> Column:
@@ -78,33 +94,33 @@ def decile(rank: str, count: str) -> Column:
     return (F.call_function("div", 10 * (F.col(rank) - 1), F.col(count)) + 1).cast("int")
 
 
-def _with_offsets(ranged: DataFrame, amount: Column) -> DataFrame:
+def _with_offsets(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """Add the sums of all earlier ranges and of all ranges. One row per range is collected."""
-    per_range = ranged.groupBy("_range").agg(F.sum(amount).alias("sum"))
-    sums = dict(per_range.collect())
-    in_order = [sums.get(number) or 0 for number in range(max(sums, default=0) + 1)]
-    spelled = ",".join(map(str, accumulate(in_order, initial=0)))
-    # One literal for all offsets keeps the plan small when there are thousands of ranges.
-    offsets = F.split(F.lit(spelled), ",").cast(ArrayType(per_range.schema["sum"].dataType))
-    before, overall = offsets[F.col("_range")], F.element_at(offsets, -1)
-    return ranged.withColumns({"_before": before, "_all": overall})
-
-
-def _with_group_offsets(ranged: DataFrame, amount: Column) -> DataFrame:
+    per_range = ranged.groupBy("_range").agg(*_sums(amounts))
+    found, before, overall = per_range.collect(), [], []
+    for name in amounts:
+        sums = {row["_range"]: row[name] for row in found}
+        in_order = [sums.get(number) or 0 for number in range(max(sums, default=0) + 1)]
+        spelled = ",".join(map(str, accumulate(in_order, initial=0)))
+        # One literal for all offsets keeps the plan small when there are thousands of ranges.
+        offsets = F.split(F.lit(spelled), ",").cast(ArrayType(per_range.schema[name].dataType))
+        before.append(offsets[F.col("_range")].alias(name))
+        overall.append(F.element_at(offsets, -1).alias(name))
+    return ranged.withColumns({"_before": F.struct(*before), "_all": F.struct(*overall)})
+
+
+def _with_group_offsets(ranged: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """Add those sums within groups, whose number is not bounded, so nothing is collected."""
-    per_range = ranged.groupBy("_group", "_range").agg(F.sum(amount).alias("sum"))
+    per_range = ranged.groupBy("_group", "_range").agg(*_sums(amounts))
     group = Window.partitionBy("_group")
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts]
+    overall = [F.sum(name).over(group).alias(name) for name in amounts]
     offsets = per_range.select(
-        "_group",
-        "_range",
-        F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("_before"),
-        F.sum("sum").over(group).alias("_all"),
+        "_group", "_range", F.struct(*before).alias("_before"), F.struct(*overall).alias("_all")
     )
     return ranged.join(offsets, ["_group", "_range"])
 
 
-def _tidy(ranged: DataFrame, total_as: str | None) -> DataFrame:
-    if total_as:
-        ranged = ranged.withColumn(total_as, F.col("_all"))
-    return ranged.drop("_group", "_range", "_before", "_all")
+def _sums(amounts: Mapping[str, Column]) -> list[Column]:
+    return [F.sum(amount).alias(name) for name, amount in amounts.items()]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworth.functions.money import MONEY_TOTAL, total
 from tillworth.operators.customers import BASKET_KEY
 from tillworth.operators.lines import having
-from tillworth.operators.ranking import decile, with_rank, with_running_total
+from tillworth.operators.ranking import decile, with_running_total, with_running_totals
 from tillworth.operators.rfm import days_silent
 
 SCORE_LEVELS = 5
@@ -23,9 +23,11 @@ def customer_value_deciles(lines: DataFrame) -> DataFrame:
         .agg(total("sales_value").alias("total_sales"))
     )
     order = [F.desc("total_sales"), "household_key"]
-    ranked = with_rank(totals, "sales_rank", order, count_as="households")
-    summed = with_running_total(
-        ranked, "sales_so_far", F.col("total_sales"), ["sales_rank"], total_as="all_sales"
+    summed = with_running_totals(
+        totals,
+        {"sales_rank": F.lit(1), "sales_so_far": F.col("total_sales")},
+        order,
+        totals_as={"sales_rank": "households", "sales_so_far": "all_sales"},
     )
     share = F.try_divide(F.col("sales_so_far").cast("double"), F.col("all_sales").cast("double"))
     return summed.select(
