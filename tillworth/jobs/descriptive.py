@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.customers import customer_summary
 from tillworth.operators.formulas import cohort_clv, population_clv
-from tillworth.operators.profile import profile_table
+from tillworth.operators.profile import profile_delivered
 from tillworth.operators.sales import monthly_sales, reconcile_sales
 from tillworth.reporting import log_table, present
 from tillworth.scratch import materialize
-from tillworth.session import map_concurrently
+from tillworth.session import run_concurrently
 from tillworth.settings import FormulaSettings
 from tillworth.sources.csv_lines import CsvFormat, staged_transactions
 from tillworth.sources.outputs import write_outputs
+from tillworth.sources.warehouse import LINE_COLUMNS
 
 
 def run_descriptive_job(
@@ -22,23 +23,25 @@ def run_descriptive_job(
     form: CsvFormat = CsvFormat(),
 ) -> None:
     """Read CSV purchase lines and write :func:`descriptive_tables`, replacing earlier ones."""
-    with staged_transactions(spark, input_path, form) as lines:
+    with staged_transactions(spark, input_path, form, all_columns=True) as lines:
         write_outputs(spark, output_path, descriptive_tables(lines, settings))
 
 
 def descriptive_tables(
-    lines: DataFrame, settings: FormulaSettings = FormulaSettings()
+    delivered: DataFrame, settings: FormulaSettings = FormulaSettings()
 ) -> dict[str, DataFrame]:
     """The job's tables by name.
 
-    ``profile`` and ``total_sales`` describe the input, and are logged as well. ``monthly_sales``
-    has no gaps, ``customer_summary`` has one row per household, and ``population_clv`` and
-    ``cohort_clv`` hold the values by both formulas.
+    ``profile`` and ``total_sales`` describe the input, further columns included, and are logged as
+    well. ``monthly_sales`` has no gaps, ``customer_summary`` has one row per household, and
+    ``population_clv`` and ``cohort_clv`` hold the values by both formulas.
     """
-    profile, sales, customers = map_concurrently(
+    lines = delivered.select(*LINE_COLUMNS)
+    profile, sales, customers = run_concurrently(
         lines.sparkSession,
-        lambda step: materialize(step(lines)),
-        (profile_table, reconcile_sales, customer_summary),
+        lambda: materialize(profile_delivered(delivered)),
+        lambda: materialize(reconcile_sales(lines)),
+        lambda: materialize(customer_summary(lines)),
     )
     log_table("column profile", profile)
     log_table("total sales", sales)

@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField
 
 from tillworth.session import map_concurrently
+from tillworth.sources.csv_lines import CSV_COLUMNS
 
 
 def profile_table(rows: DataFrame, preview_size: int = 5) -> DataFrame:
@@ -22,10 +23,37 @@ def profile_table(rows: DataFrame, preview_size: int = 5) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+def profile_delivered(lines: DataFrame) -> DataFrame:
+    """The profile of lines read from CSV files, in the terms of those files.
+
+    Columns have the names of the header, and ``is_extra`` marks those that no job needs. An empty
+    field is missing whether or not it was quoted.
+    """
+    values = [
+        F.nullif(_column(field), F.lit("")) if field.dataType == StringType() else _column(field)
+        for field in lines.schema
+    ]
+    named = lines.select(values).toDF(*lines.columns).withColumnRenamed("ts", "timestamp")
+    return profile_table(named).select(
+        "column_name",
+        "column_position",
+        (~F.col("column_name").isin(*CSV_COLUMNS)).alias("is_extra"),
+        "type_name",
+        "row_count",
+        F.col("null_count").alias("missing_count"),
+        "distinct_count",
+        "preview",
+    )
+
+
+def _column(field: StructField) -> Column:
+    return F.col("`{}`".format(field.name.replace("`", "``")))
+
+
 def _profile_column(
     rows: DataFrame, position: int, field: StructField, preview_size: int
 ) -> DataFrame:
-    values = rows.select(F.col("`{}`".format(field.name.replace("`", "``"))).alias("value"))
+    values = rows.select(_column(field).alias("value"))
     shown = values.dropna().select(F.col("value").cast("string")).take(preview_size)
     missing = F.when(F.col("value").isNull(), F.col("count"))
     return (

@@ -41,20 +41,27 @@ class CsvFormat:
     ``key_type`` is the Spark type of both keys, such as string. ``time_format`` is a Spark datetime
     pattern, for times that are not in ISO form. ``multiline`` allows line ends inside quotes, at
     the price that a file is read by a single task. ``mixed_headers`` allows files whose headers
-    differ, at the price of a pass to find them.
+    differ, at the price of a pass to find them. Amounts with fractions of a cent are refused,
+    unless ``round_to_cents`` has each line rounded.
     """
 
     key_type: str = "bigint"
     time_format: str = ""
     multiline: bool = False
     mixed_headers: bool = False
+    round_to_cents: bool = False
 
 
 def read_transactions(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> DataFrame:
     """Typed purchase lines from the files under ``path``, read by the names in their header.
 
-    Columns may come in any order, and further columns are kept as text.
+    Subfolders are read too. Columns may come in any order, and further columns are kept as text.
     """
+    typed = _read_in_header_order(spark, path, form)
+    return typed.select(*LINE_COLUMNS, F.expr(f"* EXCEPT ({', '.join(LINE_COLUMNS)})"))
+
+
+def _read_in_header_order(spark: SparkSession, path: str, form: CsvFormat) -> DataFrame:
     if form.mixed_headers:
         parts = [_read_text(spark, path, form, *group) for group in _files_by_header(spark, path)]
     else:
@@ -64,11 +71,16 @@ def read_transactions(spark: SparkSession, path: str, form: CsvFormat = CsvForma
     text = reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
     money = F.nullif(F.col("sales_value"), F.lit("NaN"))
     keys = {name: F.col(name) for name in ("household_key", "basket_id")}
-    typed = parse_timestamps(text, form.time_format).withColumns(
+    amount = _or_stop(to_money(money), money, "sales_value")
+    if not form.round_to_cents:
+        # Only what is not plainly written with two decimals needs the costlier exact look.
+        exact = F.when(F.substring(money, -3, 1) != ".", money.try_cast("decimal(38,20)"))
+        complaint = F.concat(F.lit("sales_value has a fraction of a cent: "), money)
+        amount = F.when(exact != to_money(money), F.raise_error(complaint)).otherwise(amount)
+    return parse_timestamps(text, form.time_format).withColumns(
         {name: _or_stop(key.try_cast(form.key_type), key, name) for name, key in keys.items()}
-        | {"sales_value": _or_stop(to_money(money), money, "sales_value")}
+        | {"sales_value": amount}
     )
-    return typed.select(*LINE_COLUMNS, F.expr(f"* EXCEPT ({', '.join(LINE_COLUMNS)})"))
 
 
 def parse_timestamps(rows: DataFrame, time_format: str = "") -> DataFrame:
@@ -78,21 +90,24 @@ def parse_timestamps(rows: DataFrame, time_format: str = "") -> DataFrame:
         parsed = F.when(text != "", F.to_timestamp_ntz(text, F.lit(time_format)))
     else:
         parsed = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
-    return rows.withColumn("ts", _or_stop(parsed, text, "timestamp")).drop("timestamp")
+    timed = rows.withColumn("timestamp", _or_stop(parsed, text, "timestamp"))
+    return timed.drop("ts").withColumnRenamed("timestamp", "ts")
 
 
 @contextmanager
 def staged_transactions(
-    spark: SparkSession, path: str, form: CsvFormat = CsvFormat()
+    spark: SparkSession, path: str, form: CsvFormat = CsvFormat(), all_columns: bool = False
 ) -> Iterator[DataFrame]:
     """Parse the files once, into a columnar copy that lasts as long as the ``with`` block.
 
     A job so meets any malformed value before it has touched its outputs. If the headers turn out
-    to differ, the files are read again with ``mixed_headers``.
+    to differ, the files are read again with ``mixed_headers``. With ``all_columns``, the copy has
+    the further columns too, and all in the order of the header.
     """
 
     def copy_to(folder: str, attempt: CsvFormat) -> DataFrame:
-        lines = read_transactions(spark, path, attempt).select(*LINE_COLUMNS)
+        lines = _read_in_header_order(spark, path, attempt)
+        lines = lines if all_columns else lines.select(*LINE_COLUMNS)
         lines.write.parquet(folder)
         return spark.read.schema(lines.schema).parquet(folder)
 
@@ -116,7 +131,7 @@ def write_transactions(lines: DataFrame, path: str, lines_per_file: int = 1_000_
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).where(F.trim("value") != "")
+    return spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
@@ -164,11 +179,14 @@ def _read_text(
         nullValue=_NULL_MARKER,
         multiLine=form.multiline,
         mode="FAILFAST",
+        recursiveFileLookup=True,
     )
     if files:
         rows = rows.where(F.col("_metadata.file_path").isin(*files))
     # Files that were joined end to end repeat their header.
     is_header = F.expr("household_key <=> 'household_key' AND timestamp <=> 'timestamp'")
+    # The name ts is taken by the parsed time.
+    names = [f"{name}_extra" if name.lower() == "ts" else name for name in names]
     return rows.toDF(*names).drop("").where(~is_header)
 
 
