@@ -9,6 +9,12 @@ from tests.support import AS_IF_LARGE, configured, lines_frame, write_warehouse
 from tillworth.session import build_session
 
 
+def sample_warehouse(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a zone with daylight saving, which no result may depend on."""
@@ -33,12 +39,12 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_warehouse("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,20 +2,23 @@
 
 import logging
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.shapley_by_definition import by_definition, wide
 from tests.support import assert_same_rows, rows_of, run_sql
 from tillworth.models import layout
-from tillworth.models.boosting import PurchaseLearner, SpendLearner, both_learners
+from tillworth.models.boosting import NothingToLearn, PurchaseLearner, SpendLearner, both_learners
 from tillworth.models.clusters import TRAITS, household_clusters
 from tillworth.models.ensembles import feature_importance, read_ensembles, score_households
 from tillworth.models.experiments import cross_validate, run_experiment
 from tillworth.models.export import export_trees
+from tillworth.models.selection import select_tree_settings
 from tillworth.models.valuation import fit_value_models
 from tillworth.operators.features import FEATURES, training_table
 from tillworth.operators.periods import calibration_window, training_cutoff
@@ -23,10 +26,10 @@ from tillworth.operators.rfm import positive_monetary, rfm_summary
 from tillworth.plans import learning, probabilistic
 from tillworth.plans.descriptive_sql import summary_of
 from tillworth.plans.maintenance_sql import CURRENT_HOUSEHOLD_SCORES
-from tillworth.settings import COMPACT_TREES
+from tillworth.settings import LearningSettings
 from tillworth.sources.warehouse import read_lines
 
-STUMPS = replace(COMPACT_TREES, trees=3, depth=2)
+STUMPS = LearningSettings(trees=3, depth=2)
 LEARNERS = pytest.mark.parametrize("learner", both_learners(STUMPS), ids=["spend", "purchase"])
 
 
@@ -115,7 +118,7 @@ def test_exported_trees_score_like_their_models(spark, medium_dir, spend, purcha
 @LEARNERS
 def test_exported_trees_agree_on_values_that_lie_on_a_threshold(spark, planted, learner):
     even = planted.withColumns({name: F.floor(F.col(name) / 2) * 2 for name in FEATURES})
-    deep = type(learner)(COMPACT_TREES)
+    deep = type(learner)()
     model = deep.fit(even)
     columns = ["household_key", "predicted_spend" if learner.name == "spend" else "log_odds"]
     exported = score_households(planted, export_trees(spark, {learner.name: model}))
@@ -153,10 +156,57 @@ def test_a_single_class_is_predicted_for_all(planted, only_class):
     assert rows_of(flags) == [(only_class,)]
 
 
-def test_without_training_rows_no_spend_is_predicted(planted):
+@LEARNERS
+def test_without_training_rows_nothing_is_fitted_or_predicted(planted, learner):
+    with pytest.raises(NothingToLearn):
+        learner.fit(planted.where("false"))
+    experiment = run_experiment(learner, planted.withColumn("is_train", F.lit(False)))
+    outputs = experiment.predictions.select(*learner.outputs)
+    assert experiment.trees().isEmpty() and outputs.dropna("all").isEmpty()
+    assert dict(learner.predict(learner.fit(planted), planted).dtypes[10:]) == dict(outputs.dtypes)
+
+
+def test_a_fit_in_several_tasks_does_not_depend_on_the_cores(spark):
+    draws = [(F.xxhash64("id", F.lit(name)) % 10_000).alias(name) for name in FEATURES]
+    households = spark.range(60_000).select(F.col("id").alias("household_key"), *draws)
+    households = households.withColumn("sales_90_value", F.expr("abs(recency) + frequency"))
+    learner, predictions = SpendLearner(replace(STUMPS, rows_per_task=20_000)), []
+    for cores in (2, 64):
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            assert learner.lay_out(households, 60_000).rdd.getNumPartitions() == 3
+            model = learner.fit(households.repartition(cores))
+        predictions.append(rows_of(learner.predict(model, households.limit(2000))))
+    assert predictions[0] == predictions[1]
+
+
+def test_cross_validation_lays_its_rows_out_once(planted):
+    learner = SpendLearner(replace(STUMPS, folds=3))
+    with mock.patch.object(learner, "lay_out", wraps=learner.lay_out) as lay_out:
+        cross_validate(learner, learner.split(planted))
+    assert lay_out.call_count == 1
+
+
+def test_each_candidate_has_the_loss_of_its_own_cross_validation(planted):
     learner = SpendLearner(STUMPS)
-    predictions = learner.predict(learner.fit(planted.where("false")), planted)
-    assert rows_of(predictions.select("predicted_spend").distinct()) == [(0,)]
+    split = learner.split(planted)
+    candidates = select_tree_settings(learner, split, [1], [1]).comparison.collect()
+    sizes = [(row.tree_count, row.max_depth) for row in candidates]
+    assert sizes == [(3, 2), (1, 2), (3, 1), (1, 1)]
+    for row in candidates[:2]:
+        alone = SpendLearner(LearningSettings(trees=row.tree_count, depth=row.max_depth, folds=3))
+        losses = dict(cross_validate(alone, split).report.select("fold", "rmse").collect())
+        assert row.cv_loss == pytest.approx(losses["mean"])
+        assert row.test_loss == (pytest.approx(losses["test"]) if row.candidate_rank == 1 else None)
+
+
+def test_the_chosen_purchase_model_is_measured_by_its_log_loss(planted):
+    learner = PurchaseLearner(STUMPS)
+    split = learner.split(planted)
+    chosen = select_tree_settings(learner, split, [1], [2])
+    tested = learner.predict(chosen.model, split.where("NOT is_train"))
+    best, loss = chosen.comparison.first(), tested.agg(F.avg(learner.loss())).first()[0]
+    assert (best.household_count, best.train_rows) == (2000, 1600)
+    assert best.test_loss == pytest.approx(loss)
 
 
 def test_cross_validation_of_spend(spark, medium_dir, spend):
@@ -190,9 +240,9 @@ def test_folds_without_households_keep_their_row(small_shop, learner):
 
 
 def test_fewer_folds_are_fitted_at_once_as_households_fill_the_cluster(spark, monkeypatch):
-    monkeypatch.setattr(layout, "MOST_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(layout, "CACHED_ROWS_PER_CORE", 100)
     room = 100 * spark.sparkContext.defaultParallelism
-    assert [layout.fits_at_once(spark.range(rows)) for rows in (room // 4, room * 3)] == [4, 1]
+    assert [layout.fits_at_once(spark, rows) for rows in (room // 4, room * 3)] == [4, 1]
 
 
 def test_the_forecast_favours_active_households(spark, medium_dir):
@@ -256,6 +306,8 @@ def test_fewer_households_than_clusters(small_shop):
 @pytest.mark.parametrize(
     "query",
     [
+        learning.fit_purchase_model,
+        learning.select_tree_settings,
         learning.predict_spend,
         learning.predict_purchase,
         learning.explain_spend,

@@ -1,6 +1,6 @@
 """A true forecast: models saved by one job predict, in another, the days after the data end."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -18,7 +18,10 @@ def train_models(
     settings: LearningSettings = LearningSettings(),
     horizon_days: int = HORIZON_DAYS,
 ) -> dict[str, str]:
-    """Fit both models to all households and save them in a new ``folder``; returns their paths."""
+    """Fit both models to all households and save them in a new ``folder``; returns their paths.
+
+    With less than one horizon of history this raises ``NothingToLearn``.
+    """
     training, learners = training_table(lines, horizon_days), both_learners(settings)
     paths = {learner.name: f"{folder}/{learner.name}" for learner in learners}
     map_concurrently(
@@ -35,7 +38,15 @@ def forecast(lines: DataFrame, model_paths: Mapping[str, str]) -> DataFrame:
     models = map_concurrently(
         lines.sparkSession, lambda learner: PipelineModel.load(model_paths[learner.name]), learners
     )
-    scored = current_features(lines)
-    for learner, model in zip(learners, models):
+    return _predictions(current_features(lines), models)
+
+
+def empty_forecast(lines: DataFrame) -> DataFrame:
+    """The columns of :func:`forecast` without any rows, for when no model could be trained."""
+    return _predictions(current_features(lines.limit(0)), [None, None])
+
+
+def _predictions(scored: DataFrame, models: Sequence[PipelineModel | None]) -> DataFrame:
+    for learner, model in zip(both_learners(LearningSettings()), models):
         scored = learner.predict(model, scored)
     return present(scored, "household_key", *FEATURES, "predicted_spend", "purchase_probability")

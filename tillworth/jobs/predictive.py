@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworth.models.boosting import Learner, both_learners
 from tillworth.models.ensembles import ATTRIBUTION_COLUMNS, feature_importance
-from tillworth.models.experiments import cross_validate, run_experiment
+from tillworth.models.experiments import Experiment, cross_validate, run_experiment
+from tillworth.models.export import export_trees
 from tillworth.operators import insights
 from tillworth.operators.categories import rank_categories
 from tillworth.operators.features import FEATURES, TARGETS, training_table
@@ -33,7 +34,7 @@ PREDICTION_COLUMNS = (
 
 @dataclass(frozen=True)
 class _Study:
-    predictions: DataFrame
+    experiment: Experiment
     tables: dict[str, DataFrame]
 
 
@@ -58,27 +59,31 @@ def predictive_tables(
     """The job's tables by name.
 
     ``predictions`` ranks every household by both models. ``revenue_uplift`` prices the assumed
-    lift, and ``top_categories`` ranks what the best households buy. Each model has, after the
-    prefix ``spend_`` or ``purchase_``, its ``setup``, ``cross_validation`` and ``metrics``, and
-    for the test households its ``attributions`` and ``feature_importance``.
+    lift, and ``top_categories`` ranks what the best households buy. ``model_trees`` holds both
+    validated models, for scoring again without training. Each model has, after the prefix
+    ``spend_`` or ``purchase_``, its ``setup``, ``cross_validation`` and ``metrics``, and for the
+    test households its ``attributions`` and ``feature_importance``.
     """
     spark = lines.sparkSession
     training = training_table(lines, campaign.horizon_days)
-    spend, purchase = map_concurrently(
+    studies = map_concurrently(
         spark, lambda learner: _study(learner, training), both_learners(learning)
     )
+    spend, purchase = (study.experiment for study in studies)
     best = insights.top_customers(spend.predictions, campaign.top_households)
-    ranked, categories = run_concurrently(
+    ranked, categories, trees = run_concurrently(
         spark,
         lambda: _rank(spend.predictions, purchase.predictions),
         lambda: rank_categories(lines, best),
+        lambda: export_trees(spark, {each.learner.name: each.model for each in (spend, purchase)}),
     )
     tables = {
         "predictions": present(ranked, *PREDICTION_COLUMNS),
         "revenue_uplift": present(insights.revenue_uplift(spend.predictions, campaign)),
         "top_categories": present(categories),
+        "model_trees": trees,
     }
-    return tables | spend.tables | purchase.tables
+    return tables | {name: table for study in studies for name, table in study.tables.items()}
 
 
 def _study(learner: Learner, training: DataFrame) -> _Study:
@@ -101,7 +106,7 @@ def _study(learner: Learner, training: DataFrame) -> _Study:
     for title, report in reports.items():
         log_table(f"{learner.name} model, {title}", report)
     tables = reports | {"attributions": attributions}
-    return _Study(experiment.predictions, {f"{learner.name}_{n}": t for n, t in tables.items()})
+    return _Study(experiment, {f"{learner.name}_{n}": t for n, t in tables.items()})
 
 
 def _rank(spend: DataFrame, purchase: DataFrame) -> DataFrame:

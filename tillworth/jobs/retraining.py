@@ -84,7 +84,10 @@ class ModelRegistry:
         as_of: datetime | None = None,
         horizon_days: int = HORIZON_DAYS,
     ) -> list[Entry]:
-        """Train on the lines loaded by ``as_of``, or on all; without a new load, do nothing."""
+        """Train on the lines loaded by ``as_of``, or on all.
+
+        Without a new load, or without training households, nothing is trained or logged.
+        """
         if as_of is not None:
             lines = lines.where(F.col("loaded_at") <= wall_clock(as_of))
         loaded_through, previous = latest_time(lines, "loaded_at"), self.latest_entries()
@@ -97,6 +100,9 @@ class ModelRegistry:
             return []
         training = training_table(lines, horizon_days)
         split = train_test_split(training, settings.train_share, settings.seed)
+        if split.where("is_train").isEmpty():
+            logger.warning("no household has over %d days of history to learn from", horizon_days)
+            return []
         entries = map_concurrently(
             self.spark,
             lambda each: self._contest(each, split, loaded_through, previous.get(each.name)),

@@ -4,8 +4,9 @@ Both are MLlib pipelines over the seven features, so a fitted model is saved and
 ``PipelineModel``. The household's key and the other target never enter a model.
 """
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -25,6 +26,10 @@ from tillworth.scratch import materialize
 from tillworth.settings import LearningSettings
 
 
+class NothingToLearn(ValueError):
+    """There are no training households, as with less than one horizon of history."""
+
+
 class Learner(ABC):
     """How one of the two models is split, fitted, applied and measured."""
 
@@ -37,6 +42,8 @@ class Learner(ABC):
     count_columns: Sequence[str]
     metric_columns: Sequence[str]
     loss_name: str
+    # The columns that ``predict`` adds, with their types.
+    outputs: Mapping[str, str]
 
     def __init__(self, settings: LearningSettings = LearningSettings()):
         self.settings = settings
@@ -45,10 +52,6 @@ class Learner(ABC):
     def split(self, households: DataFrame) -> DataFrame:
         """Add ``is_train``."""
 
-    @abstractmethod
-    def predict(self, model: PipelineModel, households: DataFrame) -> DataFrame:
-        """Add the model's outputs."""
-
     @abstractmethod
     def measure(self, predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The metrics of the predictions in each group."""
@@ -57,24 +60,41 @@ class Learner(ABC):
     def loss(self) -> Column:
         """One household's error, the mean of which decides between two models."""
 
+    @abstractmethod
+    def loss_by_trees(self, model: PipelineModel, households: DataFrame) -> list[float]:
+        """The training objective on ``households`` after the model's first 1, 2, ... trees."""
+
+    @abstractmethod
+    def _apply(self, model: PipelineModel, households: DataFrame) -> DataFrame:
+        """Add the ``outputs``."""
+
     @abstractmethod
     def _stages(self) -> list:
         """The stages that follow the assembly of column ``_features``, the trees last."""
 
     def fit(self, train: DataFrame) -> PipelineModel:
-        """Learn the target from all rows of ``train``.
-
-        MLlib refuses empty input. A single blank household then stands in for it, which gives a
-        model that expects no spend and no visit.
-        """
-        columns = ("household_key", *FEATURES, self.target)
+        """Learn the target from all rows of ``train``. Without any, raise ``NothingToLearn``."""
         count = train.count()
         if count == 0:
-            train = train.sparkSession.range(1).select([F.lit(0).alias(name) for name in columns])
-        train = lay_out_for_learning(train.select(*columns), count)
+            raise NothingToLearn(f"the {self.name} model has no training households")
+        return self.fit_laid_out(self.lay_out(train, count))
+
+    def lay_out(self, train: DataFrame, count: int, *further_columns: str) -> DataFrame:
+        """The ``count`` rows of ``train``, ready for any number of fits to all or part of them."""
+        rows = train.select("household_key", *FEATURES, self.target, *further_columns)
+        return lay_out_for_learning(rows, count, self.settings.rows_per_task)
+
+    def fit_laid_out(self, train: DataFrame) -> PipelineModel:
+        """Learn from some rows of :meth:`lay_out`."""
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
         return Pipeline(stages=[assembler, *self._stages()]).fit(train)
 
+    def predict(self, model: PipelineModel | None, households: DataFrame) -> DataFrame:
+        """Add the model's outputs; they are null where there was nothing to learn a model from."""
+        if model is None:
+            return households.withColumns({n: F.lit(None).cast(t) for n, t in self.outputs.items()})
+        return self._apply(model, households)
+
     def describe(self, split: DataFrame) -> DataFrame:
         """The one-row setup report."""
         return splits.experiment_summary(split, self.task, self.target, self.settings.seed)
@@ -99,11 +119,12 @@ class SpendLearner(Learner):
     count_columns = ("household_count", "actual_sales")
     metric_columns = metrics.REGRESSION_METRICS
     loss_name = "mae"
+    outputs = {"predicted_spend": "double"}
 
     def split(self, households: DataFrame) -> DataFrame:
         return splits.train_test_split(households, self.settings.train_share, self.settings.seed)
 
-    def predict(self, model: PipelineModel, households: DataFrame) -> DataFrame:
+    def _apply(self, model: PipelineModel, households: DataFrame) -> DataFrame:
         return model.transform(households).drop("_features", "_scaled")
 
     def measure(self, predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -113,6 +134,11 @@ class SpendLearner(Learner):
         # Squared errors would leave the verdict to a few shared cards.
         return F.abs(F.col(self.target) - F.col("predicted_spend"))
 
+    def loss_by_trees(self, model: PipelineModel, households: DataFrame) -> list[float]:
+        *preparation, trees = model.stages
+        prepared = PipelineModel(preparation).transform(households)
+        return [math.sqrt(error) for error in trees.evaluateEachIteration(prepared, "squared")]
+
     def _stages(self) -> list:
         # MLlib's gradient is twice the residual, so half the step gives the stated learning rate.
         trees = GBTRegressor(stepSize=self.settings.learning_rate / 2, **self._tree_options())
@@ -132,12 +158,18 @@ class PurchaseLearner(Learner):
     count_columns = ("household_count", "buyers")
     metric_columns = metrics.CLASSIFICATION_METRICS
     loss_name = "log_loss"
+    outputs = {
+        "log_odds": "double",
+        "purchase_probability": "double",
+        "no_purchase_probability": "double",
+        "predicted_flag": "int",
+    }
 
     def split(self, households: DataFrame) -> DataFrame:
         share, seed = self.settings.train_share, self.settings.seed
         return materialize(splits.stratified_split(households, self.target, share, seed))
 
-    def predict(self, model: PipelineModel, households: DataFrame) -> DataFrame:
+    def _apply(self, model: PipelineModel, households: DataFrame) -> DataFrame:
         probability = logistic(F.col("log_odds"))
         return (
             model.transform(households)
@@ -158,6 +190,12 @@ class PurchaseLearner(Learner):
     def loss(self) -> Column:
         return softplus(F.col("log_odds")) - F.col(self.target) * F.col("log_odds")
 
+    def loss_by_trees(self, model: PipelineModel, households: DataFrame) -> list[float]:
+        *preparation, trees = model.stages
+        prepared = PipelineModel(preparation).transform(households)
+        # MLlib reports the deviance, which is twice the log loss.
+        return [deviance / 2 for deviance in trees.evaluateEachIteration(prepared)]
+
     def _stages(self) -> list:
         trees = GBTClassifier(stepSize=self.settings.learning_rate, **self._tree_options())
         trees.setFeaturesCol("_features").setRawPredictionCol("_margins")

@@ -1,5 +1,7 @@
 """Training a learner on part of the households and testing it on the rest."""
 
+import logging
+from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.models.boosting import Learner
+from tillworth.models.boosting import Learner, NothingToLearn
 from tillworth.models.ensembles import shapley_attributions
 from tillworth.models.export import export_trees
 from tillworth.models.layout import fits_at_once
@@ -15,15 +17,20 @@ from tillworth.operators.splits import assign_folds
 from tillworth.scratch import materialize
 from tillworth.session import map_concurrently
 
+logger = logging.getLogger(__name__)
+
 TEST_FOLD = 0
 
 
 @dataclass(frozen=True)
 class Experiment:
-    """A model fitted to the training households, and its predictions for all households."""
+    """A model fitted to the training households, and its predictions for all households.
+
+    Without training households there is no model, and predictions are null.
+    """
 
     learner: Learner
-    model: PipelineModel
+    model: PipelineModel | None
     predictions: DataFrame
 
     def metrics(self) -> DataFrame:
@@ -45,14 +52,45 @@ class Validation:
     """A cross-validation report, and the model that learned from all folds."""
 
     report: DataFrame
-    model: PipelineModel
+    model: PipelineModel | None
+
+
+class Folds:
+    """A split with its training households dealt into folds, and laid out once for all fits."""
+
+    def __init__(self, learner: Learner, split: DataFrame):
+        settings = learner.settings
+        self._rows = materialize(assign_folds(split, settings.folds, learner.strata, settings.seed))
+        self.sizes = Counter(dict(self._rows.groupBy("fold").count().collect()))
+        self.train_rows = self.sizes.total() - self.sizes[TEST_FOLD]
+        self.fits_at_once = fits_at_once(split.sparkSession, self.train_rows)
+        self._train = learner.lay_out(self._rows.where("is_train"), self.train_rows, "fold")
+
+    def households_of(self, fold: int) -> DataFrame:
+        """The households that a fit without ``fold`` has never seen."""
+        return self._rows.where(F.col("fold") == fold)
+
+    def fit_without(self, fold: int, learner: Learner) -> PipelineModel | None:
+        """A model of the training households outside ``fold``; None if there are none."""
+        if self.train_rows == (0 if fold == TEST_FOLD else self.sizes[fold]):
+            return None
+        return learner.fit_laid_out(self._train.where(F.col("fold") != fold))
+
+
+def fit_on_training_side(learner: Learner, split: DataFrame) -> PipelineModel | None:
+    """A model of the households marked ``is_train``; None, with a warning, if there are none."""
+    try:
+        return learner.fit(split.where("is_train"))
+    except NothingToLearn as reason:
+        logger.warning("%s", reason)
+        return None
 
 
 def run_experiment(
     learner: Learner, split: DataFrame, model: PipelineModel | None = None
 ) -> Experiment:
     """Score every household with a ``model`` of those marked ``is_train``, fitted if not given."""
-    model = model or learner.fit(split.where("is_train"))
+    model = model or fit_on_training_side(learner, split)
     return Experiment(learner, model, materialize(learner.predict(model, split)))
 
 
@@ -60,18 +98,20 @@ def cross_validate(learner: Learner, split: DataFrame) -> Validation:
     """Metrics per fold of the training households, their ``mean`` and ``std``, and on ``test``.
 
     Each fold is predicted by a model of the other folds, and the test households by a model of all
-    folds. The fits run side by side as far as the cluster has room.
+    folds. The fits run side by side as far as the cluster has room. A fold that has no households,
+    or leaves none to learn from, has no metrics.
     """
-    spark, settings = split.sparkSession, learner.settings
-    folded = materialize(assign_folds(split, settings.folds, learner.strata, settings.seed))
+    spark, folded = split.sparkSession, Folds(learner, split)
 
-    def hold_out(fold: int) -> tuple[PipelineModel, DataFrame]:
-        model = learner.fit(folded.where(F.col("is_train") & (F.col("fold") != fold)))
-        return model, learner.predict(model, folded.where(F.col("fold") == fold))
+    def hold_out(fold: int) -> tuple[PipelineModel | None, DataFrame]:
+        model = folded.fit_without(fold, learner)
+        return model, learner.predict(model, folded.households_of(fold))
 
-    folds = range(settings.folds + 1)
-    models, predicted = zip(*map_concurrently(spark, hold_out, folds, fits_at_once(folded)))
+    folds = range(learner.settings.folds + 1)
+    models, predicted = zip(*map_concurrently(spark, hold_out, folds, folded.fits_at_once))
     measured = learner.measure(materialize(reduce(DataFrame.unionByName, predicted)), ["fold"])
+    fitted = F.col("fold").isin([fold for fold in folds if models[fold]])
+    measured = measured.withColumns({n: F.when(fitted, F.col(n)) for n in learner.metric_columns})
     # With very few households some folds are empty; they still get their row.
     every_fold = spark.range(len(folds), numPartitions=1).toDF("fold")
     per_fold = every_fold.join(measured, "fold", "left").fillna(0, list(learner.count_columns))

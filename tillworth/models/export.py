@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tillworth.operators.features import FEATURES
 from tillworth.reporting import small_table
 from tillworth.scratch import temporary_folder
+from tillworth.session import map_concurrently
 from tillworth.sources.warehouse import SCHEMAS
 
 # MLlib's classifier sums its leaves to half the log-odds.
 LOG_ODDS_PER_MARGIN = 2.0
 
 
-def export_trees(spark: SparkSession, models: Mapping[str, PipelineModel]) -> DataFrame:
+def export_trees(spark: SparkSession, models: Mapping[str, PipelineModel | None]) -> DataFrame:
     """A ``model_trees`` table whose leaves add up to each model's spend or log-odds."""
-    trees = [(name, nodes) for name, model in models.items() for nodes in _trees_of(spark, model)]
+    fitted = [(name, model) for name, model in models.items() if model is not None]
+    ensembles = map_concurrently(spark, lambda named: _trees_of(spark, named[1]), fitted)
+    trees = [(name, nodes) for (name, _), ensemble in zip(fitted, ensembles) for nodes in ensemble]
     rows = [(number, *tree) for number, tree in enumerate(trees)]
     return small_table(spark, rows, SCHEMAS["model_trees"]).coalesce(1)
 

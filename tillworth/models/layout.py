@@ -2,28 +2,27 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.scratch import materialize
+from tillworth.settings import ROWS_PER_TASK
 
-# A learner passes over its input many times, so tasks should be neither tiny nor huge.
-FEWEST_ROWS_PER_TASK = 10_000
-MOST_ROWS_PER_TASK = 1_000_000
+# What one core's share of memory caches with ease.
+CACHED_ROWS_PER_CORE = 1_000_000
 
 
-def lay_out_for_learning(households: DataFrame, count: int) -> DataFrame:
+def lay_out_for_learning(
+    households: DataFrame, count: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Spread ``count`` households over tasks by their key, in key order, and cut their lineage.
 
-    MLlib draws its samples by position. With a layout that follows from the keys, the same
-    households give the same samples whichever files they came from.
+    MLlib draws its samples by task and position. This layout follows from the keys and
+    ``rows_per_task`` alone, so the samples are the same on any cluster and from any files.
     """
-    cores = households.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(count / MOST_ROWS_PER_TASK), min(count // FEWEST_ROWS_PER_TASK, cores), 1)
-    spread = households.repartition(tasks, "household_key")
+    spread = households.repartition(max(math.ceil(count / rows_per_task), 1), "household_key")
     return materialize(spread.sortWithinPartitions("household_key"))
 
 
-def fits_at_once(households: DataFrame) -> int:
-    """How many learners the cluster can hold side by side; each caches its own copy of the rows."""
-    room = households.sparkSession.sparkContext.defaultParallelism * MOST_ROWS_PER_TASK
-    return max(room // max(households.count(), 1), 1)
+def fits_at_once(spark: SparkSession, count: int) -> int:
+    """How many learners of ``count`` rows the cluster can hold side by side; each caches a copy."""
+    return max(spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE // max(count, 1), 1)

@@ -1,23 +1,28 @@
-"""Training, validating and explaining the two boosted-tree models, at their compact size."""
+"""Training, validating and explaining the two boosted-tree models."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworth.jobs.forecast import forecast, train_models
+from tillworth.jobs.forecast import empty_forecast, forecast, train_models
 from tillworth.jobs.retraining import ModelRegistry
-from tillworth.models.boosting import Learner, PurchaseLearner, SpendLearner
+from tillworth.jobs.tuning import run_tuning_job
+from tillworth.models.boosting import Learner, NothingToLearn, PurchaseLearner, SpendLearner
 from tillworth.models.comparison import compare_methods, method_errors
 from tillworth.models.ensembles import feature_importance
-from tillworth.models.experiments import Experiment, cross_validate, run_experiment
+from tillworth.models.experiments import (
+    Experiment,
+    cross_validate,
+    fit_on_training_side,
+    run_experiment,
+)
 from tillworth.models.export import export_trees
 from tillworth.operators.features import PURCHASE_TARGET, SPEND_TARGET, training_table
 from tillworth.operators.insights import rank_by_purchase_probability, rank_by_spend
 from tillworth.operators.lines import latest_time
 from tillworth.reporting import log_table, present
 from tillworth.scratch import materialize, scratch_folder
-from tillworth.settings import COMPACT_TREES
 from tillworth.sources.warehouse import read_lines
 
 # The retraining schedule that is played through: quarterly, in days before the last load.
@@ -26,17 +31,17 @@ RETRAINING_SCHEDULE = (180, 90, 0)
 
 def fit_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained spend model as rows of ``model_trees``, ready for the nightly scoring."""
-    return _fitted_trees(SpendLearner(COMPACT_TREES), spark, data_dir)
+    return _fitted_trees(SpendLearner(), spark, data_dir)
 
 
 def fit_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained purchase model as rows of ``model_trees``, ready for the nightly scoring."""
-    return _fitted_trees(PurchaseLearner(COMPACT_TREES), spark, data_dir)
+    return _fitted_trees(PurchaseLearner(), spark, data_dir)
 
 
 def predict_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's predicted 90-day spend and its rank. The model's errors go to the log."""
-    experiment = _experiment(SpendLearner(COMPACT_TREES), spark, data_dir)
+    experiment = _experiment(SpendLearner(), spark, data_dir)
     log_table("spend model, metrics", experiment.metrics())
     ranked = rank_by_spend(experiment.predictions)
     return present(
@@ -46,7 +51,7 @@ def predict_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every household's chance to buy within 90 days and its rank. Metrics go to the log."""
-    experiment = _experiment(PurchaseLearner(COMPACT_TREES), spark, data_dir)
+    experiment = _experiment(PurchaseLearner(), spark, data_dir)
     log_table("purchase model, metrics", experiment.metrics())
     return rank_by_purchase_probability(experiment.predictions).select(
         "household_key",
@@ -61,36 +66,44 @@ def predict_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold cross-validation of the spend model, beside its result on the test households."""
-    learner = SpendLearner(COMPACT_TREES)
+    learner = SpendLearner()
     return cross_validate(learner, _split(learner, spark, data_dir)).report
 
 
 def cross_validate_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold cross-validation of the purchase model, with one share of buyers in every fold."""
-    learner = PurchaseLearner(COMPACT_TREES)
+    learner = PurchaseLearner()
     return cross_validate(learner, _split(learner, spark, data_dir)).report
 
 
+def select_tree_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers and depths of trees for both models, ranked by their cross-validated loss."""
+    return run_tuning_job(read_lines(spark, data_dir), scratch_folder(spark, "tuning"))
+
+
 def explain_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to each household's predicted spend."""
-    return _explain(_experiment(SpendLearner(COMPACT_TREES), spark, data_dir), "predicted_spend")
+    return _explain(_experiment(SpendLearner(), spark, data_dir), "predicted_spend")
 
 
 def explain_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to each household's log-odds of buying."""
-    experiment = _experiment(PurchaseLearner(COMPACT_TREES), spark, data_dir)
+    experiment = _experiment(PurchaseLearner(), spark, data_dir)
     return _explain(experiment, "purchase_probability")
 
 
 def forecast_next_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, then load them to predict the 90 days after the data end."""
     lines = read_lines(spark, data_dir)
-    return forecast(lines, train_models(lines, scratch_folder(spark, "models"), COMPACT_TREES))
+    try:
+        return forecast(lines, train_models(lines, scratch_folder(spark, "models")))
+    except NothingToLearn:
+        return empty_forecast(lines)
 
 
 def clv_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formula, probabilistic and learned forecasts beside real spend. Errors go to the log."""
-    comparison = materialize(compare_methods(read_lines(spark, data_dir), learning=COMPACT_TREES))
+    comparison = materialize(compare_methods(read_lines(spark, data_dir)))
     log_table("errors on the test households that all methods cover", method_errors(comparison))
     return present(comparison)
 
@@ -101,7 +114,7 @@ def scheduled_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = ModelRegistry(spark, scratch_folder(spark, "registry"))
     if last_load := latest_time(lines, "loaded_at"):
         for days_before in RETRAINING_SCHEDULE:
-            registry.retrain(lines, COMPACT_TREES, as_of=last_load - timedelta(days=days_before))
+            registry.retrain(lines, as_of=last_load - timedelta(days=days_before))
     return registry.log.read().drop("seed", "train_share", "path", "serving_path")
 
 
@@ -110,7 +123,7 @@ def _split(learner: Learner, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted_trees(learner: Learner, spark: SparkSession, data_dir: str) -> DataFrame:
-    model = learner.fit(_split(learner, spark, data_dir).where("is_train"))
+    model = fit_on_training_side(learner, _split(learner, spark, data_dir))
     return export_trees(spark, {learner.name: model})
 
 

@@ -84,3 +84,63 @@ ROLLING_TRAINING_SNAPSHOTS = " UNION ALL ".join(
     f"SELECT {cutoff} AS cutoff, * FROM ({training_table_at(cutoff)})"
     for cutoff in (f"({LAST_TS} - INTERVAL {days} DAY)" for days in (90, 180, 270, 360))
 )
+
+STORED_LOADS = """
+SELECT loaded_at, count(*) AS line_count, coalesce(sum(sales_value), 0)::DOUBLE AS sales_value,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM basket_lines GROUP BY ALL
+"""
+
+
+def _drift_values(cutoff: str, is_baseline: bool) -> str:
+    return f"""
+    SELECT {is_baseline} AS is_baseline, variable_name, value FROM (
+        SELECT {", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURES if "mean" not in name)},
+               coalesce((cents - (cents % valued + valued) % valued) // valued / 100, 0)
+                   AS sales_value_mean,
+               predicted_spend, log_odds AS purchase_log_odds
+        FROM ({scores_of(training_table_at(cutoff))}) JOIN (
+            SELECT household_key, (sum(sales_value) * 100)::HUGEINT AS cents,
+                   nullif(count(sales_value), 0) AS valued
+            FROM basket_lines WHERE ts < {cutoff} GROUP BY 1
+        ) USING (household_key)
+    ) UNPIVOT (value FOR variable_name IN (COLUMNS(*)))
+    """
+
+
+SCORING_DRIFT = f"""
+WITH sides AS MATERIALIZED (
+    {_drift_values(f"({LAST_TS} - INTERVAL 90 DAY)", True)}
+    UNION ALL {_drift_values(f"{_TOMORROW}::TIMESTAMP", False)}
+), gaps AS (
+    SELECT *, abs(count_if(is_baseline) OVER so_far / count_if(is_baseline) OVER everyone
+        - count_if(NOT is_baseline) OVER so_far / count_if(NOT is_baseline) OVER everyone) AS gap
+    FROM sides WINDOW everyone AS (PARTITION BY variable_name),
+                      so_far AS (PARTITION BY variable_name ORDER BY value)
+), variables AS (
+    SELECT variable_name, count(*) FILTER (is_baseline) AS baseline_count,
+           count(*) FILTER (NOT is_baseline) AS current_count,
+           avg(value) FILTER (is_baseline) AS baseline_mean,
+           avg(value) FILTER (NOT is_baseline) AS current_mean, max(gap) AS ks_distance,
+           list(value ORDER BY value) FILTER (is_baseline) AS ascending
+    FROM gaps GROUP BY 1 HAVING baseline_count > 0 AND current_count > 0
+), edges AS (
+    SELECT variable_name, list_distinct(list_select(
+        ascending, [(k * baseline_count + 9) // 10 FOR k IN range(1, 10)])) AS edges
+    FROM variables
+), binned AS (
+    SELECT variable_name, is_baseline, len([edge FOR edge IN edges IF edge < value]) AS bin
+    FROM sides JOIN edges USING (variable_name)
+    UNION ALL SELECT variable_name, NULL, unnest(range(len(edges) + 1)) FROM edges
+), shares AS (
+    SELECT variable_name, before / sum(before) OVER bins AS b, now / sum(now) OVER bins AS c
+    FROM (
+        SELECT variable_name, bin, count(*) FILTER (is_baseline) + 0.5 AS before,
+               count(*) FILTER (NOT is_baseline) + 0.5 AS now
+        FROM binned GROUP BY 1, 2
+    ) WINDOW bins AS (PARTITION BY variable_name)
+)
+SELECT * EXCLUDE (ascending) FROM variables
+JOIN (SELECT variable_name, sum((c - b) * ln(c / b)) AS psi FROM shares GROUP BY 1)
+USING (variable_name)
+"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.models import ensembles
-from tillworth.operators import categories, insights, metrics
-from tillworth.operators.features import SPEND_TARGET, TARGETS, training_table
+from tillworth.operators import categories, drift, insights, metrics
+from tillworth.operators.features import SPEND_TARGET, TARGETS, current_features, training_table
 from tillworth.reporting import present
 from tillworth.scratch import materialize
 from tillworth.sources.warehouse import LINE_COLUMNS, read_lines, read_table
@@ -85,6 +85,13 @@ def revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(insights.revenue_uplift(_scored(spark, data_dir)))
 
 
+def scoring_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far today's features and scores have moved from those at the training cutoff."""
+    today = current_features(read_lines(spark, data_dir))
+    current = ensembles.score_households(today, read_table(spark, data_dir, "model_trees"))
+    return drift.drift_report(_scored(spark, data_dir), current)
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training_table(read_lines(spark, data_dir))
     return ensembles.score_households(training, read_table(spark, data_dir, "model_trees"))

@@ -11,8 +11,6 @@ from pyspark.sql.types import DecimalType, StructType
 
 logger = logging.getLogger(__name__)
 
-LOGGED_ROWS = 50
-
 
 def present(rows: DataFrame, *columns: str) -> DataFrame:
     """Select ``columns``, or all, with money as doubles.
@@ -36,10 +34,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def log_table(title: str, summary: DataFrame) -> None:
-    """Write a summary of a few rows to the log."""
+    """Write all rows of a short summary to the log. If nobody listens, it is not computed."""
+    if not logger.isEnabledFor(logging.INFO):
+        return
     lines = [
         "  " + ", ".join(f"{name}={_spelled(value)}" for name, value in row.asDict().items())
-        for row in summary.take(LOGGED_ROWS)
+        for row in summary.collect()
     ]
     logger.info("%s:\n%s", title, "\n".join(lines) or "  no rows")
 

@@ -7,6 +7,7 @@ PROFIT_MARGIN = 0.15
 HORIZON_DAYS = 90
 TRAIN_SHARE = 0.8
 SEED = 123
+ROWS_PER_TASK = 100_000
 
 
 def _require_at_least(settings: object, **minimums: float) -> None:
@@ -49,27 +50,27 @@ class ProbabilisticSettings:
 
 @dataclass(frozen=True, kw_only=True)
 class LearningSettings:
-    """Size of a boosted-tree model, and how households are divided to train and test it."""
+    """Size of a boosted-tree model, and how households are divided to train and test it.
 
-    trees: int = 100
-    depth: int = 6
+    Seven features leave larger models little more to find; the tune command compares sizes.
+    Split points are sampled task by task, so ``rows_per_task`` shapes the model as the seed does.
+    """
+
+    trees: int = 10
+    depth: int = 4
     learning_rate: float = 0.3
     bins: int = 256
     train_share: float = TRAIN_SHARE
     folds: int = 10
     seed: int = SEED
+    rows_per_task: int = ROWS_PER_TASK
 
     def __post_init__(self):
-        _require_at_least(self, trees=1, depth=0, bins=2, folds=2)
+        _require_at_least(self, trees=1, depth=0, bins=2, folds=2, rows_per_task=1)
         if not 0 < self.train_share <= 1:
             raise ValueError("train_share must be above 0 and at most 1")
 
 
-# Each tree level is one pass over the households: 40 passes here, 600 with the defaults.
-# Seven features leave a larger model little more to find.
-COMPACT_TREES = LearningSettings(trees=10, depth=4)
-
-
 @dataclass(frozen=True, kw_only=True)
 class CampaignSettings:
     """The period to predict, the lift to price and the number of best households to look at."""
