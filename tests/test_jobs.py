@@ -12,6 +12,7 @@ from tillworth.cli import QUERIES, main
 from tillworth.jobs.history import PurchaseHistory
 from tillworth.jobs.ingest import ExportStore
 from tillworth.jobs.probabilistic import read_value_models
+from tillworth.jobs.rescoring import run_rescoring_job
 from tillworth.jobs.retraining import ModelRegistry
 from tillworth.models.valuation import discounted_clv
 from tillworth.operators.features import FEATURES, TARGETS
@@ -24,13 +25,13 @@ from tillworth.plans import (
     probabilistic_sql,
     streams_sql,
 )
-from tillworth.settings import COMPACT_TREES
+from tillworth.settings import LearningSettings
 from tillworth.sources.csv_lines import write_transactions
 from tillworth.sources.exports import HEADER
 from tillworth.sources.warehouse import read_lines
 from tillworth.streaming.forecast_tracking import ForecastTrackingStream
 
-STUMPS = replace(COMPACT_TREES, trees=3, depth=2)
+STUMPS = LearningSettings(trees=3, depth=2)
 
 
 def run(*words: str, **options) -> None:
@@ -64,7 +65,10 @@ def test_the_descriptive_job_replaces_its_tables_only(sample_dir, sample_csv, tm
     }.items():
         assert_matches_sql(written(name), sample_dir, sql)
     assert generous == pytest.approx(2 * written("population_clv").first().clv_churn_method)
-    assert written("profile").count() == 5 and (tmp_path / "notes.txt").exists()
+    columns = rows_of(written("profile").select("column_position", "column_name", "is_extra"))
+    header = enumerate([*HEADER.split(","), "loaded_at"], start=1)
+    assert columns == [(position, name, position == 6) for position, name in header]
+    assert (tmp_path / "notes.txt").exists()
 
 
 @pytest.mark.parametrize("job", ["descriptive", "probabilistic", "predictive"])
@@ -125,6 +129,38 @@ def test_the_predictive_job_writes_consistent_tables(sample_dir, sample_csv, tmp
     counts = written("top_categories").select("commodity_desc", "line_count")
     assert_same_rows(counts, run_sql(sample_dir, bought))
 
+    run("restate", warehouse=sample_dir, store=tmp_path)
+    for _ in range(2):
+        run("rescore", models=tmp_path, store=tmp_path, output=tmp_path)
+    rescored = written("rescored").toPandas().groupby("change_kind")
+    same, changed, new = map(rescored.get_group, ("same", "changed", "new"))
+    assert list(same.predicted_spend) == pytest.approx(list(same.job_spend))
+    assert list(same.purchase_probability) == pytest.approx(list(same.job_probability))
+    key = ["household_key", *FEATURES]
+    assert [len(rows.merge(predictions, on=key)) for rows in (same, changed)] == [len(same), 0]
+    assert new.job_spend.isna().all() and new.predicted_spend.notna().all()
+
+
+def test_a_month_of_history_gives_no_model(spark, small_shop, tmp_path, written):
+    march = small_shop.where("month(ts) = 3")
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    assert registry.retrain(march) == []
+    with pytest.raises(LookupError, match="no models"):
+        registry.serving_paths()
+
+    write_transactions(march, str(tmp_path / "csv"))
+    run("predictive", input=tmp_path / "csv", output=tmp_path, folds=2)
+    assert written("model_trees").isEmpty() and written("predictions").isEmpty()
+    with pytest.raises(LookupError, match="no households to learn from"):
+        run_rescoring_job(small_shop, str(tmp_path), str(tmp_path))
+
+
+def test_tuning_writes_the_winners_with_their_settings(sample_dir, tmp_path, written):
+    run("tune", warehouse=sample_dir, output=tmp_path, trees=2, depths=1)
+    sizes = written("model_trees").groupBy("model_name").count()
+    assert written("candidates").count() == 8
+    assert_same_rows(sizes, written("settings").select("model_name", "tree_count"))
+
 
 def test_all_three_jobs_take_text_keys(small_shop, tmp_path, written):
     keys = {key: F.concat(F.lit("K"), key) for key in ("household_key", "basket_id")}
@@ -183,12 +219,12 @@ def test_forecast_and_nightly_scores_can_use_the_models_in_service(sample_dir, t
 
 def test_the_maintenance_commands_fill_their_stores(spark, dirty_dir, tmp_path, written):
     run("ingest", warehouse=dirty_dir, store=tmp_path)
-    lines = ExportStore(spark, str(tmp_path)).lines.read()
+    lines = ExportStore(spark, str(tmp_path)).read()
     assert_matches_sql(lines, dirty_dir, streams_sql.INGESTED_RECORDS)
 
     run("restate", "--compact", warehouse=dirty_dir, store=tmp_path)
     history = PurchaseHistory(spark, str(tmp_path / "history"))
-    assert len(history.lines.commits()) == 1
+    assert all(len(table.commits()) == 1 for table in history.tables)
     assert_matches_sql(history.read(), dirty_dir, maintenance_sql.MERGED_HISTORY)
 
     run("score", warehouse=dirty_dir, store=tmp_path, as_of="2024-06-01")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, configured
-from tillworth.operators.joins import BROADCAST_BYTES_SETTING, lookup_join, selective_join
+from tillworth.operators.joins import BROADCAST_BYTES_SETTING, lookup_join
 from tillworth.operators.ranking import with_rank, with_running_total
 from tillworth.reporting import small_table
 
@@ -61,14 +61,10 @@ def test_ranking_spreads_a_value_that_every_row_has(spark, as_if_large):
     assert largest_partition_share(with_rank(tied, "rank", ["value", "id"])) < 0.2
 
 
-@pytest.mark.parametrize(
-    "join, limit",
-    [(lookup_join, "100000"), (lookup_join, "0"), (selective_join, "60")],
-    ids=["broadcast", "salted", "filtered"],
-)
+@pytest.mark.parametrize("limit", ["100000", "0"], ids=["broadcast", "salted"])
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_every_way_to_join_equals_a_plain_join(spark, as_if_large, how, nulls_match, join, limit):
+def test_every_way_to_join_equals_a_plain_join(spark, as_if_large, how, nulls_match, limit):
     key = F.expr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id % 50 END")
     rows = spark.range(400, numPartitions=8).withColumn("key", key)
     names = [(None, "nobody"), *[(number, str(number)) for number in range(0, 60, 3)]]
@@ -76,16 +72,8 @@ def test_every_way_to_join_equals_a_plain_join(spark, as_if_large, how, nulls_ma
     same_key = rows.key.eqNullSafe(lookup.key) if nulls_match else rows.key == lookup.key
     expected = rows.join(lookup, same_key, how).drop(lookup.key)
     with configured(spark, {BROADCAST_BYTES_SETTING: limit}):
-        assert_same_rows(join(rows, lookup, ["key"], how, nulls_match=nulls_match), expected)
-
-
-def test_a_selective_join_leaves_nearly_all_unmatched_rows_where_they_are(spark, as_if_large):
-    rows = spark.range(200_000, numPartitions=1).selectExpr("id AS key")
-    lookup = spark.range(0, 200_000, 100).selectExpr("id AS key", "id AS payload")
-    with configured(spark, {BROADCAST_BYTES_SETTING: "6400"}):
-        joined = selective_join(rows, lookup, ["key"], "left")
-    assert joined.agg(F.count("*"), F.count("payload")).first() == (200_000, 2_000)
-    assert largest_partition_share(joined) > 0.98
+        joined = lookup_join(rows, lookup, ["key"], how, nulls_match=nulls_match)
+    assert_same_rows(joined, expected)
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])

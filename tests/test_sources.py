@@ -79,6 +79,20 @@ def test_files_without_records_give_no_lines(spark, tmp_path, text):
     assert staged_rows(spark, tmp_path) == []
 
 
+@pytest.mark.parametrize("form", [CsvFormat(), CsvFormat(mixed_headers=True)])
+def test_files_in_subfolders_are_read(spark, tmp_path, form):
+    (tmp_path / "2024").mkdir()
+    for key, name in enumerate(("a.csv", "2024/b.csv")):
+        (tmp_path / name).write_text(f"{HEADER}\n{key},,,,\n")
+    assert rows_of(read_transactions(spark, str(tmp_path), form)[["household_key"]]) == [(0,), (1,)]
+
+
+def test_amounts_are_rounded_only_on_request(spark, tmp_path):
+    for text, form in (("1.2400", CsvFormat()), ("1.239", CsvFormat(round_to_cents=True))):
+        (tmp_path / "lines.csv").write_text(f"{HEADER}\n,,,,{text}\n")
+        assert read_transactions(spark, str(tmp_path), form).first().sales_value == Decimal("1.24")
+
+
 def test_times_may_have_a_format_of_their_own(spark, tmp_path):
     (tmp_path / "lines.csv").write_text(f"{HEADER}\n1,2,10/03/2024 02:30,MILK,1\n1,2,,MILK,1\n")
     lines = read_transactions(spark, str(tmp_path), CsvFormat(time_format="dd/MM/yyyy HH:mm"))
@@ -94,6 +108,8 @@ def test_times_may_have_a_format_of_their_own(spark, tmp_path):
         ("1,2,2024-01-01T10:00:00+02:00,MILK,1.00", "malformed timestamp"),
         ("HH1,2,2024-01-01,MILK,1.00", "malformed household_key: HH1"),
         ("1,2,2024-01-01,MILK,free", "malformed sales_value: free"),
+        ("1,2,2024-01-01,MILK,1.239", "fraction of a cent: 1.239"),
+        ("1,2,2024-01-01,MILK,4e-3", "fraction of a cent"),
         ("1,2,2024-01-01,MILK", "MALFORMED_RECORD"),
         ("1,2,2024-01-01,MILK,1,00", "MALFORMED_RECORD"),
     ],
@@ -127,9 +143,23 @@ def test_lines_of_export_files_are_numbered_across_tasks(spark, tmp_path, as_if_
     (tmp_path / "again").mkdir()
     for folder in (tmp_path, tmp_path / "again"):
         (folder / "north.csv").write_text("\r\n".join(texts))
-    expected = [("north.csv", number, text) for number, text in enumerate(texts, start=1)]
+    names = ("north.csv", "again/north.csv")
+    expected = [(name, *numbered) for name in names for numbered in enumerate(texts, start=1)]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        assert_same_rows(read_export_files(spark, str(tmp_path)), expected * 2)
+        assert_same_rows(read_export_files(spark, str(tmp_path)), expected)
+
+
+def test_export_files_are_named_by_their_path_below_the_input(spark, tmp_path):
+    file = tmp_path / "in box" / "monday" / "süd 1+1" / "100%.csv"
+    file.parent.mkdir(parents=True)
+    file.write_text("text")
+    for path, delivery_folders, name in (
+        (f"{tmp_path}/in box/", 0, "monday/süd 1+1/100%.csv"),
+        (f"file://{tmp_path}/in box", 1, "süd 1+1/100%.csv"),
+        (f"{tmp_path}/in box/*/s*", 0, "monday/süd 1+1/100%.csv"),
+        (str(file), 0, "100%.csv"),
+    ):
+        assert read_export_files(spark, path, delivery_folders).first().file_name == name
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

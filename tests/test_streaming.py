@@ -23,7 +23,8 @@ from tillworth.models.ensembles import score_households
 from tillworth.operators.features import training_table
 from tillworth.plans import descriptive_sql, probabilistic_sql, streams_sql
 from tillworth.reporting import small_table
-from tillworth.sources.streams import replayed_table
+from tillworth.sources.exports import read_export_files
+from tillworth.sources.streams import replayed_table, watch_folder
 from tillworth.sources.warehouse import read_lines, read_table
 from tillworth.streaming.base import TableStream
 from tillworth.streaming.customer_summary import CustomerSummaryStream
@@ -87,7 +88,8 @@ def test_stops_before_and_after_every_write_change_nothing(spark, dirty_dir, tmp
 
 
 def test_an_export_file_that_comes_again_adds_only_its_new_lines(spark, tmp_path):
-    job, landing = ExportFileStream(spark, str(tmp_path / "store")), tmp_path / "landing"
+    job = ExportFileStream(spark, str(tmp_path / "store"), delivery_folders=1)
+    landing = tmp_path / "landing"
     for delivery, count_so_far in (("monday", 300), ("tuesday", 300), ("friday", 500)):
         (landing / delivery).mkdir(parents=True)
         records = [f"{number},1,2024-01-01,MILK,1.00" for number in range(1, count_so_far + 1)]
@@ -97,6 +99,17 @@ def test_an_export_file_that_comes_again_adds_only_its_new_lines(spark, tmp_path
         assert_same_rows(lines, [(number, number) for number in range(1, count_so_far + 1)])
 
 
+def test_export_files_of_one_name_in_two_folders_are_both_loaded(spark, tmp_path):
+    job, landing = ExportFileStream(spark, str(tmp_path / "store")), tmp_path / "landing"
+    for outlet, keys in (("north", (1, 2)), ("south", (3, 4, 5))):
+        (landing / outlet).mkdir(parents=True)
+        (landing / outlet / "2024-01.csv").write_text("\n".join(f"{key},,,," for key in keys))
+        job.catch_up(job.watch(str(landing)))
+    job.store.load(read_export_files(spark, str(landing)))
+    assert_same_rows(job.result().select("household_key"), [(key,) for key in range(1, 6)])
+    assert job.store.quarantine.read().isEmpty()
+
+
 def test_alerts_are_raised_closed_split_and_withdrawn(spark, tmp_path):
     inbox = Inbox(LapseAlertStream(spark, str(tmp_path / "store")), tmp_path)
     story = [
@@ -138,6 +151,8 @@ def test_filled_tables_without_their_checkpoint_are_refused(spark, small_shop, t
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     job = MonthlySalesStream(spark, str(tmp_path / "store"))
     folder = Inbox(job, tmp_path).folder
+    with pytest.raises(ValueError, match="in its session"):
+        job.start(watch_folder(spark, str(folder), job.source_table))
     running = job.start(job.watch(str(folder)), every="1 second")
     try:
         for number in (1, 2):
@@ -148,6 +163,7 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
             assert job.result().first().line_count == number
     finally:
         running.stop()
+    assert running.recentProgress[-1].stateOperators[0].numShufflePartitions == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -165,12 +181,12 @@ def test_tracking_needs_a_forecast(spark, tmp_path):
         Inbox(ForecastTrackingStream(spark, str(tmp_path / "store")), tmp_path).deliver([])
 
 
-@pytest.mark.parametrize("files", [1, 20])
-def test_a_replay_delivers_every_row_once_in_three_batches(spark, sample_dir, tmp_path, files):
+@pytest.mark.parametrize("files, limit, batches", [(1, 2**30, 3), (20, 2**30, 3), (5, 1000, 5)])
+def test_a_replay_delivers_every_row_once(spark, sample_dir, tmp_path, files, limit, batches):
     lines, sizes = read_lines(spark, sample_dir), []
     lines.repartition(files).write.parquet(str(tmp_path / "basket_lines.parquet"))
-    with replayed_table(spark, str(tmp_path), "basket_lines") as stream:
+    with replayed_table(spark, str(tmp_path), "basket_lines", bytes_per_batch=limit) as stream:
         writer = stream.writeStream.trigger(availableNow=True)
         counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
         counting.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == lines.count()
+    assert len(sizes) == batches and sum(sizes) == lines.count()

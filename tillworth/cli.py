@@ -15,10 +15,13 @@ from tillworth.jobs.history import PurchaseHistory
 from tillworth.jobs.ingest import ExportStore
 from tillworth.jobs.predictive import run_predictive_job
 from tillworth.jobs.probabilistic import run_probabilistic_job
+from tillworth.jobs.rescoring import run_rescoring_job
 from tillworth.jobs.retraining import ModelRegistry
 from tillworth.jobs.scoring import store_scores, store_training_snapshots
 from tillworth.jobs.summary import SummaryStore
+from tillworth.jobs.tuning import run_tuning_job
 from tillworth.models.ensembles import score_households
+from tillworth.models.selection import DEPTHS, TREE_COUNTS
 from tillworth.operators.features import current_features
 from tillworth.operators.periods import training_cutoffs
 from tillworth.plans import (
@@ -74,6 +77,7 @@ _FOLDERS = {
     "input": "folder of the files to read",
     "output": "folder whose result tables are written or replaced",
     "warehouse": "folder of the warehouse's Parquet tables",
+    "models": "the output folder of a run of predictive",
     "store": "folder in which the job keeps its tables from run to run",
 }
 
@@ -100,23 +104,34 @@ def _predictive(spark: SparkSession, args: Namespace) -> None:
     run_predictive_job(spark, args.input, args.output, *_settings(args))
 
 
+def _rescore(spark: SparkSession, args: Namespace) -> None:
+    """Score the history that restate keeps with the models that predictive has written."""
+    history = PurchaseHistory(spark, f"{args.store}/history").read()
+    run_rescoring_job(history, args.models, args.output)
+
+
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Compare numbers and depths of trees by cross-validation, and write the best models."""
+    run_tuning_job(read_lines(spark, args.warehouse), args.output, args.trees, args.depths)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the raw exports that are new, and quarantine their broken records."""
     store = ExportStore(spark, args.store)
     if args.input:
-        store.load(read_export_files(spark, args.input))
+        store.load(read_export_files(spark, args.input, args.delivery_folders))
     else:
         store.load(read_table(spark, args.warehouse, "export_rows"))
     _compact_if_asked(args, store.tables)
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
-    """Merge restated baskets into the history and household summary that the first run stores."""
+    """Add new loads and restated baskets to the stored history and household summary."""
     for store in (
         PurchaseHistory(spark, f"{args.store}/history"),
         SummaryStore(spark, f"{args.store}/summary"),
     ):
-        store.initialize(read_lines(spark, args.warehouse))
+        store.append_loads(read_lines(spark, args.warehouse))
         store.restate(read_table(spark, args.warehouse, "restated_lines"))
         _compact_if_asked(args, store.tables)
 
@@ -155,7 +170,8 @@ def _fix_forecast(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that land in a folder."""
-    job = STREAMS[args.name](spark, args.store)
+    options = [args.delivery_folders] if STREAMS[args.name] is ExportFileStream else []
+    job = STREAMS[args.name](spark, args.store, *options)
     job.start(job.watch(args.input, args.files_per_batch), args.every).awaitTermination()
     _compact_if_asked(args, job.tables)
     job.result().show()
@@ -189,6 +205,11 @@ def _build_parser() -> ArgumentParser:
     command("descriptive", _descriptive, from_csv, FormulaSettings, CsvFormat)
     command("probabilistic", _probabilistic, from_csv, ProbabilisticSettings, CsvFormat)
     command("predictive", _predictive, from_csv, LearningSettings, CampaignSettings, CsvFormat)
+    command("rescore", _rescore, ("models", "store", "output"))
+
+    tune = command("tune", _tune, ("warehouse", "output"))
+    for flag, sizes in (("--trees", TREE_COUNTS), ("--depths", DEPTHS)):
+        tune.add_argument(flag, type=int, nargs="+", default=sizes, help=f"default: {sizes}")
 
     ingest = command("ingest", _ingest, ("store",))
     exports = ingest.add_mutually_exclusive_group(required=True)
@@ -217,6 +238,9 @@ def _build_parser() -> ArgumentParser:
 
     for options in (score, fixed):
         options.add_argument("--registry", help="the store of retrain; default: supplied trees")
+    for options in (ingest, stream):
+        meaning = "folder levels below the input that name a delivery of export files, not a file"
+        options.add_argument("--delivery-folders", type=int, default=0, help=meaning)
     for options in (ingest, restate, stream):
         options.add_argument("--compact", action="store_true", help="then compact the tables")
 

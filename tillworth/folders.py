@@ -1,9 +1,16 @@
 """Looking into folders on any file system that Spark can reach."""
 
+from typing import NamedTuple
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -18,6 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def folder_size(spark: SparkSession, path: str) -> Size:
+    """All that lies at or below ``path``."""
+    file_system, location = locate(spark, path)
+    content = file_system.getContentSummary(location)
+    return Size(content.getFileCount(), content.getLength())
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that system knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

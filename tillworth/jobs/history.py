@@ -1,69 +1,88 @@
-"""The stored purchase history, into which corrected and missed baskets are merged."""
+"""The stored purchase history: loads are added to it, and corrected baskets merged into it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworth.functions.money import MONEY_TOTAL, total
 from tillworth.operators.customers import BASKET_KEY
-from tillworth.operators.joins import lookup_join, selective_join
-from tillworth.operators.lines import having
+from tillworth.operators.joins import lookup_join
+from tillworth.operators.lines import having, latest_time, loads_after
 from tillworth.scratch import materialize
 from tillworth.session import run_concurrently
-from tillworth.sources.tables import UpsertTable
+from tillworth.sources.tables import StoredTable, UpsertTable
 from tillworth.sources.warehouse import LOADED_LINE_SCHEMA
 
+_LOADS = (
+    f"loaded_at timestamp_ntz, line_count bigint, sales_value {MONEY_TOTAL}, "
+    "first_ts timestamp_ntz, last_ts timestamp_ntz, run_number int"
+)
+
 
 class PurchaseHistory:
-    """The table ``lines``, replaced basket by basket, and a ``quarantine`` kept by load.
+    """The ``lines`` as loaded, a record of those ``loads``, and the ``restated`` baskets.
 
     The restated rows of a basket that share a ``loaded_at`` are one version of it. Any version
-    replaces the lines first loaded, and a later version replaces an earlier one, so deliveries may
-    come in any order and any number of times, as long as each holds whole loads.
+    replaces the basket's ordinary lines, and a later version replaces an earlier one, so deliveries
+    may come in any order and any number of times, as long as each holds whole loads. Corrections
+    are kept apart, so storing them neither reads nor rewrites the lines.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        marked = f"{LOADED_LINE_SCHEMA}, restated boolean"
-        self.lines = UpsertTable(spark, f"{folder}/lines", marked, BASKET_KEY, unique=False)
-        self.quarantine = UpsertTable(
-            spark, f"{folder}/quarantine", LOADED_LINE_SCHEMA, ["loaded_at"], unique=False
-        )
-        self.tables = [self.lines, self.quarantine]
+        self.spark, schema = spark, LOADED_LINE_SCHEMA
+        self.lines = StoredTable(spark, f"{folder}/lines", schema)
+        self.loads = StoredTable(spark, f"{folder}/loads", _LOADS)
+        self.restated = UpsertTable(spark, f"{folder}/restated", schema, BASKET_KEY)
+        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", schema, ["loaded_at"])
+        self.tables = [self.lines, self.loads, self.restated, self.quarantine]
 
-    def initialize(self, lines: DataFrame) -> None:
-        """Store the history as first loaded, unless that has been done."""
-        if not self.lines.commits():
-            self.lines.upsert(lines.withColumn("restated", F.lit(False)))
+    def append_loads(self, lines: DataFrame) -> None:
+        """Store the loads after the last stored one. Loads must arrive whole and in order."""
+        self._record_last_run()
+        new = loads_after(lines, latest_time(self.loads.read(), "loaded_at"))
+        if not self.lines.commits() or not new.isEmpty():
+            self.lines.append(new)
+            self._record_last_run()
 
     def restate(self, restated_lines: DataFrame) -> None:
-        """Replace or add whole baskets. Rows that name no basket go to the quarantine."""
+        """Replace or add whole baskets. Rows that name no basket go to the ``quarantine``."""
         if not self.lines.commits():
             raise RuntimeError(f"{self.lines.path} has not been initialized")
         nameless = restated_lines.where(F.isnull("household_key") | F.isnull("basket_id"))
         run_concurrently(
             self.spark,
             lambda: self.quarantine.upsert(nameless),
-            lambda: self.lines.upsert(self._newer_versions(having(restated_lines, *BASKET_KEY))),
+            lambda: self.restated.upsert(self._newer_versions(having(restated_lines, *BASKET_KEY))),
         )
 
     def read(self) -> DataFrame:
-        """The current history, one row per line."""
-        return self.lines.read().drop("restated")
+        """The current history, one row per line, from one scan of the lines."""
+        replaced = materialize(self.restated.scan().select(*BASKET_KEY).distinct())
+        untouched = lookup_join(self.lines.read(), replaced, BASKET_KEY, "anti", skewed=False)
+        return untouched.unionByName(self.restated.read())
+
+    def _record_last_run(self) -> None:
+        """Describe the loads that were written last, unless that has been done."""
+        version = self.lines.version()
+        if version is not None and not self.loads.has_batch(version):
+            loads = self.lines.last_written().groupBy("loaded_at")
+            described = loads.agg(
+                F.count("*").alias("line_count"),
+                total("sales_value").alias("sales_value"),
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+                F.lit(version + 1).alias("run_number"),
+            )
+            self.loads.append(described, batch_id=version)
 
     def _newer_versions(self, restated: DataFrame) -> DataFrame:
         """The lines of each basket's latest version, unless that or a later one is stored."""
-        offered = materialize(
-            restated.groupBy(*BASKET_KEY).agg(F.max("loaded_at").alias("loaded_at"))
-        )
-        earlier = self.lines.scan().where("restated")
-        applied = (
-            selective_join(earlier, offered.select(*BASKET_KEY), BASKET_KEY, "semi")
-            .groupBy(*BASKET_KEY)
-            .agg(F.max("loaded_at").alias("applied_at"))
-        )
+        version = [*BASKET_KEY, "loaded_at"]
+        applied = self.restated.scan().select(*BASKET_KEY, F.col("loaded_at").alias("applied_at"))
         newer = (
-            offered.join(applied, list(BASKET_KEY), "left")
+            restated.select(version)
+            .unionByName(applied, allowMissingColumns=True)
+            .groupBy(*BASKET_KEY)
+            .agg(F.max("loaded_at").alias("loaded_at"), F.max("applied_at").alias("applied_at"))
             .where(F.isnull("applied_at") | (F.col("loaded_at") > F.col("applied_at")))
-            .drop("applied_at")
         )
-        chosen = lookup_join(restated, materialize(newer), [*BASKET_KEY, "loaded_at"], "semi")
-        return chosen.withColumn("restated", F.lit(True))
+        return lookup_join(restated, materialize(newer.select(version)), version, "semi")

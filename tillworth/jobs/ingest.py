@@ -1,6 +1,6 @@
 """Loading raw CSV exports into a typed table, with broken records in quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworth.scratch import materialize
@@ -9,31 +9,49 @@ from tillworth.sources.exports import ACCEPTED, FAULTS, RECORD_KEY, classify_rec
 from tillworth.sources.tables import StoredTable
 from tillworth.sources.warehouse import LINE_SCHEMA
 
-_LINES = f"file_name string, line_no bigint, {LINE_SCHEMA}"
-_QUARANTINE = "file_name string, line_no bigint, raw_text string, reason string"
+CONFLICT = "conflict"
+
+_RECORD = (*RECORD_KEY, "text_hash")
+_LINES = f"file_name string, line_no bigint, {LINE_SCHEMA}, text_hash bigint"
+_QUARANTINE = "file_name string, line_no bigint, raw_text string, reason string, text_hash bigint"
 
 
 class ExportStore:
     """The tables ``lines`` and ``quarantine`` under one folder.
 
-    Each takes a record only if it lacks that file and position. A file delivered again therefore
-    adds nothing, and a load that stopped between the two tables is completed by running it again.
+    A record is stored once per file, position and text. A file delivered again therefore adds
+    nothing, and a load that stopped between the two tables is completed by running it again. A
+    valid record whose position already holds another valid one is quarantined as a conflict.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.lines = StoredTable(spark, f"{folder}/lines", _LINES, RECORD_KEY)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINE, RECORD_KEY)
+        self.lines = StoredTable(spark, f"{folder}/lines", _LINES, RECORD_KEY, searched=True)
+        self.quarantine = StoredTable(
+            spark, f"{folder}/quarantine", _QUARANTINE, _RECORD, searched=True
+        )
         self.tables = [self.lines, self.quarantine]
 
     def load(self, export_rows: DataFrame) -> None:
         """Parse the rows once and store what is new among them."""
         once = export_rows.select(*RECORD_KEY, "raw_text").distinct()
-        records = materialize(classify_records(once))
-        accepted = records.where(F.col("status") == ACCEPTED)
-        broken = records.where(F.col("status").isin(*FAULTS)).withColumnRenamed("status", "reason")
+        parsed = classify_records(once).withColumn("text_hash", F.xxhash64("raw_text"))
+        valid = F.col("status") == ACCEPTED
+        first_valid = F.min(F.when(valid, F.col("text_hash"))).over(Window.partitionBy(*RECORD_KEY))
+        displaced = valid & (F.col("text_hash") != F.coalesce("stored.text_hash", first_valid))
+        judged = self.lines.with_stored(parsed).withColumns(
+            {
+                "reason": F.when(displaced, CONFLICT).otherwise(F.col("status")),
+                "is_new": F.isnull("stored"),
+            }
+        )
+        records, reason = materialize(judged.drop("stored", "status")), F.col("reason")
         run_concurrently(
             self.spark,
-            lambda: self.lines.append_new(accepted),
-            lambda: self.quarantine.append_new(broken),
+            lambda: self.lines.append(records.where(F.col("is_new") & (reason == ACCEPTED))),
+            lambda: self.quarantine.append_new(records.where(reason.isin(*FAULTS, CONFLICT))),
         )
+
+    def read(self) -> DataFrame:
+        """The valid records as purchase lines, with their file and position."""
+        return self.lines.read().drop("text_hash")

@@ -1,5 +1,7 @@
 """A stored per-household summary that follows new lines and restated baskets."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from tillworth.operators.customers import (
     household_figures,
     with_summary_columns,
 )
-from tillworth.operators.lines import having
+from tillworth.operators.lines import having, latest_time, loads_after
 from tillworth.reporting import present
 from tillworth.scratch import materialize
-from tillworth.sources.tables import UpsertTable
+from tillworth.sources.tables import NO_BATCH, UpsertTable
 
 # The last three columns hold what the row replaced; was_total is null for a new basket.
 _BASKETS = (
@@ -38,18 +40,27 @@ class SummaryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.baskets = UpsertTable(spark, f"{folder}/baskets", _BASKETS, BASKET_KEY)
-        self.households = UpsertTable(spark, f"{folder}/households", _HOUSEHOLDS, ["household_key"])
+        self.baskets = UpsertTable(spark, f"{folder}/baskets", _BASKETS, BASKET_KEY, searched=True)
+        self.households = UpsertTable(
+            spark, f"{folder}/households", _HOUSEHOLDS, ["household_key"], searched=True
+        )
         self.tables = [self.baskets, self.households]
 
-    def initialize(self, lines: DataFrame) -> None:
-        """Summarise the history as first loaded, unless that has been done."""
-        if not self.baskets.commits():
-            self.add_lines(lines)
+    def append_loads(self, lines: DataFrame) -> None:
+        """Add the loads after the last added one. Loads must arrive whole and in order.
+
+        The time of a run's last load serves as its batch number, so a store that is fed this way
+        cannot also be fed by a stream.
+        """
+        tick, done = datetime.resolution, self.baskets.last_batch()
+        new = loads_after(lines, None if done == NO_BATCH else datetime.min + done * tick)
+        last_load = latest_time(new, "loaded_at")
+        if last_load or not self.baskets.commits():
+            self.add_lines(new, last_load and (last_load - datetime.min) // tick)
         self._follow_baskets()
 
     def add_lines(self, lines: DataFrame, batch_id: int | None = None) -> None:
-        """Add lines to their baskets, whether or not those are known yet."""
+        """Add lines to their baskets, known or new. A restated basket is whole and takes none."""
         sales = F.col("total_sales_basket") + F.zeroifnull("stored.total_sales_basket")
         grown = self.baskets.with_stored(basket_spans(lines)).withColumns(
             {
@@ -59,7 +70,7 @@ class SummaryStore:
                 "restated_at": F.col("stored.restated_at"),
             }
         )
-        self._store(grown, batch_id)
+        self._store(grown.where("restated_at IS NULL"), batch_id)
 
     def restate(self, restated_lines: DataFrame) -> None:
         """Replace or add whole baskets. The version loaded last wins, in any order of delivery."""

@@ -12,11 +12,6 @@ from tillworth.session import shuffle_partitions
 BROADCAST_BYTES_SETTING = "spark.tillworth.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 PIECES_PER_PARTITION = 4
-# A key sets one bit in each 64-bit word of one block of a Bloom filter.
-BLOOM_WORDS = 4
-BLOOM_BLOCK_BYTES = 64
-# For lookups beyond this many times the broadcast limit, the filter would let most rows through.
-BLOOM_REACH = 100
 
 
 def lookup_join(
@@ -34,8 +29,9 @@ def lookup_join(
     For inner and left joins ``lookup`` has one row per key. It is measured first, unless
     ``lookup_bytes`` gives its :func:`broadcast_size`, so it should be cheap to read twice. A small
     lookup is broadcast and ``rows`` are not shuffled at all. Otherwise the join is shuffled and
-    hot keys are salted; ``skewed=False`` spares the search for them where there can be none.
-    Salting reads every column of ``rows``, so select the ones needed beforehand.
+    hot keys are salted. Salting reads ``rows`` twice and hashes every column, so select the ones
+    needed beforehand. With ``skewed=False`` they are read once, and any skew is left to Spark's
+    adaptive execution.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
@@ -45,6 +41,18 @@ def lookup_join(
         return _join(rows, F.broadcast(lookup), on, how, nulls_match)
     if not skewed:
         return _join(rows, lookup, on, how, nulls_match)
+    return salted_join(rows, lookup, on, how, nulls_match=nulls_match)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """The shuffled form of :func:`lookup_join`, for a lookup that is not worth measuring."""
     if how in ("semi", "anti"):
         lookup = lookup.select(*on).distinct()
 
@@ -64,32 +72,6 @@ def lookup_join(
     return _join(*sides, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
-def selective_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str,
-    *,
-    lookup_bytes: int | None = None,
-    **options: bool,
-) -> DataFrame:
-    """A :func:`lookup_join` for when few ``rows`` have a match, as with a table and one batch.
-
-    A lookup that is too large to broadcast is first condensed into a Bloom filter that is not. Only
-    the rows that pass the filter are shuffled; the others certainly have no match.
-    """
-    if lookup_bytes is None:
-        lookup_bytes = lookup.agg(broadcast_size(lookup)).first()[0]
-    limit = _broadcast_limit(rows)
-    if not limit < lookup_bytes <= BLOOM_REACH * limit:
-        return lookup_join(rows, lookup, on, how, lookup_bytes=lookup_bytes, **options)
-    candidates, others = _split_by_bloom_filter(rows, lookup, on, limit // BLOOM_BLOCK_BYTES + 1)
-    joined = lookup_join(candidates, lookup, on, how, lookup_bytes=lookup_bytes, **options)
-    if how in ("left", "anti"):
-        return joined.unionByName(others, allowMissingColumns=True)
-    return joined
-
-
 def broadcast_size(rows: DataFrame) -> Column:
     """Aggregate: the bytes that ``rows`` take in a hash table. Arrays are their only nesting."""
     sizes = [_value_bytes(F.col(field.name), field.dataType) for field in rows.schema]
@@ -112,24 +94,6 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _split_by_bloom_filter(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], blocks: int
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be in ``lookup``, and the rest. ``blocks`` bounds the broadcast."""
-    # Equal keys hash alike only if they are of one type.
-    digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on])
-    block = F.pmod(F.shiftright(digest, 6 * BLOOM_WORDS), blocks)
-    bits = {
-        f"_word_{word}": F.shiftright(digest, 6 * word).bitwiseAND(63).cast("int")
-        for word in range(BLOOM_WORDS)
-    }
-    one = F.lit(1).cast("long")
-    words = [F.bit_or(F.call_function("shiftleft", one, bit)).alias(w) for w, bit in bits.items()]
-    bloom = F.broadcast(materialize(lookup.groupBy(block.alias("_block")).agg(*words)))
-    passes = [block == F.col("_block"), *[F.getbit(word, bit) == 1 for word, bit in bits.items()]]
-    return rows.join(bloom, passes, "semi"), rows.join(bloom, passes, "anti")
-
-
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys with more rows than one piece holds, and the pieces each needs.
 

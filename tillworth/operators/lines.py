@@ -23,6 +23,19 @@ def latest_time(lines: DataFrame, column: str = "ts") -> datetime | None:
     return lines.agg(F.max(column)).first()[0]
 
 
+def loads_after(lines: DataFrame, last_load: datetime | None) -> DataFrame:
+    """The lines loaded after ``last_load``; all of them if there has been none."""
+    return lines if last_load is None else lines.where(F.col("loaded_at") > wall_clock(last_load))
+
+
+def loaded_so_far(lines: DataFrame, times: int) -> list[DataFrame]:
+    """The table as it stood at several ``times``, about equally many loads apart."""
+    shares = [(step - 0.01) / times for step in range(1, times)]
+    loads = lines.select("loaded_at").distinct()
+    moments = loads.agg(F.percentile_approx("loaded_at", shares)).first()[0] or []
+    return [*(lines.where(F.col("loaded_at") <= wall_clock(at)) for at in moments), lines]
+
+
 def split_by_load_time(rows: DataFrame, parts: int) -> list[DataFrame]:
     """Cut rows into equal stretches of ``loaded_at``, oldest first, keeping each load together."""
     first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()

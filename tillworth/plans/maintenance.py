@@ -6,7 +6,7 @@ from tillworth.jobs.history import PurchaseHistory
 from tillworth.jobs.ingest import ExportStore
 from tillworth.jobs.scoring import store_scores, store_training_snapshots
 from tillworth.jobs.summary import SummaryStore
-from tillworth.operators.lines import split_by_load_time
+from tillworth.operators.lines import loaded_so_far, split_by_load_time
 from tillworth.operators.periods import training_cutoffs
 from tillworth.reporting import present
 from tillworth.scratch import scratch_folder
@@ -21,7 +21,7 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of the raw exports; broken records go to quarantine, repeats load once."""
     store = ExportStore(spark, scratch_folder(spark, "exports"))
     store.load(read_table(spark, data_dir, "export_rows"))
-    return store.lines.read().drop("line_no")
+    return store.read().drop("line_no")
 
 
 def export_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +29,18 @@ def export_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(validation_report(read_table(spark, data_dir, "export_rows")))
 
 
+def append_history_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history's record of its loads, after runs that each saw all loaded by then."""
+    history = PurchaseHistory(spark, scratch_folder(spark, "history"))
+    for lines in loaded_so_far(read_lines(spark, data_dir), DELIVERIES):
+        history.append_loads(lines)
+    return present(history.loads.read())
+
+
 def upsert_restated_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored purchase history after corrected and missed baskets are merged into it."""
     history = PurchaseHistory(spark, scratch_folder(spark, "history"))
-    history.initialize(read_lines(spark, data_dir))
+    history.append_loads(read_lines(spark, data_dir))
     history.restate(read_table(spark, data_dir, "restated_lines"))
     return history.read()
 
@@ -40,7 +48,7 @@ def upsert_restated_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored household summary after the restated baskets have come in several deliveries."""
     store = SummaryStore(spark, scratch_folder(spark, "summary"))
-    store.initialize(read_lines(spark, data_dir))
+    store.append_loads(read_lines(spark, data_dir))
     for delivery in split_by_load_time(read_table(spark, data_dir, "restated_lines"), DELIVERIES):
         store.restate(delivery)
     return store.read()

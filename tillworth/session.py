@@ -29,6 +29,20 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillworth").config(map=settings).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which other users of ``spark`` never see."""
+    own = spark.newSession()
+    initial = own.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value and (name in settings or _can_set(spark, name)):
+            own.conf.set(name, value)
+    return own
+
+
+def _can_set(spark: SparkSession, name: str) -> bool:
+    return spark.conf.isModifiable(name) or not name.startswith("spark.") or ".tillworth." in name
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of parts that the session cuts a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,9 +4,13 @@ A row is named by ``file_name`` and ``line_no``, and repeats when its file is de
 Spark's CSV reader forgives open quotes and stray spaces, so records are held to patterns instead.
 """
 
+import re
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworth.folders import locate
 from tillworth.functions.money import MONEY, total
 from tillworth.operators.ranking import with_rank
 from tillworth.sources.csv_lines import CSV_COLUMNS
@@ -25,15 +29,27 @@ TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0
 AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Export rows from the text files under ``path``."""
-    return number_lines(with_file_blocks(spark.read.text(path, recursiveFileLookup=True)))
+def read_export_files(spark: SparkSession, path: str, delivery_folders: int = 0) -> DataFrame:
+    """Export rows from the text files under ``path``, named as :func:`with_file_blocks` says."""
+    text = spark.read.text(path, recursiveFileLookup=True)
+    return number_lines(with_file_blocks(text, path, delivery_folders))
+
 
+def with_file_blocks(text: DataFrame, path: str, delivery_folders: int = 0) -> DataFrame:
+    """Note for each line read from ``path``, in a batch or a stream, its file and block.
 
-def with_file_blocks(text: DataFrame) -> DataFrame:
-    """Note for each line of a text source, batch or stream, the file and block it comes from."""
+    A file's name is its path below the input folder, so ``north/may.csv`` and ``south/may.csv``
+    are two files. The first ``delivery_folders`` folders are left out of the name: with one,
+    ``monday/may.csv`` and ``friday/may.csv`` are one file that was delivered twice.
+    """
+    file_system, location = locate(text.sparkSession, path)
+    root = file_system.makeQualified(location).toString().split("/")
+    plain = takewhile(lambda part: not re.search(r"[*?\[{]", part), filter(None, root))
+    parts = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    first = F.least(F.lit(len(list(plain)) + delivery_folders + 1), F.size(parts))
+    below = F.array_join(F.slice(parts, first, F.size(parts)), "/")
     return text.select(
-        "_metadata.file_name",
+        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.col("value").alias("raw_text"),
@@ -43,8 +59,7 @@ def with_file_blocks(text: DataFrame) -> DataFrame:
 def number_lines(blocks: DataFrame) -> DataFrame:
     """Export rows from :func:`with_file_blocks`, which must still be in the order of reading.
 
-    A large file is read by many tasks, so its lines are numbered across them. Files of one name in
-    different folders count as one file delivered again.
+    A large file is read by many tasks, so its lines are numbered across them.
     """
     lines = blocks.withColumn("position", F.monotonically_increasing_id())
     numbered = with_rank(lines, "line_no", ["file_block_start", "position"], by=["file_path"])

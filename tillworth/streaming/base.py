@@ -1,18 +1,30 @@
 """What all streaming jobs share.
 
-Lines can arrive months late and none may be dropped, so there is no watermark, and Spark could
-never release state. State that grows with the data is therefore kept in stored tables, where it
-costs disk rather than executor memory, and a batch fetches only the keys that it touches.
+Lines can arrive months late and none may be dropped, so there is no watermark, and state is never
+released. It is therefore kept on disk, where a batch fetches only the keys that it touches: in
+Spark's state store where one aggregate says it all, and otherwise in searched tables.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworth.folders import exists
+from tillworth.reporting import present
+from tillworth.session import session_with
 from tillworth.sources.streams import watch_folder
-from tillworth.sources.tables import StoredTable
+from tillworth.sources.tables import StoredTable, UpsertTable
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store would take a second lookup for each one written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class TableStream(ABC):
@@ -65,3 +77,39 @@ class TableStream(ABC):
         """Work through all that has arrived and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+
+class AggregateStream(TableStream):
+    """A stream whose :meth:`prepare` ends in an aggregate, of which Spark hands over the changes.
+
+    The ``state_settings`` hold in a session of its own, ``spark``, in which its input must be made;
+    :meth:`watch` does so.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        state_settings: Mapping[str, str],
+    ):
+        super().__init__(session_with(spark, state_settings), folder)
+        self.table = UpsertTable(spark, f"{folder}/{name}", schema, key)
+        self.tables = [self.table]
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if stream.sparkSession is not self.spark:
+            raise ValueError("the stream must be made by this job's watch() or in its session")
+        return super().start(stream, every)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has_batch(batch_id):
+            # Spark saves a batch's state only as the batch is read, so a repeat must be read too.
+            batch.write.save(format="noop", mode="append")
+        else:
+            self.table.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return present(self.table.read())

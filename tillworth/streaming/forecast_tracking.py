@@ -15,6 +15,7 @@ from tillworth.sources.tables import StoredTable, UpsertTable
 from tillworth.streaming.base import TableStream
 
 _FORECAST = "household_key bigint, cutoff timestamp_ntz, decile int, predicted_spend double"
+_BUYERS = "household_key bigint"
 _FIGURES = (
     "decile int, household_count bigint, predicted_revenue double, "
     f"buyers bigint, actual_revenue {MONEY_TOTAL}"
@@ -31,9 +32,9 @@ class ForecastTrackingStream(TableStream):
         super().__init__(spark, folder)
         self.horizon_days = horizon_days
         key = ["household_key"]
-        self.forecast = StoredTable(spark, f"{folder}/forecast", _FORECAST, key)
+        self.forecast = StoredTable(spark, f"{folder}/forecast", _FORECAST, key, searched=True)
         self.figures = UpsertTable(spark, f"{folder}/figures", _FIGURES, ["decile"])
-        self.buyers = StoredTable(spark, f"{folder}/buyers", "household_key bigint", key)
+        self.buyers = StoredTable(spark, f"{folder}/buyers", _BUYERS, key, searched=True)
         self.tables = [self.figures, self.buyers]
 
     def fix_forecast(self, predictions: DataFrame) -> None:

@@ -21,16 +21,24 @@ class CsvIngestStream(TableStream):
         self.store.load(batch)
 
     def result(self) -> DataFrame:
-        return self.store.lines.read()
+        return self.store.read()
 
 
 class ExportFileStream(CsvIngestStream):
-    """Takes the exported text files themselves rather than a table of their lines."""
+    """Takes the exported text files themselves rather than a table of their lines.
+
+    Spark takes each path once. Files that are sent again must therefore land under a new folder,
+    which ``delivery_folders`` keeps out of their names.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, delivery_folders: int = 0):
+        super().__init__(spark, folder)
+        self.delivery_folders = delivery_folders
 
     def watch(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = self.spark.readStream.options(recursiveFileLookup=True, **limit)
-        return with_file_blocks(reader.text(landing))
+        return with_file_blocks(reader.text(landing), landing, self.delivery_folders)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.store.load(number_lines(batch))

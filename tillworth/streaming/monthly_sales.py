@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillworth.functions.dates import days
 from tillworth.functions.money import MONEY_TOTAL, total
 from tillworth.operators.lines import having
-from tillworth.reporting import present
-from tillworth.sources.tables import UpsertTable
-from tillworth.streaming.base import TableStream
+from tillworth.streaming.base import AggregateStream
 
 LATE_AFTER_DAYS = 1
-STATE_STORES = 2
+# Spark makes one state store per shuffle partition, for good.
+FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
 
 _MONTHS = (
     f"month_end date, line_count bigint, sales_value {MONEY_TOTAL}, "
@@ -20,13 +18,11 @@ _MONTHS = (
 )
 
 
-class MonthlySalesStream(TableStream):
+class MonthlySalesStream(AggregateStream):
     """The state is one row per month, so Spark keeps it and hands over the months that changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.months = UpsertTable(spark, f"{folder}/months", _MONTHS, ["month_end"])
-        self.tables = [self.months]
+        super().__init__(spark, folder, "months", _MONTHS, ["month_end"], FEW_STATE_STORES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         late = F.col("loaded_at") > F.col("ts") + days(LATE_AFTER_DAYS)
@@ -40,23 +36,3 @@ class MonthlySalesStream(TableStream):
                 total("sales_value", where=late).alias("late_sales"),
             )
         )
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with a few state stores. Spark would make one per shuffle partition, for good."""
-        settings, name = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(name)
-        settings.set(name, STATE_STORES)
-        try:
-            return super().start(stream, every)
-        finally:
-            settings.set(name, usual)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if self.months.has_batch(batch_id):
-            # Spark saves a batch's state only as the batch is read, so a repeat must be read too.
-            batch.write.save(format="noop", mode="append")
-        else:
-            self.months.upsert(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return present(self.months.read())

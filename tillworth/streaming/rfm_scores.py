@@ -26,7 +26,9 @@ class RfmScoreStream(TableStream):
     def __init__(self, spark: SparkSession, folder: str, model: BgNbd = PUBLISHED_PURCHASE_MODEL):
         super().__init__(spark, folder)
         self.model = model
-        self.history = UpsertTable(spark, f"{folder}/history", _HISTORY, ["household_key"])
+        self.history = UpsertTable(
+            spark, f"{folder}/history", _HISTORY, ["household_key"], searched=True
+        )
         self.tables = [self.history]
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
