@@ -7,7 +7,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworth.operators.joins import lookup_join
+from tillworth.operators.joins import lookup_join, salted_join
 from tillworth.scratch import materialize
 
 TILE_ROWS = 256
@@ -16,10 +16,10 @@ _SLACK = 1e-9
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets have a Jaccard similarity of ``threshold`` or more."""
+    """The ``pairs`` (``a``, ``b``) whose Jaccard similarity reaches ``threshold``."""
     for end in ("a", "b"):
         side = sets.select(F.col("node").alias(end), F.col("elements").alias(f"of_{end}"))
-        pairs = lookup_join(pairs, side, [end])
+        pairs = salted_join(pairs, side, [end])
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     enough = overlap >= _needed_overlap(F.size("of_a"), F.size("of_b"), threshold)
     return materialize(pairs.where(enough).select("a", "b"))
