@@ -10,7 +10,7 @@ import pytest
 from tests.made_up import EXPORT_RECORDS
 from tests.support import assert_same_rows, configured, line, rows_of
 from tillworth.reporting import small_table
-from tillworth.scratch import scratch_folder, shared_folder
+from tillworth.scratch import ABSURD_BYTES, materialize, scratch_folder, shared_folder
 from tillworth.sources.csv_lines import (
     CsvFormat,
     read_transactions,
@@ -179,3 +179,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_size_estimates_stay_bounded_over_many_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows.alias("again"), "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < ABSURD_BYTES
+    assert rows_of(rows) == [(0,), (1,), (2,)]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworth.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ABSURD_BYTES = 2**128
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,5 +44,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several readers, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < ABSURD_BYTES:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. Over many steps
+    # the number would grow to millions of digits and stall planning, so it is dropped here.
+    plain = spark._jsparkSession.internalCreateDataFrame(
+        execution.toRdd(), stored._jdf.schema(), False
+    )
+    return DataFrame(plain, spark)
