@@ -73,10 +73,11 @@ def test_scores_against_a_part_of_the_documents(spark, order, broadcast_grams):
     assert_same_rows(scores, expected, absolute=2e-6)
 
 
-@pytest.mark.parametrize("target", [[], [None, *[prose(n).translate(ASCII_ONLY) for n in (50, 51)]]])
+@pytest.mark.parametrize("target", [[], [None, prose(50, 240).translate(ASCII_ONLY)]])
 def test_scores_against_other_texts(spark, as_if_large, target):
     settings = NgramSettings(broadcast_grams=10)
-    scores = cross_entropy_difference(documents_of(spark, ROWS), documents_of(spark, target), settings)
+    documents, others = documents_of(spark, ROWS), documents_of(spark, target)
+    scores = cross_entropy_difference(documents, others, settings)
     assert_same_rows(scores, by_definition(ROWS, target, [], settings), absolute=2e-6)
 
 
@@ -88,7 +89,8 @@ def test_the_defined_probabilities_add_up_to_one():
 
 
 def test_good_documents_outside_the_target_score_lower_than_junk(spark, medium_dir):
-    labelled = read_corpus(spark, medium_dir).join(read_corpus(spark, medium_dir, "labels"), "doc_id")
+    labels = read_corpus(spark, medium_dir, "labels")
+    labelled = read_corpus(spark, medium_dir).join(labels, "doc_id")
     scores = cross_entropy_difference(labelled, F.expr("quality = 1 AND doc_id % 2 = 0"))
     rows = scores.join(labelled, "doc_id").where("doc_id % 2 = 1").toPandas()
     good, junk = (rows.score[rows.quality == quality].to_numpy() for quality in (1, 0))

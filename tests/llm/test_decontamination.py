@@ -25,7 +25,8 @@ def benchmark_of(spark, *items: tuple):
 def test_the_query_matches_its_sql(spark, any_corpus):
     result = benchmark_contamination(spark, any_corpus).toArrow()
     expected = run_corpus_sql(any_corpus, BENCHMARK_CONTAMINATION)
-    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
+    assert result.schema.names == expected.schema.names
+    assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
 
 

@@ -55,7 +55,8 @@ def test_overlapping_repeats_match_the_sql(spark, tmp_path):
 
 def test_each_rule_catches_its_own_kind_of_junk(spark):
     judged = judge_quality(documents_of(spark, [GOOD, *BREAKS.values(), None])).orderBy("doc_id")
-    expected = [([], True), *[([name], False) for name in BREAKS], (["too_short", "odd_word_length", "few_letters"], False)]
+    failures = [[], *[[name] for name in BREAKS], ["too_short", "odd_word_length", "few_letters"]]
+    expected = [(names, not names) for names in failures]
     assert judged.select("failed_rules", "kept").collect() == expected
 
 

@@ -112,7 +112,7 @@ def test_a_file_that_was_cut_short_stops_the_read(spark, folder, kind):
         read_token_records(spark, str(folder)).collect()
 
 
-def test_identical_rows_spread_over_parts_and_large_ids_get_four_bytes(spark, tmp_path, as_if_large):
+def test_copies_spread_over_parts_and_large_ids_get_four_bytes(spark, tmp_path, as_if_large):
     copies = spark.range(800, numPartitions=8).selectExpr("7 AS doc_id", "'' AS text")
     write_token_records(copies, str(tmp_path), tokenizer_file(RECORD_TOKENIZER), end_id=70_000)
     records = read_token_records(spark, str(tmp_path)).toPandas()

@@ -73,10 +73,11 @@ def test_levels_of_buckets_balance_around_heavy_groups(spark, as_if_large):
 
 def test_shards_are_written_with_whole_groups_and_all_columns(spark, tmp_path):
     documents = with_clashing_columns(documents_of(spark, ["a", "bb", "ccc", None] * 3), "shard")
-    write_shards(documents, str(tmp_path / "shards"), 2, group=F.nullif(F.col("doc_id") % 3, F.lit(0)))
-    written = spark.read.parquet(str(tmp_path / "shards"))
-    assert rows_of(written.groupBy("shard", "item").sum("size")) == [(0, "theirs", 20), (1, "theirs", 10)]
-    assert_whole_groups_and_gapless_slots(written.withColumn("rest", F.expr("doc_id % 3")).toPandas(), "rest")
+    group = F.nullif(F.col("doc_id") % 3, F.lit(0))
+    write_shards(documents, str(tmp_path / "shards"), 2, group)
+    written = spark.read.parquet(str(tmp_path / "shards")).where("item = 'theirs'")
+    assert rows_of(written.groupBy("shard").sum("size")) == [(0, 20), (1, 10)]
+    assert_whole_groups_and_gapless_slots(written.withColumn("group", group).toPandas(), "group")
 
 
 def test_no_shards_are_refused(spark):

@@ -42,7 +42,7 @@ class Bags(NamedTuple):
 
 
 class _Processes(NamedTuple):
-    """Poisson processes over the levels above ``low``, ``width`` of them, with their next points."""
+    """Poisson processes over the ``width`` levels above ``low``, with their next points."""
 
     entry: np.ndarray
     low: np.ndarray

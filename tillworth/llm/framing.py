@@ -52,4 +52,5 @@ def unframe(frames: list[bytes], checksummer: Checksummer) -> list[Record | None
 
 
 def _sealed(strings: list[bytes], checksummer: Checksummer) -> list[bytes]:
-    return [seal.to_bytes(CHECKSUM_BYTES, "little") for seal in checksummer.masked(strings).tolist()]
+    seals = checksummer.masked(strings).tolist()
+    return [seal.to_bytes(CHECKSUM_BYTES, "little") for seal in seals]

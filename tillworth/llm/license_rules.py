@@ -45,31 +45,32 @@ def _named(name: str, cues: str, title: str) -> Sentence:
     return Sentence(name, cues, f"{stated}|(?<=^ )(?:the )?{title}(?: license)?(?<=license|\\d) $")
 
 
-def _gnu(name: str, letter: str, kind: str, version: str = "") -> Sentence:
+def _gnu(name: str, letter: str, kind: str, version: str) -> Sentence:
     title = f"(?:gnu )?(?:{kind}general public license|{letter}gpl)"
     between = f"(?: {letter}gpl| license| as published by the free software foundation| either)*"
-    return _named(name, "gpl general", f"{title}{between} (?:version )?{version}" if version else title)
+    return _named(name, "gpl general", f"{title}{between} (?:version )?{version}")
 
 
 def _commons(name: str, *terms: str) -> Sentence:
     spelled = {"nc": "non ?commercial", "nd": "no ?deriv[a-z]*", "sa": "share ?alike"}
-    title = "".join(f" (?:{term}|{spelled[term]})" for term in terms)
+    title = "(?:cc by|creative commons attribution)"
+    title += "".join(f" (?:{term}|{spelled[term]})" for term in terms)
     more = "|".join(f"{term} |{words}" for term, words in spelled.items())
-    return _named(name, "cc commons", f"(?:cc by|creative commons attribution){title}(?! (?:{more}))")
+    return _named(name, "cc commons", f"{title}(?! (?:{more}))")
 
 
 # The wording of the licences and of their standard notices.
 SENTENCES = (
     Sentence("COPYRIGHT", "copyright ©", r"copyright (?:c |copyright )?(?:19|20)\d\d"),
     Sentence("RIGHTS_RESERVED", "reserved", "all rights reserved"),
-    Sentence("NO_COPYING", "prohibited", "unauthori[sz]ed (?:copying|reproduction) .{0,120}prohibited"),
+    Sentence("NO_COPYING", "prohibited", "unauthori[sz]ed copying .{0,120}prohibited"),
     _named("MIT_NAMED", "licen under", "mit"),
-    Sentence("MIT_GRANT", "permission", "permission is hereby granted free of charge to any person"),
+    Sentence("MIT_GRANT", "permission", "permission is hereby granted free of charge to any"),
     Sentence("MIT_NOTICE", "permission", "this permission notice shall be included in all copies"),
     Sentence(
         "ISC_GRANT",
         "permission",
-        "permission to use copy modify and (?:or )?distribute this software for any purpose with or",
+        "permission to use copy modify and (?:or )?distribute this software for any purpose with",
     ),
     Sentence("AS_IS", "provided", "software is provided (?:by .{1,100})?as is"),
     _named("BSD2_NAMED", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
@@ -96,7 +97,9 @@ SENTENCES = (
     _commons("CC_BY_NC_ND_NAMED", "nc", "nd"),
     _named("CC0_NAMED", "cc commons", "(?:cc0|creative commons (?:zero|cc0))"),
     Sentence("UNLICENSE_GRANT", "unencumbered", "this is free and unencumbered software"),
-    Sentence("PUBLIC_DOMAIN", "domain", "(?:released into|dedicated to|placed in) the public domain"),
+    Sentence(
+        "PUBLIC_DOMAIN", "domain", "(?:released into|dedicated to|placed in) the public domain"
+    ),
 )
 # What a sentence looks like that speaks of a licence without being a known one.
 UNKNOWN = Sentence("UNKNOWN", "licen", f"licensed under|spdx license|{_UNDER}.{{0,80}}license")

@@ -62,10 +62,12 @@ def _identify(sentence: Column, known: Sequence[Sentence]) -> Column:
 
     def names_in(words: Column) -> Column:
         def position(entry: Sentence) -> Column:
-            whole_words = F.lit(f"{_NOT_DENIED} (?:{entry.pattern})(?: |$)")
-            return F.when(_has_any(sentence, entry.cues.split()), F.regexp_instr(words, whole_words))
+            pattern = F.lit(f"{_NOT_DENIED} (?:{entry.pattern})(?: |$)")
+            return F.when(_has_any(sentence, entry.cues.split()), F.regexp_instr(words, pattern))
 
-        entries = [F.struct(position(one).alias("at"), F.lit(one.name).alias("name")) for one in known]
+        entries = [
+            F.struct(position(one).alias("at"), F.lit(one.name).alias("name")) for one in known
+        ]
         matches = F.sort_array(F.filter(F.array(*entries), lambda entry: entry["at"] > 0))["name"]
         unknown = F.array_compact(F.array(F.when(position(UNKNOWN) > 0, UNKNOWN.name)))
         return let(matches, lambda found: F.when(F.size(found) > 0, found).otherwise(unknown))
@@ -75,10 +77,10 @@ def _identify(sentence: Column, known: Sequence[Sentence]) -> Column:
 
 def _conclude(names: Column, rules: Sequence[LicenseRule]) -> Column:
     def apply_rule(state: Column, rule: Column) -> Column:
-        rest = F.regexp_replace(state["rest"], rule["pattern"], "|")
-        matched = F.array_append(state["matched"], rule)
+        rest = F.regexp_replace(state["rest"], rule["pattern"], "|").alias("rest")
+        matched = F.array_append(state["matched"], rule).alias("matched")
         applies = state["rest"].contains(rule["needs"]) & F.rlike(state["rest"], rule["pattern"])
-        return F.when(applies, F.struct(rest.alias("rest"), matched.alias("matched"))).otherwise(state)
+        return F.when(applies, F.struct(rest, matched)).otherwise(state)
 
     def summary(state: Column) -> Column:
         categories = F.array_intersect(F.lit(list(CATEGORIES)), state["matched"]["category"])

@@ -109,7 +109,7 @@ def _substitute(batch: _Batch, queue: deque) -> Iterator[_Batch]:
 
 
 def _best_fit(batches: list[_Batch], waiting: np.ndarray, capacity: int) -> list[_Batch]:
-    """Best fit decreasing. The tightest sequence stays the tightest until a length stops fitting."""
+    """Best fit decreasing. The tightest sequence stays so until a length no longer fits."""
     room = attrgetter("room")
     batches = sorted([*batches, _Batch(int(waiting.sum()), capacity)], key=room)
     for length in np.flatnonzero(waiting)[::-1].tolist():

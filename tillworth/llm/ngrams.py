@@ -57,7 +57,8 @@ def commonest_words(documents: DataFrame, limit: int, min_count: int) -> pa.Arra
             counts = pc.value_counts(plain_words(batch["text"]).spellings)
             yield pa.record_batch(counts.flatten(), ["word", "count"])
 
-    partial = documents.select(valid_text().alias("text")).mapInArrow(count, "word binary, count long")
+    texts = documents.select(valid_text().alias("text"))
+    partial = texts.mapInArrow(count, "word binary, count long")
     counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
     common = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(limit)
     return common.toArrow()["word"].combine_chunks().cast(pa.binary())

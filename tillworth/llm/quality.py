@@ -146,7 +146,7 @@ def _repeated_words(words: Column) -> Column:
         return F.concat_ws(" ", *[words[start + word] for word in range(REPEAT_WINDOW)])
 
     def in_repeats(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("w"), at.alias("at")))
+        numbered = F.transform(windows, lambda w, at: F.struct(w.alias("w"), at.alias("at")))
         starts = let(F.sort_array(numbered), repeated_starts)
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(starts, covered))

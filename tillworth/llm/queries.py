@@ -31,8 +31,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is found in the benchmark, and from which items."""
-    found = find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
-    return found.select(
+    benchmark = read_corpus(spark, data_dir, "benchmark")
+    return find_contamination(read_corpus(spark, data_dir), benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -37,7 +37,9 @@ RECORD_SCHEMA = "doc_id long, start long, n_tokens long, ids binary, part int, o
 _ENTRY_SCHEMA = "part int, offset long, size long, start long"
 
 
-def write_token_records(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
+def write_token_records(
+    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int
+) -> None:
     """Encode each whole ``text``, close it with ``end_id``, and write it in order of ``doc_id``.
 
     Ids take two bytes if the vocabulary allows, else four. A null or empty text is a record of
@@ -121,7 +123,8 @@ def _read_index(location: str, part: int, records: int, start: int) -> Iterator[
     with _open_file(location, part, "index") as index:
         if index.size() != records * INDEX_ENTRY.itemsize:
             raise OSError(f"the index of part {part} in {location} is damaged")
-        while len(entries := np.frombuffer(index.read(SLICE_ROWS * INDEX_ENTRY.itemsize), INDEX_ENTRY)):
+        while content := index.read(SLICE_ROWS * INDEX_ENTRY.itemsize):
+            entries = np.frombuffer(content, INDEX_ENTRY)
             yield pa.record_batch(
                 {
                     "part": np.full(len(entries), part, np.int32),
@@ -142,7 +145,7 @@ def _fetch(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             records = unframe([frames[place] for place in places], checksummer)
             for (part, offset, _), record in zip(places, records):
                 if record is None:
-                    raise OSError(f"the record at byte {offset} of part {part} in {location} is damaged")
+                    raise OSError(f"part {part} in {location} is damaged at byte {offset}")
             doc_ids, ids = zip(*records)
             lengths = np.fromiter(map(len, ids), np.int64)
             yield pa.record_batch(

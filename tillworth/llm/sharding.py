@@ -43,11 +43,9 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    key = F.xxhash64(text_digest() if group is None else group)
-    size = F.octet_length(whole_text()).cast("long") + 1
-    rows = materialize(
-        documents.select(F.struct(*keep).alias("row"), "doc_id", key.alias("item"), size.alias("size"))
-    )
+    item = F.xxhash64(text_digest() if group is None else group).alias("item")
+    size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
+    rows = materialize(documents.select(F.struct(*keep).alias("row"), "doc_id", item, size))
     groups = materialize(rows.groupBy("item").agg(F.sum("size").alias("size")))
     dealt = lookup_join(rows, _deal(groups, shards, max(fan_in, 16 * shards)), ["item"])
     ranked = with_rank(dealt, "rank", ["doc_id", "item"], by=["shard"])
@@ -55,7 +53,9 @@ def assign_shards(
     return with_fields(ranked, place, within="row")
 
 
-def write_shards(documents: DataFrame, folder: str, shards: int, group: Column | None = None) -> None:
+def write_shards(
+    documents: DataFrame, folder: str, shards: int, group: Column | None = None
+) -> None:
     """Write whole rows as Parquet to the new ``folder``, with a subfolder per shard."""
     placed = assign_shards(documents, shards, group, keep=["*"])
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
@@ -91,7 +91,8 @@ def _deal(items: DataFrame, shards: int, fan_in: int) -> DataFrame:
     """The ``shard`` of each ``item``."""
     count = items.count()
     if count <= fan_in:
-        return _difference_buckets(items, F.lit(0), shards).select("item", F.col("part").alias("shard"))
+        parted = _difference_buckets(items, F.lit(0), shards)
+        return parted.select("item", F.col("part").alias("shard"))
 
     buckets = -(-2 * count // fan_in)
     parted = _difference_buckets(items, F.pmod(F.xxhash64("item", F.lit(count)), buckets), shards)

@@ -61,7 +61,7 @@ class WuManber:
         return _hashes(words, ends, self._block) >> (64 - self._bits)
 
     def _bucket_keys(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The suffix's hash and then the whole's, so that a crowded bucket is still searched fast."""
+        """The suffix's hash and then the whole's, by which a crowded bucket is searched."""
         bucket = self._block_hashes(words, ends) << (64 - self._bits)
         return bucket | (_hashes(words, ends, self.length) >> self._bits)
 
