@@ -7,24 +7,26 @@ are then the ids of its words, which repeat so often that remembering them saves
 import re
 import string
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillworth.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges
+from tillworth.llm.arrays import binary_rows, flat_bytes, list_rows, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 # Larger slices share more words; this much text takes about 100 MB while it is encoded.
 ENCODED_SLICE_BYTES = 6 * 2**20
 MEMORY_BYTES = 64 * 2**20
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 256
 
 # Every kind of character on both sides of every kind of border between words.
 _SAMPLES = ("a", "The", "it's", "'", "12", "?!", "é", "é", "Σ", "語", "🙂", " ", "\t", "")
 _BORDERS = (" ", "  ", "\n", "\n\n", " \n", "\r\n", ".", ",", ". ", ".\n", "...")
 _PROBES = [left + border + right for left in _SAMPLES for border in _BORDERS for right in _SAMPLES]
+_SPACED_WORD = r"^[ \n][^\p{Z}\p{C}]+$"
 # The last byte but one of every non-ASCII space character is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -69,41 +71,45 @@ class Encoder:
         borders = _word_borders(content, offsets)
         words = binary_rows(content, borders).dictionary_encode()
         entries = self._entries_of(words.dictionary)
-        occurrences = words.indices.to_numpy()
-        starts = self._starts[entries]
-        lengths = (self._starts[entries + 1] - starts)[occurrences]
-        ids = self._ids[ranges(starts[occurrences], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(borders, offsets)]
+        encoded = self._ids.take(entries).take(words.indices)
+        firsts = encoded.offsets.to_numpy()[np.searchsorted(borders, offsets)]
+        return encoded.flatten().to_numpy(), firsts.astype(np.int64)
 
     def _entries_of(self, words: pa.Array) -> np.ndarray:
         """The places of distinct ``words`` in the memory, which takes in those it lacks."""
-        if self._words.nbytes + self._ids.nbytes + self._starts.nbytes > MEMORY_BYTES:
+        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = pc.index_in(self._words, words)
         entries = np.full(len(words), -1)
-        known = np.flatnonzero(places >= 0)
-        entries[places[known]] = known
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+
         new = np.flatnonzero(entries < 0)
+        spelled = words.take(new).cast(pa.string())
+        spaced = pc.match_substring_regex(spelled, _SPACED_WORD).to_numpy(zero_copy_only=False)
+        new = np.append(new[spaced], new[~spaced])
         entries[new] = len(self._words) + np.arange(len(new))
-        self._remember(words.take(new))
+        ids = [self._ids]
+        for encode, chosen in ((self._encode_in_a_row, spaced), (self._encode_apart, ~spaced)):
+            some = spelled.filter(chosen).to_numpy(zero_copy_only=False).tolist()
+            for first in range(0, len(some), WORDS_PER_CALL):
+                ids.append(encode(some[first : first + WORDS_PER_CALL]))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays(ids)
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
-        spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, starts = [self._ids], [self._starts]
-        for first in range(0, len(spelled), WORDS_PER_CALL):
-            some = spelled[first : first + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            ids.append(np.array(encoded.ids, ID_TYPE))
-            starts.append(starts[-1][-1] + np.cumsum(lengths))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._starts = np.concatenate(ids), np.concatenate(starts)
+    def _encode_in_a_row(self, words: list[str]) -> pa.Array:
+        """Words that bring their own space make a text, which the library encodes twice as fast."""
+        encoded = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        token_ends = np.fromiter(map(itemgetter(1), encoded.offsets), np.int64)
+        word = np.searchsorted(np.cumsum(list(map(len, words))), token_ends)
+        return list_rows(np.array(encoded.ids, ID_TYPE), word, len(words))
+
+    def _encode_apart(self, words: list[str]) -> pa.Array:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return list_rows(np.array(encoded.ids, ID_TYPE), np.array(encoded.word_ids), len(words))
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = np.empty(0, ID_TYPE)
-        self._starts = np.zeros(1, np.int64)
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
 def _word_borders(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
