@@ -72,6 +72,18 @@ def test_the_curve_alone_finds_the_article_of_a_page_without_names(box, between_
     assert main_text(page.replace("><", f">{between_tags}<")) == ARTICLE
 
 
+def test_long_comments_without_a_name_do_not_continue_the_article():
+    comments = f"<div class=c3ad4><b>Reader</b><p>{NOISE}</p></div>" * 3
+    assert main_text(f"<div class=x1ad>{BODY}</div><div class=x2>{comments}</div>") == ARTICLE
+
+
+def test_an_article_may_come_in_many_boxes():
+    wrapped = BODY.replace("<p>", "<div><p>").replace("</p>", "</p></div>")
+    assert main_text(f"<div>{LINKS}</div><div>{wrapped}</div><p>Imprint") == ARTICLE
+    parts = "".join(f"<div class=s><h2>Part</h2><p>{text}</div>" for text in (FIRST, "A", SECOND))
+    assert main_text(parts) == f"Part {FIRST} Part A Part {SECOND}"
+
+
 def test_every_surge_is_kept_and_the_links_between_them_are_not():
     page = f"<div><h1>The title</h1></div><div><p>{FIRST}</p>{LINKS}<p>{SECOND}</p></div>"
     assert main_text(page) == f"The title {FIRST} {SECOND}"

@@ -7,18 +7,21 @@ leave only low bumps. Each page is handled by itself, so nothing is shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, dropwhile, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillworth.llm.columns import with_fields
-from tillworth.llm.page_lines import Line, page_lines
+from tillworth.llm.page_lines import Element, Line, page_lines
 from tillworth.llm.workers import per_text
 
 # Declared main content is trusted if it has the title or this share of the page's text.
 MAIN_SHARE = 0.25
+# Text that comes with the title counts this many times in the search for the article.
+TITLE_BONUS = 2
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -51,37 +54,46 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The text between each surge and the dive after it, with a title that stands just before."""
+    """The text from the article's first surge to its last dive, with a title just before it.
+
+    The heaviest hill is the article's heart. Other hills count if their boxes continue its box.
+    """
     lines = page_lines(page)
-    declared = [line for line in lines if line.in_main]
+    declared = [line for line in lines if line.element.in_main]
     if _has_title(declared) or _weight(declared) > MAIN_SHARE * _weight(lines):
         lines = declared
     hills = list(_hills(lines, blocks.window))
-    highest = max((peak for peak, _ in hills), default=0)
-    surge = min(blocks.surge_chars, blocks.surge_share * highest)
-
-    kept, title = [], []
-    for peak, hill in hills:
-        if peak >= surge:
-            kept += hill if kept or _has_title(hill) else title + hill
-        elif _has_title(hill):
-            title = hill
+    if not hills:
+        return ""
+
+    heart = max(hills, key=lambda hill: _weight(hill.lines) * TITLE_BONUS ** _has_title(hill.lines))
+    surge = min(blocks.surge_chars, blocks.surge_share * heart.peak, heart.peak)
+    related = [number for number, hill in enumerate(hills) if hill.box.continues(heart.box)]
+    surges = [number for number in related if hills[number].peak >= surge]
+    kept = [line for n in related if surges[0] <= n <= surges[-1] for line in hills[n].lines]
+    if surges[0] and not _has_title(kept) and _has_title(hills[surges[0] - 1].lines):
+        kept = hills[surges[0] - 1].lines + kept
     return " ".join(line.text for line in kept)
 
 
-def _hills(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:
-    """The stretches between two dives of the curve: the peak of each, and its lines."""
-    column: list[Line | None] = []
-    for line in lines:
-        column += [None] * window * line.after_gap + [line]
-    column += [None] * window
-    running = [0, *accumulate(line.weight if line else 0 for line in column)]
-    curve = [after - before for before, after in zip(running, running[window:])]
-    for has_text, points in groupby(zip(curve, column), lambda point: point[0] > 0):
-        if has_text:
-            heights, hill = zip(*points)
-            rise = next(at for at, line in enumerate(hill) if line and line.weight)
-            yield max(heights), list(hill[rise:])
+class _Hill(NamedTuple):
+    """A stretch between two dives of the curve."""
+
+    peak: int
+    box: Element
+    lines: list[Line]
+
+
+def _hills(lines: list[Line], window: int) -> Iterator[_Hill]:
+    """The curve dives at the edge of a layout box, and where a window holds nothing but links."""
+    for box, in_box in groupby(lines, lambda line: line.element.box):
+        column = list(in_box)
+        running = [0, *accumulate([line.weight for line in column] + [0] * window)]
+        curve = [after - before for before, after in zip(running, running[window:])]
+        for has_text, points in groupby(zip(curve, column), lambda point: point[0] > 0):
+            if has_text:
+                heights, hill = zip(*points)
+                yield _Hill(max(heights), box, list(dropwhile(lambda line: not line.weight, hill)))
 
 
 def _weight(lines: list[Line]) -> int:

@@ -1,11 +1,12 @@
 """Stripping a web page down to its lines of text, however it is formatted or broken.
 
-Block tags end a line. Elements that say they are page furniture go with the markup, and layout
-boxes are remembered as gaps between lines. Time is linear in the length of the page.
+Block tags end a line. Elements that say they are page furniture go with the markup, and each
+line remembers its layout box. Time is linear in the length of the page.
 """
 
 import html
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -19,7 +20,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,37 +51,41 @@ _MAIN_WORDS = _names("article content entry main post story")
 _QUALIFIERS = _names("category has no tag with without")
 
 
-@dataclass(slots=True)
-class _Element:
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element and its range of lines. ``box`` is the layout box that it is, or else lies in."""
+
     tag: str
-    parent: "_Element | None"
+    parent: "Element | None"
     first_line: int
+    end_line: int = 0
+    box: "Element | None" = None
+    classes: str = ""
     furniture: bool = False
     is_head: bool = False
     in_main: bool = False
-    has_blocks: bool = False
     holds_title: bool = False
 
+    def continues(self, box: "Element") -> bool:
+        """Whether this box lies in ``box``, directly around it, or beside it as one of its kind."""
+        inside = box.first_line <= self.first_line and self.end_line <= box.end_line
+        alike = (self.parent, self.tag, self.classes) == (box.parent, box.tag, box.classes)
+        return inside or alike or self is box.parent.box
+
 
 @dataclass(slots=True)
 class Line:
     """A block's text. ``weight`` counts its characters outside links."""
 
-    element: _Element
+    element: Element
     is_title: bool
     parts: list[str] = field(default_factory=list)
     weight: int = 0
-    after_gap: bool = False
 
     @property
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
-    @property
-    def in_main(self) -> bool:
-        """Whether the page declares the line to be part of an article or of its main content."""
-        return self.element.in_main
-
 
 def page_lines(page: str) -> list[Line]:
     """The lines of ``page`` outside its furniture, in order and with references decoded."""
@@ -98,14 +103,13 @@ def page_lines(page: str) -> list[Line]:
 
 class _Reader:
     def __init__(self):
-        self._current = _Element("", None, 0)
-        self._elements: list[_Element] = []
+        self._current = Element("", None, 0)
+        self._elements: list[Element] = []
         self._open_tags = Counter()
         self._lines: list[Line] = []
-        self._gaps: set[int] = set()
         self._line: Line | None = None
         self._in_link = False
-        self._inline_furniture: _Element | None = None
+        self._inline_furniture: Element | None = None
 
     def add_text(self, source: str) -> None:
         text = html.unescape(source)
@@ -124,12 +128,11 @@ class _Reader:
             self._line = self._inline_furniture = None
             if tag != "br":
                 self.close("p")
-                self._current.has_blocks = True
             if self._current.tag in _ENDED_BY_SIBLING.get(tag, ()):
                 self._pop()
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
-        element = _Element(tag, self._current, len(self._lines), in_main=self._current.in_main)
+        element = Element(tag, self._current, len(self._lines), in_main=self._current.in_main)
         _classify(element, attributes)
         if tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -151,15 +154,11 @@ class _Reader:
     def finish(self) -> list[Line]:
         while self._current.parent:
             self._pop()
+        self._current.box, self._current.end_line = self._current, len(self._lines)
         for element in self._elements:
             element.furniture |= element.parent.furniture
-        lines, gap = [], False
-        for number, line in enumerate(self._lines):
-            gap |= number in self._gaps
-            if not line.element.furniture:
-                line.after_gap, gap = gap, False
-                lines.append(line)
-        return lines
+            element.box = element.box or element.parent.box
+        return [line for line in self._lines if not line.element.furniture]
 
     def _pop(self) -> str:
         element, self._current = self._current, self._current.parent
@@ -167,9 +166,11 @@ class _Reader:
         self._in_link &= element.tag != "a"
         if element is self._inline_furniture:
             self._inline_furniture = None
-        is_box = element.tag in _BOXES and element.has_blocks and not element.furniture
-        if is_box and not self._open_tags["article"]:
-            self._gaps.update((element.first_line, len(self._lines)))
+        element.end_line = len(self._lines)
+        # What holds one line is a paragraph by another name, and an article is one box as a whole.
+        several = element.end_line - element.first_line > 1
+        if element.tag in _BOXES and several and not self._open_tags["article"]:
+            element.box = element
         return element.tag
 
     def _clear_wrappers(self, tag: str) -> None:
@@ -182,11 +183,11 @@ class _Reader:
             element = element.parent
 
 
-def _classify(element: _Element, source: str) -> None:
+def _classify(element: Element, source: str) -> None:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    words = set()
+    element.classes, words = attributes.get("class", ""), set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        parts = [part.lower() for part in _NAME_PART.findall(name)]
+        parts = [part.lower().rstrip(string.digits) for part in _NAME_PART.findall(name)]
         if _QUALIFIERS.isdisjoint(parts):
             words.update(parts)
     unseen = (
