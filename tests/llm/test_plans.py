@@ -1,7 +1,14 @@
 """What the corpus queries shuffle, where they run Python, and that they survive lost shuffles."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.support import texts_in
 from tests.support import rows_of
 from tests.test_lost_executors import lose_every_other_shuffle_file
 from tillworth.llm import queries
@@ -45,3 +52,13 @@ def test_recomputed_tasks_fit_the_surviving_ones(spark, odd_corpus, as_if_large,
     before = rows_of(result.collect())
     lose_every_other_shuffle_file(spark)
     assert rows_of(result.collect()) == before
+
+
+def test_executors_need_no_copy_of_the_library(sample_dir, tmp_path):
+    root = str(Path(queries.__file__).parents[2])
+    script = f"import sys; sys.path += [{root!r}]; from tillworth.llm.__main__ import main; main()"
+    options = ["token_records", "--corpus", sample_dir, "--save-as", "result"]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", script, *options]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+    assert len(pq.read_table(tmp_path / "result")) == len(texts_in(sample_dir))

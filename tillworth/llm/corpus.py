@@ -8,17 +8,16 @@ from tillworth.sources.warehouse import table_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table with all its columns. Those that the operators use are:
+
+    - ``documents``: ``doc_id``, ``text``;
+    - ``labels``, for some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1;
+    - ``benchmark``: ``item_id``, ``text``;
+    - ``pages``: ``page_id``, ``url``, ``html``.
+    """
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
