@@ -110,9 +110,10 @@ class _CommonLosses:
             "target": np.where(texts["member"], sums["member"], sums["target"]),
             "background": sums["background"],
         }
-        rare, own = np.flatnonzero(places < 0), np.arange(len(texts))
-        unmatched = -1 - own - (texts["text_hash"].to_numpy() & 0xFFFFFFFF)
-        text = np.append(own, owners(offsets)[rare])
+        rare = np.flatnonzero(places < 0)
+        identity = texts["doc_id"].fill_null(0).to_numpy() ^ texts["text_hash"].to_numpy()
+        unmatched = -1 - (identity & 0xFFFFFFFF)
+        text = np.append(np.arange(len(texts)), owners(offsets)[rare])
         return pa.record_batch(
             {name: texts[name].take(text) for name in _ROW_KEY}
             | {"gram": np.append(unmatched, grams[rare])}

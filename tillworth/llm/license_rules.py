@@ -47,8 +47,8 @@ def _named(name: str, cues: str, title: str) -> Sentence:
 
 def _gnu(name: str, letter: str, kind: str, version: str) -> Sentence:
     title = f"(?:gnu )?(?:{kind}general public license|{letter}gpl)"
-    between = f"(?: {letter}gpl| license| as published by the free software foundation| either)*"
-    return _named(name, "gpl general", f"{title}{between} (?:version )?{version}")
+    aside = f"(?: {letter}gpl| license| as published by the free software foundation| either)"
+    return _named(name, "gpl general", f"{title}{aside}{{0,4}} (?:version )?{version}")
 
 
 def _commons(name: str, *terms: str) -> Sentence:
