@@ -14,7 +14,7 @@ from tillworth.reporting import small_table
 from tillworth.session import map_concurrently
 
 TREE_COUNTS = (5, 10, 20)
-DEPTHS = (2, 4)
+DEPTHS = (2, 3, 4)
 SELECTION_FOLDS = 3
 
 _COMPARISON = (

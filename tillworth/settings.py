@@ -52,12 +52,12 @@ class ProbabilisticSettings:
 class LearningSettings:
     """Size of a boosted-tree model, and how households are divided to train and test it.
 
-    Seven features leave larger models little more to find; the tune command compares sizes.
+    The default size was chosen by cross-validation, which the tune command repeats on your data.
     Split points are sampled task by task, so ``rows_per_task`` shapes the model as the seed does.
     """
 
     trees: int = 10
-    depth: int = 4
+    depth: int = 3
     learning_rate: float = 0.3
     bins: int = 256
     train_share: float = TRAIN_SHARE
