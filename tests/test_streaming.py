@@ -139,6 +139,8 @@ def test_a_summary_built_in_one_go_can_be_carried_on_by_the_stream(spark, small_
     summary = Inbox(job, tmp_path).deliver([line(4, 401, "2024-03-17 01:00", value="2.00")])
     assert summary.count() == 5
     assert summary.where("household_key = 4").first() == (4, "2024-03", 10, 2, 14.0, 7.0)
+    with pytest.raises(RuntimeError, match="which loads"):
+        job.store.append_loads(small_shop)
 
 
 def test_filled_tables_without_their_checkpoint_are_refused(spark, small_shop, tmp_path):

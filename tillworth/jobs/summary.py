@@ -16,7 +16,7 @@ from tillworth.operators.customers import (
 from tillworth.operators.lines import having, latest_time, loads_after
 from tillworth.reporting import present
 from tillworth.scratch import materialize
-from tillworth.sources.tables import NO_BATCH, UpsertTable
+from tillworth.sources.tables import UpsertTable
 
 # The last three columns hold what the row replaced; was_total is null for a new basket.
 _BASKETS = (
@@ -29,6 +29,7 @@ _HOUSEHOLDS = (
     f"total_sales {MONEY_TOTAL}, avg_sales double, restated boolean, "
     "first_ts timestamp_ntz, first_basket_ts timestamp_ntz, last_basket_ts timestamp_ntz"
 )
+_BEFORE_ANY_LOAD = datetime(2, 1, 1)
 
 
 class SummaryStore:
@@ -46,17 +47,25 @@ class SummaryStore:
         )
         self.tables = [self.baskets, self.households]
 
+    def initialize(self, lines: DataFrame) -> None:
+        """Summarise a history for a stream to carry on, unless that has been done."""
+        if not self.baskets.commits():
+            self.add_lines(lines)
+        self._follow_baskets()
+
     def append_loads(self, lines: DataFrame) -> None:
         """Add the loads after the last added one. Loads must arrive whole and in order.
 
-        The time of a run's last load serves as its batch number, so a store that is fed this way
-        cannot also be fed by a stream.
+        The time of a run's last load serves as its batch number, so a store is fed either this way
+        or by :meth:`initialize` and a stream.
         """
-        tick, done = datetime.resolution, self.baskets.last_batch()
-        new = loads_after(lines, None if done == NO_BATCH else datetime.min + done * tick)
+        started, done = bool(self.baskets.commits()), self.baskets.last_batch()
+        if started and done < _load_number(_BEFORE_ANY_LOAD):
+            raise RuntimeError(f"{self.baskets.path} does not know which loads it holds")
+        new = loads_after(lines, datetime.min + done * datetime.resolution if started else None)
         last_load = latest_time(new, "loaded_at")
-        if last_load or not self.baskets.commits():
-            self.add_lines(new, last_load and (last_load - datetime.min) // tick)
+        if last_load or not started:
+            self.add_lines(new, _load_number(last_load or _BEFORE_ANY_LOAD))
         self._follow_baskets()
 
     def add_lines(self, lines: DataFrame, batch_id: int | None = None) -> None:
@@ -116,6 +125,10 @@ class SummaryStore:
         self.households.upsert(with_summary_columns(moved), batch_id=version)
 
 
+def _load_number(loaded_at: datetime) -> int:
+    return (loaded_at - datetime.min) // datetime.resolution
+
+
 def _changes(baskets: DataFrame) -> DataFrame:
     """Per household: the figures of its changed baskets, what they replace and the times left."""
     replaces = F.isnotnull("basket_id") & F.isnotnull("was_total")
