@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tillworth.llm.arrays import scramble
 from tillworth.llm.bag_minhash import Bags, shingle_bags, signatures
 from tillworth.llm.components import connected_components
 from tillworth.llm.near_duplicates import Similarity, near_duplicate_classes, remove_near_duplicates
-from tillworth.llm.overlap import possible_links, verified_links
+from tillworth.llm.overlap import bridging_links
 from tillworth.llm.queries import near_duplicates
 from tillworth.reporting import small_table
 
@@ -37,9 +38,10 @@ def similarity(one: Counter, other: Counter) -> Fraction:
 def groups_of(count: int, links) -> list[set[int]]:
     groups = [{node} for node in range(count)]
     for a, b in links:
-        merged = groups[a] | groups[b]
-        for node in merged:
-            groups[node] = merged
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            for node in merged:
+                groups[node] = merged
     return groups
 
 
@@ -108,24 +110,35 @@ def test_a_signature_does_not_depend_on_its_batch():
     np.testing.assert_array_equal(together, alone)
 
 
-def test_no_link_between_classes_is_lost_across_tiles(spark, monkeypatch):
+def test_no_link_between_classes_is_lost_across_steps_and_tiles(spark, monkeypatch):
     monkeypatch.setattr(overlap, "TILE_ROWS", 5)
+    monkeypatch.setattr(overlap, "PARTNER_GROWTH", 5)
     dice = random.Random(2)
-    rows = [(node, node % 7, dice.sample(range(14), dice.randint(7, 13))) for node in range(60)]
+    rows = [(node, node // 2, dice.sample(range(17), dice.randint(8, 12))) for node in range(120)]
     expected = [
-        (a[0], b[0])
+        (a[1], b[1])
         for a, b in combinations(rows, 2)
-        if a[1] != b[1] and similarity(Counter(a[2]), Counter(b[2])) >= Fraction(4, 5)
+        if similarity(Counter(a[2]), Counter(b[2])) >= Fraction(4, 5)
     ]
-    sets = small_table(spark, rows, SETS)
-    assert_same_rows(verified_links(possible_links(sets, 0.8), sets, 0.8), expected)
+    steps = list(map(rows_of, bridging_links(small_table(spark, rows, SETS), 0.8)))
+    assert len(steps) > 1 and groups_of(60, steps[0]) != groups_of(60, expected)
+    assert groups_of(60, sum(steps, [])) == groups_of(60, expected)
+
+
+def test_a_crowd_near_the_threshold_is_joined_without_comparing_all_pairs(spark):
+    dice = random.Random(4)
+    rows = [(node, node, dice.sample(range(100), 88)) for node in range(3000)]
+    with mock.patch.object(overlap, "verified_links", wraps=overlap.verified_links) as verify:
+        steps = list(map(rows_of, bridging_links(small_table(spark, rows, SETS), 0.8)))
+    assert len(groups_of(3000, sum(steps, []))[0]) == 3000
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 3000 * 100
 
 
 def test_sets_that_only_share_a_large_part_form_no_pairs(spark):
     own = F.sequence(-F.col("id") * 15 - 15, -F.col("id") * 15 - 1)
     elements = F.concat(F.sequence(F.lit(1), F.lit(85)), own).alias("elements")
     sets = spark.range(2000).select(F.col("id").alias("node"), F.col("id").alias("root"), elements)
-    assert possible_links(sets, 0.8).count() == 0
+    assert list(bridging_links(sets, 0.8)) == []
 
 
 def test_components_of_paths_and_stars_that_span_tasks(spark, as_if_large):
@@ -133,7 +146,7 @@ def test_components_of_paths_and_stars_that_span_tasks(spark, as_if_large):
     links = [*zip(order[:99], order[1:100]), *[(order[100], leaf) for leaf in order[101:]]]
     expected = [(node, min(group)) for node, group in enumerate(groups_of(400, links))]
     table = small_table(spark, [*links, (500, 500), (501, None)], "a long, b long")
-    assert rows_of(connected_components(table)) == expected
+    assert rows_of(connected_components(table, links_per_task=20)) == expected
 
 
 def test_a_threshold_of_zero_is_refused():

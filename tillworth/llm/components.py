@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tillworth.operators.joins import lookup_join
 from tillworth.scratch import materialize
 
-# A million links, at Spark's usual batch size.
+LINKS_PER_TASK = 1_000_000
+# As many links, at Spark's usual batch size.
 BATCHES_AT_ONCE = 100
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` in a link (``a``, ``b``), the smallest node of its component as ``root``.
 
     Nodes are integers. Links of a node to itself or to null are ignored. ``links`` is read twice.
@@ -28,14 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").cast("long").alias("a"), F.greatest("a", "b").cast("long").alias("b")
     )
-    local = ends.repartitionByRange("a", "b").mapInArrow(_contract, "node long, root long")
-    opinions = materialize(local.groupBy("node").agg(F.collect_set("root").alias("roots")))
-    labels = opinions.select("node", F.array_min("roots").alias("root"))
-    disputed = opinions.where(F.size("roots") > 1)
-    if not disputed.count():
-        return labels
-    between_roots = disputed.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
-    return materialize(relabel(labels, connected_components(between_roots.distinct())))
+    return _components(ends.repartitionByRange("a", "b"), links_per_task)
 
 
 def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -45,6 +39,21 @@ def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
     return moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
 
+def _components(links: DataFrame, links_per_task: int) -> DataFrame:
+    # Sorted, so that a task that is run again sees the same links together.
+    local = links.sortWithinPartitions("a", "b").mapInArrow(_contract, "node long, root long")
+    opinions = materialize(local.groupBy("node").agg(F.collect_set("root").alias("roots")))
+    labels = opinions.select("node", F.array_min("roots").alias("root"))
+    ends = F.array_min("roots").alias("a"), F.explode("roots").alias("b")
+    disputes = opinions.select(*ends).where("a != b")
+    # The smaller graph gets fewer tasks, so that each sees enough of it to contract.
+    tasks = -(-disputes.count() // links_per_task)
+    if not tasks:
+        return labels
+    smaller = disputes.repartitionByRange("a", "b").coalesce(tasks)
+    return materialize(relabel(labels, _components(smaller, links_per_task)))
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(batches, BATCHES_AT_ONCE)):
         links = pa.Table.from_batches(some)

@@ -11,6 +11,7 @@ built for that, and no step forms all pairs of a bucket.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tillworth.llm.arrays import scramble
 from tillworth.llm.bag_minhash import shingle_bags, signatures
 from tillworth.llm.columns import text_digest
 from tillworth.llm.components import connected_components, relabel
-from tillworth.llm.overlap import possible_links, verified_links
+from tillworth.llm.overlap import bridging_links, verified_links
 from tillworth.llm.workers import per_text
 from tillworth.operators.joins import lookup_join
 from tillworth.scratch import materialize
@@ -48,7 +49,9 @@ class Similarity:
             raise ValueError("threshold must be above 0 and at most 1, and the sizes at least 1")
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """For each row its ``doc_id``, the smallest in its class as ``class_id``, and ``class_size``.
 
     Two texts are linked if the weighted Jaccard similarity of their shingles reaches the threshold;
@@ -65,7 +68,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     )
 
 
-def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def remove_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Exactly one unchanged row of each class of :func:`near_duplicate_classes`.
 
     It has the smallest ``doc_id``. Null ids come last, and a digest of the text decides a tie.
@@ -99,14 +104,14 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     sets = _shingle_sets(texts, materialize(wanted.select("digest", "doc_id", "node")), similarity)
 
     spokes = verified_links(_spokes(members, centrality), sets, similarity.threshold)
-    hubs = connected_components(spokes)
-    unsettled = lookup_join(sets, _in_mixed_buckets(members, hubs), ["node"], skewed=False)
-    bridges = possible_links(unsettled, similarity.threshold)
-    links = spokes.union(verified_links(bridges, sets, similarity.threshold))
+    components = connected_components(spokes)
+    unsettled = lookup_join(sets, _in_mixed_buckets(members, components), ["node"], skewed=False)
+    if bridges := list(bridging_links(unsettled, similarity.threshold)):
+        components = connected_components(reduce(DataFrame.union, bridges, spokes))
 
     rooted = nodes.select("digest", "doc_id", "copies", F.col("node").alias("root"))
     rows = rows.drop("buckets")
-    return rows, _describe(rows, materialize(relabel(rooted, connected_components(links))))
+    return rows, _describe(rows, materialize(relabel(rooted, components)))
 
 
 def _buckets(similarity: Similarity) -> Column:

@@ -1,62 +1,60 @@
 """Exact Jaccard links between sets, without comparing all pairs.
 
-``sets`` have a ``node``, its distinct integer ``elements``, and for :func:`possible_links` the
+``sets`` have a ``node``, its distinct integer ``elements``, and for :func:`bridging_links` the
 ``root`` of the class that the node is already known to belong to.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworth.llm.components import connected_components, relabel
 from tillworth.operators.joins import lookup_join, salted_join
 from tillworth.scratch import materialize
 
 TILE_ROWS = 256
+# Each step tries this many times as many partners as the one before.
+PARTNER_GROWTH = 32
 # Keeps a similarity exactly on the threshold from being lost to rounding.
 _SLACK = 1e-9
+_ENTRY = ("element", "node", "root", "size", "left")
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose Jaccard similarity reaches ``threshold``."""
+    """The rows of ``pairs`` whose nodes ``a`` and ``b`` reach a Jaccard of ``threshold``."""
     for end in ("a", "b"):
         side = sets.select(F.col("node").alias(end), F.col("elements").alias(f"of_{end}"))
         pairs = salted_join(pairs, side, [end])
     overlap = F.size(F.array_intersect("of_a", "of_b"))
-    enough = overlap >= _needed_overlap(F.size("of_a"), F.size("of_b"), threshold)
-    return materialize(pairs.where(enough).select("a", "b"))
+    enough = overlap >= _needed_overlap(F.size("of_a") + F.size("of_b"), threshold)
+    return materialize(pairs.where(enough).drop("of_a", "of_b"))
 
 
-def possible_links(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (``a``, ``b``) from different classes, among them all that reach ``threshold``.
+def bridging_links(sets: DataFrame, threshold: float) -> Iterator[DataFrame]:
+    """Links (``a``, ``b``) between roots, which together connect all classes that any pair does.
 
     With elements ordered from rare to common, two sets overlap at most by what is left of either
     from their first common element on. Sets that merely share a passage have too little left by
-    then, and drop out one by one before any pair is formed.
+    then, and drop out before any pair is formed.
+
+    The others meet ever more of the sets that have the same early element, and in the end all.
+    Classes are merged after every step, so a set in a crowd stops once it has joined that crowd.
     """
-    entries = _early_elements(sets, threshold)
-    groups = materialize(
-        entries.groupBy("element", "root")
-        .agg(F.count("*").alias("rows"), F.min("size").alias("size"))
-        .groupBy("element")
-        .agg(
-            F.sum("rows").alias("rows"),
-            (F.sum("rows") - F.max("rows")).alias("outsiders"),
-            F.max_by("root", "rows").alias("main_root"),
-            F.min("size").alias("smallest"),
-        )
-        .where("outsiders > 0")
-    )
-    viable = F.col("left") >= _needed_overlap(F.col("size"), F.col("smallest"), threshold)
-    entries = materialize(lookup_join(entries, groups, ["element"]).where(viable))
-
-    # Every pair has a member outside the element's main class. Tiles bound the work of a task.
-    outsiders = _tiled(entries.where("root != main_root"), own="outsiders", other="rows").alias("a")
-    everyone = _tiled(entries, own="rows", other="outsiders").alias("b")
-    needed = _needed_overlap(F.col("a.size"), F.col("b.size"), threshold)
-    pairs = outsiders.join(everyone, ["element", "tile_of_outsiders", "tile_of_rows"]).where(
-        (F.col("a.root") != F.col("b.root")) & (F.least("a.left", "b.left") >= needed)
-    )
-    ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-    return materialize(pairs.select(*ends).distinct())
+    grouped = _in_mixed_groups(_early_elements(sets, threshold))
+    needed = _needed_overlap(F.col("size") + F.col("smallest"), threshold)
+    entries, partners = materialize(grouped.where(F.col("left") >= needed)), 1
+    while True:
+        entries, partners = materialize(_in_mixed_groups(entries)), partners * PARTNER_GROWTH
+        largest_group = entries.agg(F.max("rows")).first()[0]
+        if largest_group is None:
+            return
+        links = verified_links(_pairs(entries, partners, threshold), sets, threshold)
+        links = links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        yield links
+        if largest_group <= partners:
+            return
+        entries = relabel(entries.where(F.col("rows") > partners), connected_components(links))
 
 
 def _early_elements(sets: DataFrame, threshold: float) -> DataFrame:
@@ -75,17 +73,48 @@ def _early_elements(sets: DataFrame, threshold: float) -> DataFrame:
         "left", F.row_number().over(commonest_first)
     )
     early = F.col("left") >= (threshold - _SLACK) * F.col("size")
-    return materialize(ordered.where(early).drop("holders"))
+    return materialize(ordered.where(early).select(*_ENTRY))
 
 
-def _tiled(entries: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each entry into one tile of its ``own`` side, and copy it to all of the ``other``."""
-    own_tile = F.pmod(F.xxhash64("node"), F.ceil(F.col(own) / TILE_ROWS))
-    other_tiles = F.sequence(F.lit(0), F.ceil(F.col(other) / TILE_ROWS) - 1)
-    return entries.select(
-        "*", own_tile.alias(f"tile_of_{own}"), F.explode(other_tiles).alias(f"tile_of_{other}")
+def _in_mixed_groups(entries: DataFrame) -> DataFrame:
+    """The entries of elements that several classes have, with the figures of their group."""
+    groups = (
+        entries.groupBy("element", "root")
+        .agg(F.count("*").alias("rows"), F.min("size").alias("size"))
+        .groupBy("element")
+        .agg(
+            F.sum("rows").alias("rows"),
+            (F.sum("rows") - F.max("rows")).alias("outsiders"),
+            F.max_by("root", "rows").alias("main_root"),
+            F.min("size").alias("smallest"),
+        )
     )
+    mixed = materialize(groups.where("outsiders > 0"))
+    return lookup_join(entries.select(*_ENTRY), mixed, ["element"])
+
+
+def _pairs(entries: DataFrame, partners: int, threshold: float) -> DataFrame:
+    """All outside their group's main class, each with about ``partners`` of the group, or all."""
+    draw = F.pmod(F.xxhash64("node", F.lit(partners)), 2**52) / 2**52
+    drawn = entries.where(draw * F.col("rows") <= partners)
+    sides = {"outsiders": F.col("outsiders"), "partners": F.least("rows", F.lit(partners))}
+    outsiders = _tiled(entries.where("root != main_root"), sides, own="outsiders").alias("a")
+    tiles = outsiders.join(_tiled(drawn, sides, own="partners").alias("b"), ["element", *sides])
+    enough = F.least("a.left", "b.left") >= _needed_overlap(F.expr("a.size + b.size"), threshold)
+    pairs = tiles.where(enough & (F.col("a.root") != F.col("b.root"))).selectExpr(
+        "a.node AS a", "b.node AS b", "a.root AS root_a", "b.root AS root_b"
+    )
+    return materialize(pairs.distinct())
+
+
+def _tiled(entries: DataFrame, sides: dict[str, Column], own: str) -> DataFrame:
+    """Put each entry into one tile of its ``own`` side and all of the other, to bound a task."""
+    tiles = {name: F.ceil(rows / TILE_ROWS) for name, rows in sides.items()}
+    own_tile = F.pmod(F.xxhash64("node"), tiles.pop(own)).alias(own)
+    [(other, count)] = tiles.items()
+    other_tiles = F.explode(F.sequence(F.lit(0), count - 1)).alias(other)
+    return entries.select(*_ENTRY, own_tile, other_tiles)
 
 
-def _needed_overlap(size: Column, other_size: Column, threshold: float) -> Column:
-    return (threshold / (1 + threshold) - _SLACK) * (size + other_size)
+def _needed_overlap(both_sizes: Column, threshold: float) -> Column:
+    return (threshold / (1 + threshold) - _SLACK) * both_sizes
