@@ -124,7 +124,10 @@ def staged_transactions(
 
 def write_transactions(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
     """Write lines to a new folder, in the form that :func:`read_transactions` reads back."""
-    text = lines.withColumn("ts", F.col("ts").cast("string")).withColumnRenamed("ts", "timestamp")
+    # Spark's own format for times would cut them to milliseconds.
+    times = [name for name, kind in lines.dtypes if kind == "timestamp_ntz" or name == "ts"]
+    text = lines.withColumns({name: F.col(f"`{name}`").cast("string") for name in times})
+    text = text.withColumnRenamed("ts", "timestamp")
     text.write.option("maxRecordsPerFile", lines_per_file).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
