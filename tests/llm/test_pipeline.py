@@ -13,7 +13,7 @@ from tillworth.scratch import materialize
 CLEAN = {number: prose(number) for number in range(120)}
 QUESTION = prose(9000, 30)
 PLANTED = {
-    "toxicity": {200 + n: f"{prose(200 + n)} You blarg, you snerk." for n in range(30)},
+    "toxicity": {200 + n: f"{prose(200 + n)} You blarg, you snerk." for n in range(60)},
     "quality_rules": {300: None, 301: "", 302: prose(302).upper(), 303: "the same again " * 50},
     "near_duplicates": {400: CLEAN[1], 401: f"{CLEAN[2]} And more.", 402: CLEAN[2].lower()},
     "decontamination": {500: f"{prose(500)} {QUESTION}"},
@@ -26,7 +26,7 @@ def planted_corpus(tmp_path_factory) -> str:
     return write_corpus(
         tmp_path_factory.mktemp("planted"),
         documents=[(key, text, "en", "hot", len(text or "")) for key, text in texts.items()],
-        labels=[(key, 1, int(key >= 200)) for key in (*range(100), *range(200, 220))],
+        labels=[(key, 1, int(key >= 200)) for key in (*range(100), *range(200, 250))],
         benchmark=[(1, QUESTION)],
     )
 
