@@ -57,6 +57,7 @@ def sliced_batches(
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+        _release_memory()
 
 
 def per_text(
@@ -70,6 +71,13 @@ def per_text(
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:
         spans = text_slices(texts, max_rows=max_rows)
-        return pa.concat_arrays([work(texts[rows]) for rows in spans])
+        result = pa.concat_arrays([work(texts[rows]) for rows in spans])
+        _release_memory()
+        return result
 
     return over_slices(valid_text(column))
+
+
+def _release_memory() -> None:
+    """Workers outlive their stage, and Arrow would hold on to its peak while they are idle."""
+    pa.default_memory_pool().release_unused()
