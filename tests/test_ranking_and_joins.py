@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, counting_reads
 from tillworth.operators.joins import BROADCAST_BYTES_SETTING, lookup_join
 from tillworth.operators.ranking import with_rank, with_running_total
 from tillworth.reporting import small_table
@@ -91,6 +91,15 @@ def test_lookup_join_spreads_a_hot_key_that_lies_in_one_partition(spark, as_if_l
     assert largest_partition_share(lookup_join(rows, lookup, ["key"], "left")) < 0.25
 
 
+def test_a_reused_join_with_known_keys_reads_its_rows_once_and_spreads_them(spark, as_if_large):
+    keys = spark.range(40_000, numPartitions=2).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    rows, reads = counting_reads(keys)
+    lookup = spark.range(40_000).selectExpr("id AS key", "-id AS payload")
+    joined = lookup_join(rows, lookup, ["key"], "left", row_keys=keys, reused=True)
+    assert largest_partition_share(joined) < 0.25
+    assert joined.where("payload = -key").count() == reads.value == 40_000
+
+
 def test_lookup_join_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -23,15 +23,22 @@ def lookup_join(
     nulls_match: bool = False,
     lookup_bytes: int | None = None,
     skewed: bool = True,
+    row_keys: DataFrame | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join that no hot key in ``rows`` can stall.
 
     For inner and left joins ``lookup`` has one row per key. It is measured first, unless
     ``lookup_bytes`` gives its :func:`broadcast_size`, so it should be cheap to read twice. A small
     lookup is broadcast and ``rows`` are not shuffled at all. Otherwise the join is shuffled and
-    hot keys are salted. Salting reads ``rows`` twice and hashes every column, so select the ones
-    needed beforehand. With ``skewed=False`` they are read once, and any skew is left to Spark's
-    adaptive execution.
+    hot keys are salted. Salting hashes every column, so select the ones needed beforehand.
+
+    Three options change what a shuffled join costs, and none changes its rows:
+
+    - ``skewed=False`` leaves any skew to Spark's adaptive execution, and reads ``rows`` once;
+    - ``row_keys``, a stored table with the keys of ``rows``, is searched for hot keys in place of
+      a second reading of ``rows``;
+    - ``reused=True`` stores the result, so that several readers do not each repeat the shuffle.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
@@ -39,9 +46,11 @@ def lookup_join(
         lookup_bytes = lookup.agg(broadcast_size(lookup)).first()[0]
     if lookup_bytes <= _broadcast_limit(rows):
         return _join(rows, F.broadcast(lookup), on, how, nulls_match)
-    if not skewed:
-        return _join(rows, lookup, on, how, nulls_match)
-    return salted_join(rows, lookup, on, how, nulls_match=nulls_match)
+    if skewed:
+        joined = salted_join(rows, lookup, on, how, nulls_match=nulls_match, row_keys=row_keys)
+    else:
+        joined = _join(rows, lookup, on, how, nulls_match)
+    return materialize(joined) if reused else joined
 
 
 def salted_join(
@@ -51,12 +60,13 @@ def salted_join(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    row_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The shuffled form of :func:`lookup_join`, for a lookup that is not worth measuring."""
     if how in ("semi", "anti"):
         lookup = lookup.select(*on).distinct()
 
-    hot = F.broadcast(_hot_keys(rows, on))
+    hot = F.broadcast(_hot_keys(rows if row_keys is None else row_keys, on))
     pieces = F.coalesce("_pieces", F.lit(1))
     # Both parts of the draw stay the same when a task is run again. The row's content spreads the
     # rows of one partition, and the partition spreads identical rows.
