@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import WORDS, documents_of, odd_rows, prose, texts_in, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, counting_reads, rows_of
 from tillworth.llm import overlap
 from tillworth.llm.arrays import scramble
 from tillworth.llm.bag_minhash import Bags, shingle_bags, signatures
@@ -92,6 +92,13 @@ def test_exactly_the_first_row_of_each_class_stays(spark):
     assert_same_rows(kept.where("class_id = 'theirs'").select("doc_id", "text"), expected)
 
 
+def test_a_large_corpus_is_read_only_to_sign_to_verify_and_to_filter(spark, as_if_large):
+    texts = [prose(1), prose(1), f"{prose(1)} too", prose(2)]
+    documents, reads = counting_reads(documents_of(spark, texts))
+    assert_same_rows(remove_near_duplicates(documents), [(0, texts[0]), (3, texts[3])])
+    assert reads.value == 3 * len(texts)
+
+
 @pytest.mark.parametrize("heaviest", [1, 6, 5000])
 def test_slots_agree_as_often_as_the_bags_are_similar(heaviest):
     draw = np.random.default_rng(heaviest)

@@ -75,9 +75,9 @@ def remove_near_duplicates(
 
     It has the smallest ``doc_id``. Null ids come last, and a digest of the text decides a tie.
     """
-    _, classes = _classify(documents, similarity)
+    digests, classes = _classify(documents, similarity)
     rows = documents.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
-    marked = lookup_join(rows, classes, ["digest"], "left")
+    marked = lookup_join(rows, classes, ["digest"], "left", row_keys=digests)
     first = F.col("has_first") & F.col("doc_id").eqNullSafe(F.col("class_id"))
     kept = marked.where(F.isnull("class_size") | first)
     if classes.where("first_repeats").isEmpty():
@@ -101,7 +101,9 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     members = _bucket_members(nodes)
     centrality = materialize(members.groupBy("node").agg(F.sum("size").alias("centrality")))
     wanted = lookup_join(nodes.drop("buckets"), centrality, ["node"], skewed=False)
-    sets = _shingle_sets(texts, materialize(wanted.select("digest", "doc_id", "node")), similarity)
+    wanted = materialize(wanted.select("digest", "doc_id", "node"))
+    chosen = lookup_join(texts, wanted, ["doc_id", "digest"], nulls_match=True, row_keys=rows)
+    sets = _shingle_sets(chosen, similarity)
 
     spokes = verified_links(_spokes(members, centrality), sets, similarity.threshold)
     components = connected_components(spokes)
@@ -134,11 +136,10 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return materialize(lookup_join(members, materialize(shared), ["bucket"]))
 
 
-def _shingle_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    chosen = lookup_join(texts, wanted, ["doc_id", "digest"], nulls_match=True)
+def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     width = similarity.shingle_words
     elements = per_text(lambda some: shingle_bags(some, width).as_sets(), "array<long>")
-    return materialize(chosen.dropDuplicates(["node"]).select("node", elements.alias("elements")))
+    return materialize(texts.dropDuplicates(["node"]).select("node", elements.alias("elements")))
 
 
 def _spokes(members: DataFrame, centrality: DataFrame) -> DataFrame:
