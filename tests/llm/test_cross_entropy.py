@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents_of, odd_rows, prose, texts_in, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, counting_reads, rows_of
+from tillworth.llm import queries
 from tillworth.llm.corpus import read_corpus
 from tillworth.llm.cross_entropy import NgramSettings, cross_entropy_difference
 from tillworth.llm.queries import cross_entropy_scores
@@ -105,6 +106,18 @@ def test_the_query_scores_every_row(spark, request, corpus):
     assert all(math.isfinite(row[-1]) for row in rows)
 
 
+def test_texts_meet_labels_too_many_to_broadcast_only_once(spark, as_if_large, monkeypatch):
+    documents, reads = counting_reads(documents_of(spark, ROWS))
+    labels = spark.range(200, 300).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    rated_twice = labels.withColumn("text", F.explode(F.lit(["first rater", "second rater"])))
+    tables = {"documents": documents, "labels": rated_twice}
+    monkeypatch.setattr(queries, "read_corpus", lambda _, __, name="documents": tables[name])
+    members = [row for row in ROWS if (row[0] or 0) >= 200]
+    expected = by_definition(ROWS, [text for _, text in members], members, NgramSettings())
+    assert_same_rows(cross_entropy_scores(spark, "unused"), expected, absolute=2e-6)
+    assert reads.value == len(ROWS)
+
+
 @pytest.mark.parametrize("change", [{"order": 5}, {"order": 0}, {"discount": 0}])
 def test_impossible_settings_are_refused(change):
     with pytest.raises(ValueError):

@@ -63,6 +63,8 @@ def cross_entropy_difference(
     Tokens are the lower-case words and the text's end, so a null or empty text has one. An empty
     target leaves a vocabulary of no words and a uniform target model. Repeated rows count in the
     models and are each returned, also with a null ``doc_id``. Other columns are ignored.
+
+    The documents and the target are each read twice, so store them first if they are costly.
     """
     spark, member = documents.sparkSession, F.lit(False)
     if isinstance(target, Column):

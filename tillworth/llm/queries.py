@@ -77,8 +77,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good; lower is more alike."""
     documents = read_corpus(spark, data_dir).select("doc_id", "text")
-    good = read_corpus(spark, data_dir, "labels").where("quality = 1").drop("toxic").distinct()
-    marked = lookup_join(documents, materialize(good), ["doc_id"], "left", skewed=False)
+    labels = read_corpus(spark, data_dir, "labels").select("doc_id", "quality")
+    good = materialize(labels.where("quality = 1").distinct())
+    marked = lookup_join(documents, good, ["doc_id"], "left", skewed=False, reused=True)
     return cross_entropy_difference(marked, F.col("quality") == 1)
 
 
