@@ -77,6 +77,33 @@ def test_long_comments_without_a_name_do_not_continue_the_article():
     assert main_text(f"<div class=x1ad>{BODY}</div><div class=x2>{comments}</div>") == ARTICLE
 
 
+@pytest.mark.parametrize("heading", ["Comments (3)", "<b>12</b> comments", "Related articles"])
+@pytest.mark.parametrize("box", ["div", "section"])
+def test_a_heading_can_name_its_section_as_furniture(box, heading):
+    page = f"<main><div>{BODY}</div><{box}><h3>{heading}</h3><p>{NOISE}</p></{box}></main>"
+    assert main_text(page) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ('<p>One<h2 id="related-work">Related work</h2><p>Two', "One Related work Two"),
+        ('<pre>x = 1 <span class="token comment"># why</span></pre>', "x = 1 # why"),
+        ("<h2><a href=x>Title</a></h2><p>One<p><a href=y>Source</a>", "Title One Source"),
+        ("<div><h1>Comments</h1><p>One</div>", "Comments One"),
+        ("<div><p>One<h2>Comments</h2><p>Two</div>", "One Comments Two"),
+        ("<section><h2>Comments on style</h2><p>One</section>", "Comments on style One"),
+    ],
+)
+def test_article_text_that_resembles_furniture_stays(inner, text):
+    assert main_text(f"<article>{inner}</article>") == text
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    zeros = "0" * 5000
+    assert main_text(f"<p>&#{zeros}65; &#1{zeros}; &#{zeros};") == "A \ufffd \ufffd"
+
+
 def test_an_article_may_come_in_many_boxes():
     wrapped = BODY.replace("<p>", "<div><p>").replace("</p>", "</p></div>")
     assert main_text(f"<div>{LINKS}</div><div>{wrapped}</div><p>Imprint") == ARTICLE

@@ -22,6 +22,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -36,6 +38,8 @@ _BLOCKS = _BOXES | _names(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hgroup hr html li ol p pre section summary table tbody tfoot th thead tr ul"
 )
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | {"p"}
 _ENDED_BY_SIBLING = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
 # Words in a class, id or role that name page furniture, a page's head, or its main content.
 _FURNITURE_WORDS = _names(
@@ -49,16 +53,26 @@ _HEAD_WORDS = _names("header masthead topbar")
 _MAIN_WORDS = _names("article content entry main post story")
 # Class names that begin so describe an element's surroundings or topic, as in "has-sidebar".
 _QUALIFIERS = _names("category has no tag with without")
+# Whole headings that open reader comments, teasers or adverts.
+_FURNITURE_HEADING = re.compile(
+    r"""[\d\s]*+
+    (?: (?:reader\ |user\ )?comments? | replies | leave\ a\ (?:comment|reply)
+      | kommentare | commentaires | comentarios
+      | related\ (?:articles|posts|stories) | advertisement | sponsored
+    )[\d\s():]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element and its range of lines. ``box`` is the layout box that it is, or else lies in."""
+    """An element, its range of lines, and the ``block`` and layout ``box`` it is or lies in."""
 
     tag: str
     parent: "Element | None"
     first_line: int
     end_line: int = 0
+    block: "Element | None" = None
     box: "Element | None" = None
     classes: str = ""
     furniture: bool = False
@@ -75,7 +89,7 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """A block's text. ``weight`` counts its characters outside links."""
+    """A block's text. ``weight`` counts its characters, but not links that may be a menu."""
 
     element: Element
     is_title: bool
@@ -104,6 +118,7 @@ def page_lines(page: str) -> list[Line]:
 class _Reader:
     def __init__(self):
         self._current = Element("", None, 0)
+        self._current.block = self._current
         self._elements: list[Element] = []
         self._open_tags = Counter()
         self._lines: list[Line] = []
@@ -112,7 +127,7 @@ class _Reader:
         self._inline_furniture: Element | None = None
 
     def add_text(self, source: str) -> None:
-        text = html.unescape(source)
+        text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
         visible = len(text.strip())
         if self._inline_furniture or not (visible or self._line):
             return
@@ -120,7 +135,7 @@ class _Reader:
             self._line = Line(self._current, self._open_tags["h1"] > 0)
             self._lines.append(self._line)
         self._line.parts.append(text)
-        if not self._in_link or (self._line.is_title and self._current.in_main):
+        if not self._in_link or self._in_declared_prose():
             self._line.weight += visible
 
     def open(self, tag: str, attributes: str) -> None:
@@ -133,7 +148,10 @@ class _Reader:
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
         element = Element(tag, self._current, len(self._lines), in_main=self._current.in_main)
-        _classify(element, attributes)
+        element.block = element if tag in _BLOCKS else self._current.block
+        # In a listing, a class such as "comment" only colours the source code.
+        if tag != "span" or not (self._open_tags["pre"] or self._open_tags["code"]):
+            _classify(element, attributes)
         if tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag in ("h1", "main"):
@@ -155,11 +173,25 @@ class _Reader:
         while self._current.parent:
             self._pop()
         self._current.box, self._current.end_line = self._current, len(self._lines)
+        self._mark_headed_furniture()
         for element in self._elements:
             element.furniture |= element.parent.furniture
             element.box = element.box or element.parent.box
         return [line for line in self._lines if not line.element.furniture]
 
+    def _in_declared_prose(self) -> bool:
+        if self._open_tags["article"]:
+            return self._current.block.tag in _PROSE
+        return self._line.is_title and self._current.in_main
+
+    def _mark_headed_furniture(self) -> None:
+        """A section without a telling name may still open with a heading such as "3 comments"."""
+        for number, line in enumerate(self._lines):
+            heading, section = line.element.block, line.element.block.parent
+            if heading.tag in _HEADINGS and _FURNITURE_HEADING.fullmatch(line.text):
+                opens = section.tag in ("div", "section") and section.first_line == number
+                section.furniture |= opens and not section.holds_title
+
     def _pop(self) -> str:
         element, self._current = self._current, self._current.parent
         self._open_tags[element.tag] -= 1
@@ -186,7 +218,9 @@ class _Reader:
 def _classify(element: Element, source: str) -> None:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     element.classes, words = attributes.get("class", ""), set()
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+    # A heading's id is an anchor made from its own words.
+    naming = ("class", "role") if element.tag in _HEADINGS else ("class", "id", "role")
+    for name in " ".join(attributes.get(key, "") for key in naming).split():
         parts = [part.lower().rstrip(string.digits) for part in _NAME_PART.findall(name)]
         if _QUALIFIERS.isdisjoint(parts):
             words.update(parts)
