@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tests.support import assert_same_rows, counting_reads, rows_of
 from tillworth.llm import queries
 from tillworth.llm.corpus import read_corpus
 from tillworth.llm.cross_entropy import NgramSettings, cross_entropy_difference
+from tillworth.llm.ngrams import Vocabulary
 from tillworth.llm.queries import cross_entropy_scores
 
 ASCII_ONLY = {ord("é"): "e", ord("ö"): "o"}
@@ -56,8 +58,7 @@ class PlainModel:
 
 def by_definition(rows: list, target: list, members: list, settings: NgramSettings) -> list:
     counts = Counter(word for text in target for word in words_of(text))
-    common = sorted((-n, word) for word, n in counts.items() if n >= settings.min_count)
-    known = {word for _, word in common[: settings.max_words]}
+    known = {word for word, n in counts.items() if n >= settings.min_count}
     wanted = PlainModel(target, known, settings)
     usual = PlainModel([text for _, text in rows], known, settings)
     losses = [(wanted.loss(row[1], row in members), usual.loss(row[1], 1)) for row in rows]
@@ -66,7 +67,7 @@ def by_definition(rows: list, target: list, members: list, settings: NgramSettin
 
 @pytest.mark.parametrize("order, broadcast_grams", [(1, 0), (2, 40), (3, 10**6)])
 def test_scores_against_a_part_of_the_documents(spark, order, broadcast_grams):
-    settings = NgramSettings(order=order, max_words=60, broadcast_grams=broadcast_grams)
+    settings = NgramSettings(order=order, broadcast_words=60, broadcast_grams=broadcast_grams)
     documents = with_clashing_columns(documents_of(spark, ROWS), "score", "gram", "member")
     members = [row for row in ROWS if (row[0] or 0) > 100]
     expected = by_definition(ROWS, [text for _, text in members], members, settings)
@@ -82,6 +83,27 @@ def test_scores_against_other_texts(spark, as_if_large, target):
     assert_same_rows(scores, by_definition(ROWS, target, [], settings), absolute=2e-6)
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_known(spark):
+    target = [" ".join(f"w{number:05d}" for number in range(33_000))] * 2
+    rows = [(1, "w32997 w32998 w32999"), (2, "w32999 w32998 w32997"), (3, "never seen before")]
+    scores = cross_entropy_difference(documents_of(spark, rows), documents_of(spark, target))
+    assert_same_rows(scores, by_definition(rows, target, [], NgramSettings()), absolute=2e-6)
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, as_if_large):
+    documents, target = documents_of(spark, ROWS), documents_of(spark, ROWS[-12:])
+    joined, broadcast = (
+        cross_entropy_difference(documents, target, NgramSettings(broadcast_words=words)).collect()
+        for words in (0, 10**6)
+    )
+    assert Counter(joined) == Counter(broadcast)
+
+
+def test_more_words_than_an_n_gram_can_hold_are_refused():
+    with pytest.raises(ValueError, match="63 bits"):
+        Vocabulary(pa.array([], pa.binary()), size=2**21 - 1, order=3)
+
+
 def test_the_defined_probabilities_add_up_to_one():
     model = PlainModel([prose(1), prose(2)], {"the", "of", "and"}, NgramSettings(order=3))
     for history in (("|", "|"), ("?", "the"), ("of", "of")):

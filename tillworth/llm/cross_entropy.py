@@ -4,7 +4,8 @@ than like the corpus at large.
 Two n-gram models of the same order, smoothing and vocabulary are estimated, one on the target and
 one on all documents. They are one table, with a row for every n-gram of the corpus. A bounded
 number of its commonest rows is broadcast, which scores most tokens in place and leaves no hot key.
-The other tokens are joined to the table, so nothing is pruned.
+The other tokens are joined to the table, so nothing is pruned. The vocabulary is a table too, of
+which the commonest words are broadcast and the others joined.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 from tillworth.llm.arrays import owners, row_sums
 from tillworth.llm.columns import valid_text
 from tillworth.llm.ngram_losses import LOSS_UNITS_PER_BIT, LOSSES, loss_table
-from tillworth.llm.ngrams import Vocabulary, commonest_words, partial_gram_counts
+from tillworth.llm.ngrams import (
+    Grams,
+    collect_vocabulary,
+    joined_grams,
+    known_words,
+    partial_gram_counts,
+)
 from tillworth.llm.workers import Shared, sliced_batches
 
 _TOKEN_SCHEMA = (
@@ -27,25 +34,28 @@ _TOKEN_SCHEMA = (
     "tokens long, target long, background long"
 )
 _ROW_KEY = ("doc_id", "text_hash", "member")
+# The tokens of an n-gram share 63 bits, which for longer ones would hold only a few thousand words.
+MAX_ORDER = 4
 
 
 @dataclass(frozen=True, kw_only=True)
 class NgramSettings:
-    """What both models share. ``broadcast_grams`` changes the cost, but no score.
+    """What both models share. The two ``broadcast_`` bounds change the cost, but no score.
 
-    The vocabulary is the target's ``max_words`` commonest words among those it has ``min_count``
-    times; all others are one unknown word. Smoothing is interpolated absolute discounting.
+    The vocabulary is every word that the target has ``min_count`` times; all others are one unknown
+    word. Smoothing is interpolated absolute discounting. An ``order`` of 2 has room for two billion
+    words, 3 for two million and 4 for 32,766; more raise a ``ValueError`` and are never dropped.
     """
 
     order: int = 2
-    max_words: int = 32_000
     min_count: int = 2
     discount: float = 0.7
+    broadcast_words: int = 1_000_000
     broadcast_grams: int = 1_000_000
 
     def __post_init__(self):
-        if not 1 <= self.order * (self.max_words + 1).bit_length() <= 63:
-            raise ValueError("an n-gram must fit into 63 bits; lower the order or max_words")
+        if not 1 <= self.order <= MAX_ORDER:
+            raise ValueError(f"order must be from 1 to {MAX_ORDER}")
         if not 0 < self.discount <= 1:
             raise ValueError("discount must be above 0 and at most 1")
 
@@ -64,15 +74,33 @@ def cross_entropy_difference(
     target leaves a vocabulary of no words and a uniform target model. Repeated rows count in the
     models and are each returned, also with a null ``doc_id``. Other columns are ignored.
 
-    The documents and the target are each read twice, so store them first if they are costly.
+    The documents and the target are each read twice, and once more if there are more known words
+    than ``broadcast_words``, so store them first if they are costly.
     """
     spark, member = documents.sparkSession, F.lit(False)
-    if isinstance(target, Column):
+    if target_is_part := isinstance(target, Column):
         member, target = target.eqNullSafe(True), documents.where(target)
-    words = commonest_words(target, settings.max_words, settings.min_count)
-    vocabulary = Vocabulary(words, settings.order)
+    texts = documents.select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64(valid_text()).alias("text_hash"),
+        member.alias("member"),
+        valid_text().alias("text"),
+    )
+    known = known_words(target, settings.min_count)
+    vocabulary = collect_vocabulary(known, settings.order, settings.broadcast_words)
     shared = Shared(spark, vocabulary)
-    counts = (partial_gram_counts(texts, shared) for texts in (target, documents))
+    counts = [partial_gram_counts(rows, shared) for rows in (target, documents)]
+    if vocabulary.needs_join:
+        joined = joined_grams(texts, known, vocabulary)
+        if target_is_part:
+            in_target = joined.where("member")
+        else:
+            target_texts = target.select(F.lit(True).alias("member"), valid_text().alias("text"))
+            in_target = joined_grams(target_texts, known, vocabulary)
+        counts = [
+            partial.unionByName(grams.groupBy("gram").count())
+            for partial, grams in zip(counts, (in_target, joined))
+        ]
     losses = loss_table(*counts, vocabulary, settings.discount)
 
     is_common = F.col("count") >= _count_of_commonest(losses, settings.broadcast_grams)
@@ -81,15 +109,16 @@ def cross_entropy_difference(
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
-            yield common.value.score(batch, *shared.value.grams(batch["text"]))
+            yield common.value.score(batch, shared.value.grams(batch["text"]))
 
-    texts = documents.select(
-        F.col("doc_id").cast("long"),
-        F.xxhash64(valid_text()).alias("text_hash"),
-        member.alias("member"),
-        valid_text().alias("text"),
-    )
-    return _per_row(texts.mapInArrow(score_common, _TOKEN_SCHEMA).join(rare, "gram", "left"))
+    def score_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield common.value.score(*_runs_of_one_text(batch))
+
+    tokens = texts.mapInArrow(score_common, _TOKEN_SCHEMA)
+    if vocabulary.needs_join:
+        tokens = tokens.unionByName(joined.mapInArrow(score_joined, _TOKEN_SCHEMA))
+    return _per_row(tokens.join(rare, "gram", "left"))
 
 
 class _CommonLosses:
@@ -98,17 +127,16 @@ class _CommonLosses:
         # The last place, which a failed lookup points to, holds no loss.
         self._losses = {name: np.append(losses[name].to_numpy(), np.int32(0)) for name in LOSSES}
 
-    def score(
-        self, texts: pa.RecordBatch, grams: np.ndarray, offsets: np.ndarray
-    ) -> pa.RecordBatch:
+    def score(self, texts: pa.RecordBatch, found: Grams) -> pa.RecordBatch:
         """A row per text with its tokens and common losses, then a row per rare token.
 
         A text's own row has a negative gram, which matches nothing and spreads over all tasks.
         """
+        grams, offsets, tokens = found
         places = self._grams.get_indexer(grams)
         sums = {name: row_sums(losses[places], offsets) for name, losses in self._losses.items()}
         totals = {
-            "tokens": np.diff(offsets),
+            "tokens": tokens,
             "target": np.where(texts["member"], sums["member"], sums["target"]),
             "background": sums["background"],
         }
@@ -123,6 +151,15 @@ class _CommonLosses:
         )
 
 
+def _runs_of_one_text(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Grams]:
+    """Gather neighbouring n-grams of the same text. They add no tokens: its own row has all."""
+    ids = rows["doc_id"]
+    keys = np.column_stack([ids.is_null(), ids.fill_null(0), rows["text_hash"], rows["member"]])
+    starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+    grams = Grams(rows["gram"].to_numpy(), np.append(starts, len(rows)), np.zeros_like(starts))
+    return rows.take(starts), grams
+
+
 def _per_row(tokens: DataFrame) -> DataFrame:
     """Identical rows are summed together, which leaves their means as they are."""
     rare_target = F.when(F.col("member"), F.col("rare_member")).otherwise(F.col("rare_target"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.arrays import ranges
+from tillworth.llm.arrays import offsets_of, owners, ranges
 from tillworth.llm.columns import valid_text
-from tillworth.llm.words import plain_words
+from tillworth.llm.words import Words, plain_words
 from tillworth.llm.workers import Shared, sliced_batches
+from tillworth.operators.joins import lookup_join
+from tillworth.operators.ranking import with_rank
+from tillworth.scratch import scratch_folder, temporary_folder
 
 # Numbers of the two tokens that are no words: a text's border, and any unknown word.
 BORDER, UNKNOWN = 0, 1
@@ -21,36 +25,91 @@ COUNTED_SLICE_BYTES = 8 * 2**20
 GRAMS_AT_ONCE = 4_000_000
 
 
+class Grams(NamedTuple):
+    """Some n-grams of several texts, where each text's begin, and all ``tokens`` of each text."""
+
+    values: np.ndarray
+    offsets: np.ndarray
+    tokens: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known words. An n-gram holds its tokens side by side, the last in the lowest bits."""
+    """What a task needs of the ``size`` known words: the ``commonest``, in the order of tokens.
+
+    An n-gram holds its tokens side by side, the last in the lowest bits.
+    """
 
-    words: pa.Array
+    commonest: pa.Array
+    size: int
     order: int
 
+    def __post_init__(self):
+        if self.order * self.bits > 63:
+            raise ValueError(f"{self.order}-grams of {self.size:,} words do not fit into 63 bits")
+
     @property
     def tokens(self) -> int:
-        return len(self.words) + 2
+        return self.size + 2
 
     @property
     def bits(self) -> int:
         return (self.tokens - 1).bit_length()
 
-    def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One n-gram per word and one for each text's end, and where each text's begin."""
+    @property
+    def needs_join(self) -> bool:
+        """Whether a word may be known without being among the ``commonest``."""
+        return len(self.commonest) < self.size
+
+    def grams(self, texts: pa.Array) -> Grams:
+        """One n-gram per word and one for each text's end, but for the :meth:`open_grams`."""
         words = plain_words(texts)
-        lengths, history = np.diff(words.offsets), self.order - 1
-        starts = words.offsets[:-1] + self.order * np.arange(len(texts))
-        tokens = np.full(words.offsets[-1] + self.order * len(texts), BORDER)
-        tokens[ranges(starts + history, lengths)] = words.positions_in(self.words) + UNKNOWN + 1
-        grams = np.zeros(len(tokens) - history, np.int64)
-        for token in range(self.order):
-            grams = grams << self.bits | tokens[token : token + len(grams)]
-        return grams[ranges(starts, lengths + 1)], words.offsets + np.arange(len(texts) + 1)
+        grams, offsets, is_open = self._all_grams(words, self._tokens_of(words))
+        return Grams(grams[~is_open], offsets_of(~is_open)[offsets], np.diff(offsets))
 
+    def open_grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+        """The n-grams with a word that only a join can settle, which stands in them as unknown.
 
-def commonest_words(documents: DataFrame, limit: int, min_count: int) -> pa.Array:
-    """At most ``limit`` words that occur ``min_count`` times; ties go to the smaller word."""
+        Returns each one's text, the n-grams, and for each of their places that word or else null.
+        """
+        words = plain_words(texts)
+        tokens = self._tokens_of(words)
+        grams, offsets, is_open = self._all_grams(words, tokens)
+        missing = np.where(tokens == UNKNOWN, np.arange(len(tokens)), -1)
+        places = [place[is_open] for place in self._per_place(missing, words.offsets, -1)]
+        spelled = [words.spellings.take(pa.array(place, mask=place < 0)) for place in places]
+        return owners(offsets)[is_open], grams[is_open], spelled
+
+    def _tokens_of(self, words: Words) -> np.ndarray:
+        # Arrow builds a hash table per call, so it is built of the few distinct words at hand.
+        coded = words.spellings.dictionary_encode()
+        places = pc.index_in(self.commonest, coded.dictionary).fill_null(-1).to_numpy()
+        present = np.flatnonzero(places >= 0)
+        tokens = np.full(len(coded.dictionary), UNKNOWN)
+        tokens[places[present]] = present + UNKNOWN + 1
+        return tokens[coded.indices.to_numpy()]
+
+    def _all_grams(self, words: Words, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The n-grams, where each text's begin, and which of them are open."""
+        offsets = words.offsets + np.arange(len(words.offsets))
+        grams, has_unknown = np.zeros(offsets[-1], np.int64), np.zeros(offsets[-1], np.bool_)
+        for token in self._per_place(tokens, words.offsets, BORDER):
+            grams = grams << self.bits | token
+            has_unknown |= token == UNKNOWN
+        return grams, offsets, has_unknown & self.needs_join
+
+    def _per_place(self, values: np.ndarray, offsets: np.ndarray, border: int) -> list[np.ndarray]:
+        """For each place in an n-gram, the value of the word that every n-gram has there."""
+        lengths = np.diff(offsets)
+        starts = offsets[:-1] + self.order * np.arange(len(lengths))
+        padded = np.full(offsets[-1] + self.order * len(lengths), border)
+        padded[ranges(starts + self.order - 1, lengths)] = values
+        firsts = ranges(starts, lengths + 1)
+        return [padded[place:][firsts] for place in range(self.order)]
+
+
+def known_words(documents: DataFrame, min_count: int) -> DataFrame:
+    """Every ``word`` that occurs ``min_count`` times, and its ``token``: the commonest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, COUNTED_SLICE_BYTES):
@@ -60,12 +119,49 @@ def commonest_words(documents: DataFrame, limit: int, min_count: int) -> pa.Arra
     texts = documents.select(valid_text().alias("text"))
     partial = texts.mapInArrow(count, "word binary, count long")
     counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    common = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word").limit(limit)
-    return common.toArrow()["word"].combine_chunks().cast(pa.binary())
+    known = counts.where(F.col("count") >= min_count)
+    ranked = with_rank(known, "rank", [F.desc("count"), "word"])
+    return ranked.select("word", (F.col("rank") + UNKNOWN).alias("token"))
+
+
+def collect_vocabulary(known: DataFrame, order: int, broadcast_words: int) -> Vocabulary:
+    """Count the :func:`known_words`, and fetch the ``broadcast_words`` commonest of them."""
+    commonest = known.where(F.col("token") <= UNKNOWN + broadcast_words).toArrow().sort_by("token")
+    return Vocabulary(commonest["word"].combine_chunks().cast(pa.binary()), known.count(), order)
+
+
+def joined_grams(texts: DataFrame, known: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A row per open n-gram of each ``text``: the other columns, and the settled ``gram``.
+
+    The words are joined to the :func:`known_words`, and the result is kept in the shared folder.
+    """
+    spark, others = texts.sparkSession, texts.drop("text").schema
+    shared, kept = Shared(spark, vocabulary), others.names
+    places = [f"word_{place}" for place in range(vocabulary.order)]
+    schema = ", ".join([others.toDDL(), "gram long", *[f"{place} binary" for place in places]])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches):
+            text, grams, words = shared.value.open_grams(batch["text"])
+            columns = [*batch.select(kept).take(text).columns, pa.array(grams), *words]
+            yield pa.record_batch(columns, [*kept, "gram", *places])
+
+    rare = known.where(F.col("token") > UNKNOWN + len(vocabulary.commonest))
+    table = scratch_folder(spark, "joined-grams")
+    with temporary_folder(spark, "open-grams") as folder:
+        texts.mapInArrow(spell, schema).write.parquet(folder)
+        rows = spelled = spark.read.parquet(folder)
+        for later, place in enumerate(reversed(places)):
+            tokens = rare.withColumnRenamed("word", place)
+            rows = lookup_join(rows, tokens, [place], "left", row_keys=spelled)
+            change = F.shiftleft(F.zeroifnull(F.col("token") - UNKNOWN), later * vocabulary.bits)
+            rows = rows.withColumn("gram", F.col("gram") + change).drop(place, "token")
+        rows.write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def partial_gram_counts(documents: DataFrame, vocabulary: Shared[Vocabulary]) -> DataFrame:
-    """(``gram``, ``count``), summed within tasks but not yet across them."""
+    """(``gram``, ``count``) but for open n-grams, summed within tasks and not yet across them."""
 
     def summed(grams: list[np.ndarray]) -> pa.RecordBatch:
         distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
@@ -74,7 +170,7 @@ def partial_gram_counts(documents: DataFrame, vocabulary: Shared[Vocabulary]) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in sliced_batches(batches):
-            waiting.append(vocabulary.value.grams(batch["text"])[0])
+            waiting.append(vocabulary.value.grams(batch["text"]).values)
             if sum(map(len, waiting)) >= GRAMS_AT_ONCE:
                 yield summed(waiting)
                 waiting = []
