@@ -116,6 +116,19 @@ def test_every_surge_is_kept_and_the_links_between_them_are_not():
     assert main_text(page) == f"The title {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        (f"<p>{FIRST} {SECOND}</p>{LINKS}<p>The end.</p>", f"{FIRST} {SECOND} The end."),
+        (f"<p>The lead.</p>{LINKS}<p>{FIRST}</p>", f"The lead. {FIRST}"),
+        (f"<div>{BODY}</div>{LINKS}<div><p>One{LINKS}<p>Two</div>", f"{ARTICLE} One Two"),
+    ],
+    ids=["closing", "lead", "nested"],
+)
+def test_short_prose_beyond_links_stays_inside_the_article_but_not_outside(inner, text):
+    assert main_text(f"<div><p>Welcome</p><article>{inner}</article><p>Imprint</p></div>") == text
+
+
 @pytest.mark.parametrize("wrapper", ["form", 'div class="sidebar-left"', 'div class="has-ads"'])
 def test_a_wrapper_around_the_article_is_not_furniture(wrapper):
     assert main_text(f"<{wrapper}><nav>{LINKS}</nav>{BODY}") == ARTICLE

@@ -57,6 +57,7 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The text from the article's first surge to its last dive, with a title just before it.
 
     The heaviest hill is the article's heart. Other hills count if their boxes continue its box.
+    Those in the same declared ``<article>`` as the heart are kept, however low they are.
     """
     lines = page_lines(page)
     declared = [line for line in lines if line.element.in_main]
@@ -69,7 +70,8 @@ def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     heart = max(hills, key=lambda hill: _weight(hill.lines) * TITLE_BONUS ** _has_title(hill.lines))
     surge = min(blocks.surge_chars, blocks.surge_share * heart.peak, heart.peak)
     related = [number for number, hill in enumerate(hills) if hill.box.continues(heart.box)]
-    surges = [number for number in related if hills[number].peak >= surge]
+    article = heart.box if heart.box.tag == "article" else None
+    surges = [n for n in related if hills[n].box is article or hills[n].peak >= surge]
     kept = [line for n in related if surges[0] <= n <= surges[-1] for line in hills[n].lines]
     if surges[0] and not _has_title(kept) and _has_title(hills[surges[0] - 1].lines):
         kept = hills[surges[0] - 1].lines + kept
