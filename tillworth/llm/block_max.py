@@ -2,7 +2,8 @@
 
 Examples are cut into blocks, and each term's postings note their largest weight in every block.
 Those maxima bound what any example in a block can score. A query opens blocks from the highest
-bound down, and stops when no closed block can reach its current neighbours.
+bound down, and stops when no closed block can reach its current neighbours. Postings and maxima
+are sparse, so the index grows with the examples' weights and not with terms times blocks.
 """
 
 from typing import NamedTuple
@@ -40,13 +41,15 @@ class BlockMaxIndex:
     def __init__(self, examples: Vectors, terms: int):
         self._blocks = len(examples.sizes) // BLOCK_SIZE + 1
         block, place = np.divmod(owners(examples.offsets), BLOCK_SIZE)
-        cells, posting = np.unique(examples.terms * self._blocks + block, return_inverse=True)
-        # Row 0 stands for the postings of a term that a block does not have.
-        self._postings = np.zeros((len(cells) + 1, BLOCK_SIZE), np.float32)
-        self._postings[posting + 1, place] = examples.weights
-        self._row_of = np.zeros((terms, self._blocks), np.int32)
-        self._row_of.flat[cells] = np.arange(1, len(cells) + 1)
-        self._block_max = self._postings.max(axis=1)[self._row_of]
+        cells = examples.terms * self._blocks + block
+        order = np.argsort(cells)
+        self._places = place[order].astype(np.uint8)
+        self._weights = examples.weights[order].astype(np.float32)
+        # A cell holds the postings of one term in one block, and exists only if there are any.
+        self._cells, starts = np.unique(cells[order], return_index=True)
+        self._first_posting = np.append(starts, len(order))
+        self._first_cell = np.searchsorted(self._cells, np.arange(terms + 1) * self._blocks)
+        self._block_max = np.maximum.reduceat(self._weights, starts)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` best examples and their scores; ties go to the earlier example.
@@ -62,7 +65,7 @@ class BlockMaxIndex:
         return found, scores
 
     def _search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        bounds = _weighted_sums(queries, self._block_max[queries.terms])
+        bounds = self._bounds(queries)
         found, scores = np.full((len(bounds), k), -1), np.zeros((len(bounds), k))
         active = np.arange(len(bounds))
         for blocks in np.argsort(-bounds, axis=1).T:
@@ -71,14 +74,35 @@ class BlockMaxIndex:
             if not len(active):
                 break
             asked, block = queries.take(active), blocks[active]
-            rows = self._row_of[asked.terms, np.repeat(block, asked.sizes)]
             rivals = np.hstack([found[active], block[:, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)])
-            rival_scores = np.hstack([scores[active], _weighted_sums(asked, self._postings[rows])])
+            rival_scores = np.hstack([scores[active], self._scores(asked, block)])
             best = np.lexsort((rivals, -rival_scores))[:, :k]
             found[active] = np.take_along_axis(rivals, best, 1)
             scores[active] = np.take_along_axis(rival_scores, best, 1)
         return found, scores
 
-
-def _weighted_sums(queries: Vectors, per_term: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(queries.weights[:, None] * per_term, queries.offsets[:-1])
+    def _bounds(self, queries: Vectors) -> np.ndarray:
+        """Per query and block, the most that an example in the block can score."""
+        first = self._first_cell[queries.terms]
+        counts = self._first_cell[queries.terms + 1] - first
+        cells = ranges(first, counts)
+        blocks = self._cells[cells] % self._blocks
+        return _weighted_sums(queries, counts, blocks, self._block_max[cells], self._blocks)
+
+    def _scores(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
+        """Per query, the score of every example in its one of ``blocks``."""
+        cells = queries.terms * self._blocks + np.repeat(blocks, queries.sizes)
+        first, end = self._first_posting[np.searchsorted(self._cells, [cells, cells + 1])]
+        postings = ranges(first, end - first)
+        places, weights = self._places[postings], self._weights[postings]
+        return _weighted_sums(queries, end - first, places, weights, BLOCK_SIZE)
+
+
+def _weighted_sums(
+    queries: Vectors, counts: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int
+) -> np.ndarray:
+    """A row of sums per query, to whose ``columns`` each term adds its ``counts`` of ``values``."""
+    rows = len(queries.sizes)
+    slots = np.repeat(owners(queries.offsets), counts) * width + columns
+    sums = np.bincount(slots, np.repeat(queries.weights, counts) * values, rows * width)
+    return sums.reshape(rows, width)
