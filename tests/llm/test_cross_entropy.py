@@ -1,6 +1,8 @@
 """The distributed models against the same models in dictionaries."""
 
+import json
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents_of, odd_rows, prose, texts_in, with_clashing_columns
 from tests.support import assert_same_rows, counting_reads, rows_of
+from tests.test_batch_costs import event_log
 from tillworth.llm import queries
 from tillworth.llm.corpus import read_corpus
 from tillworth.llm.cross_entropy import NgramSettings, cross_entropy_difference
@@ -99,6 +102,28 @@ def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, as_if_large
     assert Counter(joined) == Counter(broadcast)
 
 
+def test_scores_do_not_depend_on_the_size_of_buckets_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr("tillworth.llm.gram_buckets.TEXT_BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr("tillworth.llm.gram_buckets.ROWS_AT_ONCE", 1)
+    settings, members = NgramSettings(broadcast_grams=5), ROWS[-10:]
+    expected = by_definition(ROWS, [text for _, text in members], members, settings)
+    scores = cross_entropy_difference(documents_of(spark, ROWS), F.col("doc_id") >= 200, settings)
+    assert_same_rows(scores, expected, absolute=2e-6)
+
+
+def test_a_rare_token_takes_few_bytes_on_disk(spark, tmp_path):
+    dice, words = random.Random(0), [f"w{number}" for number in range(1000)]
+    documents = documents_of(spark, [" ".join(dice.choices(words, k=2000)) for _ in range(200)])
+    settings = NgramSettings(broadcast_grams=0)
+    with event_log(spark, tmp_path / "log"):
+        cross_entropy_difference(documents, F.col("doc_id") < 100, settings).collect()
+    events = map(json.loads, (tmp_path / "log" / "events").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    written = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
+    assert shuffled + written < 16 * 200 * 2000
+
+
 def test_more_words_than_an_n_gram_can_hold_are_refused():
     with pytest.raises(ValueError, match="63 bits"):
         Vocabulary(pa.array([], pa.binary()), size=2**21 - 1, order=3)

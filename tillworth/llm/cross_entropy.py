@@ -2,14 +2,15 @@
 than like the corpus at large.
 
 Two n-gram models of the same order, smoothing and vocabulary are estimated, one on the target and
-one on all documents. They are one table, with a row for every n-gram of the corpus. A bounded
-number of its commonest rows is broadcast, which scores most tokens in place and leaves no hot key.
-The other tokens are joined to the table, so nothing is pruned. The vocabulary is a table too, of
-which the commonest words are broadcast and the others joined.
+one on all documents. Every n-gram of the corpus is counted. A bounded number of the commonest is
+broadcast, which scores many tokens in place and leaves no hot key. The other tokens are shuffled by
+their n-gram and scored where they meet, so nothing is pruned. The vocabulary and the contexts of
+n-grams are tables, of which the commonest rows are broadcast and the others joined.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -19,19 +20,29 @@ from pyspark.sql import functions as F
 
 from tillworth.llm.arrays import owners, row_sums
 from tillworth.llm.columns import valid_text
-from tillworth.llm.ngram_losses import LOSS_UNITS_PER_BIT, LOSSES, loss_table
+from tillworth.llm.gram_buckets import BLOCK_SCHEMA, blocks_of, bucket_count, per_bucket
+from tillworth.llm.ngram_losses import (
+    LOSS_UNITS_PER_BIT,
+    LOSSES,
+    CommonContexts,
+    Contexts,
+    commonest_rows,
+)
 from tillworth.llm.ngrams import (
+    COUNT_SCHEMA,
+    MODELS,
     Grams,
     collect_vocabulary,
+    gram_counts,
     joined_grams,
     known_words,
-    partial_gram_counts,
 )
 from tillworth.llm.workers import Shared, sliced_batches
+from tillworth.scratch import scratch_folder, temporary_folder
 
-_TOKEN_SCHEMA = (
-    "doc_id long, text_hash long, member boolean, gram long, "
-    "tokens long, target long, background long"
+_PART_SCHEMA = (
+    "doc_id long, text_hash long, member boolean, tokens long, "
+    f"loss_target long, loss_background long, {COUNT_SCHEMA}"
 )
 _ROW_KEY = ("doc_id", "text_hash", "member")
 # The tokens of an n-gram share 63 bits, which for longer ones would hold only a few thousand words.
@@ -74,8 +85,8 @@ def cross_entropy_difference(
     target leaves a vocabulary of no words and a uniform target model. Repeated rows count in the
     models and are each returned, also with a null ``doc_id``. Other columns are ignored.
 
-    The documents and the target are each read twice, and once more if there are more known words
-    than ``broadcast_words``, so store them first if they are costly.
+    The documents and the target are each read several times, so store them first if they are
+    costly.
     """
     spark, member = documents.sparkSession, F.lit(False)
     if target_is_part := isinstance(target, Column):
@@ -84,41 +95,35 @@ def cross_entropy_difference(
         F.col("doc_id").cast("long"),
         F.xxhash64(valid_text()).alias("text_hash"),
         member.alias("member"),
+        F.lit(True).alias("scored"),
         valid_text().alias("text"),
     )
+    if not target_is_part:
+        marks = F.lit(None), F.xxhash64(valid_text()), F.lit(True), F.lit(False)
+        texts = texts.union(target.select(*marks, valid_text()))
     known = known_words(target, settings.min_count)
     vocabulary = collect_vocabulary(known, settings.order, settings.broadcast_words)
-    shared = Shared(spark, vocabulary)
-    counts = [partial_gram_counts(rows, shared) for rows in (target, documents)]
-    if vocabulary.needs_join:
-        joined = joined_grams(texts, known, vocabulary)
-        if target_is_part:
-            in_target = joined.where("member")
-        else:
-            target_texts = target.select(F.lit(True).alias("member"), valid_text().alias("text"))
-            in_target = joined_grams(target_texts, known, vocabulary)
-        counts = [
-            partial.unionByName(grams.groupBy("gram").count())
-            for partial, grams in zip(counts, (in_target, joined))
-        ]
-    losses = loss_table(*counts, vocabulary, settings.discount)
-
-    is_common = F.col("count") >= _count_of_commonest(losses, settings.broadcast_grams)
-    common = Shared(spark, _CommonLosses(losses.where(is_common).drop("count").toArrow()))
-    rare = losses.where(~is_common).select("gram", *[F.col(n).alias(f"rare_{n}") for n in LOSSES])
+    shared, buckets = Shared(spark, vocabulary), bucket_count(texts)
+    joined = joined_grams(texts, known, vocabulary) if vocabulary.needs_join else None
+    with temporary_folder(spark, "ngram-counts") as folder:
+        counts = _stored(gram_counts(texts, joined, shared, buckets), folder)
+        contexts = Contexts(counts, settings.order, vocabulary, settings.discount)
+        counts = counts.withColumn("count", F.greatest(*MODELS))
+        rated = contexts.rate(commonest_rows(counts, settings.broadcast_grams))
+        losses = rated.select("gram", *[F.col(f"loss_{name}").alias(name) for name in LOSSES])
+        common = Shared(spark, _CommonLosses(losses.toArrow()))
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
-            yield common.value.score(batch, shared.value.grams(batch["text"]))
+        found = ((batch, shared.value.grams(batch["text"])) for batch in sliced_batches(batches))
+        return blocks_of(starmap(common.value.score, found), buckets)
 
     def score_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield common.value.score(*_runs_of_one_text(batch))
+        return blocks_of(starmap(common.value.score, map(_runs_of_one_text, batches)), buckets)
 
-    tokens = texts.mapInArrow(score_common, _TOKEN_SCHEMA)
+    blocks = texts.mapInArrow(score_common, BLOCK_SCHEMA)
     if vocabulary.needs_join:
-        tokens = tokens.unionByName(joined.mapInArrow(score_joined, _TOKEN_SCHEMA))
-    return _per_row(tokens.join(rare, "gram", "left"))
+        blocks = blocks.union(joined.mapInArrow(score_joined, BLOCK_SCHEMA))
+    return _per_row(_parts(blocks, contexts, settings.broadcast_words))
 
 
 class _CommonLosses:
@@ -137,37 +142,90 @@ class _CommonLosses:
         sums = {name: row_sums(losses[places], offsets) for name, losses in self._losses.items()}
         totals = {
             "tokens": tokens,
-            "target": np.where(texts["member"], sums["member"], sums["target"]),
-            "background": sums["background"],
+            "loss_target": np.where(texts["member"], sums["member"], sums["target"]),
+            "loss_background": sums["background"],
         }
         rare = np.flatnonzero(places < 0)
         identity = texts["doc_id"].fill_null(0).to_numpy() ^ texts["text_hash"].to_numpy()
         unmatched = -1 - (identity & 0xFFFFFFFF)
         text = np.append(np.arange(len(texts)), owners(offsets)[rare])
         return pa.record_batch(
-            {name: texts[name].take(text) for name in _ROW_KEY}
+            {name: texts[name].take(text) for name in (*_ROW_KEY, "scored")}
             | {"gram": np.append(unmatched, grams[rare])}
             | {name: np.pad(values, (0, len(rare))) for name, values in totals.items()}
         )
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _parts(blocks: DataFrame, contexts: Contexts, broadcast_contexts: int) -> DataFrame:
+    """Rows whose ``loss_target`` and ``loss_background`` add up to those of their text."""
+    spark, commonest = blocks.sparkSession, contexts.commonest(broadcast_contexts)
+    shared = Shared(spark, commonest)
+    parts = per_bucket(blocks, lambda rows: _score_rare(rows, shared.value), _PART_SCHEMA)
+    if len(commonest) == contexts.count():
+        return parts
+    parts = _stored(parts, scratch_folder(spark, "scored-parts"))
+    rated = contexts.rate(parts.where("gram >= 0").drop("loss_target", "loss_background"))
+    in_target = F.when(F.col("member"), F.col("loss_member")).otherwise(F.col("loss_target"))
+    return parts.union(rated.withColumn("loss_target", in_target).select(parts.columns))
+
+
+def _score_rare(rows: pa.Table, contexts: CommonContexts) -> pa.Table:
+    """Score a bucket's tokens, and sum neighbours of one text. It holds all tokens of its grams.
+
+    A token with a context that only a join can settle begins a row, which keeps its gram and its
+    counts. The other rows have a negative gram.
+    """
+    place, grams = pd.factorize(rows["gram"].to_numpy())
+    marks = {mark: rows[mark].to_numpy() for mark in MODELS.values()}
+    counts = {
+        model: np.bincount(place[marks[mark]], minlength=len(grams))
+        for model, mark in MODELS.items()
+    }
+    found, losses = contexts.losses(grams, counts)
+    is_open = (~found & (grams >= 0))[place]
+    starts = np.flatnonzero(_begins_text(rows) | is_open | (rows["tokens"].to_numpy() > 0))
+    added = {
+        "loss_target": np.where(marks["member"], losses["member"][place], losses["target"][place]),
+        "loss_background": losses["background"][place],
+    }
+    first, is_open = place[starts], is_open[starts]
+    parts = pa.table(
+        {name: rows[name].take(starts) for name in (*_ROW_KEY, "tokens")}
+        | {name: np.add.reduceat(rows[name].to_numpy() + added[name], starts) for name in added}
+        | {"gram": np.where(is_open, grams[first], -1)}
+        | {model: counts[model][first] * is_open for model in MODELS}
+    )
+    return parts.filter(marks["scored"][starts])
+
+
+def _begins_text(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """Whether each row is of another text than the row before it."""
+    ids, begins = rows["doc_id"], np.arange(len(rows)) == 0
+    for key in (ids.is_null(), ids.fill_null(0), rows["text_hash"], rows["member"], rows["scored"]):
+        values = np.asarray(key)
+        begins[1:] |= values[1:] != values[:-1]
+    return begins
+
+
 def _runs_of_one_text(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Grams]:
     """Gather neighbouring n-grams of the same text. They add no tokens: its own row has all."""
-    ids = rows["doc_id"]
-    keys = np.column_stack([ids.is_null(), ids.fill_null(0), rows["text_hash"], rows["member"]])
-    starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+    starts = np.flatnonzero(_begins_text(rows))
     grams = Grams(rows["gram"].to_numpy(), np.append(starts, len(rows)), np.zeros_like(starts))
     return rows.take(starts), grams
 
 
-def _per_row(tokens: DataFrame) -> DataFrame:
+def _per_row(parts: DataFrame) -> DataFrame:
     """Identical rows are summed together, which leaves their means as they are."""
-    rare_target = F.when(F.col("member"), F.col("rare_member")).otherwise(F.col("rare_target"))
-    sums = tokens.groupBy(*_ROW_KEY).agg(
+    sums = parts.groupBy(*_ROW_KEY).agg(
         F.count_if(F.col("tokens") > 0).alias("rows"),
         F.max("tokens").alias("n_tokens"),
-        F.sum(F.coalesce(rare_target, "target")).alias("target"),
-        F.sum(F.coalesce("rare_background", "background")).alias("background"),
+        F.sum("loss_target").alias("target"),
+        F.sum("loss_background").alias("background"),
     )
     units = F.col("rows") * F.col("n_tokens") * float(LOSS_UNITS_PER_BIT)
     return sums.select("*", F.explode(F.sequence(F.lit(1), "rows"))).select(
@@ -177,15 +235,3 @@ def _per_row(tokens: DataFrame) -> DataFrame:
         (F.col("background") / units).alias("background_loss"),
         ((F.col("target") - F.col("background")) / units).alias("score"),
     )
-
-
-def _count_of_commonest(losses: DataFrame, limit: int) -> float:
-    """A count that at most ``limit`` grams reach, from a histogram with eight bars per doubling."""
-    bars = losses.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
-    least, grams = float("inf"), 0
-    for _, smallest, size in sorted(bars.collect(), reverse=True):
-        grams += size
-        if grams > limit:
-            break
-        least = smallest
-    return least

@@ -1,6 +1,6 @@
 """Word n-grams as integers, and their counts over whole tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworth.llm.arrays import offsets_of, owners, ranges
 from tillworth.llm.columns import valid_text
+from tillworth.llm.gram_buckets import BLOCK_SCHEMA, blocks_of, gathered, per_bucket
 from tillworth.llm.words import Words, plain_words
 from tillworth.llm.workers import Shared, sliced_batches
 from tillworth.operators.joins import lookup_join
@@ -23,6 +24,9 @@ BORDER, UNKNOWN = 0, 1
 COUNTED_SLICE_BYTES = 8 * 2**20
 # A task sums this many n-grams before it hands on their counts.
 GRAMS_AT_ONCE = 4_000_000
+# The two models, and the column that marks the texts from which each learns.
+MODELS = {"target": "member", "background": "scored"}
+COUNT_SCHEMA = "gram long, target long, background long"
 
 
 class Grams(NamedTuple):
@@ -160,21 +164,41 @@ def joined_grams(texts: DataFrame, known: DataFrame, vocabulary: Vocabulary) ->
     return spark.read.parquet(table)
 
 
-def partial_gram_counts(documents: DataFrame, vocabulary: Shared[Vocabulary]) -> DataFrame:
-    """(``gram``, ``count``) but for open n-grams, summed within tasks and not yet across them."""
+def gram_counts(
+    texts: DataFrame, joined: DataFrame | None, vocabulary: Shared[Vocabulary], buckets: int
+) -> DataFrame:
+    """Every ``gram`` of ``texts`` and their :func:`joined_grams`, counted for both ``MODELS``."""
+    marks = list(MODELS.values())
 
-    def summed(grams: list[np.ndarray]) -> pa.RecordBatch:
-        distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
-        return pa.record_batch({"gram": distinct, "count": counts})
+    def grams_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        grams, offsets, _ = vocabulary.value.grams(batch["text"])
+        return batch.select(marks).take(owners(offsets)).append_column("gram", pa.array(grams))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in sliced_batches(batches):
-            waiting.append(vocabulary.value.grams(batch["text"]).values)
-            if sum(map(len, waiting)) >= GRAMS_AT_ONCE:
-                yield summed(waiting)
-                waiting = []
-        if waiting:
-            yield summed(waiting)
-
-    return documents.select(valid_text().alias("text")).mapInArrow(count, "gram long, count long")
+    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return blocks_of(map(_counted, gathered(batches, GRAMS_AT_ONCE)), buckets)
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_grams(map(grams_of, sliced_batches(batches)))
+
+    blocks = texts.select(*marks, "text").mapInArrow(count_texts, BLOCK_SCHEMA)
+    if joined is not None:
+        blocks = blocks.union(joined.select(*marks, "gram").mapInArrow(count_grams, BLOCK_SCHEMA))
+    return per_bucket(blocks, _summed, COUNT_SCHEMA)
+
+
+def _counted(tokens: pa.Table) -> pa.RecordBatch:
+    grams = tokens["gram"].to_numpy()
+    in_order = np.sort(grams)
+    counts = {"gram": in_order[np.diff(in_order, prepend=-1) != 0]}
+    for model, mark in MODELS.items():
+        own = np.sort(grams[tokens[mark].to_numpy()])
+        counts[model] = np.diff(np.searchsorted(own, counts["gram"]), append=len(own))
+    return pa.record_batch(counts)
+
+
+def _summed(counts: pa.Table) -> pa.Table:
+    counts = counts.take(np.argsort(counts["gram"].to_numpy(), kind="stable"))
+    grams = counts["gram"].to_numpy()
+    starts = np.flatnonzero(np.diff(grams, prepend=-1))
+    sums = {model: np.add.reduceat(counts[model].to_numpy(), starts) for model in MODELS}
+    return pa.table({"gram": grams[starts]} | sums)
