@@ -1,9 +1,8 @@
 """Exact nearest neighbours by cosine, through a block-max inverted index.
 
-Examples are cut into blocks, and each term's postings note their largest weight in every block.
-Those maxima bound what any example in a block can score. A query opens blocks from the highest
-bound down, and stops when no closed block can reach its current neighbours. Postings and maxima
-are sparse, so the index grows with the examples' weights and not with terms times blocks.
+Examples are cut into blocks. The short postings of rare terms are read whole. Common terms, which
+would cost far more, note their largest weight in every block, and so bound what any example in it
+can score. A query opens only the blocks that can reach its current neighbours.
 """
 
 from typing import NamedTuple
@@ -11,11 +10,13 @@ from typing import NamedTuple
 import numpy as np
 
 from tillworth.llm.arrays import offsets_of, owners, ranges
-from tillworth.llm.workers import spans_of_size
 
-BLOCK_SIZE = 32
-# The bounds of (query term, block) that are held at once.
-MAX_BOUNDS = 2**21
+MIN_BLOCK_SIZE = 32
+MAX_BLOCKS = 64
+# A term is common if more than this share of the examples have it.
+COMMON_SHARE = 1 / 12
+# The scores that a search holds at once.
+MAX_SCORES = 2**22
 
 
 class Vectors(NamedTuple):
@@ -39,17 +40,25 @@ class BlockMaxIndex:
     """An index of ``examples``. The more alike neighbouring ones are, the more it skips."""
 
     def __init__(self, examples: Vectors, terms: int):
-        self._blocks = len(examples.sizes) // BLOCK_SIZE + 1
-        block, place = np.divmod(owners(examples.offsets), BLOCK_SIZE)
-        cells = examples.terms * self._blocks + block
-        order = np.argsort(cells)
-        self._places = place[order].astype(np.uint8)
-        self._weights = examples.weights[order].astype(np.float32)
-        # A cell holds the postings of one term in one block, and exists only if there are any.
-        self._cells, starts = np.unique(cells[order], return_index=True)
-        self._first_posting = np.append(starts, len(order))
-        self._first_cell = np.searchsorted(self._cells, np.arange(terms + 1) * self._blocks)
-        self._block_max = np.maximum.reduceat(self._weights, starts)
+        count = len(examples.sizes)
+        self._block_size = max(MIN_BLOCK_SIZE, count // MAX_BLOCKS + 1)
+        self._blocks = count // self._block_size + 1
+        example = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), examples.sizes)
+        weights = examples.weights.astype(np.float32, copy=False)
+        holders = np.bincount(examples.terms, minlength=terms)
+        self._is_common = holders > COMMON_SHARE * max(count, MIN_BLOCK_SIZE)
+        self._common_terms = np.flatnonzero(self._is_common)
+
+        common = self._is_common[examples.terms]
+        shape = self._blocks, len(self._common_terms), self._block_size
+        block, place = np.divmod(example[common], self._block_size)
+        self._common_weights = np.zeros(shape, np.float32)
+        self._common_weights[block, self._column(examples.terms[common]), place] = weights[common]
+        self._block_max = self._common_weights.max(axis=2).T
+
+        order = np.argsort(examples.terms[~common], kind="stable")
+        self._holders, self._weights = example[~common][order], weights[~common][order]
+        self._first_posting = offsets_of(holders * ~self._is_common)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` best examples and their scores; ties go to the earlier example.
@@ -59,50 +68,67 @@ class BlockMaxIndex:
         sizes = queries.sizes
         found, scores = np.full((len(sizes), k), -1), np.zeros((len(sizes), k))
         asking = np.flatnonzero(sizes)
-        for span in spans_of_size(sizes[asking] * self._blocks, MAX_BOUNDS, len(asking)):
-            rows = asking[span]
-            found[rows], scores[rows] = self._search(queries.take(rows), k)
+        width = self._blocks * self._block_size
+        at_once = max(MAX_SCORES // (width + len(self._common_terms)), 1)
+        room = np.empty((min(at_once, len(asking)), width))
+        for first in range(0, len(asking), at_once):
+            rows = asking[first : first + at_once]
+            found[rows], scores[rows] = self._search(queries.take(rows), k, room[: len(rows)])
         return found, scores
 
-    def _search(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        bounds = self._bounds(queries)
-        found, scores = np.full((len(bounds), k), -1), np.zeros((len(bounds), k))
-        active = np.arange(len(bounds))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[active, blocks[active]]
-            active = active[(bound > 0) & (bound >= scores[active, -1])]
-            if not len(active):
-                break
-            asked, block = queries.take(active), blocks[active]
-            rivals = np.hstack([found[active], block[:, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)])
-            rival_scores = np.hstack([scores[active], self._scores(asked, block)])
-            best = np.lexsort((rivals, -rival_scores))[:, :k]
-            found[active] = np.take_along_axis(rivals, best, 1)
-            scores[active] = np.take_along_axis(rival_scores, best, 1)
-        return found, scores
-
-    def _bounds(self, queries: Vectors) -> np.ndarray:
-        """Per query and block, the most that an example in the block can score."""
-        first = self._first_cell[queries.terms]
-        counts = self._first_cell[queries.terms + 1] - first
-        cells = ranges(first, counts)
-        blocks = self._cells[cells] % self._blocks
-        return _weighted_sums(queries, counts, blocks, self._block_max[cells], self._blocks)
-
-    def _scores(self, queries: Vectors, blocks: np.ndarray) -> np.ndarray:
-        """Per query, the score of every example in its one of ``blocks``."""
-        cells = queries.terms * self._blocks + np.repeat(blocks, queries.sizes)
-        first, end = self._first_posting[np.searchsorted(self._cells, [cells, cells + 1])]
-        postings = ranges(first, end - first)
-        places, weights = self._places[postings], self._weights[postings]
-        return _weighted_sums(queries, end - first, places, weights, BLOCK_SIZE)
-
-
-def _weighted_sums(
-    queries: Vectors, counts: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int
-) -> np.ndarray:
-    """A row of sums per query, to whose ``columns`` each term adds its ``counts`` of ``values``."""
-    rows = len(queries.sizes)
-    slots = np.repeat(owners(queries.offsets), counts) * width + columns
-    sums = np.bincount(slots, np.repeat(queries.weights, counts) * values, rows * width)
-    return sums.reshape(rows, width)
+    def _search(self, queries: Vectors, k: int, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores, common = self._rare_scores(queries, room), self._common_part(queries)
+        best = scores.max(axis=2)
+        bounds = best + common @ self._block_max
+        for block in np.argsort(-bounds.sum(axis=0)):
+            opening = np.flatnonzero(bounds[:, block] >= _threshold(best, k))
+            if len(opening):
+                whole = common[opening] @ self._common_weights[block].astype(np.float64)
+                whole += scores[opening, block]
+                scores[opening, block], best[opening, block] = whole, whole.max(axis=1)
+        return _top(scores.reshape(len(scores), -1), _threshold(best, k), k)
+
+    def _rare_scores(self, queries: Vectors, room: np.ndarray) -> np.ndarray:
+        """Per query, block and example in it, what their rare terms add to the score."""
+        first, counts = self._postings(queries.terms)
+        weights = queries.weights.astype(np.float64)
+        # Query by query, postings and sums stay in the processor's cache.
+        for row, terms in enumerate(map(slice, queries.offsets, queries.offsets[1:])):
+            postings = ranges(first[terms], counts[terms])
+            products = np.repeat(weights[terms], counts[terms])
+            products *= self._weights.take(postings)
+            room[row] = np.bincount(self._holders.take(postings), products, room.shape[1])
+        return room.reshape(len(room), self._blocks, self._block_size)
+
+    def _common_part(self, queries: Vectors) -> np.ndarray:
+        """Per query, its weight for every common term."""
+        common = self._is_common[queries.terms]
+        part = np.zeros((len(queries.sizes), len(self._common_terms)))
+        rows = owners(queries.offsets)[common]
+        part[rows, self._column(queries.terms[common])] = queries.weights[common]
+        return part
+
+    def _postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each term's postings begin, and how many there are; none for a common term."""
+        first = self._first_posting[terms]
+        return first, self._first_posting[terms + 1] - first
+
+    def _column(self, common_terms: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._common_terms, common_terms)
+
+
+def _threshold(best: np.ndarray, k: int) -> np.ndarray:
+    """A positive score that each query's ``k`` neighbours reach, from its ``best`` per block."""
+    reached = np.sort(best, axis=1)[:, -k] if 0 < k <= best.shape[1] else np.zeros(len(best))
+    return np.maximum(reached, np.finfo(np.float64).tiny)
+
+
+def _top(scores: np.ndarray, least: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's ``k`` highest ``scores`` that reach its ``least``."""
+    row, example = np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
+    example = example[np.lexsort((-scores[row, example], row))]
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    row, example, rank = row[rank < k], example[rank < k], rank[rank < k]
+    found, values = np.full((len(scores), k), -1), np.zeros((len(scores), k))
+    found[row, rank], values[row, rank] = example, scores[row, example]
+    return found, values

@@ -19,16 +19,25 @@ SLICE_ROWS = 4096
 
 
 class Shared(Generic[Value]):
-    """A broadcast object of bounded size, which a Python worker unpacks once for all its tasks."""
+    """A broadcast object of bounded size, which a Python worker unpacks once for all its tasks.
 
-    def __init__(self, spark: SparkSession, value: Value):
-        self._broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+    Every executor keeps it in a file, which an Arrow ``codec`` makes smaller.
+    """
+
+    def __init__(self, spark: SparkSession, value: Value, codec: str | None = None):
+        packed = cloudpickle.dumps(value)
+        self._codec, self._size = codec, len(packed)
+        packed = pa.compress(packed, codec, asbytes=True) if codec else packed
+        self._broadcast = spark.sparkContext.broadcast({"packed": packed})
 
     @property
     def value(self) -> Value:
         holder = self._broadcast.value
         if "packed" in holder:
-            holder["value"] = cloudpickle.loads(holder.pop("packed"))
+            packed = holder.pop("packed")
+            if self._codec:
+                packed = pa.decompress(packed, self._size, self._codec, asbytes=True)
+            holder["value"] = cloudpickle.loads(packed)
         return holder["value"]
 
 
