@@ -319,3 +319,14 @@ def test_fewer_households_than_clusters(small_shop):
 )
 def test_without_households_there_are_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_features_are_assembled_once_for_all_fits(spark):
+    learner = SpendLearner(LearningSettings(trees=1, depth=1))
+    money = {name: F.col("id").cast("decimal(38,2)") for name in (*FEATURES, learner.target)}
+    households = spark.range(20).withColumns(money).withColumnRenamed("id", "household_key")
+    laid_out = learner.lay_out(households, 20)
+    assert [kind for _, kind in laid_out.dtypes] == ["bigint", "double", "vector"]
+    predicted = learner.predict(learner.fit_laid_out(laid_out), households)
+    expected = [(key, 4.5 if key < 10 else 14.5) for key in range(20)]
+    assert_same_rows(predicted.select("household_key", "predicted_spend"), expected)

@@ -80,14 +80,19 @@ class Learner(ABC):
         return self.fit_laid_out(self.lay_out(train, count))
 
     def lay_out(self, train: DataFrame, count: int, *further_columns: str) -> DataFrame:
-        """The ``count`` rows of ``train``, ready for any number of fits to all or part of them."""
-        rows = train.select("household_key", *FEATURES, self.target, *further_columns)
-        return lay_out_for_learning(rows, count, self.settings.rows_per_task)
+        """The ``count`` rows of ``train``, ready for any number of fits to all or part of them.
+
+        A fit reads its rows several times, so decimals become doubles and vectors here, once.
+        """
+        label = F.col(self.target).cast("double")
+        rows = train.select("household_key", *FEATURES, label, *further_columns)
+        assembled = _assembler().transform(rows).drop(*FEATURES)
+        return lay_out_for_learning(assembled, count, self.settings.rows_per_task)
 
     def fit_laid_out(self, train: DataFrame) -> PipelineModel:
         """Learn from some rows of :meth:`lay_out`."""
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-        return Pipeline(stages=[assembler, *self._stages()]).fit(train)
+        fitted = Pipeline(stages=self._stages()).fit(train)
+        return PipelineModel([_assembler(), *fitted.stages])
 
     def predict(self, model: PipelineModel | None, households: DataFrame) -> DataFrame:
         """Add the model's outputs; they are null where there was nothing to learn a model from."""
@@ -205,3 +210,7 @@ class PurchaseLearner(Learner):
 def both_learners(settings: LearningSettings) -> tuple[SpendLearner, PurchaseLearner]:
     """The learners of spend and of purchases, under the same settings."""
     return SpendLearner(settings), PurchaseLearner(settings)
+
+
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
