@@ -103,3 +103,15 @@ def test_a_reused_join_with_known_keys_reads_its_rows_once_and_spreads_them(spar
 def test_lookup_join_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")
+
+
+@pytest.mark.parametrize("skewed", [True, False])
+@pytest.mark.parametrize("size, is_sorted", [(2**20, False), (2**40, True)])
+def test_rows_are_sorted_only_for_a_lookup_too_large_to_hash(
+    spark, as_if_large, capsys, skewed, size, is_sorted
+):
+    rows, lookup = spark.range(20), spark.range(10).withColumn("twice", 2 * F.col("id"))
+    joined = lookup_join(rows, lookup, ["id"], "left", lookup_bytes=size, skewed=skewed)
+    joined.explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == is_sorted
+    assert_same_rows(joined, [(key, 2 * key if key < 10 else None) for key in range(20)])

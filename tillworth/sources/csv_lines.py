@@ -122,13 +122,18 @@ def staged_transactions(
         yield staged
 
 
-def write_transactions(lines: DataFrame, path: str, lines_per_file: int = 1_000_000) -> None:
-    """Write lines to a new folder, in the form that :func:`read_transactions` reads back."""
+def write_transactions(
+    lines: DataFrame, path: str, lines_per_file: int = 1_000_000, compression: str = "none"
+) -> None:
+    """Write lines to a new folder, in the form that :func:`read_transactions` reads back.
+
+    ``compression`` names one of Spark's codecs, which a reader knows by the files' ending.
+    """
     # Spark's own format for times would cut them to milliseconds.
     times = [name for name, kind in lines.dtypes if kind == "timestamp_ntz" or name == "ts"]
     text = lines.withColumns({name: F.col(f"`{name}`").cast("string") for name in times})
     text = text.withColumnRenamed("ts", "timestamp")
-    text.write.option("maxRecordsPerFile", lines_per_file).csv(
+    text.write.options(maxRecordsPerFile=lines_per_file, compression=compression).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
