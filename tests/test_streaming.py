@@ -126,6 +126,19 @@ def test_alerts_are_raised_closed_split_and_withdrawn(spark, tmp_path):
         assert_same_rows(alerts, [map(moment, silence) for silence in silences])
 
 
+def test_the_state_is_asked_once_for_a_visit_of_many_lines(spark, tmp_path):
+    job = TrailingActivityStream(spark, str(tmp_path / "store"))
+    folder = Inbox(job, tmp_path).folder
+    lines = [line(1, 1, "1970-01-02", value=value) for value in ("1.00", "2.50", None) * 20]
+    write_table(folder / "0.parquet", job.source_table, lines)
+    running = job.start(job.watch(str(folder)))
+    running.awaitTermination()
+    states = {state.operatorName: state for state in running.recentProgress[0].stateOperators}
+    seen = states["dedupe"]
+    assert (seen.numRowsUpdated, seen.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+    assert_same_rows(job.result().drop("window_end"), [(1, 1, 1, 3.5), (1, 1, 0, 0.0)])
+
+
 def test_a_late_earlier_line_changes_which_date_is_first(spark, tmp_path):
     inbox = Inbox(RfmScoreStream(spark, str(tmp_path / "store")), tmp_path)
     inbox.deliver([line(1, 1, "2024-01-10", value="8.00"), line(1, 2, "2024-01-20", value="2.00")])
