@@ -43,23 +43,23 @@ class BlockMaxIndex:
         count = len(examples.sizes)
         self._block_size = max(MIN_BLOCK_SIZE, count // MAX_BLOCKS + 1)
         self._blocks = count // self._block_size + 1
-        example = np.repeat(np.arange(count, dtype=np.min_scalar_type(count)), examples.sizes)
-        weights = examples.weights.astype(np.float32, copy=False)
-        holders = np.bincount(examples.terms, minlength=terms)
+        holders = np.zeros(terms, np.int64)
+        np.add.at(holders, examples.terms, 1)
         self._is_common = holders > COMMON_SHARE * max(count, MIN_BLOCK_SIZE)
         self._common_terms = np.flatnonzero(self._is_common)
+        self._first_posting = offsets_of(holders * ~self._is_common)
 
-        common = self._is_common[examples.terms]
         shape = self._blocks, len(self._common_terms), self._block_size
-        block, place = np.divmod(example[common], self._block_size)
         self._common_weights = np.zeros(shape, np.float32)
-        self._common_weights[block, self._column(examples.terms[common]), place] = weights[common]
+        self._holders = np.empty(self._first_posting[-1], np.min_scalar_type(count))
+        self._weights = np.empty(self._first_posting[-1], np.float32)
+        # Block by block, building takes little more room than the index itself.
+        next_posting = self._first_posting.copy()
+        for block, first in enumerate(range(0, count, self._block_size)):
+            rows = np.arange(first, min(first + self._block_size, count))
+            self._fill(block, examples.take(rows), next_posting)
         self._block_max = self._common_weights.max(axis=2).T
 
-        order = np.argsort(examples.terms[~common], kind="stable")
-        self._holders, self._weights = example[~common][order], weights[~common][order]
-        self._first_posting = offsets_of(holders * ~self._is_common)
-
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` best examples and their scores; ties go to the earlier example.
 
@@ -76,6 +76,22 @@ class BlockMaxIndex:
             found[rows], scores[rows] = self._search(queries.take(rows), k, room[: len(rows)])
         return found, scores
 
+    def _fill(self, block: int, examples: Vectors, next_posting: np.ndarray) -> None:
+        """Enter one block's examples, and move each rare term's ``next_posting`` past them."""
+        terms, weights, offsets = examples
+        place, is_common = owners(offsets), self._is_common[terms]
+        common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common)
+        self._common_weights[block, self._column(terms[common]), place[common]] = weights[common]
+
+        cells = np.sort(terms[rare].astype(np.int64) << 32 | rare)
+        term, rare = cells >> 32, cells & 0xFFFFFFFF
+        starts = np.flatnonzero(np.diff(term, prepend=-1))
+        counts = np.diff(starts, append=len(term))
+        postings = ranges(next_posting[term[starts]], counts)
+        self._holders[postings] = block * self._block_size + place[rare]
+        self._weights[postings] = weights[rare]
+        next_posting[term[starts]] += counts
+
     def _search(self, queries: Vectors, k: int, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scores, common = self._rare_scores(queries, room), self._common_part(queries)
         best = scores.max(axis=2)
