@@ -124,6 +124,32 @@ def test_a_rare_token_takes_few_bytes_on_disk(spark, tmp_path):
     assert shuffled + written < 16 * 200 * 2000
 
 
+def test_the_shuffle_grows_no_faster_than_the_corpus(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworth.llm.gram_buckets.TEXT_BYTES_PER_BUCKET", 100_000)
+    dice, words = random.Random(0), [f"w{number}" for number in range(1000)]
+    settings, shuffled = NgramSettings(broadcast_grams=100_000), {}
+    for parts in (1, 5):
+        texts = [" ".join(dice.choices(words, k=200)) for _ in range(400 * parts)]
+        documents = documents_of(spark, texts).coalesce(parts)
+        with event_log(spark, log := tmp_path / f"log-{parts}"):
+            scores = cross_entropy_difference(documents, F.col("doc_id") % 2 == 0, settings)
+            assert len(scores.collect()) == len(texts)
+        events = map(json.loads, (log / "events").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        writes = [task["Shuffle Write Metrics"] for task in tasks]
+        shuffled[parts] = sum(write["Shuffle Bytes Written"] for write in writes)
+    assert shuffled[5] < 6 * shuffled[1]
+
+
+def test_grams_that_fill_all_their_bits_are_counted_across_buckets(spark, monkeypatch):
+    monkeypatch.setattr("tillworth.llm.ngrams.GramCode.bits", 21)
+    monkeypatch.setattr("tillworth.llm.gram_buckets.TEXT_BYTES_PER_BUCKET", 200)
+    settings, members = NgramSettings(order=3), ROWS[-10:]
+    expected = by_definition(ROWS, [text for _, text in members], members, settings)
+    scores = cross_entropy_difference(documents_of(spark, ROWS), F.col("doc_id") >= 200, settings)
+    assert_same_rows(scores, expected, absolute=2e-6)
+
+
 def test_more_words_than_an_n_gram_can_hold_are_refused():
     with pytest.raises(ValueError, match="63 bits"):
         Vocabulary(pa.array([], pa.binary()), size=2**21 - 1, order=3)

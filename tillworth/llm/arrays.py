@@ -26,6 +26,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal ``values`` begins, and at the end their number."""
+    is_edge = np.ones(len(values) + 1, np.bool_)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_edge)
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The integer sum of each row; 0 for an empty one."""
     return np.diff(offsets_of(values)[offsets])

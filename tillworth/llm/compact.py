@@ -1,8 +1,11 @@
 """Small binary forms of tables and numbers, for rows that are shuffled, stored or broadcast."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillworth.llm.arrays import binary_rows, flat_bytes, offsets_of
+
 
 def packed_table(rows: pa.Table | pa.RecordBatch) -> bytes:
     """``rows``, whose bulk is lists of integers, as a compressed Parquet file."""
@@ -23,3 +26,31 @@ def packed_table(rows: pa.Table | pa.RecordBatch) -> bytes:
 def unpacked_table(packed: bytes | pa.Buffer, columns: list[str] | None = None) -> pa.Table:
     """The rows of a :func:`packed_table`, with all columns or only those named."""
     return pq.ParquetFile(pa.BufferReader(packed)).read(columns, use_threads=False)
+
+
+def packed_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of non-negative integers as bytes: seven bits in each, and one that says more follow."""
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << bits
+    starts = offsets_of(sizes)
+    content, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        more = values > 0x7F
+        content[places] = values.astype(np.uint8) | more.view(np.uint8) << 7
+        longer = np.flatnonzero(more)
+        values, places = values[longer] >> 7, places[longer] + 1
+    return binary_rows(content, starts[offsets])
+
+
+def unpacked_numbers(rows: pa.ChunkedArray) -> np.ndarray:
+    """The integers of all ``rows`` of :func:`packed_numbers`, unsigned."""
+    content, _ = flat_bytes(rows.combine_chunks())
+    ends = np.flatnonzero(content <= 0x7F)
+    values, sizes = content[ends].astype(np.uint64), np.diff(ends, prepend=-1)
+    longer, back = np.flatnonzero(sizes > 1), 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | content[ends[longer] - back] & 0x7F
+        back += 1
+        longer = longer[sizes[longer] > back]
+    return values

@@ -2,49 +2,39 @@
 than like the corpus at large.
 
 Two n-gram models of the same order, smoothing and vocabulary are estimated, one on the target and
-one on all documents. Every n-gram of the corpus is counted. A bounded number of the commonest is
-broadcast, which scores many tokens in place and leaves no hot key. The other tokens are shuffled by
-their n-gram and scored where they meet, so nothing is pruned. The vocabulary and the contexts of
-n-grams are tables, of which the commonest rows are broadcast and the others joined.
+one on all documents. Every n-gram of the corpus is counted, and nothing is pruned. The texts are
+kept as chunks of tokens. Each chunk's distinct n-grams are shuffled to be summed, and the sums are
+shuffled back, so that a text is scored whole in one place. The vocabulary is a table, of which the
+commonest rows are broadcast and the others joined.
 """
 
-from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import starmap
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.arrays import owners, row_sums
 from tillworth.llm.columns import valid_text
-from tillworth.llm.gram_buckets import BLOCK_SCHEMA, blocks_of, bucket_count, per_bucket
-from tillworth.llm.ngram_losses import (
-    LOSS_UNITS_PER_BIT,
-    LOSSES,
-    CommonContexts,
-    Contexts,
-    commonest_rows,
+from tillworth.llm.gram_buckets import bucket_borders, settled_chunks, texts_of, token_chunks
+from tillworth.llm.gram_counts import CorpusCounts, chunk_answers, count_grams, edge_histories
+from tillworth.llm.ngram_losses import LOSS_UNITS_PER_BIT, ChunkGrams
+from tillworth.llm.ngrams import GramCode, collect_vocabulary, known_words, token_counts
+from tillworth.llm.workers import Shared
+from tillworth.scratch import materialize, temporary_folder
+
+_SCORE_SCHEMA = (
+    "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 )
-from tillworth.llm.ngrams import (
-    COUNT_SCHEMA,
-    MODELS,
-    Grams,
-    collect_vocabulary,
-    gram_counts,
-    joined_grams,
-    known_words,
-)
-from tillworth.llm.workers import Shared, sliced_batches
-from tillworth.scratch import scratch_folder, temporary_folder
-
-_PART_SCHEMA = (
-    "doc_id long, text_hash long, member boolean, tokens long, "
-    f"loss_target long, loss_background long, {COUNT_SCHEMA}"
-)
-_ROW_KEY = ("doc_id", "text_hash", "member")
+# Rows take megabytes, and Parquet would gather a hundred before it looks at their size.
+_LARGE_ROW_OPTIONS = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 100,
+    "parquet.enable.dictionary": False,
+    "compression": "zstd",
+}
 # The tokens of an n-gram share 63 bits, which for longer ones would hold only a few thousand words.
 MAX_ORDER = 4
 
@@ -56,6 +46,10 @@ class NgramSettings:
     The vocabulary is every word that the target has ``min_count`` times; all others are one unknown
     word. Smoothing is interpolated absolute discounting. An ``order`` of 2 has room for two billion
     words, 3 for two million and 4 for 32,766; more raise a ``ValueError`` and are never dropped.
+
+    The ``broadcast_words`` commonest words are broadcast, and the others joined. The n-grams that
+    are broadcast as the borders of buckets are picked from a sample of at most ``broadcast_grams``,
+    or of as many as it takes to make the buckets even.
     """
 
     order: int = 2
@@ -85,153 +79,59 @@ def cross_entropy_difference(
     target leaves a vocabulary of no words and a uniform target model. Repeated rows count in the
     models and are each returned, also with a null ``doc_id``. Other columns are ignored.
 
-    The documents and the target are each read several times, so store them first if they are
-    costly.
+    The documents are read once and the target twice, so store them first if they are costly. The
+    scores are computed at once and kept in the shared folder.
     """
-    spark, member = documents.sparkSession, F.lit(False)
+    member = F.lit(False)
     if target_is_part := isinstance(target, Column):
         member, target = target.eqNullSafe(True), documents.where(target)
     texts = documents.select(
         F.col("doc_id").cast("long"),
-        F.xxhash64(valid_text()).alias("text_hash"),
         member.alias("member"),
         F.lit(True).alias("scored"),
         valid_text().alias("text"),
     )
     if not target_is_part:
-        marks = F.lit(None), F.xxhash64(valid_text()), F.lit(True), F.lit(False)
-        texts = texts.union(target.select(*marks, valid_text()))
+        texts = texts.union(target.select(F.lit(None), F.lit(True), F.lit(False), valid_text()))
     known = known_words(target, settings.min_count)
     vocabulary = collect_vocabulary(known, settings.order, settings.broadcast_words)
-    shared, buckets = Shared(spark, vocabulary), bucket_count(texts)
-    joined = joined_grams(texts, known, vocabulary) if vocabulary.needs_join else None
-    with temporary_folder(spark, "ngram-counts") as folder:
-        counts = _stored(gram_counts(texts, joined, shared, buckets), folder)
-        contexts = Contexts(counts, settings.order, vocabulary, settings.discount)
-        counts = counts.withColumn("count", F.greatest(*MODELS))
-        rated = contexts.rate(commonest_rows(counts, settings.broadcast_grams))
-        losses = rated.select("gram", *[F.col(f"loss_{name}").alias(name) for name in LOSSES])
-        common = Shared(spark, _CommonLosses(losses.toArrow()))
-
-    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = ((batch, shared.value.grams(batch["text"])) for batch in sliced_batches(batches))
-        return blocks_of(starmap(common.value.score, found), buckets)
-
-    def score_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return blocks_of(starmap(common.value.score, map(_runs_of_one_text, batches)), buckets)
-
-    blocks = texts.mapInArrow(score_common, BLOCK_SCHEMA)
-    if vocabulary.needs_join:
-        blocks = blocks.union(joined.mapInArrow(score_joined, BLOCK_SCHEMA))
-    return _per_row(_parts(blocks, contexts, settings.broadcast_words))
-
-
-class _CommonLosses:
-    def __init__(self, losses: pa.Table):
-        self._grams = pd.Index(losses["gram"].to_numpy())
-        # The last place, which a failed lookup points to, holds no loss.
-        self._losses = {name: np.append(losses[name].to_numpy(), np.int32(0)) for name in LOSSES}
-
-    def score(self, texts: pa.RecordBatch, found: Grams) -> pa.RecordBatch:
-        """A row per text with its tokens and common losses, then a row per rare token.
-
-        A text's own row has a negative gram, which matches nothing and spreads over all tasks.
-        """
-        grams, offsets, tokens = found
-        places = self._grams.get_indexer(grams)
-        sums = {name: row_sums(losses[places], offsets) for name, losses in self._losses.items()}
-        totals = {
-            "tokens": tokens,
-            "loss_target": np.where(texts["member"], sums["member"], sums["target"]),
-            "loss_background": sums["background"],
-        }
-        rare = np.flatnonzero(places < 0)
-        identity = texts["doc_id"].fill_null(0).to_numpy() ^ texts["text_hash"].to_numpy()
-        unmatched = -1 - (identity & 0xFFFFFFFF)
-        text = np.append(np.arange(len(texts)), owners(offsets)[rare])
-        return pa.record_batch(
-            {name: texts[name].take(text) for name in (*_ROW_KEY, "scored")}
-            | {"gram": np.append(unmatched, grams[rare])}
-            | {name: np.pad(values, (0, len(rare))) for name, values in totals.items()}
-        )
-
-
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
-
-
-def _parts(blocks: DataFrame, contexts: Contexts, broadcast_contexts: int) -> DataFrame:
-    """Rows whose ``loss_target`` and ``loss_background`` add up to those of their text."""
-    spark, commonest = blocks.sparkSession, contexts.commonest(broadcast_contexts)
-    shared = Shared(spark, commonest)
-    parts = per_bucket(blocks, lambda rows: _score_rare(rows, shared.value), _PART_SCHEMA)
-    if len(commonest) == contexts.count():
-        return parts
-    parts = _stored(parts, scratch_folder(spark, "scored-parts"))
-    rated = contexts.rate(parts.where("gram >= 0").drop("loss_target", "loss_background"))
-    in_target = F.when(F.col("member"), F.col("loss_member")).otherwise(F.col("loss_target"))
-    return parts.union(rated.withColumn("loss_target", in_target).select(parts.columns))
-
-
-def _score_rare(rows: pa.Table, contexts: CommonContexts) -> pa.Table:
-    """Score a bucket's tokens, and sum neighbours of one text. It holds all tokens of its grams.
-
-    A token with a context that only a join can settle begins a row, which keeps its gram and its
-    counts. The other rows have a negative gram.
-    """
-    place, grams = pd.factorize(rows["gram"].to_numpy())
-    marks = {mark: rows[mark].to_numpy() for mark in MODELS.values()}
-    counts = {
-        model: np.bincount(place[marks[mark]], minlength=len(grams))
-        for model, mark in MODELS.items()
-    }
-    found, losses = contexts.losses(grams, counts)
-    is_open = (~found & (grams >= 0))[place]
-    starts = np.flatnonzero(_begins_text(rows) | is_open | (rows["tokens"].to_numpy() > 0))
-    added = {
-        "loss_target": np.where(marks["member"], losses["member"][place], losses["target"][place]),
-        "loss_background": losses["background"][place],
-    }
-    first, is_open = place[starts], is_open[starts]
-    parts = pa.table(
-        {name: rows[name].take(starts) for name in (*_ROW_KEY, "tokens")}
-        | {name: np.add.reduceat(rows[name].to_numpy() + added[name], starts) for name in added}
-        | {"gram": np.where(is_open, grams[first], -1)}
-        | {model: counts[model][first] * is_open for model in MODELS}
-    )
-    return parts.filter(marks["scored"][starts])
-
-
-def _begins_text(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """Whether each row is of another text than the row before it."""
-    ids, begins = rows["doc_id"], np.arange(len(rows)) == 0
-    for key in (ids.is_null(), ids.fill_null(0), rows["text_hash"], rows["member"], rows["scored"]):
-        values = np.asarray(key)
-        begins[1:] |= values[1:] != values[:-1]
-    return begins
-
-
-def _runs_of_one_text(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Grams]:
-    """Gather neighbouring n-grams of the same text. They add no tokens: its own row has all."""
-    starts = np.flatnonzero(_begins_text(rows))
-    grams = Grams(rows["gram"].to_numpy(), np.append(starts, len(rows)), np.zeros_like(starts))
-    return rows.take(starts), grams
-
-
-def _per_row(parts: DataFrame) -> DataFrame:
-    """Identical rows are summed together, which leaves their means as they are."""
-    sums = parts.groupBy(*_ROW_KEY).agg(
-        F.count_if(F.col("tokens") > 0).alias("rows"),
-        F.max("tokens").alias("n_tokens"),
-        F.sum("loss_target").alias("target"),
-        F.sum("loss_background").alias("background"),
-    )
-    units = F.col("rows") * F.col("n_tokens") * float(LOSS_UNITS_PER_BIT)
-    return sums.select("*", F.explode(F.sequence(F.lit(1), "rows"))).select(
-        "doc_id",
-        "n_tokens",
-        (F.col("target") / units).alias("target_loss"),
-        (F.col("background") / units).alias("background_loss"),
-        ((F.col("target") - F.col("background")) / units).alias("score"),
-    )
+    code, chunks = vocabulary.code, token_chunks(texts, vocabulary)
+    with ExitStack() as folders:
+        with ExitStack() as unsettled:
+            if vocabulary.needs_join:
+                chunks = _stored(chunks, "open-chunks", unsettled)
+                chunks = settled_chunks(chunks, known, vocabulary)
+            chunks = _stored(chunks, "token-chunks", folders)
+        borders = bucket_borders(chunks, code, settings.broadcast_grams)
+        counted = _stored(count_grams(chunks, code, borders), "ngram-counts", folders)
+        return materialize(_scores(chunks, counted, code, borders, settings.discount))
+
+
+def _stored(rows: DataFrame, purpose: str, folders: ExitStack) -> DataFrame:
+    """``rows``, kept in the shared folder until ``folders`` closes."""
+    folder = folders.enter_context(temporary_folder(rows.sparkSession, purpose))
+    rows.write.options(**_LARGE_ROW_OPTIONS).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _scores(
+    chunks: DataFrame, counted: DataFrame, code: GramCode, borders: np.ndarray, discount: float
+) -> DataFrame:
+    """Bring each chunk together with the counts of its grams, and score its texts."""
+    edges = Shared(chunks.sparkSession, edge_histories(counted))
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts_of(chunk["texts"][0])
+        grams, sizes = ChunkGrams(texts, code), token_counts(texts)
+        counts = CorpusCounts(grams.distinct, answers, code, borders, edges.value)
+        outside, inside = (grams.losses(counts, "target", own, discount) for own in (0, 1))
+        target = np.where(texts["member"].to_numpy(), inside, outside)
+        background = grams.losses(counts, "background", 1, discount)
+        sums = {"target_loss": target, "background_loss": background, "score": target - background}
+        means = {name: loss / (sizes * float(LOSS_UNITS_PER_BIT)) for name, loss in sums.items()}
+        scores = pa.table({"doc_id": texts["doc_id"], "n_tokens": sizes} | means)
+        return scores.filter(texts["scored"])
+
+    asking = chunks.select("chunk", "texts").groupBy("chunk")
+    met = asking.cogroup(chunk_answers(counted).groupBy("chunk"))
+    return met.applyInArrow(score, _SCORE_SCHEMA)

@@ -1,74 +1,125 @@
-"""Bringing the rows of each n-gram together, in compressed blocks instead of one by one.
+"""Cutting a corpus two ways: its texts into chunks of tokens, and its n-grams into buckets.
 
-A corpus has about as many such rows as words. Shuffled singly, they take several times its room.
+A corpus has about as many n-grams as words. Shuffled singly, they take several times its room.
+Instead a chunk sends each bucket one block of its distinct grams, and gets one block back. A bucket
+is a range of grams, so a block holds the small steps between neighbours and names no text.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.arrays import offsets_of, scramble
+from tillworth.llm.arrays import offsets_of, run_offsets
+from tillworth.llm.compact import packed_table, unpacked_table
+from tillworth.llm.ngrams import BORDER, UNKNOWN, GramCode, Vocabulary, token_counts
+from tillworth.llm.words import plain_words
+from tillworth.llm.workers import Shared, sliced_batches
 
-BLOCK_SCHEMA = "bucket long, block binary"
 # A bucket gets the n-grams of about this much text, however large the corpus is.
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
-# A task gathers this many rows before it deals them into blocks.
+# A task gathers whole texts into a chunk until they have this many n-grams.
 ROWS_AT_ONCE = 1_000_000
-
-
-def bucket_count(texts: DataFrame) -> int:
-    """How many buckets the n-grams of all ``text`` need, so that one fits a task's memory."""
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    return size // TEXT_BYTES_PER_BUCKET + 1
-
-
-def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The batches in tables of ``rows`` rows or a batch more; the last may have fewer."""
+# A sample of this many grams per bucket is enough to make the buckets about even.
+SAMPLED_PER_BUCKET = 256
+_CHUNK_SCHEMA = "text_bytes long, n_tokens long, texts binary, open_words array<binary>"
+
+
+def token_chunks(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A row per ``chunk``, whose packed ``texts`` have ``tokens`` in place of their ``text``.
+
+    Another run may cut and number the chunks differently, so store them before they are used.
+    """
+    shared = Shared(texts.sparkSession, vocabulary)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered_words(sliced_batches(batches)):
+            words = rows["words"].combine_chunks()
+            tokens, open_words = shared.value.tokens_of(words.flatten())
+            offsets = offsets_of(pc.list_value_length(words).to_numpy())
+            ended = np.insert(tokens, offsets[1:], BORDER), offsets + np.arange(len(offsets))
+            yield pa.record_batch(
+                {
+                    "text_bytes": [pc.sum(rows["text_bytes"]).as_py() + len(rows)],
+                    "n_tokens": [len(tokens) + len(rows)],
+                    "texts": [_packed_texts(rows.drop(["words", "text_bytes"]), *ended)],
+                    "open_words": pa.ListArray.from_arrays([0, len(open_words)], open_words),
+                }
+            )
+
+    chunks = texts.mapInArrow(tokenize, _CHUNK_SCHEMA)
+    return chunks.withColumn("chunk", F.monotonically_increasing_id())
+
+
+def settled_chunks(chunks: DataFrame, known: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``chunks`` with their open words joined to the ``known`` ones, each once per chunk."""
+
+    def settle(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        texts = texts_of(chunk["texts"][0])
+        tokens = pc.list_flatten(texts["tokens"]).to_numpy().copy()
+        settled = np.full(-tokens.min(), UNKNOWN)
+        settled[found["place"].to_numpy()] = found["token"].to_numpy()
+        tokens[tokens < 0] = settled[-1 - tokens[tokens < 0]]
+        packed = _packed_texts(texts.drop("tokens"), tokens, offsets_of(token_counts(texts)))
+        return chunk.drop("texts").append_column("texts", pa.array([packed]))
+
+    rare = known.where(F.col("token") > UNKNOWN + len(vocabulary.commonest))
+    asked = chunks.select(F.col("chunk").alias("asker"), F.posexplode("open_words"))
+    found = asked.toDF("asker", "place", "word").join(rare, "word").drop("word")
+    rows = chunks.select("chunk", "text_bytes", "n_tokens", "texts")
+    return rows.groupBy("chunk").cogroup(found.groupBy("asker")).applyInArrow(settle, rows.schema)
+
+
+def texts_of(packed: pa.BinaryScalar) -> pa.Table:
+    """The rows in one chunk's ``texts``."""
+    return unpacked_table(packed.as_buffer())
+
+
+def bucket_borders(chunks: DataFrame, code: GramCode, sample_size: int) -> np.ndarray:
+    """The gram that begins each bucket after the first, so that one fits a task's memory.
+
+    They are quantiles of a sample of what the chunks send. A chunk sends a gram once however often
+    it has it, so no gram is hot. The borders decide where a gram is counted, not its count.
+    """
+    size, tokens = chunks.agg(F.sum("text_bytes"), F.sum("n_tokens")).first()
+    buckets = (size or 0) // TEXT_BYTES_PER_BUCKET + 1
+    if buckets == 1:
+        return np.zeros(0, np.uint64)
+    step = code.order * tokens // max(sample_size, SAMPLED_PER_BUCKET * buckets) + 1
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, packed in zip(batch["chunk"].to_pylist(), batch["texts"]):
+                dice = np.random.default_rng(chunk)
+                for grams in map(np.sort, code.grams(texts_of(packed))):
+                    drawn = run_offsets(grams)[dice.integers(step) : -1 : step]
+                    yield pa.record_batch({"gram": grams[drawn].view(np.int64)})
+
+    drawn = chunks.select("chunk", "texts").mapInArrow(draw, "gram long").toArrow()
+    sample = np.sort(drawn["gram"].to_numpy().view(np.uint64))
+    buckets = min(buckets, len(sample)) or 1
+    return np.unique(sample[np.arange(1, buckets) * len(sample) // buckets])
+
+
+def _gathered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one chunk after another, with ``words`` and ``text_bytes`` for their ``text``."""
     waiting, size = [], 0
     for batch in batches:
-        waiting.append(batch)
-        size += len(batch)
-        if size >= rows:
+        spellings, offsets = plain_words(batch["text"])
+        words = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spellings)
+        rows = batch.drop_columns("text").append_column("words", words)
+        waiting.append(rows.append_column("text_bytes", pc.binary_length(batch["text"])))
+        size += len(spellings) + len(batch)
+        if size >= ROWS_AT_ONCE:
             yield pa.Table.from_batches(waiting)
             waiting, size = [], 0
     if size:
         yield pa.Table.from_batches(waiting)
 
 
-def blocks_of(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal a task's rows by their ``gram`` into rows of ``BLOCK_SCHEMA``, keeping their order."""
-    for rows in gathered(batches, ROWS_AT_ONCE):
-        mixed = scramble(rows["gram"].to_numpy().view(np.uint64))
-        bucket = (mixed % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        dealt, sizes = rows.take(np.argsort(bucket, kind="stable")), np.bincount(bucket)
-        starts, filled = offsets_of(sizes), np.flatnonzero(sizes)
-        blocks = [_packed(dealt.slice(starts[number], sizes[number])) for number in filled]
-        yield pa.record_batch({"bucket": filled, "block": blocks})
-
-
-def per_bucket(blocks: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """What ``work`` makes of each bucket's rows, among which are all rows of its grams."""
-
-    def unpack(bucket: pa.Table) -> pa.Table:
-        files = (pq.ParquetFile(pa.BufferReader(block.as_buffer())) for block in bucket["block"])
-        return work(pa.concat_tables(file.read(use_threads=False) for file in files))
-
-    return blocks.groupBy("bucket").applyInArrow(unpack, schema)
-
-
-def _packed(rows: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    pq.write_table(
-        rows,
-        sink,
-        compression="zstd",
-        use_dictionary=[name for name in rows.column_names if name != "gram"],
-        use_byte_stream_split=["gram"],
-        write_statistics=False,
-        store_schema=False,
-    )
-    return sink.getvalue().to_pybytes()
+def _packed_texts(rows: pa.Table, tokens: np.ndarray, offsets: np.ndarray) -> bytes:
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens)
+    return packed_table(rows.append_column("tokens", lists))

@@ -6,140 +6,45 @@ losses therefore need only its contexts: its ``history`` without the last token,
 without the first.
 """
 
-from collections.abc import Iterator, Mapping
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillworth.llm.ngrams import MODELS, Vocabulary
-from tillworth.operators.joins import lookup_join
-from tillworth.scratch import materialize
+from tillworth.llm.arrays import offsets_of, row_sums
+from tillworth.llm.gram_counts import CorpusCounts
+from tillworth.llm.ngrams import GramCode, token_counts
 
-# Each loss's model, and how many occurrences that model has from the scored token itself.
-LOSSES = {"target": ("target", 0), "member": ("target", 1), "background": ("background", 1)}
 # Losses are whole multiples of this part of a bit, so the order of summing cannot matter.
 LOSS_UNITS_PER_BIT = 2**20
 
 
-class CommonContexts:
-    """Those rows of the two tables of :class:`Contexts` that every task holds."""
-
-    def __init__(self, tables: Mapping[str, pa.Table], bits: int, mask: int, discount: float):
-        self._bits, self._mask, self._discount = bits, mask, discount
-        self._keys = {key: pd.Index(table[key].to_numpy()) for key, table in tables.items()}
-        self._figures = {
-            name: (key, table[name].to_numpy())
-            for key, table in tables.items()
-            for name in table.drop(key).column_names
-        }
-
-    def __len__(self) -> int:
-        return sum(map(len, self._keys.values()))
-
-    def losses(
-        self, grams: np.ndarray, counts: Mapping[str, np.ndarray]
-    ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Which ``grams`` have both contexts here, and their ``LOSSES``; 0 for the others."""
-        contexts = {"history": grams >> self._bits, "ending": grams & self._mask}
-        places = {key: self._keys[key].get_indexer(wanted) for key, wanted in contexts.items()}
-        found = (places["history"] >= 0) & (places["ending"] >= 0)
-        places = {key: place[found] for key, place in places.items()}
-        figures = {name: values[places[key]] for name, (key, values) in self._figures.items()}
-        figures |= {model: counts[model][found] for model in MODELS}
-        losses = {name: np.zeros(len(grams), np.int32) for name in LOSSES}
-        for name, values in losses.items():
-            values[found] = _loss(_probability(figures, name, self._discount))
-        return found, losses
-
-
-class Contexts:
-    """A table of all histories and one of all endings of the grams in ``counts``."""
-
-    def __init__(self, counts: DataFrame, order: int, vocabulary: Vocabulary, discount: float):
-        self._bits, self._discount = vocabulary.bits, discount
-        self._mask = (1 << vocabulary.bits * (order - 1)) - 1
-        rows, count = self._with_keys(counts), F.greatest(*map(F.sum, MODELS)).alias("count")
-        histories = rows.groupBy("history").agg(
-            count,
-            *[F.sum(model).alias(f"total_{model}") for model in MODELS],
-            *[F.count_if(F.col(model) > 0).alias(f"kinds_{model}") for model in MODELS],
-        )
-        sums = [F.sum(model).alias(model) for model in MODELS]
-        shorter = rows.groupBy(F.col("ending").alias("gram")).agg(count, *sums)
-        if order == 1:
-            uniform = F.lit(1 / vocabulary.tokens)
-            shorter = shorter.withColumns({f"p_{name}": uniform for name in LOSSES})
-        else:
-            shorter = materialize(shorter)
-            shorter = Contexts(shorter, order - 1, vocabulary, discount).rate(shorter)
-        endings = shorter.select(
-            F.col("gram").alias("ending"),
-            "count",
-            *[F.col(f"p_{name}").alias(f"shorter_{name}") for name in LOSSES],
-        )
-        self._tables = {"history": materialize(histories), "ending": materialize(endings)}
-
-    def count(self) -> int:
-        """The rows of both tables."""
-        return sum(table.count() for table in self._tables.values())
-
-    def commonest(self, limit: int) -> CommonContexts:
-        """Fetch at most ``limit`` rows of each table."""
-        tables = {
-            key: commonest_rows(table, limit).drop("count").toArrow()
-            for key, table in self._tables.items()
-        }
-        return CommonContexts(tables, self._bits, self._mask, self._discount)
-
-    def rate(self, counts: DataFrame) -> DataFrame:
-        """Add for each of the ``LOSSES`` a gram's probability ``p_<name>`` and ``loss_<name>``."""
-        rows, kept, discount = self._with_keys(counts), counts.columns, self._discount
-        for key, table in self._tables.items():
-            rows = lookup_join(rows, table.drop("count"), [key], row_keys=self._with_keys(counts))
-        needed = [name for name in rows.columns if name in MODELS or name not in kept]
-
-        def add_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                figures = {name: batch[name].to_numpy() for name in needed}
-                columns = {name: batch[name] for name in kept}
-                for name in LOSSES:
-                    chance = _probability(figures, name, discount)
-                    columns |= {f"p_{name}": chance, f"loss_{name}": _loss(chance)}
-                yield pa.record_batch(columns)
-
-        added = [f"p_{name} double, loss_{name} int" for name in LOSSES]
-        return rows.mapInArrow(add_losses, ", ".join([counts.schema.toNullable().toDDL(), *added]))
-
-    def _with_keys(self, rows: DataFrame) -> DataFrame:
-        history, ending = F.shiftright("gram", self._bits), F.col("gram").bitwiseAND(self._mask)
-        return rows.withColumns({"history": history, "ending": ending})
-
-
-def commonest_rows(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows of the highest ``count``, by a histogram of eight bars a doubling."""
-    bars = rows.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
-    least, taken = float("inf"), 0
-    for _, smallest, size in sorted(bars.collect(), reverse=True):
-        taken += size
-        if taken > limit:
-            break
-        least = smallest
-    return rows.where(F.col("count") >= least)
-
-
-def _probability(figures: Mapping[str, np.ndarray], loss: str, discount: float) -> np.ndarray:
-    """The probability of each gram's last token after the others."""
-    model, own = LOSSES[loss]
-    seen, shorter = figures[model], figures[f"shorter_{loss}"]
-    count = np.maximum(seen - own, 0)
-    total = figures[f"total_{model}"] - seen + count
-    kinds = figures[f"kinds_{model}"] - np.sign(seen) + np.sign(count)
-    share = np.maximum(count - discount, 0.0) + discount * kinds * shorter
-    return np.where(total > 0, share / np.maximum(total, 1), shorter)
-
-
-def _loss(probability: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log2(probability) * LOSS_UNITS_PER_BIT).astype(np.int32)
+class ChunkGrams:
+    """The ascending ``distinct`` grams of all lengths in a chunk, and where its texts have them."""
+
+    def __init__(self, texts: pa.Table, code: GramCode):
+        self._offsets, self._uniform = offsets_of(token_counts(texts)), 1 / code.tokens
+        # Per length, the place of each gram's ending among the grams that are one token shorter.
+        self._endings: list[np.ndarray] = []
+        parts, self._places = [], 0
+        for grams in code.grams(texts):
+            distinct, places = np.unique(grams, return_inverse=True)
+            endings = np.empty(len(distinct), np.int64)
+            endings[places], self._places = self._places, places
+            parts.append(distinct)
+            self._endings.append(endings)
+        self.distinct = np.concatenate(parts)
+
+    def losses(self, counts: CorpusCounts, model: str, own: int, discount: float) -> np.ndarray:
+        """Each text's loss under ``model``, which leaves out a token's ``own`` occurrences."""
+        figures = [counts.of_grams(model)]
+        figures += [counts.of_histories(f"{figure}_{model}") for figure in ("total", "kinds")]
+        chances, first = np.array([self._uniform]), 0
+        for endings in self._endings:
+            seen, total, kinds = (values[first : first + len(endings)] for values in figures)
+            shorter, count = chances[endings], np.maximum(seen - own, 0)
+            total += count - seen
+            kinds += np.sign(count) - np.sign(seen)
+            share = np.maximum(count - discount, 0.0) + discount * kinds * shorter
+            chances = np.where(total > 0, share / np.maximum(total, 1), shorter)
+            first += len(endings)
+        losses = np.rint(-np.log2(chances) * LOSS_UNITS_PER_BIT).astype(np.int32)
+        return row_sums(losses[self._places], self._offsets)

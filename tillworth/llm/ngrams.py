@@ -1,8 +1,7 @@
-"""Word n-grams as integers, and their counts over whole tables."""
+"""Words as tokens, and their n-grams as integers."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,106 +9,93 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.arrays import offsets_of, owners, ranges
+from tillworth.llm.arrays import offsets_of, ranges
 from tillworth.llm.columns import valid_text
-from tillworth.llm.gram_buckets import BLOCK_SCHEMA, blocks_of, gathered, per_bucket
-from tillworth.llm.words import Words, plain_words
-from tillworth.llm.workers import Shared, sliced_batches
-from tillworth.operators.joins import lookup_join
+from tillworth.llm.words import plain_words
+from tillworth.llm.workers import sliced_batches
 from tillworth.operators.ranking import with_rank
-from tillworth.scratch import scratch_folder, temporary_folder
 
 # Numbers of the two tokens that are no words: a text's border, and any unknown word.
 BORDER, UNKNOWN = 0, 1
 COUNTED_SLICE_BYTES = 8 * 2**20
-# A task sums this many n-grams before it hands on their counts.
-GRAMS_AT_ONCE = 4_000_000
 # The two models, and the column that marks the texts from which each learns.
 MODELS = {"target": "member", "background": "scored"}
-COUNT_SCHEMA = "gram long, target long, background long"
 
 
-class Grams(NamedTuple):
-    """Some n-grams of several texts, where each text's begin, and all ``tokens`` of each text."""
+@dataclass(frozen=True)
+class GramCode:
+    """Grams of 1 to ``order`` of so many ``tokens`` as unsigned 64-bit integers.
 
-    values: np.ndarray
-    offsets: np.ndarray
-    tokens: np.ndarray
+    A gram is a set bit and then its tokens side by side, the last in the lowest bits. Shorter
+    grams therefore sort first, and those that differ only in their last token are neighbours.
+    """
+
+    tokens: int
+    order: int
+
+    @property
+    def bits(self) -> int:
+        return (self.tokens - 1).bit_length()
+
+    def grams(self, texts: pa.Table) -> Iterator[np.ndarray]:
+        """For each length from 1 on, the gram that ends in each token of the ``texts``."""
+        sizes = token_counts(texts)
+        starts = offsets_of(sizes + self.order - 1)
+        places = ranges(starts[:-1] + self.order - 1, sizes)
+        padded = np.full(starts[-1], BORDER, np.uint32)
+        padded[places] = pc.list_flatten(texts["tokens"]).to_numpy()
+        for length in range(1, self.order + 1):
+            grams = np.ones(len(places), np.uint64)
+            for back in reversed(range(length)):
+                grams <<= self.bits
+                grams |= padded[places - back]
+            yield grams
+
+    def histories(self, grams: np.ndarray) -> np.ndarray:
+        """The ``grams`` without their last token, which leaves them small enough to be signed."""
+        return (grams >> self.bits).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What a task needs of the ``size`` known words: the ``commonest``, in the order of tokens.
-
-    An n-gram holds its tokens side by side, the last in the lowest bits.
-    """
+    """What a task needs of the ``size`` known words: the ``commonest``, in the order of tokens."""
 
     commonest: pa.Array
     size: int
     order: int
 
     def __post_init__(self):
-        if self.order * self.bits > 63:
+        if self.order * self.code.bits > 63:
             raise ValueError(f"{self.order}-grams of {self.size:,} words do not fit into 63 bits")
 
     @property
-    def tokens(self) -> int:
-        return self.size + 2
-
-    @property
-    def bits(self) -> int:
-        return (self.tokens - 1).bit_length()
+    def code(self) -> GramCode:
+        return GramCode(self.size + 2, self.order)
 
     @property
     def needs_join(self) -> bool:
         """Whether a word may be known without being among the ``commonest``."""
         return len(self.commonest) < self.size
 
-    def grams(self, texts: pa.Array) -> Grams:
-        """One n-gram per word and one for each text's end, but for the :meth:`open_grams`."""
-        words = plain_words(texts)
-        grams, offsets, is_open = self._all_grams(words, self._tokens_of(words))
-        return Grams(grams[~is_open], offsets_of(~is_open)[offsets], np.diff(offsets))
-
-    def open_grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-        """The n-grams with a word that only a join can settle, which stands in them as unknown.
+    def tokens_of(self, spellings: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Each word's token, and the distinct open words, which only a join can settle.
 
-        Returns each one's text, the n-grams, and for each of their places that word or else null.
+        Until then the first open word has the token -1, the second -2, and so on.
         """
-        words = plain_words(texts)
-        tokens = self._tokens_of(words)
-        grams, offsets, is_open = self._all_grams(words, tokens)
-        missing = np.where(tokens == UNKNOWN, np.arange(len(tokens)), -1)
-        places = [place[is_open] for place in self._per_place(missing, words.offsets, -1)]
-        spelled = [words.spellings.take(pa.array(place, mask=place < 0)) for place in places]
-        return owners(offsets)[is_open], grams[is_open], spelled
-
-    def _tokens_of(self, words: Words) -> np.ndarray:
         # Arrow builds a hash table per call, so it is built of the few distinct words at hand.
-        coded = words.spellings.dictionary_encode()
+        coded = spellings.dictionary_encode()
         places = pc.index_in(self.commonest, coded.dictionary).fill_null(-1).to_numpy()
         present = np.flatnonzero(places >= 0)
         tokens = np.full(len(coded.dictionary), UNKNOWN)
         tokens[places[present]] = present + UNKNOWN + 1
-        return tokens[coded.indices.to_numpy()]
-
-    def _all_grams(self, words: Words, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The n-grams, where each text's begin, and which of them are open."""
-        offsets = words.offsets + np.arange(len(words.offsets))
-        grams, has_unknown = np.zeros(offsets[-1], np.int64), np.zeros(offsets[-1], np.bool_)
-        for token in self._per_place(tokens, words.offsets, BORDER):
-            grams = grams << self.bits | token
-            has_unknown |= token == UNKNOWN
-        return grams, offsets, has_unknown & self.needs_join
-
-    def _per_place(self, values: np.ndarray, offsets: np.ndarray, border: int) -> list[np.ndarray]:
-        """For each place in an n-gram, the value of the word that every n-gram has there."""
-        lengths = np.diff(offsets)
-        starts = offsets[:-1] + self.order * np.arange(len(lengths))
-        padded = np.full(offsets[-1] + self.order * len(lengths), border)
-        padded[ranges(starts + self.order - 1, lengths)] = values
-        firsts = ranges(starts, lengths + 1)
-        return [padded[place:][firsts] for place in range(self.order)]
+        missing = np.flatnonzero((tokens == UNKNOWN) & self.needs_join)
+        tokens[missing] = -1 - np.arange(len(missing))
+        return tokens[coded.indices.to_numpy()], coded.dictionary.take(missing)
+
+
+def token_counts(texts: pa.Table) -> np.ndarray:
+    """How many ``tokens`` each text has: one per word, and a border for its end."""
+    return pc.list_value_length(texts["tokens"]).to_numpy().astype(np.int64)
 
 
 def known_words(documents: DataFrame, min_count: int) -> DataFrame:
@@ -132,73 +118,3 @@ def collect_vocabulary(known: DataFrame, order: int, broadcast_words: int) -> Vo
     """Count the :func:`known_words`, and fetch the ``broadcast_words`` commonest of them."""
     commonest = known.where(F.col("token") <= UNKNOWN + broadcast_words).toArrow().sort_by("token")
     return Vocabulary(commonest["word"].combine_chunks().cast(pa.binary()), known.count(), order)
-
-
-def joined_grams(texts: DataFrame, known: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A row per open n-gram of each ``text``: the other columns, and the settled ``gram``.
-
-    The words are joined to the :func:`known_words`, and the result is kept in the shared folder.
-    """
-    spark, others = texts.sparkSession, texts.drop("text").schema
-    shared, kept = Shared(spark, vocabulary), others.names
-    places = [f"word_{place}" for place in range(vocabulary.order)]
-    schema = ", ".join([others.toDDL(), "gram long", *[f"{place} binary" for place in places]])
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
-            text, grams, words = shared.value.open_grams(batch["text"])
-            columns = [*batch.select(kept).take(text).columns, pa.array(grams), *words]
-            yield pa.record_batch(columns, [*kept, "gram", *places])
-
-    rare = known.where(F.col("token") > UNKNOWN + len(vocabulary.commonest))
-    table = scratch_folder(spark, "joined-grams")
-    with temporary_folder(spark, "open-grams") as folder:
-        texts.mapInArrow(spell, schema).write.parquet(folder)
-        rows = spelled = spark.read.parquet(folder)
-        for later, place in enumerate(reversed(places)):
-            tokens = rare.withColumnRenamed("word", place)
-            rows = lookup_join(rows, tokens, [place], "left", row_keys=spelled)
-            change = F.shiftleft(F.zeroifnull(F.col("token") - UNKNOWN), later * vocabulary.bits)
-            rows = rows.withColumn("gram", F.col("gram") + change).drop(place, "token")
-        rows.write.parquet(table)
-    return spark.read.parquet(table)
-
-
-def gram_counts(
-    texts: DataFrame, joined: DataFrame | None, vocabulary: Shared[Vocabulary], buckets: int
-) -> DataFrame:
-    """Every ``gram`` of ``texts`` and their :func:`joined_grams`, counted for both ``MODELS``."""
-    marks = list(MODELS.values())
-
-    def grams_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        grams, offsets, _ = vocabulary.value.grams(batch["text"])
-        return batch.select(marks).take(owners(offsets)).append_column("gram", pa.array(grams))
-
-    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return blocks_of(map(_counted, gathered(batches, GRAMS_AT_ONCE)), buckets)
-
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return count_grams(map(grams_of, sliced_batches(batches)))
-
-    blocks = texts.select(*marks, "text").mapInArrow(count_texts, BLOCK_SCHEMA)
-    if joined is not None:
-        blocks = blocks.union(joined.select(*marks, "gram").mapInArrow(count_grams, BLOCK_SCHEMA))
-    return per_bucket(blocks, _summed, COUNT_SCHEMA)
-
-
-def _counted(tokens: pa.Table) -> pa.RecordBatch:
-    grams = tokens["gram"].to_numpy()
-    in_order = np.sort(grams)
-    counts = {"gram": in_order[np.diff(in_order, prepend=-1) != 0]}
-    for model, mark in MODELS.items():
-        own = np.sort(grams[tokens[mark].to_numpy()])
-        counts[model] = np.diff(np.searchsorted(own, counts["gram"]), append=len(own))
-    return pa.record_batch(counts)
-
-
-def _summed(counts: pa.Table) -> pa.Table:
-    counts = counts.take(np.argsort(counts["gram"].to_numpy(), kind="stable"))
-    grams = counts["gram"].to_numpy()
-    starts = np.flatnonzero(np.diff(grams, prepend=-1))
-    sums = {model: np.add.reduceat(counts[model].to_numpy(), starts) for model in MODELS}
-    return pa.table({"gram": grams[starts]} | sums)
